@@ -1,0 +1,134 @@
+"""Plane geometry on outlines (see :mod:`swathbook.functions.wkb`), as array expressions that run in the JVM."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from swathbook.functions import boxes
+
+Point = tuple[Column, Column]
+
+
+def _xy(point: Column) -> Point:
+    return point["x"], point["y"]
+
+
+def _ends(edge: Column) -> tuple[Point, Point]:
+    return _xy(edge["start"]), _xy(edge["end"])
+
+
+def _ring_edges(ring: Column) -> Column:
+    """The last point is joined to the first, so that a lone point has an edge too."""
+    before = F.concat(F.slice(ring, -1, 1), F.slice(ring, 1, F.size(ring) - 1))
+    return F.zip_with(before, ring, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+
+def edges(rings: Column) -> Column:
+    """The edges of some rings, as one ``array<struct<start, end>>``."""
+    return F.flatten(F.transform(rings, _ring_edges))
+
+
+def _any_edge(outline: Column, test: Callable[[Point, Point], Column]) -> Column:
+    return F.exists(edges(F.flatten(outline)), lambda edge: test(*_ends(edge)))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _side(start: Point, end: Point, point: Point) -> Column:
+    """1, 0 or -1 as a point lies left of, on or right of a line."""
+    return F.signum((end[0] - start[0]) * (point[1] - start[1]) - (end[1] - start[1]) * (point[0] - start[0]))
+
+
+def _segments_meet(a: Point, b: Point, c: Point, d: Point) -> Column:
+    """Whether the segments ``ab`` and ``cd`` share a point; either may have no length."""
+
+    def ranges_meet(axis: int) -> Column:
+        low = F.greatest(F.least(a[axis], b[axis]), F.least(c[axis], d[axis]))
+        return low <= F.least(F.greatest(a[axis], b[axis]), F.greatest(c[axis], d[axis]))
+
+    straddle = (_side(a, b, c) * _side(a, b, d) <= 0) & (_side(c, d, a) * _side(c, d, b) <= 0)
+    return ranges_meet(0) & ranges_meet(1) & straddle
+
+
+def crossings(part_edges: Column, y: Column) -> Column:
+    """The longitudes, in no order, at which the :func:`edges` of one part cross the latitude ``y``."""
+
+    def longitude(edge: Column) -> Column:
+        start, end = _ends(edge)
+        return start[0] + (y - start[1]) * (end[0] - start[0]) / (end[1] - start[1])
+
+    return F.transform(F.filter(part_edges, lambda edge: (edge["start"]["y"] > y) != (edge["end"]["y"] > y)), longitude)
+
+
+def _encloses(outline: Column, point: Point) -> Column:
+    """Whether a point off the boundary is inside: a ray from it crosses the rings of some part an odd number of times."""
+    x, y = point
+    return F.exists(outline, lambda rings: F.size(F.filter(crossings(edges(rings), y), lambda at: at > x)) % 2 == 1)
+
+
+def bounds(outline: Column) -> Column:
+    """The box around an outline, null if it is empty."""
+    points = F.flatten(F.flatten(outline))
+    xs, ys = _xy(points)
+    return F.when(F.size(points) > 0, boxes.box(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys)))
+
+
+def contains_point(outline: Column, x: Column, y: Column) -> Column:
+    """Whether a point lies inside an outline or on its boundary. The inside of a hole is outside."""
+    on_boundary = _any_edge(outline, lambda start, end: _segments_meet(start, end, (x, y), (x, y)))
+    return _encloses(outline, (x, y)) | on_boundary
+
+
+def intersect(first: Column, second: Column) -> Column:
+    """Whether two outlines share a point: a part of one lies within the other, or their boundaries meet."""
+
+    def has_part_within(inner: Column, outer: Column) -> Column:
+        return F.exists(inner, lambda rings: _encloses(outer, _xy(F.get(F.get(rings, 0), 0))))
+
+    boundaries_meet = _any_edge(first, lambda a, b: _any_edge(second, lambda c, d: _segments_meet(a, b, c, d)))
+    return has_part_within(second, first) | has_part_within(first, second) | boundaries_meet
+
+
+def _enclosed_area(outline: Column, area_under: Callable[[Point, Point], Column]) -> Column:
+    """Shells minus holes, where a ring's area is the sum of the signed areas under its edges."""
+
+    def ring_area(ring: Column, index: Column) -> Column:
+        signed = _total(F.transform(_ring_edges(ring), lambda edge: area_under(*_ends(edge))))
+        return F.abs(signed) * F.when(index == 0, 1).otherwise(-1)
+
+    return _total(F.flatten(F.transform(outline, lambda rings: F.transform(rings, ring_area))))
+
+
+def area(outline: Column) -> Column:
+    """The area in square degrees."""
+    return _enclosed_area(outline, lambda start, end: (end[0] - start[0]) * (start[1] + end[1]) / 2)
+
+
+def area_within(outline: Column, window: Column) -> Column:
+    """The area of the part of an outline that lies inside a box.
+
+    No clipped polygon is built. Each edge is cut to the box's longitudes, and the area between it and the
+    box's southern edge counts only up to the box's height.
+    """
+    xmin, ymin, xmax, ymax = (window[edge] for edge in boxes.EDGES)
+
+    def area_under(start: Point, end: Point) -> Column:
+        slope = F.try_divide(end[1] - start[1], end[0] - start[0])
+        left, right = (boxes.clamp(x, xmin, xmax) for x in (start[0], end[0]))
+
+        def reaching(y: Column) -> Column:
+            return boxes.clamp(start[0] + F.try_divide(y - start[1], slope), F.least(left, right), F.greatest(left, right))
+
+        def strip(west: Column, east: Column) -> Column:
+            middle = start[1] + slope * ((west + east) / 2 - start[0])
+            return (east - west) * (boxes.clamp(middle, ymin, ymax) - ymin)
+
+        # Between these cuts the clamped edge is straight, so its height at the middle is its mean height.
+        cuts = F.sort_array(F.array(left, right, reaching(ymin), reaching(ymax)))
+        strips = F.zip_with(F.slice(cuts, 1, 3), F.slice(cuts, 2, 3), strip)
+        return F.when(left == right, 0.0).otherwise(F.signum(right - left) * _total(strips))
+
+    return _enclosed_area(outline, area_under)
