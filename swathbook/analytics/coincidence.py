@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swathbook.analytics.datasets import OPTICAL_LEVEL_2, RADAR_GROUND_RANGE, scenes_of
-from swathbook.functions import outlines, wkb
+from swathbook.functions import shapes
 from swathbook.functions.times import DAY, HOUR, elapsed, micros, micros_between, shifted, time_slice
-from swathbook.operators.joins import window_join
+from swathbook.operators.joins import Grid
 
 CLOUDED_FROM_PERCENT = 80
 NEAREST_WITHIN = timedelta(hours=72)
@@ -35,18 +35,16 @@ def _closest_per_pair(pairs: DataFrame) -> DataFrame:
 def coincident_pairs(items: DataFrame, within: timedelta = DAY) -> DataFrame:
     """The radar and optical ids whose boxes overlap and whose times differ by at most ``within``."""
     radar = radar_windows(_scenes(items, RADAR_GROUND_RANGE), within)
-    return _closest_per_pair(window_join(_scenes(items, OPTICAL_LEVEL_2), radar, within))
+    return _closest_per_pair(Grid(period=within).window_join(_scenes(items, OPTICAL_LEVEL_2), radar))
 
 
 def coincident_footprints(items: DataFrame, within: timedelta = DAY) -> DataFrame:
-    """The coincident pairs whose true footprints share a point. Each footprint is decoded once, before the join."""
-
-    def outlined(dataset: str, name: str) -> DataFrame:
-        return _scenes(items, dataset, "geometry").withColumn(name, wkb.from_wkb("geometry")).drop("geometry")
-
-    radar = radar_windows(outlined(RADAR_GROUND_RANGE, "radar_outline"), within)
-    pairs = window_join(outlined(OPTICAL_LEVEL_2, "outline"), radar, within)
-    return _closest_per_pair(pairs.where(outlines.intersect(F.col("radar_outline"), F.col("outline"))))
+    """The coincident pairs whose true footprints share a point."""
+    radar = _scenes(items, RADAR_GROUND_RANGE, "geometry").withColumnRenamed("geometry", "radar_geometry")
+    # A geometry can be of any length, so a number of rows would not bound the size of a broadcast.
+    grid = Grid(period=within, broadcast_rows=0)
+    pairs = grid.window_join(_scenes(items, OPTICAL_LEVEL_2, "geometry"), radar_windows(radar, within))
+    return _closest_per_pair(pairs.where(shapes.intersect("radar_geometry", "geometry")))
 
 
 def nearest_radar_scene(items: DataFrame, within: timedelta = NEAREST_WITHIN) -> DataFrame:
@@ -88,7 +86,8 @@ def _radar_by_slot(items: DataFrame, optical: DataFrame, within: timedelta) -> D
     since_start = micros_between("slot", "datetime")
     moment = F.least(F.greatest(since_start, F.lit(-1)), F.lit(micros(_SLOT)))
     return (
-        window_join(_scenes(items, RADAR_GROUND_RANGE), windows, within)
+        Grid(period=within)
+        .window_join(_scenes(items, RADAR_GROUND_RANGE), windows)
         .groupBy("area", "slot", moment)
         .agg(F.min(F.struct(F.abs(since_start).alias("distance"), "id", "datetime")).alias("radar"))
         .select(F.col("area").alias("bbox"), "slot", "radar.datetime", "radar")

@@ -7,88 +7,56 @@ per 64-bit word, which Spark reduces before the shuffle, so it makes no differen
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swathbook.functions import boxes, outlines, wkb
+from swathbook.functions import boxes, shapes
 from swathbook.operators.staging import pin, spread, stage
 from swathbook.schemas import FILE_KEYS
 
-# A typical footprint is crossed by at least this many lines, which bounds its error by about 3 %.
-SAMPLES_ACROSS = 32
+# A typical footprint is crossed by at least so many lines, which bounds its error by about 3 %.
+# Along the lines the errors cancel, so fewer samples do.
+LINES_ACROSS = 32
+SAMPLES_ACROSS = 16
+
 FINEST_STEP = 2.0**-9
-COARSEST_LINE_STEP = 0.25
-COARSEST_POINT_STEP = 1.0
+COARSEST_STEP = 0.5
 
-# Shifting each line by the next multiple of this share of a step lets the errors at upright edges cancel.
-_GOLDEN_SHARE = 0.6180339887498949
 _WORD_BITS = 64
 
 
 def covered_area(items: DataFrame) -> DataFrame:
     """Per dataset and month, the number of ``footprints`` and the estimated ``covered_area`` in square degrees."""
-    parts = stage(_distinct_parts(items))
-    words = _words(_runs(spread(parts).join(pin(_rasters(parts)), list(FILE_KEYS))))
-    areas = (
-        words.groupBy(*FILE_KEYS, "x_step", "y_step", "line", "word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .select(*FILE_KEYS, F.lit(0).alias("footprints"), (F.bit_count("bits") * F.col("x_step") * F.col("y_step")).alias("area"))
+    distinct = items.groupBy(*FILE_KEYS, "geometry").agg(F.count("geometry").alias("copies"))
+    footprints = stage(distinct.withColumn("size", shapes.measure("geometry")))
+    rasters = pin(_rasters(footprints))
+    runs = (
+        spread(footprints.where("size.area > 0"))
+        .join(rasters, list(FILE_KEYS))
+        .select(*FILE_KEYS, F.inline(shapes.raster_runs("geometry", "x_step", "y_step")))
     )
-    counts = items.select(*FILE_KEYS, F.isnotnull("geometry").cast("int"), F.lit(0.0))
-    return (
-        areas.union(counts)
+    samples = (
+        _words(runs)
+        .groupBy(*FILE_KEYS, "line", "word")
+        .agg(F.bit_or("bits").alias("bits"))
         .groupBy(*FILE_KEYS)
-        .agg(F.sum("footprints").alias("footprints"), F.sum("area").alias("covered_area"))
-    )
-
-
-def _distinct_parts(items: DataFrame) -> DataFrame:
-    """The ``rings``, ``area`` and ``bounds`` of each polygon of each file's distinct footprints."""
-    polygon = F.array("rings")
-    return (
-        items.where(F.isnotnull("geometry"))
-        .select(*FILE_KEYS, "geometry")
-        .distinct()
-        .select(*FILE_KEYS, F.explode(wkb.from_wkb("geometry")).alias("rings"))
-        .withColumns({"area": outlines.area(polygon), "bounds": outlines.bounds(polygon)})
+        .agg(F.sum(F.bit_count("bits")).alias("samples"))
     )
+    area = F.coalesce(F.col("samples") * F.col("x_step") * F.col("y_step"), F.lit(0.0))
+    return rasters.join(samples, list(FILE_KEYS), "left").select(*FILE_KEYS, "footprints", area.alias("covered_area"))
 
 
-def _rasters(parts: DataFrame) -> DataFrame:
+def _rasters(footprints: DataFrame) -> DataFrame:
     """Steps that suit the size of each file's footprints, so that tiles and swaths cost about the same.
 
-    They are powers of two: the world is then a whole number of samples, and sums of their areas are exact.
+    They are powers of two: the world is then a whole number of samples, and their areas are exact.
     """
 
-    def step(typical_size: Column, coarsest: float) -> Column:
-        return boxes.clamp(F.pow(2, F.floor(F.log2(typical_size / SAMPLES_ACROSS))), FINEST_STEP, coarsest)
-
-    mean_width = F.try_divide("area", boxes.height(F.col("bounds")))
-    return (
-        parts.where("area > 0")
-        .groupBy(*FILE_KEYS)
-        .agg(
-            step(F.avg(mean_width), COARSEST_POINT_STEP).alias("x_step"),
-            step(F.try_divide(F.sum("area"), F.sum(mean_width)), COARSEST_LINE_STEP).alias("y_step"),
-        )
-    )
-
-
-def _runs(parts: DataFrame) -> DataFrame:
-    """For each raster ``line`` through a polygon, the ``first`` and ``last`` sample of each stretch inside it."""
-    lines = (F.floor(boxes.clamp(F.col(f"bounds.{edge}"), -90, 90) / F.col("y_step")) for edge in ("ymin", "ymax"))
-    shift = F.pmod(F.col("line") * _GOLDEN_SHARE, F.lit(1))
-
-    def sample_after(crossing: Column) -> Column:
-        return F.ceil(boxes.clamp(F.get("crossings", crossing), -180, 180) / F.col("x_step") - shift)
+    def step(length: Column) -> Column:
+        return boxes.clamp(F.pow(2, F.floor(F.log2(length))), FINEST_STEP, COARSEST_STEP)
 
-    entry = F.col("entry")
-    return (
-        parts.select(*FILE_KEYS, "x_step", "y_step", "bounds", outlines.edges(F.col("rings")).alias("edges"))
-        .withColumn("line", F.explode(F.sequence(*lines)))
-        .withColumn("y", (F.col("line") + 0.5) * F.col("y_step"))
-        .where("y < 90")
-        .withColumn("crossings", F.sort_array(outlines.crossings(F.col("edges"), F.col("y"))))
-        .withColumn("entry", F.explode(F.when(F.size("crossings") > 1, F.sequence(F.lit(0), F.size("crossings") - 2, F.lit(2)))))
-        .withColumns({"first": sample_after(entry), "last": sample_after(entry + 1) - 1})
-        .where("first <= last")
+    mean_width = F.try_divide("size.area", boxes.height(F.col("size")))
+    return footprints.groupBy(*FILE_KEYS).agg(
+        F.sum("copies").alias("footprints"),
+        step(F.avg(mean_width) / SAMPLES_ACROSS).alias("x_step"),
+        step(F.try_divide(F.sum("size.area"), F.sum(mean_width)) / LINES_ACROSS).alias("y_step"),
     )
 
 
@@ -100,4 +68,4 @@ def _words(runs: DataFrame) -> DataFrame:
     full = F.lit(-1).cast("bigint")
     bits = F.call_function("shiftleft", full, unset_low).bitwiseAND(F.call_function("shiftrightunsigned", full, unset_high))
     words = F.sequence(F.floor(F.col("first") / _WORD_BITS), F.floor(F.col("last") / _WORD_BITS))
-    return runs.withColumn("word", F.explode(words)).withColumn("bits", bits)
+    return runs.where("first <= last").withColumn("word", F.explode(words)).withColumn("bits", bits)

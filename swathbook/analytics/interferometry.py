@@ -9,7 +9,7 @@ from swathbook.analytics.datasets import RADAR_SINGLE_LOOK, scenes_of
 from swathbook.functions import boxes
 from swathbook.functions.times import DAY, HOUR, elapsed, micros, micros_between, shifted, time_slice
 from swathbook.operators.components import with_components
-from swathbook.operators.joins import window_join
+from swathbook.operators.joins import Grid
 from swathbook.operators.ordering import running
 from swathbook.operators.staging import pin, stage
 
@@ -72,7 +72,8 @@ def _partners(scenes: DataFrame, firsts: DataFrame, earliest: timedelta) -> Data
     )
     shared, smaller = boxes.shared_area(F.col("bbox"), F.col("area")), _smaller_area()
     return (
-        window_join(scenes, windows, _HALF_BASELINE_RANGE, _TRACK)
+        Grid(period=_HALF_BASELINE_RANGE)
+        .window_join(scenes, windows, _TRACK)
         .where((F.col("id") != F.col("first_id")) & (smaller > 0) & (shared >= smaller * LEAST_OVERLAP_SHARE))
         .withColumn("overlap_share", F.try_divide(shared, smaller))
     )
@@ -88,7 +89,7 @@ def interferogram_pairs(items: DataFrame) -> DataFrame:
     )
 
 
-def _spanning_links(scenes: DataFrame) -> DataFrame:
+def spanning_links(scenes: DataFrame) -> DataFrame:
     """Enough of the pairs to connect the same networks as all of them.
 
     Take the scenes with one box in a slice of time that is half as long as the range of baselines. A scene that
@@ -109,7 +110,7 @@ def interferogram_networks(items: DataFrame) -> DataFrame:
     """For each id, the network of all ids that chains of pairs connect it with, named after its least id."""
     scenes = stage(_scenes(items))
     ids = scenes.groupBy(F.col("id").alias("node")).agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
-    members = stage(with_components(ids, _spanning_links(scenes)))
+    members = stage(with_components(ids, spanning_links(scenes)))
     networks = members.groupBy("component").agg(
         F.min("node").alias("network_id"),
         F.count("*").alias("network_size"),

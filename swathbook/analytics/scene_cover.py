@@ -5,6 +5,8 @@ picked, and boxes make at most 1,296 different masks, so a search's candidates s
 many scenes match it. The picking then runs inside one row per search.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +19,17 @@ CELLS = SIDE * SIDE
 def _repeat_where_covered(pattern: Column, axis: str, stride: int) -> Column:
     """The bit pattern, repeated for each row or column of cells whose centres the scene's box reaches."""
     low, high = F.col(f"area.{axis}min"), F.col(f"area.{axis}max")
-
-    def add(mask: Column, index: Column) -> Column:
-        centre = low + (index + 0.5) * (high - low) / SIDE
-        covered = centre.between(F.col(f"bbox.{axis}min"), F.col(f"bbox.{axis}max"))
-        return F.when(covered, mask.bitwiseOR(F.call_function("shiftleft", pattern, index * stride))).otherwise(mask)
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(SIDE - 1)), F.lit(0).cast("bigint"), add)
+    centres = (low + (high - low) * ((index + 0.5) / SIDE) for index in range(SIDE))
+    covered = (centre.between(F.col(f"bbox.{axis}min"), F.col(f"bbox.{axis}max")) for centre in centres)
+    repeats = (F.when(is_covered, F.shiftleft(pattern, index * stride)).otherwise(0) for index, is_covered in enumerate(covered))
+    return reduce(lambda mask, repeat: mask.bitwiseOR(repeat), repeats)
 
 
 def _candidates(matches: DataFrame) -> DataFrame:
     """For each search and set of cells, the ``merit`` of the best id that covers exactly these; less is better."""
     masks = (
         matches.withColumn("one_row", _repeat_where_covered(F.lit(1).cast("bigint"), "x", 1))
-        .withColumn("cells", F.when(F.col("one_row") != 0, _repeat_where_covered(F.col("one_row"), "y", SIDE)))
+        .withColumn("cells", _repeat_where_covered(F.col("one_row"), "y", SIDE))
         .groupBy("search_id", "id")
         .agg(F.bit_or("cells").alias("cells"), F.min("eo_cloud_cover").alias("cloud"))
         .where("cells != 0")

@@ -5,20 +5,22 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swathbook.functions import boxes, outlines, wkb
+from swathbook.functions import boxes, shapes
 from swathbook.functions.names import month_in_id
-from swathbook.operators.joins import box_join, window_join
+from swathbook.operators.columns import evaluated_once
+from swathbook.operators.joins import Grid
 from swathbook.operators.ordering import top_rows
-from swathbook.operators.staging import pin, spread, stage
+from swathbook.operators.staging import pin, restrict, stage
 from swathbook.schemas import FILE_KEYS
 
-SEARCH_PERIOD = timedelta(days=14)
+# Searches are sparse, so large cells cost few false candidates and save many copies of long swaths.
+SEARCH_GRID = Grid(cell_degrees=10, period=timedelta(days=14))
 LEAST_COVERED_SHARE = 1e-6
 FEATURES_SHOWN = 8
 
 
 def search_windows(searches: DataFrame) -> DataFrame:
-    """Area searches as windows for :func:`~swathbook.operators.joins.window_join`."""
+    """Area searches as windows for :meth:`~swathbook.operators.joins.Grid.window_join`."""
     return searches.select("search_id", "dataset", "time_from", "time_to", "max_cloud", F.struct(*boxes.EDGES).alias("area"))
 
 
@@ -30,11 +32,15 @@ def within_limits() -> Column:
 def area_matches(items: DataFrame, searches: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per area search and matching item row, with any further ``columns`` of the item."""
     scenes = items.select("dataset", "id", "datetime", "bbox", "eo_cloud_cover", *columns)
-    # Items outside everything that is searched in their dataset are dropped before they are copied to cells.
-    windows = search_windows(searches)
-    reach = windows.groupBy("dataset").agg(F.min("time_from").alias("earliest"), F.max("time_to").alias("latest"))
-    scenes = scenes.join(pin(reach), "dataset").where("datetime BETWEEN earliest AND latest").drop("earliest", "latest")
-    return window_join(scenes, windows, SEARCH_PERIOD, ["dataset"]).where(within_limits())
+    return SEARCH_GRID.window_join(scenes.where(_within_reach(searches)), search_windows(searches), ["dataset"]).where(within_limits())
+
+
+def _within_reach(searches: DataFrame) -> Column:
+    """Bounds on all that is searched, as a filter that lets the scan skip other datasets and times."""
+    reach = searches.agg(F.min("dataset"), F.max("dataset"), F.unix_micros(F.min("time_from")), F.unix_micros(F.max("time_to")))
+    first_dataset, last_dataset, earliest, latest = map(F.lit, reach.first())
+    in_time = F.col("datetime").between(F.timestamp_micros(earliest), F.timestamp_micros(latest))
+    return F.col("dataset").between(first_dataset, last_dataset) & in_time
 
 
 def area_time_search(items: DataFrame, searches: DataFrame) -> DataFrame:
@@ -47,13 +53,8 @@ def footprint_area_search(items: DataFrame, searches: DataFrame) -> DataFrame:
     """The matches of area searches with the ``covered_share`` of the area that their true footprint has."""
     area = F.col("area")
     matches = area_matches(items.where(F.isnotnull("geometry")), searches.where("xmin < xmax AND ymin < ymax"), "geometry")
-    share = F.try_divide(outlines.area_within(F.col("outline"), area), boxes.area(area))
-    return (
-        matches.withColumn("outline", wkb.from_wkb("geometry"))
-        # As a generator's output the share is computed once; a projection would be repeated in the filter.
-        .select("search_id", "id", "datetime", F.explode(F.array(share)).alias("covered_share"))
-        .where(F.col("covered_share") >= LEAST_COVERED_SHARE)
-    )
+    share = evaluated_once(F.try_divide(shapes.area_within("geometry", area), boxes.area(area))).alias("covered_share")
+    return matches.select("search_id", "id", "datetime", share).where(F.col("covered_share") >= LEAST_COVERED_SHARE)
 
 
 def features_at_point(items: DataFrame, clicks: DataFrame, shown: int = FEATURES_SHOWN) -> DataFrame:
@@ -63,26 +64,25 @@ def features_at_point(items: DataFrame, clicks: DataFrame, shown: int = FEATURES
     """
     order = [F.asc_nulls_last("datetime"), F.asc_nulls_last("id")]
     same_footprint = [*FILE_KEYS, "geometry"]
-    clicked_files = pin(clicks.select(*FILE_KEYS).distinct())
-    features = items.where(F.isnotnull("geometry")).join(clicked_files, list(FILE_KEYS), "left_semi")
+    clicked_files = pin(clicks.select(*FILE_KEYS).dropna().distinct())
+    features = restrict(items.where(F.isnotnull("geometry")), clicked_files, FILE_KEYS)
     earliest = (
         top_rows(features, same_footprint, order, shown)
         .groupBy(*same_footprint)
         .agg(F.collect_list(F.struct("id", "datetime")).alias("earliest"))
     )
-    footprints = (
-        features.groupBy(*same_footprint)
-        .count()
-        .join(earliest, same_footprint)
-        .select(*FILE_KEYS, "count", "earliest", wkb.from_wkb("geometry").alias("outline"))
-        .withColumn("bounds", outlines.bounds(F.col("outline")))
-    )
+    footprints = features.groupBy(*same_footprint).count().join(earliest, same_footprint)
+    footprints = stage(footprints.withColumn("bounds", shapes.measure("geometry")).select(*same_footprint, "count", "earliest", "bounds.*"))
+    bounds = F.struct(*boxes.EDGES)
 
     x, y = F.col("lon"), F.col("lat")
     points = clicks.select("search_id", *FILE_KEYS, x, y, boxes.box(x, y, x, y).alias("point"))
-    is_hit = F.when(boxes.holds_point(F.col("bounds"), x, y), outlines.contains_point(F.col("outline"), x, y))
-    hits = box_join(spread(stage(footprints)), "bounds", points, "point", FILE_KEYS, is_hit)
-    hits = stage(hits.select("search_id", "count", "earliest"))
+    hits = stage(
+        SEARCH_GRID.box_join(footprints.withColumn("bounds", bounds), "bounds", points, "point", FILE_KEYS)
+        .where(boxes.holds_point(bounds, x, y))
+        .where(shapes.contains_point("geometry", x, y))
+        .select("search_id", "count", "earliest")
+    )
 
     more = hits.groupBy("search_id").agg(F.greatest(F.sum("count") - shown, F.lit(0)).alias("more"))
     first = top_rows(hits.select("search_id", F.inline("earliest")), ["search_id"], order, shown)

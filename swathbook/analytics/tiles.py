@@ -7,7 +7,7 @@ from swathbook.analytics.datasets import OPTICAL_LEVEL_2, is_clear, scenes_of
 from swathbook.functions import boxes
 from swathbook.functions.times import DAY, HOUR, elapsed, micros, micros_between, time_slice, utc_clock
 from swathbook.operators.components import with_components
-from swathbook.operators.joins import box_join
+from swathbook.operators.joins import Grid
 from swathbook.operators.ordering import order_statistics, running, top_rows
 from swathbook.operators.staging import pin, stage
 
@@ -83,7 +83,7 @@ def clear_mosaic_regions(items: DataFrame) -> DataFrame:
     )
     a, b = (tiles.select("file_month", "node", "extent").toDF("file_month", end, f"{end}_extent") for end in "ab")
     are_neighbours = (F.col("a") < F.col("b")) & boxes.overlap(F.col("a_extent"), F.col("b_extent"))
-    links = box_join(a, "a_extent", b, "b_extent", ["file_month"], are_neighbours)
+    links = Grid().box_join(a, "a_extent", b, "b_extent", ["file_month"]).where(are_neighbours)
 
     members = stage(with_components(tiles, links).select("file_month", "grid_code", "component"))
     regions = members.groupBy("component").agg(F.min("grid_code").alias("region_id"), F.count("*").alias("region_tiles"))

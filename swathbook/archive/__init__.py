@@ -1,13 +1,14 @@
 """Where the jobs keep their results. The archive is their only state, and nothing in it is overwritten."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
 from swathbook.archive.changed_days import ChangedDays
 from swathbook.archive.stores import DayStore, IdTables, MonthlyFiles
 from swathbook.archive.versions import Snapshots
+from swathbook.operators.stac import for_analysis
 from swathbook.sources.tables import Tables
 
 
@@ -38,6 +39,16 @@ class Archive:
         """The STAC items of each dataset and month."""
         return MonthlyFiles(self.tables.spark, f"{self.root}/published", self.tables.listing())
 
+    def items(self) -> DataFrame:
+        """Everything that is published, here or earlier, in the shape that the analyses work on."""
+        earlier = self.tables.items().join(self.published.entries(), list(self.published.keys), "left_anti")
+        return earlier.union(for_analysis(self.published.read()).select(*earlier.columns))
+
+    def superseded_folders(self) -> DataFrame:
+        """``version`` and ``path`` of the folders that no reader needs any more."""
+        tables = (self.days, self.ids, self.published)
+        return reduce(DataFrame.union, (table.superseded_folders().select("version", "path") for table in tables))
+
     def snapshots(self, name: str) -> Snapshots:
         """A smaller output that is replaced as a whole, such as the index."""
         return Snapshots(self.tables.spark, f"{self.root}/{name}")

@@ -11,6 +11,8 @@ that it replaces, and readers are never disturbed.
 
 import hashlib
 import json
+from collections import defaultdict
+from collections.abc import Sequence
 from typing import ClassVar
 from urllib.parse import unquote
 
@@ -21,14 +23,15 @@ from pyspark.sql import types as T
 from swathbook.archive.versions import Versions
 from swathbook.operators.columns import conform, empty_table, union_widening
 from swathbook.operators.ordering import first_rows
-from swathbook.operators.staging import collect_bounded, pin
+from swathbook.operators.staging import collect_bounded, pin, restrict
 from swathbook.sources.filesystem import literal_path
 
 VERSION_COLUMN = "archive_version"
-MAX_SLICES_PER_READ = 1_000_000
+MAX_SLICES = 1_000_000
+WHOLE_SLICE_ROWS = 50_000
+ROWS_PER_TASK = 500_000
 
-_SCHEMA_FILE = "_schema.json"
-_BOOKKEEPING = "row_count bigint, removed boolean, version string, folder string, schema_id string"
+_BOOKKEEPING = "row_count bigint, removed boolean, version string, version_folders int, folder string, schema_id string"
 
 
 class IncompleteWrite(RuntimeError):
@@ -49,6 +52,7 @@ class SliceTable:
     keys: ClassVar[tuple[str, ...]]
     row_schema: ClassVar[str]
     manifest_notes: ClassVar[str] = ""
+    zero_when_empty: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, root: str, adopted: DataFrame | None = None):
         self.spark = spark
@@ -99,7 +103,10 @@ class SliceTable:
         adopted = self.adopted()
         if adopted is None:
             return self.read_own(slices)
-        unreplaced = self._only(adopted, slices).join(self.entries(), list(self.keys), "left_anti")
+        adopted = self._only(adopted, slices)
+        if not self._commits.committed():
+            return adopted
+        unreplaced = adopted.join(self.entries(), list(self.keys), "left_anti")
         return union_widening([*self._scans(slices), unreplaced])
 
     def read_own(self, slices: DataFrame | None = None) -> DataFrame:
@@ -112,20 +119,27 @@ class SliceTable:
         ``slices`` has the keys, the expected ``row_count`` and any notes for the manifest. One without rows
         becomes empty, or is taken out of the table if it is marked as ``removed``.
         """
-        if slices.isEmpty():
+        sizes = [row.row_count for row in collect_bounded(slices.select("row_count"), MAX_SLICES, "slices in one write")]
+        if not sizes:
             return empty_table(self.spark, self._manifest_schema)
-        return self.commit(self.write(rows), rows.schema, slices)
+        return self.commit(self.write(rows, sizes), rows.schema, slices)
 
-    def write(self, rows: DataFrame) -> str:
-        """Write rows as a new version that no reader sees yet, and return its name.
+    def write(self, rows: DataFrame, sizes: Sequence[int]) -> str:
+        """Write slices of about these sizes as a new version that no reader sees yet, and return its name.
 
-        Range partitioning spreads a large slice over as many files as it needs, in order, and packs small
-        slices into one task.
+        Small slices become one file each. If some slice is too large for that, the rows are range-partitioned,
+        which takes a sampling pass but spreads the slice over as many tasks as it needs, with its files in order.
         """
         version, folders = self._commits.begin(), self.folders()
         order = [*folders, *self.order()]
-        ordered = rows.withColumns(folders).repartitionByRange(*order).sortWithinPartitions(*order)
-        ordered.write.parquet(self._data_folder(version), partitionBy=list(folders), compression="zstd")
+        rows = rows.withColumns(folders)
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(min(cores, len(sizes) + sum(sizes) // WHOLE_SLICE_ROWS), sum(sizes) // ROWS_PER_TASK)
+        if max(sizes) > WHOLE_SLICE_ROWS:
+            rows = rows.repartitionByRange(tasks, *order)
+        else:
+            rows = rows.repartition(tasks, *self.keys)
+        rows.sortWithinPartitions(*order).write.parquet(self._data_folder(version), partitionBy=list(folders), compression="zstd")
         return version
 
     def commit(self, version: str, schema: T.StructType, slices: DataFrame) -> DataFrame:
@@ -138,17 +152,18 @@ class SliceTable:
             **self.summary(written),
         }
         measured = written.groupBy(*self.keys).agg(*(value.alias(name) for name, value in measures.items()))
+        entries = pin(slices.join(measured, list(self.keys), "full").fillna(0, ["row_count", "rows_read", *self.zero_when_empty]))
+
+        written_folders = collect_bounded(entries.select("folder").dropna(), MAX_SLICES, "slices in one write")
         bookkeeping = {
             "removed": F.col("removed") if "removed" in slices.columns else F.lit(False),
             "version": F.lit(version),
+            "version_folders": F.lit(len(written_folders)),
             "schema_id": F.lit(hashlib.sha256(schema.json().encode()).hexdigest()[:16]),
-            "rows_read": F.coalesce("rows_read", F.lit(0)),
         }
-        entries = pin(slices.join(measured, list(self.keys), "left").withColumns(bookkeeping))
-
-        complete = conform(entries.where("rows_read = row_count").drop("rows_read"), self._manifest_schema)
+        complete = conform(entries.where("rows_read = row_count").drop("rows_read").withColumns(bookkeeping), self._manifest_schema)
         complete.coalesce(1).write.parquet(self._commits.folder(version))
-        self._commits.files.create(f"{self._commits.folder(version)}/{_SCHEMA_FILE}", schema.json())
+        self._commits.files.create(self._schema_file(version), schema.json())
         self._commits.commit(version)
 
         incomplete = entries.where("rows_read != row_count").select(*self.keys, "row_count", "rows_read")
@@ -164,20 +179,26 @@ class SliceTable:
         return self.spark.read.schema(self._manifest_schema).parquet(*folders)
 
     def _only(self, rows: DataFrame, slices: DataFrame | None) -> DataFrame:
-        return rows if slices is None else rows.join(slices, list(self.keys), "left_semi")
+        return rows if slices is None else restrict(rows, slices, self.keys)
 
     def _scans(self, slices: DataFrame | None) -> list[DataFrame]:
         """One scan per distinct schema, over exactly the current folders of these slices."""
-        located = self._only(self.manifest(), slices).where(F.isnotnull("folder")).select("schema_id", "version", "folder")
-        by_schema = {}
-        for entry in sorted(collect_bounded(located, MAX_SLICES_PER_READ, "slices in one read")):
-            by_schema.setdefault(entry.schema_id, []).append(entry)
-        scans = []
-        for entries in by_schema.values():
-            schema = self._commits.files.read_text(f"{self._commits.folder(entries[0].version)}/{_SCHEMA_FILE}")
-            paths = [f"{self.root}/data/{unquote(entry.folder)}" for entry in entries]
-            scans.append(self._scan(paths, T.StructType.fromJson(json.loads(schema))))
-        return scans
+        located = self._only(self.manifest(), slices).where(F.isnotnull("folder"))
+        folders = defaultdict(list)
+        for row in collect_bounded(located.select("schema_id", "version", "version_folders", "folder"), MAX_SLICES, "slices in one read"):
+            folders[row.schema_id, row.version, row.version_folders].append(f"{self.root}/data/{unquote(row.folder)}")
+
+        paths, examples = defaultdict(list), {}
+        for (schema_id, version, version_folders), wanted in sorted(folders.items()):
+            paths[schema_id] += [self._data_folder(version)] if len(wanted) == version_folders else wanted
+            examples[schema_id] = version
+        return [self._scan(paths[schema_id], self._schema(version)) for schema_id, version in examples.items()]
+
+    def _schema(self, version: str) -> T.StructType:
+        return T.StructType.fromJson(json.loads(self._commits.files.read_text(self._schema_file(version))))
+
+    def _schema_file(self, version: str) -> str:
+        return f"{self._commits.folder(version)}/_schema.json"
 
     def _scan(self, paths: list[str], schema: T.StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*map(literal_path, paths))

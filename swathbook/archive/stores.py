@@ -26,6 +26,7 @@ class DayStore(SliceTable):
     manifest_notes = f"""
         generation string, source_key string, job string, run_date date, odata_found bigint, odata_missing bigint,
         no_geometry bigint, geometry_types array<string>, extent {boxes.BOX_TYPE}"""
+    zero_when_empty = ("odata_found", "odata_missing", "no_geometry")
 
     def folders(self) -> dict[str, Column]:
         return {"platform": F.col("platform"), "sensing_month": month_of_day("sensing_day"), "sensing_day": F.col("sensing_day")}

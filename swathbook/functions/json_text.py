@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _SEAL = "\x7fnumber:"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _INTEGER = r"(?!-0)-?\d++(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # \G chains each match to the one before, so the scan always knows whether it is inside a string.
-_UP_TO_NEXT_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|{_INTEGER})*+)({_NUMBER})'
+_UP_TO_NEXT_FRACTION = rf'\G((?:[^"\d-]+|{_STRING}|{_INTEGER})*+)({_NUMBER})'
 _ESCAPE_OR_PLAIN_RUN = r"\\uD[89AB]..\\uD[C-F]..|\\u....|\\.|[^\\]++"
 
 

@@ -1,9 +1,8 @@
-"""Conversion between WKB and *outlines*, the form in which Spark expressions work on footprints.
+"""Reading and writing of WKB footprints.
 
-An outline is a list of parts, each a list of rings, each a list of points; a part's first ring is its shell and
+A footprint is a list of parts, each a list of rings, each a list of points; a part's first ring is its shell and
 the others are holes. A Point is one ring of one point, and an empty geometry has no parts. Spark has no
-expression for the bytes of a double, so these two conversions are Arrow UDFs. Python walks only the headers;
-coordinates move as whole buffers.
+expression for the bytes of a double, so this needs Python. It walks only the headers; coordinates move as buffers.
 """
 
 import struct
@@ -29,12 +28,9 @@ TYPE_NUMBERS = {
 }
 POINT, POLYGON, MULTI_POLYGON = (TYPE_NUMBERS[name] for name in ("Point", "Polygon", "MultiPolygon"))
 
-_POINT_TYPE = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
-OUTLINE_TYPE = T.ArrayType(T.ArrayType(T.ArrayType(_POINT_TYPE)))
-
 _HEADER_BYTES = 5
 _COUNT_BYTES = 4
-_POINT_BYTES = 16
+POINT_BYTES = 16
 
 # The UDFs travel with their helpers, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,7 +52,7 @@ def geometry_types(geometry: Column | str) -> Column:
 
 @F.arrow_udf(T.BinaryType())
 def to_wkb(numbers: pa.Array, outlines: pa.Array) -> pa.Array:
-    """Little-endian 2-D WKB from type numbers and outlines, with everything in its given order."""
+    """Little-endian 2-D WKB from type numbers and nested lists of points, with everything in its given order."""
     parts = outlines.flatten()
     rings = parts.flatten()
     points = np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in rings.flatten().flatten()])
@@ -65,7 +61,7 @@ def to_wkb(numbers: pa.Array, outlines: pa.Array) -> pa.Array:
     point_counts = iter(rings.value_lengths().to_pylist())
 
     def next_part() -> list[bytes]:
-        return [coordinates.read(next(point_counts) * _POINT_BYTES) for _ in range(next(ring_counts))]
+        return [coordinates.read(next(point_counts) * POINT_BYTES) for _ in range(next(ring_counts))]
 
     encoded = [
         _encode(number, [next_part() for _ in range(part_count or 0)])
@@ -83,24 +79,12 @@ def _encode(number: int | None, parts: list[list[bytes]]) -> bytes | None:
     if number == MULTI_POLYGON:
         members = [_encode(POLYGON, [rings]) for rings in parts]
     else:
-        members = [struct.pack("<I", len(ring) // _POINT_BYTES) + ring for rings in parts for ring in rings]
+        members = [struct.pack("<I", len(ring) // POINT_BYTES) + ring for rings in parts for ring in rings]
     return b"".join([header, struct.pack("<I", len(members)), *members])
 
 
-@F.arrow_udf(OUTLINE_TYPE)
-def from_wkb(geometries: pa.Array) -> pa.Array:
-    """The outlines of WKB points, polygons and multipolygons. Anything else, or null, has no parts."""
-    outlines = [_decode(geometry) for geometry in geometries.to_pylist()]
-    parts = [rings for outline in outlines for rings in outline]
-    rings = [ring for part in parts for ring in part]
-    x, y = np.frombuffer(b"".join(rings), "<f8").reshape(-1, 2).T
-    nested = pa.StructArray.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
-    for lengths in ((len(ring) // _POINT_BYTES for ring in rings), map(len, parts), map(len, outlines)):
-        nested = pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), nested)
-    return nested
-
-
-def _decode(geometry: bytes | None) -> list[list[bytes]]:
+def decode(geometry: bytes | None) -> list[list[bytes]]:
+    """The parts of a point, polygon or multipolygon, with each ring as little-endian coordinates; else no parts."""
     try:
         return list(_read_parts(geometry or b""))
     except (struct.error, ValueError):
@@ -108,7 +92,7 @@ def _decode(geometry: bytes | None) -> list[list[bytes]]:
 
 
 def _read_parts(geometry: bytes) -> Iterator[list[bytes]]:
-    """Yield each part's rings as little-endian coordinates. A multipolygon is a header and then its polygons."""
+    """A multipolygon is just a header that is followed by its polygons."""
     offset = 0
     while offset < len(geometry):
         order = "<" if geometry[offset] else ">"
@@ -125,12 +109,12 @@ def _read_parts(geometry: bytes) -> Iterator[list[bytes]]:
         for _ in range(count):
             (points,) = struct.unpack_from(f"{order}I", geometry, offset)
             rings.append(_read_points(geometry, offset + _COUNT_BYTES, points, order))
-            offset += _COUNT_BYTES + points * _POINT_BYTES
+            offset += _COUNT_BYTES + points * POINT_BYTES
         yield [ring for ring in rings if ring]
 
 
 def _read_points(geometry: bytes, offset: int, count: int, order: str) -> bytes:
-    points = geometry[offset : offset + count * _POINT_BYTES]
-    if len(points) < count * _POINT_BYTES:
+    points = geometry[offset : offset + count * POINT_BYTES]
+    if len(points) < count * POINT_BYTES:
         raise ValueError("WKB is cut off")
     return points if order == "<" else np.frombuffer(points, ">f8").astype("<f8").tobytes()

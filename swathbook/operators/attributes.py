@@ -1,6 +1,6 @@
 """The open-ended attribute lists of product records, as typed rows or typed columns.
 
-The functions on tables expect the result of :func:`attribute_entries` in a column ``attributes``.
+The functions work on the result of :func:`with_attributes`.
 """
 
 from collections.abc import Collection, Mapping
@@ -34,21 +34,23 @@ class AttributeColumn:
     data_type: str
 
 
-def attribute_entries(attributes_json: Column) -> Column:
-    """A record's named attributes as ``array<struct<attribute, value, data_type>>``; of a repeated name the last."""
-    entries = object_list(attributes_json, "Name string, Value string, ValueType string")
+def with_attributes(records: DataFrame) -> DataFrame:
+    """Add the maps ``attributes`` and ``attribute_types``, from each name in ``record`` to its value and ValueType.
 
-    def last_of_each_name(backwards: Column) -> Column:
-        return F.filter(
-            backwards,
-            lambda entry, index: (entry["Name"] != "") & (F.array_position(backwards["Name"], entry["Name"]) == index + 1),
-        )
+    Entries without a name are dropped, and of a repeated name the last counts.
+    """
 
-    def described(entry: Column) -> Column:
-        data_type = F.coalesce(looked_up(entry["ValueType"], VALUE_TYPES), F.lit(TEXT))
-        return F.struct(entry["Name"].alias("attribute"), entry["Value"].alias("value"), data_type.alias("data_type"))
+    def is_last(entry: Column, index: Column) -> Column:
+        return (entry["Name"] != "") & (F.array_position("_names_backwards", entry["Name"]) == F.size("_names_backwards") - index)
 
-    return F.transform(F.flatten(F.transform(F.array(F.reverse(entries)), last_of_each_name)), described)
+    return (
+        records.withColumn("_entries", object_list(F.col("record.Attributes"), "Name string, Value string, ValueType string"))
+        .withColumn("_names_backwards", F.reverse("_entries.Name"))
+        .withColumn("_entries", F.filter("_entries", is_last))
+        .withColumn("attributes", F.map_from_arrays("_entries.Name", "_entries.Value"))
+        .withColumn("attribute_types", F.map_from_arrays("_entries.Name", "_entries.ValueType"))
+        .drop("_entries", "_names_backwards")
+    )
 
 
 def typed_value(value: Column, data_type: str) -> Column:
@@ -65,23 +67,21 @@ def typed_value(value: Column, data_type: str) -> Column:
     return value_text(value)
 
 
-def attribute_value(attribute: str, data_type: str) -> Column:
-    """One attribute of a row's ``attributes``, converted to ``data_type``."""
-    position = F.array_position("attributes.attribute", attribute).cast("int")
-    return typed_value(F.get("attributes.value", position - 1), data_type)
-
-
 def resolve_types(products: DataFrame, keys: Collection[str] = ()) -> DataFrame:
     """One ``data_type`` per attribute and group: the declared one, or text where the records are in ``conflict``."""
-    declared = F.collect_set("data_type")
+    declared = F.collect_set(F.coalesce(looked_up(F.col("value_type"), VALUE_TYPES), F.lit(TEXT)))
     conflict = F.size(declared) > 1
+    # For a plain explode, Spark would build the map a second time just to test whether it is empty.
     return (
-        products.select(*keys, F.inline("attributes"))
+        products.select(*keys, F.explode_outer("attribute_types").alias("attribute", "value_type"))
+        .where(F.isnotnull("attribute"))
+        .groupBy(*keys, "attribute", "value_type")
+        .count()
         .groupBy(*keys, "attribute")
         .agg(
             F.when(conflict, TEXT).otherwise(F.get(declared, 0)).alias("data_type"),
             conflict.alias("conflict"),
-            F.count("*").alias("records"),
+            F.sum("count").alias("records"),
         )
     )
 
@@ -98,7 +98,7 @@ def type_registry(products: DataFrame) -> DataFrame:
 def typed_entries(products: DataFrame) -> DataFrame:
     """One row per product and attribute, with the value in the column of its platform's type for that attribute."""
     types = pin(resolve_types(products, ["platform"]).select("platform", "attribute", "data_type"))
-    entries = products.select("id", "platform", F.inline("attributes")).drop("data_type")
+    entries = products.select("id", "platform", F.explode("attributes").alias("attribute", "value"))
     values = (
         F.when(F.col("data_type") == data_type, typed_value(F.col("value"), data_type)).alias(f"{data_type}_value")
         for data_type in (TEXT, *VALUE_TYPES.values())
@@ -129,4 +129,7 @@ def plan_columns(
 
 def spread_attributes(columns: Collection[AttributeColumn]) -> list[Column]:
     """The planned columns as a projection. Unlike a pivot, it needs no shuffle."""
-    return [attribute_value(column.attribute, column.data_type).alias(column.name) for column in columns]
+    return [
+        typed_value(F.try_element_at("attributes", F.lit(column.attribute)), column.data_type).alias(column.name)
+        for column in columns
+    ]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swathbook.functions import names
 from swathbook.operators.ordering import first_rows, number_rows
-from swathbook.operators.staging import pin
+from swathbook.operators.staging import pin, restrict
 from swathbook.schemas import DAY_KEYS
 from swathbook.sources.rules import Platforms
 
@@ -62,7 +62,7 @@ def listed_rows(lines: DataFrame, files: DataFrame, platforms: Platforms) -> Dat
 
     Of each id in a file the first line counts, and only then are excluded names dropped.
     """
-    chosen = with_id(lines).join(files.select("file_key", *DAY_KEYS, "generation"), "file_key")
+    chosen = with_id(restrict(lines, files, ["file_key"])).join(files.select("file_key", *DAY_KEYS, "generation"), "file_key")
     return first_rows(chosen, ["file_key", "id"], ["line_id"]).where(~platforms.is_excluded()).drop("line_id")
 
 

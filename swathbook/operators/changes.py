@@ -78,9 +78,8 @@ def row_plan(stored: DataFrame, listed: DataFrame) -> DataFrame:
 
     ``needs_lookup`` is false for a product that was built from the CSV alone: the record service does not know it.
     """
-    plan = _compare(
-        stored, stamp("modification_date"), listed, stamp(parse_time("modification_date")), csv_only=~F.col("odata_found")
-    )
+    csv_only = F.isnotnull("name") & ~F.col("odata_found")
+    plan = _compare(stored, stamp("modification_date"), listed, stamp(parse_time("modification_date")), csv_only)
     return plan.withColumn("needs_lookup", F.col("action").isin("added", "modified") & ~F.col("csv_only")).drop("csv_only")
 
 

@@ -17,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value as a generator of one row. Unlike a plain column, it is not copied into each filter on it."""
+    return F.explode(F.array(value))
+
+
 def portable_names(names: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
     """Map names to column names that differ by more than case, as Spark and most other readers need.
 

@@ -1,35 +1,44 @@
 """Joins by place and time, as equi-joins on grid cells whose crowded keys are split over many tasks."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathbook.functions import boxes
-from swathbook.functions.times import time_slice
-
-CELL_DEGREES = 4.0
-CELL = ("_cell_x", "_cell_y")
+from swathbook.functions.times import DAY, time_slice
 
+BROADCAST_ROWS = 300_000
 ROWS_PER_SHARD = 2_000
 MAX_HOT_KEYS = 10_000
 
+CELL = ("_cell_x", "_cell_y")
+PERIOD = "_period"
+
 # Time slices are numbered on a ring, so that a window of any length is copied at most this many times.
 _PERIOD_RING = 512
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, rows_per_shard: int = ROWS_PER_SHARD
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    broadcast_rows: int = BROADCAST_ROWS,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Inner join on ``keys`` and ``condition`` in which a crowded key is shared between tasks.
+    """Inner many-to-many join in which no key falls to one task. Only the keys may share their names.
 
-    The work of a many-to-many key is the product of its two sides, which Spark's size-based skew handling does
-    not see. So the keys are counted first. Each side of a hot key is cut into shards, and every pair of shards
-    meets under a key of its own. Only the ``MAX_HOT_KEYS`` costliest keys are broadcast; all others join unsplit.
-    Apart from the keys, the two sides must not share column names.
+    If ``right`` is counted to have at most ``broadcast_rows`` rows, it is broadcast; pass 0 if its rows can be
+    of any length. Otherwise the keys are counted, because the work of a key is the product of its two sides,
+    which Spark's size-based skew handling does not see. Each side of a hot key is cut into shards, and every pair
+    of shards meets under a key of its own. The ``MAX_HOT_KEYS`` costliest keys are split, the others join whole.
     """
     keys = list(keys)
+    if broadcast_rows and right.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return left.join(F.broadcast(right), keys)
+
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     pieces = F.col("_left_shards") * F.col("_right_shards")
     hot = F.broadcast(
@@ -44,82 +53,72 @@ def balanced_join(
     )
 
     def sharded(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_shards, other_shards = (F.coalesce(f"_{side}_shards", F.lit(1)) for side in (own, other))
+        own_shards, other_shards = F.col(f"_{own}_shards"), F.coalesce(f"_{other}_shards", F.lit(1))
         return (
             rows.join(hot, keys, "left")
-            .withColumn(f"_{own}_shard", F.pmod(F.xxhash64(*rows.columns), own_shards) + 1)
-            .withColumn(f"_{other}_shard", F.explode(F.sequence(F.lit(1), other_shards)))
+            .withColumn(f"_{own}_shard", F.when(own_shards > 1, F.pmod(F.xxhash64(*rows.columns), own_shards)).otherwise(0))
+            .withColumn(f"_{other}_shard", F.explode(F.sequence(F.lit(0), other_shards - 1)))
             .drop("_left_shards", "_right_shards")
         )
 
     shards = ["_left_shard", "_right_shard"]
-    pairs = sharded(left, "left", "right").join(sharded(right, "right", "left"), keys + shards)
-    return pairs.where(condition).drop(*shards)
-
-
-def _cell_range(bounds: Column, axis: str) -> tuple[Column, Column]:
-    limit = 180 if axis == "x" else 90
-    ends = [F.floor(boxes.clamp(bounds[axis + end], -limit, limit) / CELL_DEGREES) for end in ("min", "max")]
-    return F.least(*ends), F.greatest(*ends)
-
-
-def with_cells(rows: DataFrame, box_column: str) -> DataFrame:
-    """One copy of each row for every grid cell that its box reaches. Rows without a box are dropped."""
-    bounds = F.col(box_column)
-    rows = rows.where(boxes.is_box(bounds))
-    for name, axis in zip(CELL, "xy"):
-        rows = rows.withColumn(name, F.explode(F.sequence(*_cell_range(bounds, axis))))
-    return rows
-
-
-def in_first_shared_cell(left_box: str, right_box: str) -> Column:
-    """True in just one of the cells in which two boxes meet, which saves removing repeated pairs afterwards."""
-    in_column, in_row = (
-        F.col(name) == F.greatest(_cell_range(F.col(left_box), axis)[0], _cell_range(F.col(right_box), axis)[0])
-        for name, axis in zip(CELL, "xy")
-    )
-    return in_column & in_row
-
-
-def box_join(
-    left: DataFrame, left_box: str, right: DataFrame, right_box: str, keys: Sequence[str], condition: Column
-) -> DataFrame:
-    """Each pair of rows with equal ``keys`` that meets ``condition``, which must imply that their boxes touch."""
-    return balanced_join(
-        with_cells(left, left_box),
-        with_cells(right, right_box),
-        [*keys, *CELL],
-        condition & in_first_shared_cell(left_box, right_box),
-    ).drop(*CELL)
-
-
-def with_period(scenes: DataFrame, period: timedelta) -> DataFrame:
-    """Add ``_period``, the time slice of each row's ``datetime``."""
-    slot = F.pmod(time_slice("datetime", period), F.lit(_PERIOD_RING))
-    return scenes.where(F.isnotnull("datetime")).withColumn("_period", slot)
-
-
-def with_periods(windows: DataFrame, period: timedelta) -> DataFrame:
-    """One copy of each row for every ``_period`` from its ``time_from`` to its ``time_to``."""
-    first, last = time_slice("time_from", period), time_slice("time_to", period)
-    return (
-        windows.where(F.col("time_from") <= F.col("time_to"))
-        .withColumn("_period", F.explode(F.sequence(first, F.least(last, first + (_PERIOD_RING - 1)))))
-        .withColumn("_period", F.pmod("_period", F.lit(_PERIOD_RING)))
-    )
+    return sharded(left, "left", "right").join(sharded(right, "right", "left"), keys + shards).drop(*shards)
 
 
 def in_window() -> Column:
     """Whether ``bbox`` overlaps ``area`` and ``datetime`` lies from ``time_from`` to ``time_to``, both included."""
-    in_time = F.col("datetime").between(F.col("time_from"), F.col("time_to"))
-    return in_time & boxes.overlap(F.col("bbox"), F.col("area"))
+    return F.expr("datetime BETWEEN time_from AND time_to") & boxes.overlap(F.col("bbox"), F.col("area"))
 
 
-def window_join(scenes: DataFrame, windows: DataFrame, period: timedelta, keys: Sequence[str] = ()) -> DataFrame:
-    """Pair scenes (``bbox``, ``datetime``) with the windows (``area``, ``time_from``, ``time_to``) they fall in.
+@dataclass(frozen=True)
+class Grid:
+    """Cells of space and periods of time in which rows meet. Their size tunes a join and never changes its result.
 
-    ``period`` only tunes the join, and is best about as long as a typical window.
+    Cells are best a little larger than typical boxes, and periods about as long as typical windows.
     """
-    return box_join(
-        with_period(scenes, period), "bbox", with_periods(windows, period), "area", [*keys, "_period"], in_window()
-    ).drop("_period")
+
+    cell_degrees: float = 4.0
+    period: timedelta = DAY
+    broadcast_rows: int = BROADCAST_ROWS
+
+    def box_join(self, left: DataFrame, left_box: str, right: DataFrame, right_box: str, keys: Sequence[str]) -> DataFrame:
+        """Once each, the pairs of rows with equal ``keys`` whose boxes share a cell, as all that touch do."""
+        left, right = self.with_cells(left, left_box), self.with_cells(right, right_box)
+        pairs = balanced_join(left, right, [*keys, *CELL], self.broadcast_rows)
+        return pairs.where(self.is_first_shared_cell(left_box, right_box))
+
+    def window_join(self, scenes: DataFrame, windows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Pair scenes (``bbox``, ``datetime``) with the windows (``area``, ``time_from``, ``time_to``) they fall in."""
+        return self.box_join(self.with_period(scenes), "bbox", self.with_periods(windows), "area", [*keys, PERIOD]).where(in_window())
+
+    def with_cells(self, rows: DataFrame, box: str) -> DataFrame:
+        """One copy of each row for every cell that the box in a column reaches. Rows without a box are dropped."""
+        ranges = {}
+        for axis, limit in (("x", 180), ("y", 90)):
+            ends = [F.floor(boxes.clamp(F.col(f"{box}.{axis}{end}"), -limit, limit) / self.cell_degrees) for end in ("min", "max")]
+            ranges |= {f"_{box}_first_{axis}": F.least(*ends), f"_last_{axis}": F.greatest(*ends)}
+        rows = rows.where(boxes.is_box(F.col(box))).withColumns(ranges)
+        for name, axis in zip(CELL, "xy"):
+            rows = rows.withColumn(name, F.explode(F.sequence(f"_{box}_first_{axis}", f"_last_{axis}")))
+        return rows.drop("_last_x", "_last_y")
+
+    @staticmethod
+    def is_first_shared_cell(left_box: str, right_box: str) -> Column:
+        """True in just one of the cells in which two boxes meet, which saves removing repeated pairs afterwards."""
+        in_column, in_row = (
+            F.col(name) == F.greatest(f"_{left_box}_first_{axis}", f"_{right_box}_first_{axis}") for name, axis in zip(CELL, "xy")
+        )
+        return in_column & in_row
+
+    def with_period(self, scenes: DataFrame) -> DataFrame:
+        """Add the period of each row's ``datetime``."""
+        return scenes.where(F.isnotnull("datetime")).withColumn(PERIOD, F.pmod(time_slice("datetime", self.period), _PERIOD_RING))
+
+    def with_periods(self, windows: DataFrame) -> DataFrame:
+        """One copy of each row for every period from its ``time_from`` to its ``time_to``."""
+        first, last = time_slice("time_from", self.period), time_slice("time_to", self.period)
+        return (
+            windows.where("time_from <= time_to")
+            .withColumn(PERIOD, F.explode(F.sequence(first, F.least(last, first + (_PERIOD_RING - 1)))))
+            .withColumn(PERIOD, F.pmod(PERIOD, _PERIOD_RING))
+        )

@@ -10,13 +10,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swathbook.functions import outlines, wkb
-from swathbook.functions.footprints import geography_wkt, geojson_footprint, wkt_footprint
+from swathbook.functions import wkb
+from swathbook.functions.footprints import bounds, geography_wkt, geojson_footprint, wkt_footprint
 from swathbook.functions.json_text import compact_json, first_where, object_list, without_seals
 from swathbook.functions.names import first_s3_uri, is_uuid
 from swathbook.functions.text import first_case, looked_up
 from swathbook.functions.times import month_of_day, parse_time
-from swathbook.operators.attributes import attribute_entries
+from swathbook.operators.attributes import with_attributes
 from swathbook.operators.ordering import number_rows, with_even_slices
 from swathbook.operators.staging import pin
 from swathbook.schemas import DAY_KEYS, FILE_KEYS, PRODUCT_COLUMNS
@@ -96,11 +96,6 @@ def record_products(records: DataFrame) -> DataFrame:
     return _typed(records, _record_values())
 
 
-def record_attributes(records: DataFrame) -> DataFrame:
-    """``id``, ``platform`` and ``attributes`` of each record; see :mod:`swathbook.operators.attributes`."""
-    return records.select("id", "platform", attribute_entries(F.col("record.Attributes")).alias("attributes"))
-
-
 def with_records(listed: DataFrame, records: DataFrame, wanted: Column | None = None) -> DataFrame:
     """Add each row's ``record``, which is null if its id has none or the lookup is not ``wanted``."""
     joined = listed.join(records.select("id", "record"), "id", "left")
@@ -133,7 +128,7 @@ def with_footprints(rows: DataFrame) -> DataFrame:
                 "taken_from": first_case(((F.isnotnull(found), name) for name, found in sources.items()), "none"),
                 "geometry_type": geometry_type,
                 "geometry": wkb.to_wkb(looked_up(geometry_type, wkb.TYPE_NUMBERS), outline),
-                "bbox": outlines.bounds(outline),
+                "bbox": bounds(outline),
             }
         )
         .drop("_from_geojson", "_from_texts", "_footprint")
@@ -143,24 +138,21 @@ def with_footprints(rows: DataFrame) -> DataFrame:
 def build_products(rows: DataFrame) -> DataFrame:
     """Complete products from listed rows that have a ``record``; without one, the CSV's values stand in.
 
-    Besides the stored columns, the result has the list ``attributes`` and the flag ``has_bad_time``.
+    Besides the stored columns, the result has the two attribute maps and the flag ``has_bad_time``.
     """
     found = F.isnotnull("record")
     from_csv, from_record = _csv_values(), _record_values()
     values = from_csv | from_record
     for name in from_csv.keys() & from_record.keys():
         values[name] = F.when(found, from_record[name]).otherwise(from_csv[name])
-    values |= {
-        "odata_found": found,
-        "s3_path": first_s3_uri(F.col("record.S3Path"), F.col("s3_path")),
-        "attributes": attribute_entries(F.col("record.Attributes")),
-    }
-    return _typed(with_footprints(rows), values).select(
+    values |= {"odata_found": found, "s3_path": first_s3_uri(F.col("record.S3Path"), F.col("s3_path"))}
+    return _typed(with_attributes(with_footprints(rows)), values).select(
         *DAY_KEYS,
         "generation",
         F.col("file_key").alias("source_key"),
         *PRODUCT_COLUMNS,
         "attributes",
+        "attribute_types",
         "geometry",
         "bbox",
         "has_bad_time",

@@ -2,14 +2,22 @@
 
 import tempfile
 import uuid
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swathbook.sources.filesystem import FileSystem, literal_path
 
 PINNED_ROWS = 200_000
 PINNED_BYTES = 32 * 1024**2
 
+LISTED_KEYS = 1_000
+LISTED_GROUPS = 50
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``, or a temporary one in local mode."""
@@ -61,6 +69,24 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list:
     return collected
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in the pinned table ``wanted``.
+
+    A short list of keys becomes a filter, which unlike a join lets the scan skip folders and row groups.
+    """
+    listed = wanted.select(*keys).limit(LISTED_KEYS + 1).collect()
+    groups = defaultdict(set)
+    for *leading, last in listed:
+        groups[tuple(leading)].add(last)
+    if len(listed) > LISTED_KEYS or len(groups) > LISTED_GROUPS:
+        return rows.join(wanted, list(keys), "left_semi")
+
+    def is_in_group(leading: tuple, lasts: set) -> Column:
+        return reduce(and_, (F.col(key) == value for key, value in zip(keys, leading)), F.col(keys[-1]).isin(sorted(lasts)))
+
+    return rows.where(reduce(or_, (is_in_group(*group) for group in groups.items()), F.lit(False)))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to parse. A large input is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -17,6 +17,8 @@ FINEST_LEVEL = 7
 REST_LEVEL = FINEST_LEVEL + 1
 UNPLACED_LEVEL = FINEST_LEVEL + 2
 
+ORDER = ("level", "map_cell", "id")
+
 _KEYS = list(schemas.FILE_KEYS)
 _AXIS_BITS = FINEST_LEVEL + 3
 
@@ -29,7 +31,7 @@ class MapLayers(SliceTable):
     manifest_notes = "level_rows array<bigint>"
 
     def order(self) -> list[Column]:
-        return [F.col("level"), F.col("map_cell"), F.col("id")]
+        return [F.col(name) for name in ORDER]
 
     def summary(self, rows: DataFrame) -> dict[str, Column]:
         return {"level_rows": F.array(*(F.count_if(F.col("level") == level) for level in range(UNPLACED_LEVEL + 1)))}

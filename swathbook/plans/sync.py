@@ -12,7 +12,7 @@ from swathbook.operators import catalogue, changes, products
 from swathbook.operators.staging import pin, stage
 from swathbook.plans.runs import Outcome, Scope
 from swathbook.schemas import DAY_KEYS, YEAR_KEYS
-from swathbook.sources.record_pages import chosen_records
+from swathbook.sources import record_pages
 
 JOB = "sync"
 
@@ -99,9 +99,11 @@ def _matching(rows: DataFrame, edits: DataFrame, how: str) -> DataFrame:
 
 
 def _build(archive: Archive, listed: DataFrame, edits: DataFrame, lookups: bool) -> DataFrame:
+    """Few of all records are needed, so the others are dropped as they are parsed instead of being shuffled."""
+    rows = stage(_matching(listed, edits, "inner"))
     pages = archive.tables.pages() if lookups else archive.tables.empty("product_pages")
-    rows = products.with_records(_matching(listed, edits, "inner"), chosen_records(pages), F.col("needs_lookup"))
-    return products.build_products(rows)
+    records = record_pages.page_records(pages).join(rows.where("needs_lookup"), "id", "left_semi")
+    return products.build_products(products.with_records(rows, record_pages.choose(records), F.col("needs_lookup")))
 
 
 def _day_results(days: DataFrame, edits: DataFrame, built: DataFrame) -> DataFrame:

@@ -120,14 +120,17 @@ def raw_record_json(spark: SparkSession, folder: str) -> DataFrame:
 def footprint_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed product's geometry and box, and which footprint they were taken from."""
     tables = Tables(spark, folder)
-    rows = products.with_records(_landed_rows(tables, _landed_files(tables)), record_pages.chosen_records(tables.pages()))
+    members = "Id string, Footprint string, GeoFootprint struct<type: string, coordinates: string>"
+    records = record_pages.chosen_records(tables.pages(), members, exact_numbers=False)
+    rows = products.with_records(_landed_rows(tables, _landed_files(tables)), records)
     return products.with_footprints(rows).select(
         "file_key", "id", "taken_from", "geometry_type", F.hex("geometry").alias("wkb_hex"), "bbox.*"
     )
 
 
 def _attributes(tables: Tables) -> DataFrame:
-    return products.record_attributes(record_pages.chosen_records(tables.pages(), "Id string, Attributes string"))
+    records = record_pages.chosen_records(tables.pages(), "Id string, Attributes string")
+    return attributes.with_attributes(records).select("id", "platform", "attributes", "attribute_types")
 
 
 def attribute_type_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +149,7 @@ def attribute_pivot(spark: SparkSession, folder: str) -> DataFrame:
     records = stage(_attributes(archive.tables))
     wide = records.select("id", *attributes.spread_attributes(attributes.plan_columns(records)))
     archive.snapshots("attributes").replace(wide)
-    count = F.coalesce(F.array_size("attributes"), F.lit(0)).cast("bigint")
+    count = F.greatest(F.size("attributes"), F.lit(0)).cast("bigint")
     return records.select("id", count.alias("attribute_count"), *attributes.spread_attributes(PIVOT_PREVIEW))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swathbook.archive.changed_days import read_day_list
 from swathbook.functions.names import data_file_key
 from swathbook.operators import products, stac
-from swathbook.plans import map_layout, publish, refresh, sync
+from swathbook.plans import geoparquet, map_layout, publish, refresh, sync
 from swathbook.queries import TODAY, new_archive
 from swathbook.schemas import FILE_KEYS
 from swathbook.sources.tables import Tables
@@ -192,3 +192,9 @@ def progressive_map_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Write the monthly files in coarse-to-fine order, and tell which rows each level of detail takes."""
     archive = new_archive(spark, folder)
     return map_layout.write_map_layers(archive.tables.items(), map_layout.MapLayers(spark, f"{archive.root}/map_layers"))
+
+
+def geoparquet_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the published items as GeoParquet files under their public keys, and list the files."""
+    archive = new_archive(spark, folder)
+    return geoparquet.export_geoparquet(archive.tables.items(), archive.snapshots("geoparquet"))

@@ -128,6 +128,11 @@ def ids_from_store(spark: SparkSession, folder: str) -> DataFrame:
     return archive.ids.read_own().select(*_ID_COLUMNS)
 
 
+def id_table_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which the saved ID table and the stored products disagree."""
+    return maintenance.id_table_drift(new_archive(spark, folder))
+
+
 def retag_legacy_days(spark: SparkSession, folder: str) -> DataFrame:
     """Add the missing day tags, and list the days that got one."""
     return maintenance.retag(new_archive(spark, folder))

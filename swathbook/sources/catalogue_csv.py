@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathbook.functions.text import non_empty
+from swathbook.operators.columns import evaluated_once
 from swathbook.schemas import CSV_COLUMNS
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _LINE_END = r"(?:\r?\n|\z)"
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"(?=;|{_LINE_END})|(?:[^;\r\n]++|\r(?!\n))*+)'
-_LINE = rf"({_FIELD}(?:;{_FIELD})*+){_LINE_END}"
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"(?=;|{_LINE_END})|(?:[^;\r\n]+|\r(?!\n))*+)'
+_LINE = rf'((?>[^"\r\n]*)|{_FIELD}(?:;{_FIELD})*+){_LINE_END}'
 # The closing quote may be missing at the end of a line that was cut off.
 _SEPARATOR_AND_FIELD = rf';("{_INSIDE_QUOTES}"?(?=;|\z)|[^;]*+)'
 _QUOTED_FIELD = rf'\A"({_INSIDE_QUOTES})"?\z'
@@ -39,8 +40,7 @@ def column_positions(header: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace the columns ``line`` and ``positions`` by the catalogue's text columns. Only empty fields are null."""
     columns = {name: non_empty(F.get("fields", F.get("positions", index))) for index, name in enumerate(CSV_COLUMNS.values())}
-    # As a generator's output the fields are split once; a projection would be repeated in each later filter.
-    fields = F.explode(F.array(split_fields(F.col("line"))))
+    fields = evaluated_once(split_fields(F.col("line")))
     return lines.withColumn("fields", fields).withColumns(columns).drop("line", "positions", "fields")
 
 

@@ -21,6 +21,10 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._hadoop.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match ``pattern``, sorted."""
         matches = self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []

@@ -54,8 +54,13 @@ def page_records(pages: DataFrame, members: str = RECORD_MEMBERS, exact_numbers:
     )
 
 
-def chosen_records(pages: DataFrame, members: str = RECORD_MEMBERS, exact_numbers: bool = True) -> DataFrame:
+def choose(records: DataFrame) -> DataFrame:
     """The one record that counts for each id: its last in the day scans, or else its last in the lookups by id."""
     kind = F.col("lookup_kind")
-    records = page_records(pages, members, exact_numbers).where((kind == "day") | ((kind == "id") & is_uuid("id")))
-    return first_rows(records, ["id"], [(kind == "day").desc(), F.desc("page_id"), F.desc("element")])
+    usable = records.where((kind == "day") | ((kind == "id") & is_uuid("id")))
+    return first_rows(usable, ["id"], [(kind == "day").desc(), F.desc("page_id"), F.desc("element")])
+
+
+def chosen_records(pages: DataFrame, members: str = RECORD_MEMBERS, exact_numbers: bool = True) -> DataFrame:
+    """Read pages as :func:`page_records` does, and :func:`choose` one record per id."""
+    return choose(page_records(pages, members, exact_numbers))

@@ -14,7 +14,7 @@ from swathbook.analytics import search
 from swathbook.analytics.datasets import OPTICAL_LEVEL_2, RADAR_GROUND_RANGE, scenes_of
 from swathbook.functions import boxes
 from swathbook.functions.times import DAY, MINUTE, micros, micros_between, shifted, time_slice, utc_clock
-from swathbook.operators import joins
+from swathbook.operators.joins import CELL, PERIOD, Grid, in_window
 from swathbook.operators.staging import stage
 from swathbook.streaming.outputs import Outputs, UpsertTable
 
@@ -26,6 +26,8 @@ PAIRING_DELAY = timedelta(days=31)
 SHARDS_PER_CELL = 4
 
 _ORBIT = ["platform", "sat_absolute_orbit"]
+_GRID_KEYS = [PERIOD, *CELL, "_shard"]
+_PAIRING_GRID = Grid(cell_degrees=10, period=4 * DAY)
 
 
 def start_daily_stats(items: DataFrame, outputs: Outputs) -> list[StreamingQuery]:
@@ -95,17 +97,14 @@ def _connect_spans(spans: DataFrame) -> DataFrame:
     return _merge_spans(flagged.withColumn("span", F.count_if("opens").over(in_order)))
 
 
-def _in_one_shard(scenes: DataFrame, period: timedelta) -> DataFrame:
+def _in_one_shard(scenes: DataFrame, grid: Grid) -> DataFrame:
     shard = F.pmod(F.hash("id", "datetime"), F.lit(SHARDS_PER_CELL))
-    return joins.with_cells(joins.with_period(scenes, period), "bbox").withColumn("_shard", shard)
+    return grid.with_cells(grid.with_period(scenes), "bbox").withColumn("_shard", shard)
 
 
-def _in_all_shards(windows: DataFrame, period: timedelta) -> DataFrame:
+def _in_all_shards(windows: DataFrame, grid: Grid) -> DataFrame:
     shards = F.explode(F.sequence(F.lit(0), F.lit(SHARDS_PER_CELL - 1)))
-    return joins.with_cells(joins.with_periods(windows, period), "area").withColumn("_shard", shards)
-
-
-_GRID_KEYS = ["_period", *joins.CELL, "_shard"]
+    return grid.with_cells(grid.with_periods(windows), "area").withColumn("_shard", shards)
 
 
 class AreaAlerts:
@@ -114,15 +113,15 @@ class AreaAlerts:
     SCHEMA = "search_id bigint, id string, datetime timestamp, dataset string"
 
     def __init__(self, searches: DataFrame):
-        self._windows = stage(_in_all_shards(search.search_windows(searches), search.SEARCH_PERIOD))
+        self._windows = stage(_in_all_shards(search.search_windows(searches), search.SEARCH_GRID))
 
     def start(self, items: DataFrame, outputs: Outputs) -> list[StreamingQuery]:
         """Start appending to ``alerts``. Raised alerts are remembered for good, since an item can always come again."""
         scenes = items.where(F.isnotnull("id")).select("dataset", "id", "datetime", "bbox", "eo_cloud_cover")
         alerts = (
-            _in_one_shard(scenes, search.SEARCH_PERIOD)
+            _in_one_shard(scenes, search.SEARCH_GRID)
             .join(self._windows, ["dataset", *_GRID_KEYS])
-            .where(joins.in_window() & search.within_limits() & joins.in_first_shared_cell("bbox", "area"))
+            .where(in_window() & search.within_limits() & Grid.is_first_shared_cell("bbox", "area"))
             .select("search_id", "id", "datetime", "dataset")
             .dropDuplicates(["search_id", "id", "datetime"])
         )
@@ -151,16 +150,16 @@ def start_coincident_pairs(items: DataFrame, outputs: Outputs) -> list[Streaming
         shifted("datetime", -DAY).alias("time_from"),
         shifted("datetime", DAY).alias("time_to"),
     )
-    radar = _in_all_shards(radar, DAY).drop("time_from", "time_to").withWatermark("radar_datetime", patience)
+    radar = _in_all_shards(radar, _PAIRING_GRID).drop("time_from", "time_to").withWatermark("radar_datetime", patience)
     optical = scenes_of(timely, OPTICAL_LEVEL_2, *scene).where(F.col("eo_cloud_cover") < PAIRING_CLOUD_LIMIT)
-    optical = _in_one_shard(optical.select(*scene), DAY).withWatermark("datetime", patience)
+    optical = _in_one_shard(optical.select(*scene), _PAIRING_GRID).withWatermark("datetime", patience)
 
     # Spark learns from the interval bounds when state may go; they have slack for daylight saving time.
     coincide = (
         F.expr("datetime >= radar_datetime - INTERVAL 26 HOURS AND datetime <= radar_datetime + INTERVAL 26 HOURS")
         & (F.abs(micros_between("radar_datetime", "datetime")) <= micros(DAY))
         & boxes.overlap(F.col("bbox"), F.col("area"))
-        & joins.in_first_shared_cell("bbox", "area")
+        & Grid.is_first_shared_cell("bbox", "area")
     )
     # Recomputing the optical time strips its watermark; removing duplicates can follow only one.
     optical_time = F.timestamp_micros(F.unix_micros("datetime"))

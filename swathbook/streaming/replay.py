@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swathbook.streaming.outputs import Outputs, wait_for
 
-DELIVERIES = 3
+DELIVERIES = 2
 
 StartStreams = Callable[[DataFrame, Outputs], Sequence[StreamingQuery]]
 
