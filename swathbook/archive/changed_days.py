@@ -7,6 +7,8 @@ from swathbook.functions.text import captured
 from swathbook.operators.columns import empty_table
 from swathbook.sources.filesystem import FileSystem, literal_path
 
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def read_day_list(spark: SparkSession, path: str) -> DataFrame:
     """``sensing_day``, ``mission`` and ``list_name`` for each line of a list, or of a folder of lists.
@@ -35,7 +37,7 @@ class ChangedDays:
         """Add a list of the distinct ``sensing_day`` values for each ``mission``."""
         lines = days.select(F.coalesce("mission", F.lit("unknown")).alias("mission"), "sensing_day")
         ordered = lines.repartition("mission").distinct().sortWithinPartitions("mission", "sensing_day")
-        ordered.write.mode("append").partitionBy("mission").text(self.lists)
+        ordered.write.mode("append").options(**_NO_SUCCESS_FILE).partitionBy("mission").text(self.lists)
 
     def pending(self) -> DataFrame:
         """The lines of the lists that exist now and have not been published; see :func:`read_day_list`."""
@@ -46,4 +48,4 @@ class ChangedDays:
 
     def mark_published(self, days: DataFrame) -> None:
         """Record that the lists which these pending lines came from need no more work."""
-        days.select("list_name").distinct().write.mode("append").text(self._published)
+        days.select("list_name").distinct().write.mode("append").options(**_NO_SUCCESS_FILE).text(self._published)

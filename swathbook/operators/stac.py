@@ -325,6 +325,7 @@ def of_mission(items: DataFrame, mission: str) -> DataFrame:
 
 def for_analysis(items: DataFrame) -> DataFrame:
     """STAC items in the shape of ``published_items``, which is what :mod:`swathbook.analytics` works on."""
+    items = conform(items, f"assets {_ASSETS_TYPE}")
     product = F.struct("assets.product.href", F.col("assets.product.file:size").alias("file_size"))
     renamed = items.withColumn("assets", F.struct(product.alias("product"))).withColumnsRenamed(
         {name: name.replace(":", "_") for name in items.columns} | {"source:odata_found": "odata_found"}

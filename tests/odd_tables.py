@@ -203,7 +203,7 @@ class _Generator(random.Random):
 
         dumped = [self.key(*day) for day in some_days(0.85) + some_days(0.3)]
         landed = [self.key(*day) for day in some_days(0.8) + some_days(0.3)] + ["S1A/notes.txt"]
-        items = [self.item() for _ in range(900)]
+        items = [self.item() for _ in range(1200)]
         stamps = ("2024-03-10T07:00:00.120", "2024-11-03T05:30:00.000", None)
         tags = [f"{platform}_{day}" + self.one_of("", "-tmp", *(f"_EO_catalogue_{g}" for g in GENERATIONS)) for platform, day in some_days(0.4) * 2]
         return dict(
