@@ -32,10 +32,15 @@ def latest_baseline_items(items: DataFrame) -> DataFrame:
     acquisitions = (
         items.dropna(subset=_REQUIRED)
         .groupBy(*ACQUISITION)
-        .agg(F.max(F.struct("processing_version", "published", "id")).alias("best"), F.count_distinct("id").alias("products"))
+        .agg(
+            F.max(F.struct("processing_version", "published", "id")).alias("best"),
+            F.count_distinct("id").alias("products"),
+        )
     )
     superseded = F.col("products") - F.isnotnull("best.id").cast("int")
-    return acquisitions.select(*ACQUISITION, "best.id", "best.processing_version", "best.published", superseded.alias("superseded"))
+    return acquisitions.select(
+        *ACQUISITION, "best.id", "best.processing_version", "best.published", superseded.alias("superseded")
+    )
 
 
 def missing_level2_scenes(items: DataFrame) -> DataFrame:

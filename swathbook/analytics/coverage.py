@@ -53,7 +53,9 @@ def footprint_density_grid(items: DataFrame, cell_degrees: int = DENSITY_CELL_DE
         .where("first_x <= last_x AND first_y <= last_y")
     )
     for axis in "xy":
-        ranges = ranges.withColumn(f"cell_{axis}", F.explode(F.sequence(f"first_{axis}", f"last_{axis}", F.lit(cell_degrees))))
+        ranges = ranges.withColumn(
+            f"cell_{axis}", F.explode(F.sequence(f"first_{axis}", f"last_{axis}", F.lit(cell_degrees)))
+        )
     return ranges.groupBy("dataset", "cell_x", "cell_y").agg(
         F.sum("items").alias("items"),
         F.count_distinct("file_month").alias("months"),

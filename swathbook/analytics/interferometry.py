@@ -53,7 +53,12 @@ def orbit_stacks(items: DataFrame) -> DataFrame:
 
 
 def _scenes(items: DataFrame) -> DataFrame:
-    return scenes_of(items, RADAR_SINGLE_LOOK, *_SCENE).where(boxes.is_compact_box(F.col("bbox"))).select(*_SCENE).distinct()
+    return (
+        scenes_of(items, RADAR_SINGLE_LOOK, *_SCENE)
+        .where(boxes.is_compact_box(F.col("bbox")))
+        .select(*_SCENE)
+        .distinct()
+    )
 
 
 def _smaller_area() -> Column:
@@ -85,7 +90,10 @@ def interferogram_pairs(items: DataFrame) -> DataFrame:
     return (
         _partners(scenes, scenes, SHORTEST_BASELINE)
         .groupBy("first_id", F.col("id").alias("second_id"))
-        .agg(F.min(elapsed("first_datetime", "datetime", DAY)).alias("baseline_days"), F.max("overlap_share").alias("overlap_share"))
+        .agg(
+            F.min(elapsed("first_datetime", "datetime", DAY)).alias("baseline_days"),
+            F.max("overlap_share").alias("overlap_share"),
+        )
     )
 
 
@@ -109,7 +117,9 @@ def spanning_links(scenes: DataFrame) -> DataFrame:
 def interferogram_networks(items: DataFrame) -> DataFrame:
     """For each id, the network of all ids that chains of pairs connect it with, named after its least id."""
     scenes = stage(_scenes(items))
-    ids = scenes.groupBy(F.col("id").alias("node")).agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
+    ids = scenes.groupBy(F.col("id").alias("node")).agg(
+        F.min("datetime").alias("first"), F.max("datetime").alias("last")
+    )
     members = stage(with_components(ids, spanning_links(scenes)))
     networks = members.groupBy("component").agg(
         F.min("node").alias("network_id"),

@@ -3,69 +3,106 @@
 The cells that a scene covers are one 64-bit mask. Of scenes with the same mask only the best can ever be
 picked, and boxes make at most 1,296 different masks, so a search's candidates shrink to a short list however
 many scenes match it. The picking then runs inside one row per search.
+
+Only ids that were published with several boxes can make the list longer. A search with too many candidates for
+one row has its next pick made by an aggregation instead, until those that still differ fit.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swathbook.analytics.search import area_matches
+from swathbook.operators.staging import pin, stage
 
 SIDE = 8
 CELLS = SIDE * SIDE
+CANDIDATES_PER_ROW = 5_000
 
 
-def _repeat_where_covered(pattern: Column, axis: str, stride: int) -> Column:
-    """The bit pattern, repeated for each row or column of cells whose centres the scene's box reaches."""
-    low, high = F.col(f"area.{axis}min"), F.col(f"area.{axis}max")
-    centres = (low + (high - low) * ((index + 0.5) / SIDE) for index in range(SIDE))
-    covered = (centre.between(F.col(f"bbox.{axis}min"), F.col(f"bbox.{axis}max")) for centre in centres)
-    repeats = (F.when(is_covered, F.shiftleft(pattern, index * stride)).otherwise(0) for index, is_covered in enumerate(covered))
-    return reduce(lambda mask, repeat: mask.bitwiseOR(repeat), repeats)
+def greedy_scene_cover(
+    items: DataFrame, searches: DataFrame, candidates_per_row: int = CANDIDATES_PER_ROW
+) -> DataFrame:
+    """For each area search, the ids in the order in which they add the most cells; ties go to the less cloudy."""
+    candidates = stage(_best_per_mask(_masks(area_matches(items.where(F.isnotnull("id")), searches))))
+    picks = []
+    while not (crowded := pin(_next_pick_where_crowded(candidates, candidates_per_row))).isEmpty():
+        picks.append(crowded)
+        still_open = _without(F.col("cells"), F.coalesce("pick.covered", F.lit(0)))
+        remaining = candidates.join(crowded, "search_id", "left").withColumn("cells", still_open)
+        candidates = stage(_best_per_mask(remaining))
+
+    listed = candidates.groupBy("search_id").agg(F.collect_list(F.struct("cells", "merit")).alias("candidates"))
+    picks.append(listed.select("search_id", F.explode(_all_picks(F.col("candidates"))).alias("pick")))
+
+    # No later pick can have made a better offer, so the offers sort into the order of picking.
+    so_far = Window.partitionBy("search_id").orderBy("pick")
+    new_cells = -F.col("pick.minus_gain")
+    return reduce(DataFrame.union, picks).select(
+        "search_id",
+        F.row_number().over(so_far).alias("pick_no"),
+        "pick.merit.id",
+        new_cells.alias("new_cells"),
+        F.sum(new_cells).over(so_far).cast("int").alias("covered_cells"),
+    )
 
 
-def _candidates(matches: DataFrame) -> DataFrame:
-    """For each search and set of cells, the ``merit`` of the best id that covers exactly these; less is better."""
-    masks = (
+def _masks(matches: DataFrame) -> DataFrame:
+    """The ``cells`` that each id covers in each search, and its ``merit`` on a tie, where less is better."""
+    merit = F.struct(F.isnull("cloud").alias("cloud_unknown"), "cloud", "id")
+    return (
         matches.withColumn("one_row", _repeat_where_covered(F.lit(1).cast("bigint"), "x", 1))
         .withColumn("cells", _repeat_where_covered(F.col("one_row"), "y", SIDE))
         .groupBy("search_id", "id")
         .agg(F.bit_or("cells").alias("cells"), F.min("eo_cloud_cover").alias("cloud"))
-        .where("cells != 0")
+        .select("search_id", "cells", merit.alias("merit"))
     )
-    merit = F.struct(F.isnull("cloud").alias("cloud_unknown"), "cloud", "id")
-    return masks.groupBy("search_id", "cells").agg(F.min(merit).alias("merit"))
+
+
+def _repeat_where_covered(pattern: Column, axis: str, stride: int) -> Column:
+    """The bit pattern, repeated for each row or column of cells whose centres the scene's box reaches."""
+    low, high, scene_low, scene_high = (
+        F.col(f"{box}.{axis}{end}") for box in ("area", "bbox") for end in ("min", "max")
+    )
+    cell_size = (high - low) / SIDE
+
+    def repeat(index: int) -> Column:
+        centre = low + cell_size * (index + 0.5)
+        return F.when(centre.between(scene_low, scene_high), F.shiftleft(pattern, index * stride)).otherwise(0)
+
+    return reduce(lambda mask, bits: mask.bitwiseOR(bits), map(repeat, range(SIDE)))
+
+
+def _best_per_mask(candidates: DataFrame) -> DataFrame:
+    return candidates.where("cells != 0").groupBy("search_id", "cells").agg(F.min("merit").alias("merit"))
+
+
+def _without(cells: Column, covered: Column) -> Column:
+    return cells.bitwiseAND(F.bitwise_not(covered))
 
 
 def _offer(cells: Column, merit: Column, covered: Column) -> Column:
     """What picking a candidate next would give; the least offer is the best."""
-    minus_gain = -F.bit_count(cells.bitwiseAND(F.bitwise_not(covered)))
+    minus_gain = -F.bit_count(_without(cells, covered))
     return F.struct(minus_gain.alias("minus_gain"), merit.alias("merit"), cells.bitwiseOR(covered).alias("covered"))
 
 
-def _picks(candidates: Column) -> Column:
+def _next_pick_where_crowded(candidates: DataFrame, limit: int) -> DataFrame:
+    best_offer = F.min(_offer(F.col("cells"), F.col("merit"), F.lit(0)))
+    searches = candidates.groupBy("search_id").agg(best_offer.alias("pick"), F.count("*").alias("candidates"))
+    return searches.where(F.col("candidates") > limit).drop("candidates")
+
+
+def _all_picks(candidates: Column) -> Column:
     """The best offers one after the other, until none adds a cell."""
 
     def best_offer(covered: Column) -> Column:
-        return F.array_min(F.transform(candidates, lambda candidate: _offer(candidate["cells"], candidate["merit"], covered)))
+        return F.array_min(F.transform(candidates, lambda one: _offer(one["cells"], one["merit"], covered)))
 
     def pick_next(picks: Column, _: Column) -> Column:
         last = F.element_at(picks, -1)
         return F.when(last["minus_gain"] == 0, picks).otherwise(F.array_append(picks, best_offer(last["covered"])))
 
-    first = F.array(best_offer(F.lit(0).cast("bigint")))
-    return F.filter(F.aggregate(F.slice(candidates, 2, CELLS), first, pick_next), lambda pick: pick["minus_gain"] < 0)
-
-
-def greedy_scene_cover(items: DataFrame, searches: DataFrame) -> DataFrame:
-    """For each area search, the ids in the order in which they add the most cells; ties go to the less cloudy."""
-    candidates = _candidates(area_matches(items.where(F.isnotnull("id")), searches))
-    listed = candidates.groupBy("search_id").agg(F.collect_list(F.struct("cells", "merit")).alias("candidates"))
-    return listed.select("search_id", F.posexplode(_picks(F.col("candidates"))).alias("index", "pick")).select(
-        "search_id",
-        (F.col("index") + 1).alias("pick_no"),
-        "pick.merit.id",
-        (-F.col("pick.minus_gain")).alias("new_cells"),
-        F.bit_count("pick.covered").alias("covered_cells"),
-    )
+    picks = F.aggregate(F.slice(candidates, 2, CELLS), F.array(best_offer(F.lit(0))), pick_next)
+    return F.filter(picks, lambda pick: pick["minus_gain"] < 0)

@@ -21,7 +21,9 @@ FEATURES_SHOWN = 8
 
 def search_windows(searches: DataFrame) -> DataFrame:
     """Area searches as windows for :meth:`~swathbook.operators.joins.Grid.window_join`."""
-    return searches.select("search_id", "dataset", "time_from", "time_to", "max_cloud", F.struct(*boxes.EDGES).alias("area"))
+    return searches.select(
+        "search_id", "dataset", "time_from", "time_to", "max_cloud", F.struct(*boxes.EDGES).alias("area")
+    )
 
 
 def within_limits() -> Column:
@@ -32,12 +34,16 @@ def within_limits() -> Column:
 def area_matches(items: DataFrame, searches: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per area search and matching item row, with any further ``columns`` of the item."""
     scenes = items.select("dataset", "id", "datetime", "bbox", "eo_cloud_cover", *columns)
-    return SEARCH_GRID.window_join(scenes.where(_within_reach(searches)), search_windows(searches), ["dataset"]).where(within_limits())
+    return SEARCH_GRID.window_join(
+        scenes.where(_within_reach(searches)), search_windows(searches), ["dataset"]
+    ).where(within_limits())
 
 
 def _within_reach(searches: DataFrame) -> Column:
     """Bounds on all that is searched, as a filter that lets the scan skip other datasets and times."""
-    reach = searches.agg(F.min("dataset"), F.max("dataset"), F.unix_micros(F.min("time_from")), F.unix_micros(F.max("time_to")))
+    reach = searches.agg(
+        F.min("dataset"), F.max("dataset"), F.unix_micros(F.min("time_from")), F.unix_micros(F.max("time_to"))
+    )
     first_dataset, last_dataset, earliest, latest = map(F.lit, reach.first())
     in_time = F.col("datetime").between(F.timestamp_micros(earliest), F.timestamp_micros(latest))
     return F.col("dataset").between(first_dataset, last_dataset) & in_time
@@ -52,7 +58,9 @@ def area_time_search(items: DataFrame, searches: DataFrame) -> DataFrame:
 def footprint_area_search(items: DataFrame, searches: DataFrame) -> DataFrame:
     """The matches of area searches with the ``covered_share`` of the area that their true footprint has."""
     area = F.col("area")
-    matches = area_matches(items.where(F.isnotnull("geometry")), searches.where("xmin < xmax AND ymin < ymax"), "geometry")
+    matches = area_matches(
+        items.where(F.isnotnull("geometry")), searches.where("xmin < xmax AND ymin < ymax"), "geometry"
+    )
     share = evaluated_once(F.try_divide(shapes.area_within("geometry", area), boxes.area(area))).alias("covered_share")
     return matches.select("search_id", "id", "datetime", share).where(F.col("covered_share") >= LEAST_COVERED_SHARE)
 
@@ -72,7 +80,11 @@ def features_at_point(items: DataFrame, clicks: DataFrame, shown: int = FEATURES
         .agg(F.collect_list(F.struct("id", "datetime")).alias("earliest"))
     )
     footprints = features.groupBy(*same_footprint).count().join(earliest, same_footprint)
-    footprints = stage(footprints.withColumn("bounds", shapes.measure("geometry")).select(*same_footprint, "count", "earliest", "bounds.*"))
+    footprints = stage(
+        footprints.withColumn("bounds", shapes.measure("geometry")).select(
+            *same_footprint, "count", "earliest", "bounds.*"
+        )
+    )
     bounds = F.struct(*boxes.EDGES)
 
     x, y = F.col("lon"), F.col("lat")
@@ -91,11 +103,15 @@ def features_at_point(items: DataFrame, clicks: DataFrame, shown: int = FEATURES
 
 def item_id_lookup(items: DataFrame, lookups: DataFrame) -> DataFrame:
     """Look each ``item_id`` up in the month that its own date points to, and count what that shortcut misses."""
-    wanted = lookups.select("search_id", "dataset", F.col("item_id").alias("id"), month_in_id("item_id").alias("id_month"))
+    wanted = lookups.select(
+        "search_id", "dataset", F.col("item_id").alias("id"), month_in_id("item_id").alias("id_month")
+    )
     found = (
         items.join(wanted, ["dataset", "id"], "left_semi")
         .groupBy(*FILE_KEYS, "id")
-        .agg(F.count("*").alias("rows"), F.min("datetime").alias("datetime"), F.min("assets.product.href").alias("href"))
+        .agg(
+            F.count("*").alias("rows"), F.min("datetime").alias("datetime"), F.min("assets.product.href").alias("href")
+        )
     )
     in_month = F.equal_null("file_month", "id_month")
     return (

@@ -17,7 +17,9 @@ SCENES_PER_COMPOSITE = 3
 def scenes_per_tile_year(items: DataFrame) -> DataFrame:
     """The number of cloud-free rows of each tile and year."""
     clear = scenes_of(items, OPTICAL_LEVEL_2).where(is_clear())
-    return clear.groupBy("grid_code", F.year(utc_clock("datetime")).alias("sensing_year")).agg(F.count("*").alias("scenes"))
+    return clear.groupBy(
+        "grid_code", F.year(utc_clock("datetime")).alias("sensing_year")
+    ).agg(F.count("*").alias("scenes"))
 
 
 def revisit_intervals(items: DataFrame) -> DataFrame:
@@ -86,5 +88,7 @@ def clear_mosaic_regions(items: DataFrame) -> DataFrame:
     links = Grid().box_join(a, "a_extent", b, "b_extent", ["file_month"]).where(are_neighbours)
 
     members = stage(with_components(tiles, links).select("file_month", "grid_code", "component"))
-    regions = members.groupBy("component").agg(F.min("grid_code").alias("region_id"), F.count("*").alias("region_tiles"))
+    regions = members.groupBy("component").agg(
+        F.min("grid_code").alias("region_id"), F.count("*").alias("region_tiles")
+    )
     return members.join(pin(regions), "component").drop("component")

@@ -28,14 +28,20 @@ def monthly_volume(items: DataFrame) -> DataFrame:
         F.coalesce(F.sum(_SIZE), F.lit(0)).alias("total_bytes"),
         F.max(_SIZE).alias("largest_bytes"),
     )
-    return months.withColumn("cumulative_bytes", F.sum("total_bytes").over(Window.partitionBy("dataset").orderBy("file_month")))
+    return months.withColumn(
+        "cumulative_bytes", F.sum("total_bytes").over(Window.partitionBy("dataset").orderBy("file_month"))
+    )
 
 
 def month_range_count(items: DataFrame, months: Sequence[str]) -> DataFrame:
     """Every dataset's items in each of the given months, zeros included, and their total."""
     month = F.col("file_month")
-    counts = F.map_from_arrays(F.array(*map(F.lit, months)), F.array(*(F.count_if(month == wanted) for wanted in months)))
-    datasets = items.groupBy("dataset").agg(counts.alias("counts"), F.count_if(month.isin(*months)).alias("range_items"))
+    counts = F.map_from_arrays(
+        F.array(*map(F.lit, months)), F.array(*(F.count_if(month == wanted) for wanted in months))
+    )
+    datasets = items.groupBy("dataset").agg(
+        counts.alias("counts"), F.count_if(month.isin(*months)).alias("range_items")
+    )
     return datasets.select("dataset", F.explode("counts").alias("file_month", "items"), "range_items")
 
 
@@ -58,7 +64,9 @@ def publication_latency(items: DataFrame) -> DataFrame:
     """Exact quantiles of the hours from sensing to publication, and how many items came later than promised."""
     group = ["dataset", "product_timeliness"]
     latencies = items.select(*group, micros_between("end_datetime", "published").alias("latency"))
-    promise = looked_up(F.col("product_timeliness"), {code: micros(hours * HOUR) for code, hours in PROMISED_HOURS.items()})
+    promise = looked_up(
+        F.col("product_timeliness"), {code: micros(hours * HOUR) for code, hours in PROMISED_HOURS.items()}
+    )
     ranks = {"median_hours": lambda n: n / 2, "p95_hours": lambda n: n * 19 / 20, "max_hours": lambda n: n}
     counts = {"items": F.lit(True), "late_items": F.col("latency") > promise}
     return order_statistics(latencies, group, "latency", ranks, counts).select(
@@ -80,7 +88,9 @@ def volume_trend_forecast(items: DataFrame, horizon: int = FORECAST_MONTHS) -> D
     # Twice the distance from the middle month is a whole number, which keeps the sum exact.
     moment = F.sum(F.col("volume") * (2 * F.col("month") - first - last)).cast("double")
     slope = F.coalesce(F.try_divide(6 * moment, count * (count * count - 1)), F.lit(0.0))
-    lines = volumes.groupBy("dataset").agg(slope.alias("slope_bytes"), (F.sum("volume").cast("double") / count).alias("mean"))
+    lines = volumes.groupBy("dataset").agg(
+        slope.alias("slope_bytes"), (F.sum("volume").cast("double") / count).alias("mean")
+    )
     forecast = F.col("mean") + F.col("slope_bytes") * (F.col("month") - (first + last) / 2)
     return lines.withColumn("month", F.explode(F.sequence(last + 1, last + horizon))).select(
         "dataset",

@@ -44,7 +44,9 @@ class ChangedDays:
         days = read_day_list(self.spark, self.lists)
         if not FileSystem(self.spark, self._published).exists(self._published):
             return days
-        return days.join(self.spark.read.text(literal_path(self._published)).toDF("list_name"), "list_name", "left_anti")
+        return days.join(
+            self.spark.read.text(literal_path(self._published)).toDF("list_name"), "list_name", "left_anti"
+        )
 
     def mark_published(self, days: DataFrame) -> None:
         """Record that the lists which these pending lines came from need no more work."""

@@ -45,21 +45,23 @@ class IncompleteWrite(RuntimeError):
 class SliceTable:
     """Subclasses name the text columns that identify a slice, its order, and what its manifest row records.
 
-    ``adopted`` rows exist elsewhere already. They count as part of the table until their slice is replaced, so
-    an existing archive is taken over without copying it.
+    ``row_schema`` has the columns that the table offers while it has no rows. ``adopted`` rows exist elsewhere
+    already. They count as part of the table until their slice is replaced, so an existing archive is taken over
+    without copying it.
     """
 
     keys: ClassVar[tuple[str, ...]]
     row_schema: ClassVar[str]
     manifest_notes: ClassVar[str] = ""
-    zero_when_empty: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, root: str, adopted: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self._adopted = adopted
         self._commits = Versions(spark, f"{root}/commits")
-        self._manifest_schema = ", ".join(filter(None, [*(f"{key} string" for key in self.keys), _BOOKKEEPING, self.manifest_notes]))
+        self._manifest_schema = ", ".join(
+            filter(None, [*(f"{key} string" for key in self.keys), _BOOKKEEPING, self.manifest_notes])
+        )
         self._entries_as_of: tuple[list[str], DataFrame] | None = None
 
     def folders(self) -> dict[str, Column]:
@@ -74,6 +76,10 @@ class SliceTable:
         """Aggregates over a slice as it is read back, for its manifest row."""
         return {}
 
+    def empty_summary(self) -> dict[str, Column]:
+        """The parts of the summary that no slice may lack, with their values for a slice without rows."""
+        return {}
+
     def adopted(self) -> DataFrame | None:
         """The adopted rows, with the key columns."""
         return self._adopted
@@ -119,7 +125,9 @@ class SliceTable:
         ``slices`` has the keys, the expected ``row_count`` and any notes for the manifest. One without rows
         becomes empty, or is taken out of the table if it is marked as ``removed``.
         """
-        sizes = [row.row_count for row in collect_bounded(slices.select("row_count"), MAX_SLICES, "slices in one write")]
+        sizes = [
+            row.row_count for row in collect_bounded(slices.select("row_count"), MAX_SLICES, "slices in one write")
+        ]
         if not sizes:
             return empty_table(self.spark, self._manifest_schema)
         return self.commit(self.write(rows, sizes), rows.schema, slices)
@@ -136,41 +144,51 @@ class SliceTable:
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(min(cores, len(sizes) + sum(sizes) // WHOLE_SLICE_ROWS), sum(sizes) // ROWS_PER_TASK)
         if max(sizes) > WHOLE_SLICE_ROWS:
-            rows = rows.repartitionByRange(tasks, *order)
+            # The task that a row comes from breaks ties, so that even copies of one row can be split.
+            rows = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(tasks, *order, "_task")
         else:
             rows = rows.repartition(tasks, *self.keys)
-        rows.sortWithinPartitions(*order).write.parquet(self._data_folder(version), partitionBy=list(folders), compression="zstd")
+        writer = rows.drop("_task").sortWithinPartitions(*order).write.partitionBy(*folders)
+        writer.parquet(self._data_folder(version), compression="zstd")
         return version
 
     def commit(self, version: str, schema: T.StructType, slices: DataFrame) -> DataFrame:
-        """Read a written version back, and make those of its slices visible that have the expected row count."""
-        written = self._scan([self._data_folder(version)], schema)
-        file_in_table = F.substring_index("_metadata.file_path", "/", -len(self.folders()) - 2)
-        measures = {
-            "rows_read": F.count("*"),
-            "folder": F.regexp_replace(F.min(file_in_table), r"/[^/]*\z", ""),
-            **self.summary(written),
-        }
-        measured = written.groupBy(*self.keys).agg(*(value.alias(name) for name, value in measures.items()))
-        entries = pin(slices.join(measured, list(self.keys), "full").fillna(0, ["row_count", "rows_read", *self.zero_when_empty]))
-
-        written_folders = collect_bounded(entries.select("folder").dropna(), MAX_SLICES, "slices in one write")
+        """Read a written version back, and make visible those slices that have their row count and a summary."""
+        entries = pin(self._read_back(version, schema, slices))
+        is_complete = F.col("row_count") == F.col("rows_read")
+        for name in self.empty_summary():
+            is_complete &= F.isnotnull(name)
+        folders = collect_bounded(entries.select("folder").dropna(), MAX_SLICES, "slices in one write")
         bookkeeping = {
             "removed": F.col("removed") if "removed" in slices.columns else F.lit(False),
             "version": F.lit(version),
-            "version_folders": F.lit(len(written_folders)),
+            "version_folders": F.lit(len(folders)),
             "schema_id": F.lit(hashlib.sha256(schema.json().encode()).hexdigest()[:16]),
         }
-        complete = conform(entries.where("rows_read = row_count").drop("rows_read").withColumns(bookkeeping), self._manifest_schema)
+        complete = conform(entries.where(is_complete).drop("rows_read").withColumns(bookkeeping), self._manifest_schema)
         complete.coalesce(1).write.parquet(self._commits.folder(version))
         self._commits.files.create(self._schema_file(version), schema.json())
         self._commits.commit(version)
 
-        incomplete = entries.where("rows_read != row_count").select(*self.keys, "row_count", "rows_read")
+        incomplete = entries.where(~is_complete).select(*self.keys, "row_count", "rows_read")
         if not incomplete.isEmpty():
             raise IncompleteWrite(incomplete)
         return complete
 
+    def _read_back(self, version: str, schema: T.StructType, slices: DataFrame) -> DataFrame:
+        """The expected slices and any others that were written, with ``rows_read``, ``folder`` and their summary."""
+        written = self._scan([self._data_folder(version)], schema)
+        file_in_table = F.substring_index("_metadata.file_path", "/", -len(self.folders()) - 2)
+        measures = {
+            "rows_read": F.count("*"),
+            "folder": F.regexp_replace(F.min(file_in_table), r"/[^/]*\z", ""),
+            **self.summary(written),
+        }
+        measured = written.groupBy(*self.keys).agg(*(value.alias(name) for name, value in measures.items()))
+        is_empty = F.col("rows_read") == 0
+        summary = {name: F.when(is_empty, value).otherwise(F.col(name)) for name, value in self.empty_summary().items()}
+        return slices.join(measured, list(self.keys), "full").fillna(0, ["row_count", "rows_read"]).withColumns(summary)
+
     def _data_folder(self, version: str) -> str:
         return f"{self.root}/data/{VERSION_COLUMN}={version}"
 
@@ -185,7 +203,9 @@ class SliceTable:
         """One scan per distinct schema, over exactly the current folders of these slices."""
         located = self._only(self.manifest(), slices).where(F.isnotnull("folder"))
         folders = defaultdict(list)
-        for row in collect_bounded(located.select("schema_id", "version", "version_folders", "folder"), MAX_SLICES, "slices in one read"):
+        for row in collect_bounded(
+            located.select("schema_id", "version", "version_folders", "folder"), MAX_SLICES, "slices in one read"
+        ):
             folders[row.schema_id, row.version, row.version_folders].append(f"{self.root}/data/{unquote(row.folder)}")
 
         paths, examples = defaultdict(list), {}

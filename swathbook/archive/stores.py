@@ -26,10 +26,13 @@ class DayStore(SliceTable):
     manifest_notes = f"""
         generation string, source_key string, job string, run_date date, odata_found bigint, odata_missing bigint,
         no_geometry bigint, geometry_types array<string>, extent {boxes.BOX_TYPE}"""
-    zero_when_empty = ("odata_found", "odata_missing", "no_geometry")
 
     def folders(self) -> dict[str, Column]:
-        return {"platform": F.col("platform"), "sensing_month": month_of_day("sensing_day"), "sensing_day": F.col("sensing_day")}
+        return {
+            "platform": F.col("platform"),
+            "sensing_month": month_of_day("sensing_day"),
+            "sensing_day": F.col("sensing_day"),
+        }
 
     def order(self) -> list[Column]:
         return products.day_order()
@@ -43,6 +46,9 @@ class DayStore(SliceTable):
             "extent": boxes.extent(F.col("bbox")),
         }
 
+    def empty_summary(self) -> dict[str, Column]:
+        return dict.fromkeys(["odata_found", "odata_missing", "no_geometry"], F.lit(0)) | {"geometry_types": F.array()}
+
     def adopted(self) -> DataFrame | None:
         if self._adopted is None:
             return None
@@ -80,7 +86,7 @@ class IdTables(SliceTable):
     """
 
     keys = schemas.YEAR_KEYS
-    row_schema = "platform string, sensing_year string, sensing_day string, name string, modification_date string, generation string"
+    row_schema = schemas.TABLES["id_snapshot"] + ", sensing_year string, generation string"
 
     def order(self) -> list[Column]:
         return [F.col("sensing_day"), F.col("name"), F.col("modification_date")]
@@ -103,7 +109,11 @@ class MonthlyFiles(SliceTable):
     """
 
     keys = schemas.FILE_KEYS
-    row_schema = "dataset string, file_month string, id string, collection string, datetime timestamp"
+    row_schema = f"""
+        dataset string, file_month string, collection string, type string, stac_version string, id string,
+        geometry binary, bbox {boxes.BOX_TYPE}, datetime timestamp, start_datetime timestamp, end_datetime timestamp,
+        created timestamp, published timestamp, updated timestamp, expires timestamp, `source:id` string,
+        `source:platform` string, `source:sensing_day` string, `source:odata_found` boolean"""
     manifest_notes = f"""
         source_days bigint, csv_only_items bigint, first_datetime timestamp, last_datetime timestamp,
         last_updated timestamp, total_bytes bigint, geometry_types array<string>, extent {boxes.BOX_TYPE},
@@ -118,7 +128,9 @@ class MonthlyFiles(SliceTable):
         return [F.col("source:sensing_day"), F.col("source:platform"), *within_day]
 
     def summary(self, rows: DataFrame) -> dict[str, Column]:
-        hashable = (F.map_entries(field.name) if isinstance(field.dataType, T.MapType) else field.name for field in rows.schema)
+        hashable = (
+            F.map_entries(field.name) if isinstance(field.dataType, T.MapType) else field.name for field in rows.schema
+        )
         return {
             "source_days": F.size(F.collect_set(F.struct("source:platform", "source:sensing_day"))).cast("bigint"),
             "csv_only_items": F.count_if(~F.col("source:odata_found")),
@@ -136,7 +148,9 @@ class MonthlyFiles(SliceTable):
 
     def files(self) -> DataFrame:
         """Every published file, in the form of :func:`~swathbook.operators.listings.data_files`."""
-        own = self.manifest().select(names.data_file_key(*self.keys).alias("object_key"), "size_bytes", "etag", "last_modified", *self.keys)
+        own = self.manifest().select(
+            names.data_file_key(*self.keys).alias("object_key"), "size_bytes", "etag", "last_modified", *self.keys
+        )
         if self._listing is None:
             return own
         return own.unionByName(data_files(self._listing).join(self.entries(), list(self.keys), "left_anti"))

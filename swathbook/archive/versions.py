@@ -15,6 +15,11 @@ from swathbook.sources.filesystem import FileSystem, literal_path
 _MARKER = "_COMMITTED"
 
 
+def version_number(version: str) -> int:
+    """The number that a version's name starts with."""
+    return int(version.partition("-")[0])
+
+
 class Versions:
     """The versions under one root. Their names sort in the order in which they were begun."""
 
@@ -27,10 +32,11 @@ class Versions:
         """The names of the complete versions, oldest first."""
         return [marker.split("/")[-2] for marker in self.files.glob(self.root, f"*/{_MARKER}")]
 
-    def begin(self) -> str:
-        """A new name that follows all committed ones. Its random end keeps parallel and abandoned runs apart."""
-        newest = max((int(name.partition("-")[0]) for name in self.committed()), default=0)
-        return f"{newest + 1:08d}-{uuid.uuid4().hex[:12]}"
+    def begin(self, number: int | None = None) -> str:
+        """A new name, by default after all committed ones. Its random end keeps parallel and abandoned runs apart."""
+        if number is None:
+            number = max(map(version_number, self.committed()), default=0) + 1
+        return f"{number:09d}-{uuid.uuid4().hex[:12]}"
 
     def folder(self, version: str) -> str:
         """Where a version's files are."""

@@ -13,7 +13,18 @@ from swathbook.archive.changed_days import read_day_list
 from swathbook.archive.stores import DayStore
 from swathbook.archive.versions import Snapshots
 from swathbook.operators.listings import BASE_URL
-from swathbook.plans import backfill, convert, downloads, geoparquet, index, maintenance, map_layout, publish, refresh, sync
+from swathbook.plans import (
+    backfill,
+    convert,
+    downloads,
+    geoparquet,
+    index,
+    maintenance,
+    map_layout,
+    publish,
+    refresh,
+    sync,
+)
 from swathbook.plans.runs import Outcome, Scope
 from swathbook.queries.by_name import QUERIES
 from swathbook.session import build_session
@@ -40,7 +51,9 @@ def _formatted_as(layout: str) -> Callable[[str], str]:
 STREAMS = {
     "ingest": (
         "landed_csv",
-        lambda archive: catalogue_streams.CatalogueIngest(archive, lambda: chosen_records(archive.tables.pages())).start,
+        lambda archive: catalogue_streams.CatalogueIngest(
+            archive, lambda: chosen_records(archive.tables.pages())
+        ).start,
     ),
     "first-lines": ("catalogue_rows", lambda _: catalogue_streams.start_first_lines),
     "records": ("product_pages", lambda _: catalogue_streams.start_record_upserts),
@@ -53,7 +66,9 @@ STREAMS = {
 OPTIONS = {
     "--mission": dict(action="append", default=[], help="only this mission; may be repeated"),
     "--platform": dict(action="append", default=[], help="only this satellite; may be repeated"),
-    "--year": dict(action="append", default=[], type=_formatted_as("%Y"), help="only this sensing year; may be repeated"),
+    "--year": dict(
+        action="append", default=[], type=_formatted_as("%Y"), help="only this sensing year; may be repeated"
+    ),
     "--recent-days": dict(type=int, metavar="N", help="only days sensed at most N days before today"),
     "--day": dict(type=_formatted_as("%Y%m%d"), metavar="YYYYMMDD", help="only this sensing day"),
     "--dry-run": dict(action="store_true", help="show what would be done and write nothing"),
@@ -97,7 +112,9 @@ def _backfill(archive: Archive, args: Arguments) -> DataFrame | Outcome:
     """Build the landed days that have no artifact."""
     scope = Scope(args.today, args.mission, args.platform, recent_days=args.recent_days, day=args.day)
     if args.dry_run:
-        return backfill.dry_run(archive, scope, args.rebuild).orderBy("position_desc" if args.newest_first else "position")
+        return backfill.dry_run(archive, scope, args.rebuild).orderBy(
+            "position_desc" if args.newest_first else "position"
+        )
     return backfill.backfill(archive, scope, rebuild=args.rebuild, newest_first=args.newest_first)
 
 
@@ -112,7 +129,9 @@ def _sync(archive: Archive, args: Arguments) -> DataFrame | Outcome:
 def _publish(archive: Archive, args: Arguments) -> DataFrame:
     """Write the monthly STAC files."""
     changed_days = read_day_list(archive.tables.spark, args.changed_days) if args.changed_days else None
-    months = publish.Months(args.today, args.mission, args.collection, args.year, args.month, args.start, args.force, changed_days)
+    months = publish.Months(
+        args.today, args.mission, args.collection, args.year, args.month, args.start, args.force, changed_days
+    )
     return publish.publish(archive, months)
 
 
@@ -192,7 +211,9 @@ def _export(archive: Archive, args: Arguments) -> DataFrame:
 @command("mirror", "--into")
 def _mirror(archive: Archive, args: Arguments) -> DataFrame:
     """Bring a mirror of the published files up to date."""
-    return downloads.update_mirror(downloads.Mirror(archive.tables.spark, args.into), archive.published.files(), archive.items())
+    return downloads.update_mirror(
+        downloads.Mirror(archive.tables.spark, args.into), archive.published.files(), archive.items()
+    )
 
 
 @command("light-copy", "--dataset", "--into")
@@ -205,7 +226,11 @@ def _light_copy(archive: Archive, args: Arguments) -> DataFrame:
 def _stream(archive: Archive, args: Arguments) -> None:
     """Run a stream over the files that land in a folder."""
     spark, (table, starter) = archive.tables.spark, STREAMS[args.stream]
-    landed = spark.readStream.schema(schemas.TABLES[table]).option("maxFilesPerTrigger", args.files_per_batch).parquet(args.inbox)
+    landed = (
+        spark.readStream.schema(schemas.TABLES[table])
+        .option("maxFilesPerTrigger", args.files_per_batch)
+        .parquet(args.inbox)
+    )
     poll_interval = timedelta(seconds=args.poll_seconds) if args.poll_seconds else None
     wait_for(starter(archive)(landed, Outputs(spark, f"{archive.root}/streams", poll_interval)))
 
@@ -224,8 +249,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=function)
         subparser.add_argument("--tables", required=True, metavar="FOLDER", help="the input tables")
         subparser.add_argument("--archive", required=name != "query", metavar="FOLDER", help="the outputs and state")
-        subparser.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date(), metavar="YYYY-MM-DD")
-        subparser.add_argument("--report", metavar="FOLDER", help="save the whole report in a new folder instead of showing its start")
+        subparser.add_argument(
+            "--today", type=date.fromisoformat, default=datetime.now(UTC).date(), metavar="YYYY-MM-DD"
+        )
+        subparser.add_argument(
+            "--report", metavar="FOLDER", help="save the whole report in a new folder instead of showing its start"
+        )
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
     return parser

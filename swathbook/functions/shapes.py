@@ -106,7 +106,9 @@ def _meet(first: _Edges, second: _Edges, row_count: int) -> pa.Array:
     undecided = np.flatnonzero(~meet[first.row])
     for index, other in _same_row(first.row[undecided], second):
         edge = undecided[index]
-        touching = _segments_meet(first.start[:, edge], first.end[:, edge], second.start[:, other], second.end[:, other])
+        touching = _segments_meet(
+            first.start[:, edge], first.end[:, edge], second.start[:, other], second.end[:, other]
+        )
         meet[first.row[edge[touching]]] = True
     return pa.array(meet)
 
@@ -140,7 +142,9 @@ def measure(geometries: pa.Array) -> pa.Array:
     for edge, extreme, values in zip(bounds, (np.fmin, np.fmin, np.fmax, np.fmax), (x2, y2, x2, y2)):
         extreme.at(edge, edges.row, values)
     area = _enclosed_area(edges, (x2 - x1) * (y1 + y2) / 2, len(geometries))
-    return pa.StructArray.from_arrays([pa.array(values, from_pandas=True) for values in (*bounds, area)], _MEASURES.names)
+    return pa.StructArray.from_arrays(
+        [pa.array(values, from_pandas=True) for values in (*bounds, area)], _MEASURES.names
+    )
 
 
 @F.arrow_udf(T.DoubleType())

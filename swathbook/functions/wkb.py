@@ -50,22 +50,24 @@ def geometry_types(geometry: Column | str) -> Column:
     return F.filter(names, lambda _, index: F.bit_get(seen, index + 1) == 1)
 
 
+def to_wkb(number: Column, outline: Column) -> Column:
+    """Little-endian 2-D WKB from a type number and nested lists of points, with everything in its given order."""
+    # The lists are handed over flat, because Arrow crashes on a batch in which all deeply nested lists are empty.
+    rings = F.flatten(outline)
+    return _encode_batch(number, F.transform(outline, F.size), F.transform(rings, F.size), F.flatten(rings))
+
+
 @F.arrow_udf(T.BinaryType())
-def to_wkb(numbers: pa.Array, outlines: pa.Array) -> pa.Array:
-    """Little-endian 2-D WKB from type numbers and nested lists of points, with everything in its given order."""
-    parts = outlines.flatten()
-    rings = parts.flatten()
-    points = np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in rings.flatten().flatten()])
-    coordinates = pa.BufferReader(points.astype("<f8").tobytes())
-    ring_counts = iter(parts.value_lengths().to_pylist())
-    point_counts = iter(rings.value_lengths().to_pylist())
-
-    def next_part() -> list[bytes]:
-        return [coordinates.read(next(point_counts) * POINT_BYTES) for _ in range(next(ring_counts))]
+def _encode_batch(numbers: pa.Array, rings_per_part: pa.Array, points_per_ring: pa.Array, points: pa.Array) -> pa.Array:
+    coordinates = pa.BufferReader(np.array(points.flatten().flatten(), "<f8").T.tobytes())
+    point_counts = iter(points_per_ring.flatten().to_pylist())
+
+    def next_rings(count: int) -> list[bytes]:
+        return [coordinates.read(next(point_counts) * POINT_BYTES) for _ in range(count)]
 
     encoded = [
-        _encode(number, [next_part() for _ in range(part_count or 0)])
-        for number, part_count in zip(numbers.to_pylist(), outlines.value_lengths().to_pylist())
+        _encode(number, [next_rings(count) for count in ring_counts or ()])
+        for number, ring_counts in zip(numbers.to_pylist(), rings_per_part.to_pylist())
     ]
     return pa.array(encoded, pa.binary())
 

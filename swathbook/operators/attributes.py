@@ -41,10 +41,14 @@ def with_attributes(records: DataFrame) -> DataFrame:
     """
 
     def is_last(entry: Column, index: Column) -> Column:
-        return (entry["Name"] != "") & (F.array_position("_names_backwards", entry["Name"]) == F.size("_names_backwards") - index)
+        return (entry["Name"] != "") & (
+            F.array_position("_names_backwards", entry["Name"]) == F.size("_names_backwards") - index
+        )
 
     return (
-        records.withColumn("_entries", object_list(F.col("record.Attributes"), "Name string, Value string, ValueType string"))
+        records.withColumn(
+            "_entries", object_list(F.col("record.Attributes"), "Name string, Value string, ValueType string")
+        )
         .withColumn("_names_backwards", F.reverse("_entries.Name"))
         .withColumn("_entries", F.filter("_entries", is_last))
         .withColumn("attributes", F.map_from_arrays("_entries.Name", "_entries.Value"))
@@ -89,7 +93,9 @@ def resolve_types(products: DataFrame, keys: Collection[str] = ()) -> DataFrame:
 def type_registry(products: DataFrame) -> DataFrame:
     """The column name and type of every attribute that each platform's records carry."""
     attribute = F.col("attribute")
-    column_name = F.when(attribute.isin(*FIXED_NAMES), F.concat(F.lit(COLLISION_PREFIX), attribute)).otherwise(attribute)
+    column_name = F.when(
+        attribute.isin(*FIXED_NAMES), F.concat(F.lit(COLLISION_PREFIX), attribute)
+    ).otherwise(attribute)
     return resolve_types(products, ["platform"]).select(
         "platform", "attribute", column_name.alias("column_name"), "data_type", "conflict", "records"
     )

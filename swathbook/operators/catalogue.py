@@ -28,7 +28,9 @@ def describe_keys(keys: DataFrame, platforms: Platforms) -> DataFrame:
 
 
 def _parsed_keys(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("file_key").agg(F.count("*").alias("file_rows")).withColumns(names.catalogue_key_parts("file_key"))
+    return (
+        rows.groupBy("file_key").agg(F.count("*").alias("file_rows")).withColumns(names.catalogue_key_parts("file_key"))
+    )
 
 
 def classify_files(rows: DataFrame, platforms: Platforms) -> DataFrame:
@@ -62,7 +64,9 @@ def listed_rows(lines: DataFrame, files: DataFrame, platforms: Platforms) -> Dat
 
     Of each id in a file the first line counts, and only then are excluded names dropped.
     """
-    chosen = with_id(restrict(lines, files, ["file_key"])).join(files.select("file_key", *DAY_KEYS, "generation"), "file_key")
+    chosen = with_id(restrict(lines, files, ["file_key"])).join(
+        files.select("file_key", *DAY_KEYS, "generation"), "file_key"
+    )
     return first_rows(chosen, ["file_key", "id"], ["line_id"]).where(~platforms.is_excluded()).drop("line_id")
 
 
@@ -104,7 +108,9 @@ def drop_report(lines: DataFrame, platforms: Platforms) -> DataFrame:
 def misfiled_products(lines: DataFrame, platforms: Platforms) -> DataFrame:
     """The names that the newest generations list under more than one platform and day, whatever the rules say."""
     files = _parsed_keys(lines).where(F.isnotnull("platform"))
-    newest = files.withColumn("newest", F.max("generation").over(Window.partitionBy(*DAY_KEYS))).where("generation = newest")
+    newest = files.withColumn(
+        "newest", F.max("generation").over(Window.partitionBy(*DAY_KEYS))
+    ).where("generation = newest")
     places = (
         with_id(lines)
         .where(F.isnotnull("name"))

@@ -19,7 +19,9 @@ def with_year(rows: DataFrame) -> DataFrame:
 
 
 def _id_rows(rows: DataFrame, modification_stamp: Column) -> DataFrame:
-    return with_year(rows).select(*YEAR_KEYS, "sensing_day", "name", modification_stamp.alias("modification_date"), "generation")
+    return with_year(rows).select(
+        *YEAR_KEYS, "sensing_day", "name", modification_stamp.alias("modification_date"), "generation"
+    )
 
 
 def listed_ids(listed: DataFrame) -> DataFrame:
@@ -80,7 +82,9 @@ def row_plan(stored: DataFrame, listed: DataFrame) -> DataFrame:
     """
     csv_only = F.isnotnull("name") & ~F.col("odata_found")
     plan = _compare(stored, stamp("modification_date"), listed, stamp(parse_time("modification_date")), csv_only)
-    return plan.withColumn("needs_lookup", F.col("action").isin("added", "modified") & ~F.col("csv_only")).drop("csv_only")
+    return plan.withColumn(
+        "needs_lookup", F.col("action").isin("added", "modified") & ~F.col("csv_only")
+    ).drop("csv_only")
 
 
 def year_totals(changed: DataFrame, files: DataFrame) -> DataFrame:

@@ -21,6 +21,11 @@ PERIOD = "_period"
 _PERIOD_RING = 512
 
 
+def row_salt(*columns: str) -> Column:
+    """A number that scatters rows, even copies that different tasks read, and is the same if a task is tried again."""
+    return F.xxhash64(F.spark_partition_id(), *columns)
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -54,9 +59,10 @@ def balanced_join(
 
     def sharded(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_shards, other_shards = F.col(f"_{own}_shards"), F.coalesce(f"_{other}_shards", F.lit(1))
+        own_shard = F.when(own_shards > 1, F.pmod(row_salt(*rows.columns), own_shards)).otherwise(0)
         return (
             rows.join(hot, keys, "left")
-            .withColumn(f"_{own}_shard", F.when(own_shards > 1, F.pmod(F.xxhash64(*rows.columns), own_shards)).otherwise(0))
+            .withColumn(f"_{own}_shard", own_shard)
             .withColumn(f"_{other}_shard", F.explode(F.sequence(F.lit(0), other_shards - 1)))
             .drop("_left_shards", "_right_shards")
         )
@@ -81,7 +87,9 @@ class Grid:
     period: timedelta = DAY
     broadcast_rows: int = BROADCAST_ROWS
 
-    def box_join(self, left: DataFrame, left_box: str, right: DataFrame, right_box: str, keys: Sequence[str]) -> DataFrame:
+    def box_join(
+        self, left: DataFrame, left_box: str, right: DataFrame, right_box: str, keys: Sequence[str]
+    ) -> DataFrame:
         """Once each, the pairs of rows with equal ``keys`` whose boxes share a cell, as all that touch do."""
         left, right = self.with_cells(left, left_box), self.with_cells(right, right_box)
         pairs = balanced_join(left, right, [*keys, *CELL], self.broadcast_rows)
@@ -89,13 +97,18 @@ class Grid:
 
     def window_join(self, scenes: DataFrame, windows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Pair scenes (``bbox``, ``datetime``) with the windows (``area``, ``time_from``, ``time_to``) they fall in."""
-        return self.box_join(self.with_period(scenes), "bbox", self.with_periods(windows), "area", [*keys, PERIOD]).where(in_window())
+        return self.box_join(
+            self.with_period(scenes), "bbox", self.with_periods(windows), "area", [*keys, PERIOD]
+        ).where(in_window())
 
     def with_cells(self, rows: DataFrame, box: str) -> DataFrame:
         """One copy of each row for every cell that the box in a column reaches. Rows without a box are dropped."""
         ranges = {}
         for axis, limit in (("x", 180), ("y", 90)):
-            ends = [F.floor(boxes.clamp(F.col(f"{box}.{axis}{end}"), -limit, limit) / self.cell_degrees) for end in ("min", "max")]
+            ends = [
+                F.floor(boxes.clamp(F.col(f"{box}.{axis}{end}"), -limit, limit) / self.cell_degrees)
+                for end in ("min", "max")
+            ]
             ranges |= {f"_{box}_first_{axis}": F.least(*ends), f"_last_{axis}": F.greatest(*ends)}
         rows = rows.where(boxes.is_box(F.col(box))).withColumns(ranges)
         for name, axis in zip(CELL, "xy"):
@@ -106,13 +119,17 @@ class Grid:
     def is_first_shared_cell(left_box: str, right_box: str) -> Column:
         """True in just one of the cells in which two boxes meet, which saves removing repeated pairs afterwards."""
         in_column, in_row = (
-            F.col(name) == F.greatest(f"_{left_box}_first_{axis}", f"_{right_box}_first_{axis}") for name, axis in zip(CELL, "xy")
+            F.col(name) == F.greatest(
+                f"_{left_box}_first_{axis}", f"_{right_box}_first_{axis}"
+            ) for name, axis in zip(CELL, "xy")
         )
         return in_column & in_row
 
     def with_period(self, scenes: DataFrame) -> DataFrame:
         """Add the period of each row's ``datetime``."""
-        return scenes.where(F.isnotnull("datetime")).withColumn(PERIOD, F.pmod(time_slice("datetime", self.period), _PERIOD_RING))
+        return scenes.where(F.isnotnull("datetime")).withColumn(
+            PERIOD, F.pmod(time_slice("datetime", self.period), _PERIOD_RING)
+        )
 
     def with_periods(self, windows: DataFrame) -> DataFrame:
         """One copy of each row for every period from its ``time_from`` to its ``time_to``."""

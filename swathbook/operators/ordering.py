@@ -61,7 +61,10 @@ def running(
         sliced.groupBy(*slice_keys)
         .agg(*(function(name).alias(name) for name, function in combine.items()))
         .withColumns(
-            {name: function(name).over(all_slices if name in totals else earlier_slices) for name, function in combine.items()}
+            {
+                name: function(name).over(all_slices if name in totals else earlier_slices)
+                for name, function in combine.items()
+            }
         )
     )
 
@@ -81,7 +84,9 @@ def running(
     )
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, slice_by: Column, name: str = "position") -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, slice_by: Column, name: str = "position"
+) -> DataFrame:
     """Number each group's rows from 1; see :func:`running`."""
     return running(rows, keys, order, slice_by, sums={name: F.lit(1)})
 
@@ -117,6 +122,9 @@ def order_statistics(
         totals={"_size": ties},
     )
     return ranked.groupBy(*keys).agg(
-        *(F.min(F.when(F.col("_last_rank") >= rank(F.col("_size")), number)).alias(name) for name, rank in ranks.items()),
+        *(
+            F.min(F.when(F.col("_last_rank") >= rank(F.col("_size")), number)).alias(name)
+            for name, rank in ranks.items()
+        ),
         *(F.sum(ties * condition.cast("int")).alias(name) for name, condition in (counts or {}).items()),
     )

@@ -114,7 +114,9 @@ def with_footprints(rows: DataFrame) -> DataFrame:
 
     ``taken_from`` names it: the record's GeoJSON, its footprint text, the CSV's box, or none.
     """
-    from_geojson = geojson_footprint(F.col("record.GeoFootprint.type"), without_seals(F.col("record.GeoFootprint.coordinates")))
+    from_geojson = geojson_footprint(
+        F.col("record.GeoFootprint.type"), without_seals(F.col("record.GeoFootprint.coordinates"))
+    )
     texts = F.array(geography_wkt(F.col("record.Footprint")), "bbox_wkt")
     from_texts = F.when(F.isnull("_from_geojson"), F.transform(texts, wkt_footprint))
     sources = {"geojson": F.col("_from_geojson"), "wkt": F.get("_from_texts", 0), "csv": F.get("_from_texts", 1)}

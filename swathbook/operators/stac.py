@@ -226,7 +226,9 @@ def acquisition_fields() -> Fields:
     """The datatake that a product was cut from."""
     return {
         "eopf:origin_datetime": F.col("origin_date"),
-        "eopf:datatake_id": _by_mission({RADAR: F.col("datatake_id").cast("string"), OPTICAL: F.col("product_group_id")}),
+        "eopf:datatake_id": _by_mission(
+            {RADAR: F.col("datatake_id").cast("string"), OPTICAL: F.col("product_group_id")}
+        ),
         "eopf:instrument_configuration_id": _by_mission({RADAR: F.col("instrument_configuration_id")}),
         "eopf:datastrip_id": _by_mission({OPTICAL: F.col("datastrip_id")}),
         "eopf:instrument_mode": _by_mission({OPTICAL: F.col("operational_mode")}),
@@ -247,9 +249,20 @@ def asset_fields(record_service_url: str = RECORD_SERVICE_URL) -> Fields:
 
 def source_fields() -> Fields:
     """What STAC has no place for, kept under ``source:`` so that nothing is lost."""
-    kept = ("id", "name", *schemas.DAY_KEYS, "odata_found", "online", "ingestion_date", "checksum_md5", "checksum_blake3")
+    kept = (
+        "id",
+        "name",
+        *schemas.DAY_KEYS,
+        "odata_found",
+        "online",
+        "ingestion_date",
+        "checksum_md5",
+        "checksum_blake3",
+    )
     lists = ("attributes", "assets", "locations")
-    return {f"source:{name}": F.col(name) for name in kept} | {f"source:{name}": F.col(f"{name}_json") for name in lists}
+    return {f"source:{name}": F.col(name) for name in kept} | {
+        f"source:{name}": F.col(f"{name}_json") for name in lists
+    }
 
 
 def _derived_collection() -> Column:
@@ -296,7 +309,10 @@ def project(products: DataFrame, fields: Fields) -> DataFrame:
 
 
 def stac_items(
-    products: DataFrame, platforms: Platforms, upstream_collections: DataFrame, record_service_url: str = RECORD_SERVICE_URL
+    products: DataFrame,
+    platforms: Platforms,
+    upstream_collections: DataFrame,
+    record_service_url: str = RECORD_SERVICE_URL,
 ) -> DataFrame:
     """The complete item of each product that has ``mission``, ``dataset`` and ``file_month``.
 

@@ -3,14 +3,15 @@
 import tempfile
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swathbook.sources.filesystem import FileSystem, literal_path
+from swathbook.sources.filesystem import ScratchFolder, literal_path
 
 PINNED_ROWS = 200_000
 PINNED_BYTES = 32 * 1024**2
@@ -42,11 +43,22 @@ def stage(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this lets later steps read only the columns they need, and tells Spark the true
     size, so that it broadcasts the result if it is small and splits its skewed joins if it is not.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    FileSystem(spark, folder).create_scratch_folder(folder)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    return _write_and_read(rows, ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession)))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage`, but only for a block, so that a stream does not pile up tables."""
+    folder = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder.path))
 
 
 def pin(summary: DataFrame, max_rows: int = PINNED_ROWS) -> DataFrame:
@@ -82,7 +94,9 @@ def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
         return rows.join(wanted, list(keys), "left_semi")
 
     def is_in_group(leading: tuple, lasts: set) -> Column:
-        return reduce(and_, (F.col(key) == value for key, value in zip(keys, leading)), F.col(keys[-1]).isin(sorted(lasts)))
+        return reduce(
+            and_, (F.col(key) == value for key, value in zip(keys, leading)), F.col(keys[-1]).isin(sorted(lasts))
+        )
 
     return rows.where(reduce(or_, (is_in_group(*group) for group in groups.items()), F.lit(False)))
 

@@ -52,7 +52,7 @@ def _map_cell(bounds: Column) -> Column:
 
 
 def with_levels(items: DataFrame) -> DataFrame:
-    """Add each item's ``map_cell`` and ``level``. Copies of an item share a level, and items without a box come last."""
+    """Add each item's ``map_cell`` and ``level``. Copies share a level, and items without a box come last."""
     bounds = F.col("bbox")
     size = F.greatest(boxes.height(bounds), F.when(boxes.is_compact_box(bounds), boxes.width(bounds)))
     placed = items.withColumns(
@@ -69,14 +69,20 @@ def with_levels(items: DataFrame) -> DataFrame:
         .agg(F.min("level").alias("level"))
     )
     last_levels = F.when(F.isnull("map_cell"), UNPLACED_LEVEL).otherwise(REST_LEVEL)
-    return placed.join(stage(levels), [*_KEYS, "_mark"], "left").withColumn("level", F.coalesce("level", last_levels)).drop("_mark")
+    return (
+        placed.join(stage(levels), [*_KEYS, "_mark"], "left")
+        .withColumn("level", F.coalesce("level", last_levels))
+        .drop("_mark")
+    )
 
 
 def write_map_layers(items: DataFrame, target: MapLayers) -> DataFrame:
     """Write every monthly file in level order, and return the range of rows that each of its levels takes."""
     manifest = target.replace(with_levels(items), pin(items.groupBy(*_KEYS).agg(F.count("*").alias("row_count"))))
     level = F.col("level")
-    rows_before = F.aggregate(F.slice("level_rows", 1, level), F.lit(0).cast("bigint"), lambda total, rows: total + rows)
+    rows_before = F.aggregate(
+        F.slice("level_rows", 1, level), F.lit(0).cast("bigint"), lambda total, rows: total + rows
+    )
     return (
         manifest.select(*_KEYS, "level_rows", F.posexplode("level_rows").alias("level", "items"))
         .where("items > 0")

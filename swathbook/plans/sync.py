@@ -59,7 +59,9 @@ def sync(archive: Archive, scope: Scope, *, lookups: bool = True, skip_days: Dat
 
     results = pin(_day_results(days, edits, built))
     updated = results.where("status = 'updated'").select(
-        *DAY_KEYS, "generation", "source_key", "row_count", F.lit(JOB).alias("job"), F.lit(scope.today).alias("run_date")
+        *DAY_KEYS, "generation", "source_key", "row_count", F.lit(JOB).alias("job"), F.lit(
+            scope.today
+        ).alias("run_date")
     )
     built = archive.days.stored_form(built.join(updated, _DAY, "left_semi"))
     kept = _matching(stored, edits, "left_anti").drop("generation").join(updated.select(*DAY_KEYS, "generation"), _DAY)
@@ -121,7 +123,9 @@ def _day_results(days: DataFrame, edits: DataFrame, built: DataFrame) -> DataFra
         .when(F.col("has_bad_time"), "failed")
         .otherwise("updated")
     )
-    return days.join(effects, _DAY, "left").withColumns({"status": status, "row_count": F.col("stored_rows") + F.col("growth")})
+    return days.join(effects, _DAY, "left").withColumns(
+        {"status": status, "row_count": F.col("stored_rows") + F.col("growth")}
+    )
 
 
 def _save_ids(archive: Archive, files: DataFrame, listed: DataFrame, whole_years: bool) -> None:
@@ -154,5 +158,7 @@ def year_report(archive: Archive, scope: Scope, report: DataFrame) -> DataFrame:
         .union(files.select(*YEAR_KEYS, F.lit("file")))
         .union(archive.ids.read(files).select(*YEAR_KEYS, F.lit("id_rows")))
     )
-    counts = kinds.groupBy(*YEAR_KEYS).agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in (*statuses, "id_rows")))
+    counts = kinds.groupBy(*YEAR_KEYS).agg(
+        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in (*statuses, "id_rows"))
+    )
     return counts.select(*YEAR_KEYS, *statuses, (F.col("failed") == 0).alias("ids_saved"), "id_rows")

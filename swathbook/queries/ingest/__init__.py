@@ -44,7 +44,11 @@ def catalogue_key_names(spark: SparkSession, folder: str) -> DataFrame:
 def _landed_files(tables: Tables) -> DataFrame:
     """The current landed files; ``lacks_id`` is true if one of their headers has no Id, else null."""
     pieces = tables.read("landed_csv")
-    without_id = catalogue_csv.check_pieces(pieces).where(~F.col("has_id_column")).select("file_key", F.lit(True).alias("lacks_id"))
+    without_id = (
+        catalogue_csv.check_pieces(pieces)
+        .where(~F.col("has_id_column"))
+        .select("file_key", F.lit(True).alias("lacks_id"))
+    )
     return pin(catalogue.current_files(pieces, tables.platforms).join(without_id.distinct(), "file_key", "left"))
 
 
@@ -114,7 +118,9 @@ def two_source_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def raw_record_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's checksums, attributes, assets and locations as compact JSON."""
     records = record_pages.chosen_records(Tables(spark, folder).pages())
-    return products.record_products(records).select("id", "checksum_json", "attributes_json", "assets_json", "locations_json")
+    return products.record_products(records).select(
+        "id", "checksum_json", "attributes_json", "assets_json", "locations_json"
+    )
 
 
 def footprint_resolution(spark: SparkSession, folder: str) -> DataFrame:

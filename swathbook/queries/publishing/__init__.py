@@ -167,7 +167,9 @@ def publish_changed_months(spark: SparkSession, folder: str, today: date = TODAY
     """List the days on which the dump differs from the ID table, and publish their months and the open ones."""
     archive = new_archive(spark, folder)
     sync.list_changed_days(archive)
-    plan = publish.publish(archive, publish.Months(today, changed_days=read_day_list(spark, archive.changed_days.lists)))
+    plan = publish.publish(
+        archive, publish.Months(today, changed_days=read_day_list(spark, archive.changed_days.lists))
+    )
     return plan.select(*FILE_KEYS, "action", "reason", "items")
 
 
@@ -191,7 +193,9 @@ def monthly_refresh(spark: SparkSession, folder: str, today: date = TODAY) -> Da
 def progressive_map_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Write the monthly files in coarse-to-fine order, and tell which rows each level of detail takes."""
     archive = new_archive(spark, folder)
-    return map_layout.write_map_layers(archive.tables.items(), map_layout.MapLayers(spark, f"{archive.root}/map_layers"))
+    return map_layout.write_map_layers(
+        archive.tables.items(), map_layout.MapLayers(spark, f"{archive.root}/map_layers")
+    )
 
 
 def geoparquet_export(spark: SparkSession, folder: str) -> DataFrame:

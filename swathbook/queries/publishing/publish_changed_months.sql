@@ -4,7 +4,8 @@ WITH changed AS (
     UNION SELECT mission, unnest(['2025-01', '2025-02']) FROM platforms
 ), wanted AS (
     FROM changed
-    INTERSECT SELECT mission, sensing_day[:4] || '-' || sensing_day[5:6] FROM day_products JOIN platforms USING (platform)
+    INTERSECT
+    SELECT mission, sensing_day[:4] || '-' || sensing_day[5:6] FROM day_products JOIN platforms USING (platform)
 ), sides AS (
     SELECT mission, dataset, file_month, true AS is_row FROM publishable_products
     UNION ALL

@@ -100,7 +100,9 @@ def sync_recent_days(spark: SparkSession, folder: str, today: date = TODAY) -> D
     """Sync the last month's days, and read the ID tables back."""
     archive = new_archive(spark, folder)
     sync.sync(archive, Scope(today, recent_days=RECENT_DAYS))
-    return archive.ids.read().select(*DAY_KEYS, "name", "modification_date", F.isnotnull("generation").alias("refreshed"))
+    return archive.ids.read().select(
+        *DAY_KEYS, "name", "modification_date", F.isnotnull("generation").alias("refreshed")
+    )
 
 
 def sync_rerun(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:

@@ -11,6 +11,7 @@ SELECT *,
        platform || '/' || sensing_day[:4] || '/' || sensing_day[5:6] || '/' || platform || '_' || sensing_day
            || '_EO_catalogue_' || generation || '.parquet' AS relative_path,
        (SELECT count(*) FROM day_products d
-        WHERE d.platform = r.platform AND d.sensing_day = r.sensing_day AND d.generation = r.generation) AS product_rows,
+        WHERE d.platform = r.platform AND d.sensing_day = r.sensing_day AND d.generation = r.generation)
+           AS product_rows,
        row_number() OVER (ORDER BY sensing_day, platform) AS position
 FROM resolved r

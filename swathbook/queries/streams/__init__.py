@@ -29,8 +29,12 @@ def stream_catalogue_ingest(spark: SparkSession, folder: str) -> DataFrame:
     archive = new_archive(spark, folder)
     records = stage(chosen_records(archive.tables.pages()))
     ingest = catalogue.CatalogueIngest(archive, lambda: records)
-    replay(archive.tables.read("landed_csv"), F.unix_seconds("landed_at"), _new_outputs(spark), ingest.start, deliveries=3)
-    return archive.days.read_own().select(*DAY_KEYS, "generation", "id", "name", "odata_found", "content_start", "modification_date")
+    replay(
+        archive.tables.read("landed_csv"), F.unix_seconds("landed_at"), _new_outputs(spark), ingest.start, deliveries=3
+    )
+    return archive.days.read_own().select(
+        *DAY_KEYS, "generation", "id", "name", "odata_found", "content_start", "modification_date"
+    )
 
 
 def stream_first_per_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 timestamps have no statistics, so time filters could skip no row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job is dozens of small queries with recurring stages; the default cache of 100 would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Per-session class loaders make executors ask for every generated class name over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column operation makes wide projections slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -39,7 +39,9 @@ def column_positions(header: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace the columns ``line`` and ``positions`` by the catalogue's text columns. Only empty fields are null."""
-    columns = {name: non_empty(F.get("fields", F.get("positions", index))) for index, name in enumerate(CSV_COLUMNS.values())}
+    columns = {
+        name: non_empty(F.get("fields", F.get("positions", index))) for index, name in enumerate(CSV_COLUMNS.values())
+    }
     fields = evaluated_once(split_fields(F.col("line")))
     return lines.withColumn("fields", fields).withColumns(columns).drop("line", "positions", "fields")
 

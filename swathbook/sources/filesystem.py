@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop knows."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,9 +52,17 @@ class FileSystem:
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
-    def create_scratch_folder(self, path: str) -> None:
-        """Make a new folder that is removed again when the application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self._hadoop.mkdirs(self._path(path))
-        self._hadoop.deleteOnExit(self._path(path))
+
+class ScratchFolder(FileSystem):
+    """A new folder that is removed again, at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._hadoop.mkdirs(self._path(self.path))
+        self._hadoop.deleteOnExit(self._path(self.path))
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._hadoop.delete(self._path(self.path), True)
+        self._hadoop.cancelDeleteOnExit(self._path(self.path))

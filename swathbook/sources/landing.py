@@ -68,8 +68,12 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.text(literal_path(folder), recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     # A scan numbers the lines of a block in file order, and does so alike on every attempt.
-    line_id = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
-    lines = files.select(line_id.alias("line_id"), _file_key("_metadata.file_path").alias("file_key"), F.col("value").alias("line"))
+    line_id = F.struct(
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")
+    )
+    lines = files.select(
+        line_id.alias("line_id"), _file_key("_metadata.file_path").alias("file_key"), F.col("value").alias("line")
+    )
     headers = first_rows(lines.where("line_id.block = 0"), ["file_key"], ["line_id"]).select(
         "file_key", F.col("line").alias("header"), column_positions(split_fields(F.col("line"))).alias("positions")
     )

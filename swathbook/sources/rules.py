@@ -68,7 +68,9 @@ class Platforms:
     def is_before_launch(self) -> Column:
         """Whether the row's day is before its platform's launch; never null."""
         launches = self._grouped("launch_day").items()
-        return first_case(((F.col("platform").isin(names), F.col("sensing_day") < day) for day, names in launches), False)
+        return first_case(
+            ((F.col("platform").isin(names), F.col("sensing_day") < day) for day, names in launches), False
+        )
 
     def is_excluded(self) -> Column:
         """Whether the row's name is excluded for its platform; never null."""

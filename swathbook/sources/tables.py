@@ -18,7 +18,14 @@ _RAW_READERS = {
     "catalogue_rows": landing.read_dump,
 }
 # Tables that describe earlier work or add optional detail, which a new catalogue does not have.
-_OPTIONAL = ("day_products", "id_snapshot", "registry_tags", "published_items", "bucket_objects", "upstream_collections")
+_OPTIONAL = (
+    "day_products",
+    "id_snapshot",
+    "registry_tags",
+    "published_items",
+    "bucket_objects",
+    "upstream_collections",
+)
 
 
 class Tables:

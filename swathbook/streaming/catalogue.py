@@ -11,10 +11,10 @@ from swathbook.archive import Archive
 from swathbook.functions.names import catalogue_key_parts
 from swathbook.functions.times import month_of_day, parse_time
 from swathbook.operators import catalogue, products
-from swathbook.operators.staging import collect_bounded, pin, stage
+from swathbook.operators.staging import collect_bounded, pin, staged
 from swathbook.sources import catalogue_csv, record_pages
 from swathbook.sources.filesystem import literal_path
-from swathbook.streaming.outputs import Outputs, UpsertTable
+from swathbook.streaming.outputs import BatchTable, Outputs, UpsertTable
 
 JOB = "stream"
 MAX_MONTHS_PER_BATCH = 10_000
@@ -40,7 +40,9 @@ class CatalogueIngest:
         """Start upserting accepted pieces, and appending the others with their ``refusal`` to ``refused_pieces``."""
         checked = catalogue_csv.check_pieces(pieces).select(*pieces.columns, "refusal")
         return [
-            outputs.start_batches(checked.where(F.isnull("refusal")), "catalogue_ingest", lambda batch, _: self._upsert(batch)),
+            outputs.start_batches(
+                checked.where(F.isnull("refusal")), "catalogue_ingest", lambda batch, _: self._upsert(batch)
+            ),
             outputs.start_appending(checked.where(F.isnotnull("refusal")), "refused_pieces"),
         ]
 
@@ -62,25 +64,29 @@ class CatalogueIngest:
             .join(stored, _DAY, "left")
             .where("generation >= coalesce(stored_generation, '')")
         )
-        months = collect_bounded(touched.select("sensing_month").distinct(), MAX_MONTHS_PER_BATCH, "months in one batch")
+        months = collect_bounded(
+            touched.select("sensing_month").distinct(), MAX_MONTHS_PER_BATCH, "months in one batch"
+        )
         if months:
             kept = self._archive.tables.spark.read.schema(named.schema).parquet(literal_path(self._kept_pieces))
-            self._rebuild(kept.where(F.col("sensing_month").isin([row[0] for row in months])).join(touched, _DAY, "left_semi"))
+            self._rebuild(
+                kept.where(F.col("sensing_month").isin([row[0] for row in months])).join(touched, _DAY, "left_semi")
+            )
 
     def _rebuild(self, pieces: DataFrame) -> None:
         store, platforms = self._archive.days, self._archive.tables.platforms
         files = pin(catalogue.current_files(pieces, platforms))
         listed = catalogue.listed_rows(catalogue_csv.piece_lines(pieces), files, platforms)
-        built = stage(products.build_products(products.with_records(listed, self._records())))
-        days = files.join(built.groupBy(*_DAY).count(), _DAY, "left").select(
-            *_DAY,
-            "generation",
-            F.col("file_key").alias("source_key"),
-            F.coalesce("count", F.lit(0)).alias("row_count"),
-            F.lit(JOB).alias("job"),
-        )
         self._archive.changed_days.append(files.withColumn("mission", platforms.mission()))
-        store.replace(store.stored_form(built), pin(days))
+        with staged(products.build_products(products.with_records(listed, self._records()))) as built:
+            days = files.join(built.groupBy(*_DAY).count(), _DAY, "left").select(
+                *_DAY,
+                "generation",
+                F.col("file_key").alias("source_key"),
+                F.coalesce("count", F.lit(0)).alias("row_count"),
+                F.lit(JOB).alias("job"),
+            )
+            store.replace(store.stored_form(built), pin(days))
 
 
 def start_first_lines(lines: DataFrame, outputs: Outputs) -> list[StreamingQuery]:
@@ -94,15 +100,17 @@ def start_first_lines(lines: DataFrame, outputs: Outputs) -> list[StreamingQuery
         catalogue.with_id(lines)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("file_key", "id")
-        .agg(F.min(line).alias("first"), F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+        .agg(
+            F.min(line).alias("first"), F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen")
+        )
     )
     new = seen.where("first_seen = last_seen").select("file_key", "id", "first.*")
-    return [outputs.start_batches(new, "first_lines", first_lines(outputs).upsert)]
+    return [outputs.start_batches(new, "first_lines", first_lines(outputs).write)]
 
 
-def first_lines(outputs: Outputs) -> UpsertTable:
+def first_lines(outputs: Outputs) -> BatchTable:
     """The result of :func:`start_first_lines`."""
-    return outputs.table("first_lines", ["file_key", "id"])
+    return outputs.batch_table("first_lines")
 
 
 def start_record_upserts(pages: DataFrame, outputs: Outputs) -> list[StreamingQuery]:
@@ -120,14 +128,16 @@ def start_record_upserts(pages: DataFrame, outputs: Outputs) -> list[StreamingQu
         .select("id", version.alias("version"))
         .groupBy("id")
         .agg(F.max("version").alias("newest"), F.count("*").alias("deliveries"))
-        .select("id", "newest.name", "newest.modification_date", "newest.content_length", "newest.page_id", "deliveries")
+        .select(
+            "id", "newest.name", "newest.modification_date", "newest.content_length", "newest.page_id", "deliveries"
+        )
     )
     return [
-        outputs.start_batches(newest, "records", newest_records(outputs).upsert),
+        outputs.start_batches(newest, "records", newest_records(outputs).write),
         outputs.start_appending(record_pages.unreadable_pages(pages), "unreadable_pages"),
     ]
 
 
 def newest_records(outputs: Outputs) -> UpsertTable:
     """The result of :func:`start_record_upserts`."""
-    return outputs.table("records", ["id"])
+    return outputs.upsert_table("records", ["id"])

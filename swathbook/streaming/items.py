@@ -42,12 +42,12 @@ def start_daily_stats(items: DataFrame, outputs: Outputs) -> list[StreamingQuery
             F.coalesce(F.sum("assets.product.file_size"), F.lit(0)).alias("total_bytes"),
         )
     )
-    return [outputs.start_batches(stats, "daily_stats", daily_stats(outputs).upsert)]
+    return [outputs.start_batches(stats, "daily_stats", daily_stats(outputs).write)]
 
 
 def daily_stats(outputs: Outputs) -> UpsertTable:
     """The result of :func:`start_daily_stats`."""
-    return outputs.table("daily_stats", ["collection", "sensing_date"])
+    return outputs.upsert_table("daily_stats", ["collection", "sensing_date"])
 
 
 def start_sessions(items: DataFrame, outputs: Outputs) -> list[StreamingQuery]:
@@ -61,9 +61,9 @@ def start_sessions(items: DataFrame, outputs: Outputs) -> list[StreamingQuery]:
     def extend(batch: DataFrame, batch_id: int) -> None:
         # Slices within one gap length always belong together, so they are merged before any window sees them.
         spans = _merge_spans(batch.withColumn("span", time_slice("session_start", SESSION_GAP)))
-        if (earlier := table.read(before=batch_id)) is not None:
-            spans = spans.unionByName(earlier.join(spans, _ORBIT, "left_semi"))
-        table.upsert(_connect_spans(spans), batch_id)
+        if table.has_batch_before(batch_id):
+            spans = spans.unionByName(table.read(before=batch_id).join(spans, _ORBIT, "left_semi"))
+        table.write(_connect_spans(spans), batch_id)
 
     slices = scenes_of(items, RADAR_GROUND_RANGE, *_ORBIT, "datetime").select(
         *_ORBIT,
@@ -77,7 +77,7 @@ def start_sessions(items: DataFrame, outputs: Outputs) -> list[StreamingQuery]:
 
 def sessions(outputs: Outputs) -> UpsertTable:
     """The result of :func:`start_sessions`."""
-    return outputs.table("sessions", _ORBIT)
+    return outputs.upsert_table("sessions", _ORBIT)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -174,4 +174,6 @@ def start_coincident_pairs(items: DataFrame, outputs: Outputs) -> list[Streaming
 
 def coincident_pairs(outputs: Outputs) -> DataFrame:
     """The result of :func:`start_coincident_pairs`."""
-    return outputs.appended("pairs", "radar_id string, radar_datetime timestamp, optical_id string, optical_datetime timestamp")
+    return outputs.appended(
+        "pairs", "radar_id string, radar_datetime timestamp, optical_id string, optical_datetime timestamp"
+    )

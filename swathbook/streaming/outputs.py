@@ -1,7 +1,6 @@
 """Where streams put their checkpoints and results, in ways that a repeated batch cannot disturb."""
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,45 +8,73 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from swathbook.archive.versions import Versions
+from swathbook.archive.versions import Versions, version_number
 from swathbook.sources.filesystem import literal_path
 
 BATCHES_PER_SNAPSHOT = 64
 
 
-class UpsertTable:
+class BatchTable:
+    """The rows that each batch wrote. Of a batch that was delivered again, one delivery counts."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._versions = Versions(spark, root)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, all or nothing."""
+        version = self._versions.begin(batch_id)
+        rows.write.parquet(self._versions.folder(version), compression="zstd")
+        self._versions.commit(version)
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self._rows_of(self._batches().values())
+
+    def _batches(self, before: int | None = None) -> dict[int, str]:
+        batches = {version_number(version): version for version in self._versions.committed()}
+        return {batch: version for batch, version in batches.items() if before is None or batch < before}
+
+    def _rows_of(self, versions: Collection[str]) -> DataFrame:
+        if not versions:
+            raise FileNotFoundError(f"no batch has been written to {self._versions.root}")
+        return self._versions.spark.read.parquet(*(literal_path(self._versions.folder(name)) for name in versions))
+
+
+class UpsertTable(BatchTable):
     """A keyed table to which each batch adds only the keys that it changed; a key's newest batch counts.
 
     Every ``batches_per_snapshot``-th batch writes the whole table, which bounds the work of reading.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], batches_per_snapshot: int = BATCHES_PER_SNAPSHOT):
-        self._versions = Versions(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    ):
+        super().__init__(spark, root)
         self._keys = list(keys)
         self._batches_per_snapshot = batches_per_snapshot
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace all rows of the keys in ``rows``. A batch that is delivered again is counted once."""
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace all rows of the keys in ``rows``."""
         rows = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        if batch_id % self._batches_per_snapshot == 0 and (earlier := self._log(before=batch_id)) is not None:
-            rows = self._newest(earlier.unionByName(rows))
-        version = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._versions.folder(version), compression="zstd")
-        self._versions.commit(version)
+        if self._is_snapshot(batch_id) and self.has_batch_before(batch_id):
+            rows = self._newest(self._since_snapshot(batch_id).unionByName(rows))
+        super().write(rows, batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch."""
+        return self._newest(self._since_snapshot(before)).drop("_batch")
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The table as it is, or as it was before a batch; None if no batch had been written."""
-        log = self._log(before)
-        return None if log is None else self._newest(log).drop("_batch")
+    def has_batch_before(self, batch_id: int) -> bool:
+        """Whether there is anything to read from before a batch."""
+        return bool(self._batches(batch_id))
 
-    def _log(self, before: int | None) -> DataFrame | None:
-        versions = {int(version.partition("-")[0]): version for version in self._versions.committed()}
-        batches = [batch for batch in versions if before is None or batch < before]
-        if not batches:
-            return None
-        snapshot = max((batch for batch in batches if batch % self._batches_per_snapshot == 0), default=0)
-        folders = (literal_path(self._versions.folder(versions[batch])) for batch in batches if batch >= snapshot)
-        return self._versions.spark.read.parquet(*folders)
+    def _is_snapshot(self, batch_id: int) -> bool:
+        return batch_id % self._batches_per_snapshot == 0
+
+    def _since_snapshot(self, before: int | None) -> DataFrame:
+        batches = self._batches(before)
+        snapshot = max(filter(self._is_snapshot, batches), default=0)
+        return self._rows_of([version for batch, version in batches.items() if batch >= snapshot])
 
     def _newest(self, log: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
@@ -65,7 +92,11 @@ class Outputs:
     root: str
     poll_interval: timedelta | None = None
 
-    def table(self, name: str, keys: Sequence[str]) -> UpsertTable:
+    def batch_table(self, name: str) -> BatchTable:
+        """A result table that only grows."""
+        return BatchTable(self.spark, f"{self.root}/{name}")
+
+    def upsert_table(self, name: str, keys: Sequence[str]) -> UpsertTable:
         """A keyed result table."""
         return UpsertTable(self.spark, f"{self.root}/{name}", keys)
 
@@ -75,7 +106,9 @@ class Outputs:
 
     def start_appending(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append each row exactly once to a Parquet table."""
-        return self._start(stream.writeStream.format("parquet").options(path=f"{self.root}/{name}", compression="zstd"), name)
+        return self._start(
+            stream.writeStream.format("parquet").options(path=f"{self.root}/{name}", compression="zstd"), name
+        )
 
     def appended(self, name: str, schema: str) -> DataFrame:
         """The committed rows of a table that :meth:`start_appending` writes."""

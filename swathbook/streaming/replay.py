@@ -13,7 +13,9 @@ DELIVERIES = 2
 StartStreams = Callable[[DataFrame, Outputs], Sequence[StreamingQuery]]
 
 
-def replay(table: DataFrame, arrival: Column, outputs: Outputs, start: StartStreams, deliveries: int = DELIVERIES) -> None:
+def replay(
+    table: DataFrame, arrival: Column, outputs: Outputs, start: StartStreams, deliveries: int = DELIVERIES
+) -> None:
     """Land a table in about equal deliveries by a numeric ``arrival``, unknown arrivals first.
 
     The streams are started after each delivery and resume from their checkpoints, as a scheduled job would.

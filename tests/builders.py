@@ -16,7 +16,14 @@ TODAY = date(2025, 2, 10)
 NOON = "2024-05-01T12:00:00.000"
 
 PLATFORMS = [
-    dict(platform=name, mission=mission, stac_name=stac_name, designator=f"0000-{name}", launch_day=launch, exclude_regex=regex)
+    dict(
+        platform=name,
+        mission=mission,
+        stac_name=stac_name,
+        designator=f"0000-{name}",
+        launch_day=launch,
+        exclude_regex=regex,
+    )
     for name, mission, stac_name, launch, regex in [
         ("S1A", "sentinel-1", "sentinel-1a", "20140403", "_TRIAL$"),
         ("S1C", "sentinel-1", "sentinel-1c", "20241205", "_TRIAL$"),
@@ -27,7 +34,12 @@ PLATFORMS = [
 ]
 BUCKET_RULES = [
     dict(rule_no=number, like_pattern=pattern, bucket_name=bucket)
-    for number, pattern, bucket in [(3, "S2MSI2A%", "l2a"), (2, "%GRD%", "grd"), (1, "AUX_%", "aux"), (4, "OL_%", "olci")]
+    for number, pattern, bucket in [
+        (3, "S2MSI2A%", "l2a"),
+        (2, "%GRD%", "grd"),
+        (1, "AUX_%", "aux"),
+        (4, "OL_%", "olci"),
+    ]
 ]
 
 
@@ -122,4 +134,10 @@ def item(identifier, dataset="sentinel-2-l2a", **others):
 
 
 def listed_object(dataset, month, etag='"a"', listing="current", size=10):
-    return dict(object_key=f"{dataset}.parquet/{month}.parquet", listing=listing, size_bytes=size, etag=etag, last_modified=at(NOON))
+    return dict(
+        object_key=f"{dataset}.parquet/{month}.parquet",
+        listing=listing,
+        size_bytes=size,
+        etag=etag,
+        last_modified=at(NOON),
+    )

@@ -12,7 +12,11 @@ from swathbook.schemas import CSV_COLUMNS
 from tests import builders as b
 from tests.plain_geometry import multipolygon_wkb, point_wkb, polygon_wkb, rectangle
 
-DAYS = [(platform, day) for platform in ("S1A", "S1C", "S2A", "S3A", "S5P", "S9Z") for day in ("20241204", "20250109", "20250110", "20250203")]
+DAYS = [
+    (platform, day)
+    for platform in ("S1A", "S1C", "S2A", "S3A", "S5P", "S9Z")
+    for day in ("20241204", "20250109", "20250110", "20250203")
+]
 GENERATIONS = ("20250101", "20250204", "20250205")
 GOOD_TIMES = (
     "2024-03-10T07:00:00.12",
@@ -26,10 +30,28 @@ GOOD_TIMES = (
 )
 BAD_TIMES = ("NA", "2024-03-10", "2024-02-30T00:00:00", "2024-03-10 07:00:00")
 PRODUCT_TYPES = (
-    *("IW_GRDH_1S-COG", "WVXSLC__1S", "WV_OCN__2S", "IW_ETA__AX", "IW_RAW__0S", "AUX_GRD", "AUX", "S2MSI2A", "S2MSI2Ap"),
+    *(
+        "IW_GRDH_1S-COG",
+        "WVXSLC__1S",
+        "WV_OCN__2S",
+        "IW_ETA__AX",
+        "IW_RAW__0S",
+        "AUX_GRD",
+        "AUX",
+        "S2MSI2A",
+        "S2MSI2Ap",
+    ),
     *("OL_2_LFR___", "SR_2_LAN__HY_", "SY_2_V10___", "SYX", "L2__NO2___", "L1B_RA_BD1", "", None),
 )
-DATASETS = ("sentinel-1-grd", "sentinel-1-slc", "sentinel-2-l1c", "sentinel-2-l2a", "sentinel-2-l2a", "sentinel-1-aux", "solo")
+DATASETS = (
+    "sentinel-1-grd",
+    "sentinel-1-slc",
+    "sentinel-2-l1c",
+    "sentinel-2-l2a",
+    "sentinel-2-l2a",
+    "sentinel-1-aux",
+    "solo",
+)
 MONTHS = ("2023-12", "2024-01", "2024-03")
 START = b.at("2023-12-20T00:00:00")
 
@@ -69,7 +91,10 @@ class _Generator(random.Random):
             id=self.one_of(*(self.product_id() for _ in range(12)), "", None),
             name=self.name(),
             content_length=self.one_of("7", "-3", "12.5", "NA", "99999999999999999999", None),
-            **{name: self.time_text() for name in ("ingestion_date", "content_start", "content_end", "modification_date")},
+            **{
+                name: self.time_text()
+                for name in ("ingestion_date", "content_start", "content_end", "modification_date")
+            },
             checksum_algorithm=self.one_of("MD5", "md5", "Blake3", "SHA1", None),
             checksum_value=self.one_of("c1", "c2", None),
             s3_path=self.one_of("s3://a/b", "/a;b", "//a", 'a"b"', "", None),
@@ -89,7 +114,13 @@ class _Generator(random.Random):
                 [
                     *[("orbitNumber", "Integer"), ("cloudCover", "Double"), ("processingDate", "DateTimeOffset")],
                     *[("online", "Boolean"), ("Online", "Guid"), ("datatakeID", "Integer"), ("datatakeId", "Integer")],
-                    *[("mixed", "Integer"), ("mixed", "Double"), ("a.`b c", None), ("platform", "String"), ("", "String")],
+                    *[
+                        ("mixed", "Integer"),
+                        ("mixed", "Double"),
+                        ("a.`b c", None),
+                        ("platform", "String"),
+                        ("", "String"),
+                    ],
                 ],
                 k=5,
             )
@@ -99,11 +130,18 @@ class _Generator(random.Random):
             Name=self.name(),
             ContentLength=self.one_of(5, 6, 5.5),
             Online=self.one_of(True, False),
-            **{name: self.time_text() for name in ("OriginDate", "PublicationDate", "ModificationDate", "EvictionDate")},
+            **{
+                name: self.time_text() for name in ("OriginDate", "PublicationDate", "ModificationDate", "EvictionDate")
+            },
             ContentDate={"Start": self.time_text(), "End": self.time_text()},
             S3Path=self.one_of("/r/x", ""),
-            Checksum=[{"Algorithm": self.one_of("md5", "MD5", "BLAKE3"), "Value": self.one_of("r1", "r2", None)} for _ in range(2)],
-            Assets=[{"Type": self.one_of("QUICKLOOK", "quicklook"), "DownloadLink": f"link-{number}"} for number in range(2)],
+            Checksum=[
+                {"Algorithm": self.one_of("md5", "MD5", "BLAKE3"), "Value": self.one_of("r1", "r2", None)}
+                for _ in range(2)
+            ],
+            Assets=[
+                {"Type": self.one_of("QUICKLOOK", "quicklook"), "DownloadLink": f"link-{number}"} for number in range(2)
+            ],
             Attributes=attributes,
         )
 
@@ -111,7 +149,9 @@ class _Generator(random.Random):
         elements = [self.one_of(*(self.record() for _ in range(9)), 5, None) for _ in range(3)]
         text = json.dumps({"value": elements}, indent=self.one_of(None, 1))
         text = self.one_of(*[text] * 9, text[:-1], '{"detail": "busy"}')
-        return b.page(number, text, self.one_of("day", "id"), self.one_of("S1A", "S2A")) | {"fetched_at": self.instant()}
+        return b.page(
+            number, text, self.one_of("day", "id"), self.one_of("S1A", "S2A")
+        ) | {"fetched_at": self.instant()}
 
     def footprint(self):
         x, y, size = self.randrange(-12, 12) / 2, self.randrange(-8, 8) / 2, self.one_of(1, 2, 4)
@@ -130,7 +170,8 @@ class _Generator(random.Random):
         )
 
     def stored(self, platform, day, generation, number):
-        return dict(id=b.uid(number), platform=platform, sensing_day=day, generation=generation, odata_found=self.random() < 0.8) | self.with_nulls(
+        keys = dict(id=b.uid(number), platform=platform, sensing_day=day, generation=generation)
+        return dict(keys, odata_found=self.random() < 0.8) | self.with_nulls(
             0.15,
             name=self.name(),
             content_start=self.one_of(START, self.instant()),
@@ -185,7 +226,8 @@ class _Generator(random.Random):
 
     def search(self, number, items):
         x, y, start = self.randrange(-12, 12) / 2, self.randrange(-8, 8) / 2, self.instant()
-        return dict(search_id=number, kind=self.one_of("area", "point", "id"), dataset=self.choice(DATASETS)) | self.with_nulls(
+        row = dict(search_id=number, kind=self.one_of("area", "point", "id"), dataset=self.choice(DATASETS))
+        return row | self.with_nulls(
             0.02,
             time_from=start,
             time_to=start + timedelta(days=self.one_of(-1, 20, 40, 40, 90_000)),
@@ -205,7 +247,10 @@ class _Generator(random.Random):
         landed = [self.key(*day) for day in some_days(0.8) + some_days(0.3)] + ["S1A/notes.txt"]
         items = [self.item() for _ in range(1200)]
         stamps = ("2024-03-10T07:00:00.120", "2024-11-03T05:30:00.000", None)
-        tags = [f"{platform}_{day}" + self.one_of("", "-tmp", *(f"_EO_catalogue_{g}" for g in GENERATIONS)) for platform, day in some_days(0.4) * 2]
+        tags = [
+            f"{platform}_{day}" + self.one_of("", "-tmp", *(f"_EO_catalogue_{g}" for g in GENERATIONS))
+            for platform, day in some_days(0.4) * 2
+        ]
         return dict(
             catalogue_rows=b.dump({key: [self.line() for _ in range(self.randrange(1, 12))] for key in dumped}),
             landed_csv=[self.piece(number, self.choice(landed)) for number in range(70)],
@@ -224,13 +269,21 @@ class _Generator(random.Random):
             searches=[self.search(number, items) for number in range(200)],
             registry_tags=[dict(tag=tag, mission=mission) for tag in sorted(set(tags)) for mission in ("one", "two")],
             bucket_objects=[
-                b.listed_object(dataset, month, self.one_of('"a"', "a", '"b"', None), listing, self.one_of(1023, 1280, 2**52))
+                b.listed_object(
+                    dataset, month, self.one_of('"a"', "a", '"b"', None), listing, self.one_of(1023, 1280, 2**52)
+                )
                 for listing in ("previous", "current")
                 for dataset in ("sentinel-1-grd", "sentinel-2-l2a", "sentinel-2-gone", "solo", "old/solo")
                 for month in self.sample([*MONTHS, "2024-12", "2025-01", "2025-02"], self.randrange(1, 6))
             ],
             upstream_collections=[
                 dict(collection=name) | self.with_nulls(0.4, title="Title", description="Text", license="open")
-                for name in ("sentinel-1-grd", "sentinel-1-slc-wv", "sentinel-2-l2a", "sentinel-3-sr-2-lan-hy-ntc", "sentinel-5p-l2-no2-offl")
+                for name in (
+                    "sentinel-1-grd",
+                    "sentinel-1-slc-wv",
+                    "sentinel-2-l2a",
+                    "sentinel-3-sr-2-lan-hy-ntc",
+                    "sentinel-5p-l2-no2-offl",
+                )
             ],
         )

@@ -70,7 +70,9 @@ def contains(shape, x, y):
     point = Fraction(x), Fraction(y)
     if any(_turn(a, b, point) == 0 and min(a, b) <= point <= max(a, b) for a, b in _segments(shape)):
         return True
-    return any(_winds_around(shell, point) and not any(_winds_around(hole, point) for hole in holes) for shell, *holes in shape)
+    return any(
+        _winds_around(shell, point) and not any(_winds_around(hole, point) for hole in holes) for shell, *holes in shape
+    )
 
 
 def intersects(first, second):

@@ -12,7 +12,9 @@ def compact(value):
 
 def chosen_records(folder):
     chosen = {}
-    for page in sorted(table_rows(folder, "product_pages"), key=lambda page: (page["lookup_kind"] == "day", page["page_id"])):
+    for page in sorted(
+        table_rows(folder, "product_pages"), key=lambda page: (page["lookup_kind"] == "day", page["page_id"])
+    ):
         try:
             elements = json.loads(page["json_text"]).get("value", [])
         except ValueError:

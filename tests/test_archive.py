@@ -22,7 +22,10 @@ class Numbers(SliceTable):
         return [F.col("value")]
 
     def put(self, rows, **row_counts):
-        return self.replace(table(self.spark, self.row_schema, rows), table(self.spark, "key string, row_count bigint", row_counts.items()))
+        return self.replace(
+            table(self.spark, self.row_schema, rows),
+            table(self.spark, "key string, row_count bigint", row_counts.items()),
+        )
 
     def content(self, *wanted):
         return rows_of(self.read(table(self.spark, "key string", zip(wanted)) if wanted else None), "key", "value")
@@ -39,7 +42,9 @@ def test_only_the_named_slices_are_replaced(spark, tmp_path):
     assert numbers.content("d", "y") == [("d", 4)]
     assert rows_of(numbers.manifest(), "key", "row_count") == [("a", 1), ("b", 0), ("d", 1)]
     assert before.count() == 5
-    assert [Path(path).name for _, path in rows_of(numbers.superseded_folders(), "key", "path")] == ["key=a", "key=b", "key=c"]
+    assert [
+        Path(path).name for _, path in rows_of(numbers.superseded_folders(), "key", "path")
+    ] == ["key=a", "key=b", "key=c"]
 
 
 def test_a_write_that_was_not_committed_stays_invisible(spark, tmp_path):
@@ -88,7 +93,9 @@ def test_a_failed_snapshot_leaves_the_earlier_one_in_force(spark, tmp_path):
 def test_changed_days_are_pending_until_published(spark, tmp_path):
     changed = ChangedDays(spark, str(tmp_path))
     assert read_day_list(spark, changed.lists).isEmpty()
-    changed.append(table(spark, "mission string, sensing_day string", [("m", "20240502"), ("m", "20240501"), ("m", "20240501")]))
+    changed.append(
+        table(spark, "mission string, sensing_day string", [("m", "20240502"), ("m", "20240501"), ("m", "20240501")])
+    )
     assert [path.read_text() for path in tmp_path.glob("lists/*/part-*")] == ["20240501\n20240502\n"]
 
     being_published = changed.pending()

@@ -16,7 +16,9 @@ def run(spark, tmp_path, monkeypatch):
     (tmp_path / "tables").mkdir()
     for name, rows in (("platforms", b.PLATFORMS), ("bucket_rules", b.BUCKET_RULES)):
         pq.write_table(b.arrow_table(name, rows), tmp_path / "tables" / f"{name}.parquet")
-    return lambda *arguments: cli.main([*arguments, "--tables", f"{tmp_path}/tables", "--archive", f"{tmp_path}/archive"])
+    return lambda *arguments: cli.main(
+        [*arguments, "--tables", f"{tmp_path}/tables", "--archive", f"{tmp_path}/archive"]
+    )
 
 
 def test_a_new_catalogue_from_raw_files(run, tmp_path, capsys):
@@ -36,7 +38,9 @@ def test_a_new_catalogue_from_raw_files(run, tmp_path, capsys):
     assert run("index", "--base-url", "https://host.example", "--report", f"{tmp_path}/report") == 0
     assert run("export", "--into", f"{tmp_path}/site", "--map-order") == 0
 
-    assert pq.read_table(tmp_path / "report")["folder_url"].to_pylist() == ["https://host.example/sentinel-1-grd.parquet/"]
+    assert pq.read_table(tmp_path / "report")["folder_url"].to_pylist() == [
+        "https://host.example/sentinel-1-grd.parquet/"
+    ]
     (exported,) = Path(tmp_path, "site").glob("*/sentinel-1-grd.parquet/2024-05.parquet")
     assert pq.read_table(exported, columns=["id", "level"]).to_pylist() == [{"id": "product-1", "level": 0}]
 

@@ -38,9 +38,15 @@ def shuffling_spark(spark):
 
 def test_running_aggregates_equal_a_plain_window(spark):
     pick = random.Random(1)
-    rows = b.table(spark, "key string, step int, value int", [(pick.choice(["hot", "hot", None, str(n)]), n, pick.choice([None, n % 17])) for n in range(300)])
+    rows = b.table(
+        spark,
+        "key string, step int, value int",
+        [(pick.choice(["hot", "hot", None, str(n)]), n, pick.choice([None, n % 17])) for n in range(300)],
+    )
     value, window = F.col("value"), Window.partitionBy("key").orderBy("step")
-    sliced = ordering.running(rows, ["key"], ["step"], F.floor(F.col("step") / 7), sums={"s": value}, maxima={"m": value}, totals={"t": value})
+    sliced = ordering.running(
+        rows, ["key"], ["step"], F.floor(F.col("step") / 7), sums={"s": value}, maxima={"m": value}, totals={"t": value}
+    )
     plain = rows.select(
         "*",
         F.sum(value).over(window),
@@ -51,7 +57,9 @@ def test_running_aggregates_equal_a_plain_window(spark):
 
 
 def test_numbering_one_huge_group_is_shared_between_tasks(shuffling_spark):
-    numbered = ordering.number_rows(shuffling_spark.range(20_000).withColumn("key", F.lit(1)), ["key"], ["id"], F.floor(F.col("id") / 100))
+    numbered = ordering.number_rows(
+        shuffling_spark.range(20_000).withColumn("key", F.lit(1)), ["key"], ["id"], F.floor(F.col("id") / 100)
+    )
     assert largest_task_share(numbered.where("position = id + 1")) < 0.25
 
 
@@ -69,7 +77,10 @@ def test_order_statistics_are_exact(spark):
 
 
 def test_a_hot_join_key_is_shared_between_tasks(shuffling_spark):
-    left, right = (shuffling_spark.range(300).select(F.greatest("id", F.lit(280)).alias("key"), F.col("id").alias(name)) for name in "ab")
+    left, right = (
+        shuffling_spark.range(300).select(F.greatest("id", F.lit(280)).alias("key"), F.col("id").alias(name))
+        for name in "ab"
+    )
     pairs = joins.balanced_join(left, right, ["key"], broadcast_rows=299, rows_per_shard=30)
     assert rows_of(pairs) == rows_of(left.join(right, "key"))
     assert largest_task_share(pairs) < 0.25
@@ -79,14 +90,23 @@ def test_a_hot_join_key_is_shared_between_tasks(shuffling_spark):
 def test_the_grid_does_not_change_a_join(spark, odd_folder, grid):
     tables = Tables(spark, odd_folder)
     scenes = tables.items().select("id", "datetime", "bbox")
-    windows = tables.read("searches").select("search_id", "time_from", "time_to", F.struct("xmin", "ymin", "xmax", "ymax").alias("area"))
-    assert rows_of(grid.window_join(scenes, windows), "search_id", "id") == rows_of(scenes.join(windows, joins.in_window()), "search_id", "id")
+    windows = tables.read("searches").select(
+        "search_id", "time_from", "time_to", F.struct("xmin", "ymin", "xmax", "ymax").alias("area")
+    )
+    assert rows_of(grid.window_join(scenes, windows), "search_id", "id") == rows_of(
+        scenes.join(windows, joins.in_window()), "search_id", "id"
+    )
 
 
 @pytest.mark.parametrize("remainder_links", [0, 10_000])
 def test_components_of_long_chains_and_stars(spark, remainder_links):
     groups = [[f"chain-{n:03d}" for n in range(60)], [f"star-{n}" for n in range(40)], ["one", "two"]]
-    links = [*zip(groups[0], groups[0][1:]), *((groups[1][7], node) for node in groups[1]), ("one", "two"), ("two", "one")]
+    links = [
+        *zip(groups[0], groups[0][1:]),
+        *((groups[1][7], node) for node in groups[1]),
+        ("one", "two"),
+        ("two", "one"),
+    ]
     labels = connected_components(b.table(spark, "a string, b string", links), remainder_links)
     found = rows_of(labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component"))
     assert found == sorted((tuple(sorted(group)),) for group in groups)
@@ -94,8 +114,12 @@ def test_components_of_long_chains_and_stars(spark, remainder_links):
 
 def test_a_frame_that_is_seen_very_often_needs_few_links(spark):
     track = dict(sat_relative_orbit=1, sar_instrument_mode="IW")
-    scenes = [b.item(str(n), "sentinel-1-slc", datetime=b.at(b.NOON) + timedelta(hours=n), **track) for n in range(1000)]
-    assert interferometry.spanning_links(b.frame(spark, "published_items", scenes).select("id", "datetime", "bbox", *track)).count() < 10 * len(scenes)
+    scenes = [
+        b.item(str(n), "sentinel-1-slc", datetime=b.at(b.NOON) + timedelta(hours=n), **track) for n in range(1000)
+    ]
+    assert interferometry.spanning_links(
+        b.frame(spark, "published_items", scenes).select("id", "datetime", "bbox", *track)
+    ).count() < 10 * len(scenes)
 
 
 def test_a_summary_that_is_too_large_to_pin_is_staged(spark):
@@ -131,7 +155,11 @@ def test_conflicting_columns_become_text(spark):
 def test_every_attribute_gets_a_column_of_its_own(spark, tmp_path):
     names = ["online", "Online", "attr_online", "takeID", "takeId", "a.`b c"]
     records = [
-        b.record(1, *(b.attribute(name, number, "Integer") for number, name in enumerate(names)), b.attribute("mixed", True, "Boolean")),
+        b.record(
+            1,
+            *(b.attribute(name, number, "Integer") for number, name in enumerate(names)),
+            b.attribute("mixed", True, "Boolean"),
+        ),
         b.record(2, b.attribute("mixed", 0.75, "Double")),
     ]
     rows = attributes.with_attributes(chosen_records(b.frame(spark, "product_pages", [b.page(1, records)])))
@@ -139,5 +167,7 @@ def test_every_attribute_gets_a_column_of_its_own(spark, tmp_path):
     rows.select("id", *attributes.spread_attributes(columns)).write.parquet(str(tmp_path / "wide"))
     first, second = dicts_of(spark.read.parquet(str(tmp_path / "wide")).orderBy("id"))
     assert [column.attribute for column in columns] == sorted([*names, "mixed"])
-    assert {column.attribute: first[column.name] for column in columns} == {name: n for n, name in enumerate(names)} | {"mixed": "true"}
+    assert {
+        column.attribute: first[column.name] for column in columns
+    } == {name: n for n, name in enumerate(names)} | {"mixed": "true"}
     assert (first["attr_online"], second["mixed"]) == (0, "0.75")

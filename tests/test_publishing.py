@@ -43,7 +43,9 @@ def test_monthly_files_are_ordered_and_have_their_missions_schema(make_archive):
     assert "grid:code" in set(optical_file.column_names) - set(radar_file.column_names)
     assert radar_file["assets"][0].as_py()["thumbnail"] is None
     analysed = archive.items().where("dataset = 'sentinel-2-l2a'")
-    assert rows_of(analysed, "grid_code", "eo_cloud_cover", "assets.product.file_size", "odata_found") == [("MGRS-32UQD", 1.0, 7, True)]
+    assert rows_of(
+        analysed, "grid_code", "eo_cloud_cover", "assets.product.file_size", "odata_found"
+    ) == [("MGRS-32UQD", 1.0, 7, True)]
 
 
 def test_republishing_follows_the_changed_days(spark, make_archive, tmp_path):
@@ -53,9 +55,13 @@ def test_republishing_follows_the_changed_days(spark, make_archive, tmp_path):
     before = rows_of(archive.published.manifest(), "dataset", "file_month", "etag", "version")
 
     archive = make_archive(day_products=[*steady, b.stored(3)])
-    assert rows_of(publish.publish(archive, publish.Months(b.TODAY, bucket="grd", years=["2024"], month=6)), "action") == [("skipped",)]
+    assert rows_of(
+        publish.publish(archive, publish.Months(b.TODAY, bucket="grd", years=["2024"], month=6)), "action"
+    ) == [("skipped",)]
     (tmp_path / "days.txt").write_text("2024-05-01\n\n")
-    plan = publish.publish(archive, publish.Months(b.TODAY, changed_days=read_day_list(spark, str(tmp_path / "days.txt"))))
+    plan = publish.publish(
+        archive, publish.Months(b.TODAY, changed_days=read_day_list(spark, str(tmp_path / "days.txt")))
+    )
     assert rows_of(plan, "object_key", "action") == [
         ("sentinel-1-aux.parquet/2024-05.parquet", "removed"),
         ("sentinel-1-grd.parquet/2024-05.parquet", "replaced"),
@@ -68,7 +74,9 @@ def test_republishing_follows_the_changed_days(spark, make_archive, tmp_path):
 
 def test_the_item_table_has_every_publishable_product(spark, odd_folder):
     items = dicts_of(publishing.stac_item_table(spark, odd_folder))
-    expected = connect(odd_folder).sql(f"SELECT platform, sensing_day, id, dataset FROM ({statement('publishable_products')})")
+    expected = connect(odd_folder).sql(
+        f"SELECT platform, sensing_day, id, dataset FROM ({statement('publishable_products')})"
+    )
     keys = ("source:platform", "source:sensing_day", "source:id", "dataset")
     assert sorted(tuple(item[key] for key in keys) for item in items) == sorted(expected.fetchall())
     for item in items:
@@ -96,20 +104,24 @@ def test_converting_goes_on_past_files_it_cannot_use(make_archive, tmp_path):
     outcome = convert.convert(archive, str(tmp_path))
     assert outcome.failed
     assert [row[2] for row in rows_of(outcome.report)] == ["converted", "already_stac", "failed", "failed", "failed"]
-    assert rows_of(archive.published.read(), "file_month", "id", "product:type", "sat:absolute_orbit", "sat:relative_orbit", "links") == [
-        ("2024-01", "a", "IW_GRDH_1S", 7, None, ())
-    ]
+    columns = ("file_month", "id", "product:type", "sat:absolute_orbit", "sat:relative_orbit", "links")
+    assert rows_of(archive.published.read(), *columns) == [("2024-01", "a", "IW_GRDH_1S", 7, None, ())]
 
 
 def test_the_index_has_plain_download_lists(make_archive):
-    listing = [b.listed_object("b-x", "2024-05", etag=None), b.listed_object("a-x", "2024-06"), b.listed_object("old/a-x", "2024-06")]
+    listing = [
+        b.listed_object("b-x", "2024-05", etag=None),
+        b.listed_object("a-x", "2024-06"),
+        b.listed_object("old/a-x", "2024-06"),
+    ]
     archive = make_archive(bucket_objects=listing)
     target = archive.snapshots("index")
     index.build_index(archive.published.files(), target, "https://host.example/")
     with pytest.raises(ValueError, match="no data files"):
         index.build_index(archive.published.files().limit(0), target)
 
-    first, second = "https://host.example/a-x.parquet/2024-06.parquet", "https://host.example/b-x.parquet/2024-05.parquet"
+    first = "https://host.example/a-x.parquet/2024-06.parquet"
+    second = "https://host.example/b-x.parquet/2024-05.parquet"
     assert Path(target.latest(), "files.txt").read_text() == f"{first}\n{second}\n"
     assert Path(target.latest(), "files.tsv").read_text().splitlines() == [
         "url\tsize\tetag\tlast_modified",
@@ -126,7 +138,10 @@ def test_the_collections_document(make_archive):
     own, known = json.loads(Path(target.latest(), "collections.json").read_text())["collections"]
     assert (own["title"], own["extent"]["temporal"]["interval"]) == ("Sentinel-1 RAW", [[None, None]])
     assert (known["keywords"], known["source:files"]) == (["radar"], {"sentinel-2-l2a": ["2024-05"]})
-    assert known["extent"] == {"spatial": {"bbox": [[-180, -90, 180, 90]]}, "temporal": {"interval": [["2024-05-01T12:00:00.000000Z"] * 2]}}
+    assert known["extent"] == {
+        "spatial": {"bbox": [[-180, -90, 180, 90]]},
+        "temporal": {"interval": [["2024-05-01T12:00:00.000000Z"] * 2]},
+    }
 
 
 def test_each_dataset_can_be_queried_by_name(spark):
@@ -139,7 +154,9 @@ def test_a_mirror_fetches_only_changed_files(spark, tmp_path):
     mirror = downloads.Mirror(spark, str(tmp_path))
 
     def update(content, **etags):
-        files = data_files(b.frame(spark, "bucket_objects", [b.listed_object(name, "2024-05", etag) for name, etag in etags.items()]))
+        files = data_files(
+            b.frame(spark, "bucket_objects", [b.listed_object(name, "2024-05", etag) for name, etag in etags.items()])
+        )
         items = b.frame(spark, "published_items", [b.item(content, name) for name in "abc"])
         return [action for _, action in rows_of(downloads.update_mirror(mirror, files, items), "dataset", "action")]
 
@@ -162,32 +179,51 @@ def test_the_export_is_geoparquet_with_every_row(make_archive):
     target = archive.snapshots("export")
     written = dicts_of(geoparquet.export_geoparquet(archive.items(), target, rows_per_file=10))
 
-    assert sorted(str(path.relative_to(target.latest())) for path in Path(target.latest()).glob("*.parquet/**/*") if path.is_file()) == sorted(
-        row["object_key"] for row in written
-    )
+    found = (path for path in Path(target.latest()).glob("*.parquet/**/*") if path.is_file())
+    assert {str(path.relative_to(target.latest())) for path in found} == {row["object_key"] for row in written}
     assert Counter(row["dataset"] for row in written) == {"small": 1, "bare": 1, "large": 3}
-    assert sorted(pq.read_table(f"{target.latest()}/large.parquet/2024-05.parquet")["id"].to_pylist()) == [f"{n:02d}" for n in range(30)]
-    small_geo, bare_geo = (json.loads(pq.read_metadata(f"{target.latest()}/{name}.parquet/2024-05.parquet").metadata[b"geo"]) for name in ("small", "bare"))
-    assert small_geo["columns"]["geometry"].items() >= {"encoding": "WKB", "geometry_types": ["Point"], "bbox": [1, 2, 1, 2]}.items()
+    assert sorted(
+        pq.read_table(f"{target.latest()}/large.parquet/2024-05.parquet")["id"].to_pylist()
+    ) == [f"{n:02d}" for n in range(30)]
+    small_geo, bare_geo = (
+        json.loads(pq.read_metadata(f"{target.latest()}/{name}.parquet/2024-05.parquet").metadata[b"geo"])
+        for name in ("small", "bare")
+    )
+    assert small_geo["columns"]["geometry"].items() >= {
+        "encoding": "WKB",
+        "geometry_types": ["Point"],
+        "bbox": [1, 2, 1, 2],
+    }.items()
     assert "bbox" not in bare_geo["columns"]["geometry"]
 
 
 def test_each_level_of_detail_fills_every_occupied_cell_once(spark, odd_folder, tmp_path):
     layers = map_layout.MapLayers(spark, str(tmp_path))
     ranges = dicts_of(map_layout.write_map_layers(Tables(spark, odd_folder).items(), layers))
-    assert Counter(row[0] for row in rows_of(layers.read(), "id")) == Counter(row["id"] for row in table_rows(odd_folder, "published_items"))
+    assert Counter(row[0] for row in rows_of(layers.read(), "id")) == Counter(
+        row["id"] for row in table_rows(odd_folder, "published_items")
+    )
     for entry in ranges:
         (path,) = tmp_path.glob(f"data/*/dataset={entry['dataset']}/file_month={entry['file_month']}/*.parquet")
         rows = pq.ParquetFile(path).read().to_pylist()
         assert {row["level"] for row in rows[entry["first_row"] - 1 : entry["last_row"]]} == {entry["level"]}
         if entry["level"] <= map_layout.FINEST_LEVEL:
             bits = 2 * (map_layout.FINEST_LEVEL - entry["level"])
-            shown = {(row["id"], row["datetime"], str(row["bbox"])): row["map_cell"] >> bits for row in rows[: entry["last_row"]]}
-            assert sorted(shown.values()) == sorted({row["map_cell"] >> bits for row in rows if row["map_cell"] is not None})
+            shown = {
+                (row["id"], row["datetime"], str(row["bbox"])): row["map_cell"] >> bits
+                for row in rows[: entry["last_row"]]
+            }
+            assert sorted(shown.values()) == sorted(
+                {row["map_cell"] >> bits for row in rows if row["map_cell"] is not None}
+            )
 
 
 def test_a_monthly_refresh_that_stopped_after_its_sync_still_publishes(make_archive, monkeypatch):
-    archive = make_archive(day_products=[b.stored(1)], id_snapshot=[b.id_row(1)], catalogue_rows=b.dump({b.file_key(): [b.line(1), b.line(2)]}))
+    archive = make_archive(
+        day_products=[b.stored(1)],
+        id_snapshot=[b.id_row(1)],
+        catalogue_rows=b.dump({b.file_key(): [b.line(1), b.line(2)]}),
+    )
 
     def stop(*_):
         raise InterruptedError
@@ -197,4 +233,6 @@ def test_a_monthly_refresh_that_stopped_after_its_sync_still_publishes(make_arch
         refresh.monthly_refresh(archive, b.TODAY)
     assert rows_of(refresh.monthly_refresh(archive, b.TODAY).report, "file_month", "items") == [("2024-05", 2)]
     assert archive.changed_days.pending().isEmpty()
-    assert rows_of(index.read_index(archive.snapshots("index"), "datasets"), "dataset", "files") == [("sentinel-1-other", 1)]
+    assert rows_of(
+        index.read_index(archive.snapshots("index"), "datasets"), "dataset", "files"
+    ) == [("sentinel-1-other", 1)]

@@ -49,23 +49,41 @@ def test_very_long_fields_are_read_whole(spark):
 
 def test_an_excluded_first_line_hides_later_lines_of_its_id(spark):
     lines = b.dump({b.file_key(): [b.line(1, name="x_TRIAL"), b.line(1), b.line(2, name=None), b.line(2)]})
-    assert rows_of(catalogue.current_listing(b.frame(spark, "catalogue_rows", lines), PLATFORMS), "id", "name") == [(b.uid(2), None)]
+    assert rows_of(
+        catalogue.current_listing(b.frame(spark, "catalogue_rows", lines), PLATFORMS), "id", "name"
+    ) == [(b.uid(2), None)]
 
 
 def test_only_complete_json_pages_hold_records(spark):
     good = '{"value": [7, null, [], {"Name": "no id"}, {"Id": "a", "ContentDate": "odd", "Name": "n"}]}'
     # Made up: answers that were cut off, padded or not JSON at all.
-    broken = [good[:-1], good[:-2], good + " tail", good.replace('"', "'"), '{"detail": "busy"}', '{"value": 3}', "[]", ""]
-    pages = b.frame(spark, "product_pages", [b.page(number, text) for number, text in enumerate([good, '{"value": []}', *broken])])
+    broken = [
+        good[:-1],
+        good[:-2],
+        good + " tail",
+        good.replace('"', "'"),
+        '{"detail": "busy"}',
+        '{"value": 3}',
+        "[]",
+        "",
+    ]
+    pages = b.frame(
+        spark, "product_pages", [b.page(number, text) for number, text in enumerate([good, '{"value": []}', *broken])]
+    )
     assert rows_of(record_pages.page_records(pages), "page_id", "element", "id", "record.Name") == [(0, 4, "a", "n")]
     assert rows_of(record_pages.unreadable_pages(pages), "json_text") == sorted((text,) for text in broken)
 
 
 def test_raw_json_keeps_numbers_and_characters_as_they_are(spark):
-    listed = r'[ {"z": 1.50, "a": [1e-05, -0, -0.0, 12345678.5, 35, 7.0], "n": null, "t": "1.50, \"2.0\" é😀\/\u001f\\uD83D\n"} ]'
-    pages = b.frame(spark, "product_pages", [b.page(1, f'{{"value": [{{"Id": "a", "Assets": [ ], "Locations": {listed}}}]}}')])
+    text = r'"1.50, \"2.0\" \u00e9\ud83d\ude00\/\u001f\\uD83D\n"'
+    listed = '[ {"z": 1.50, "a": [1e-05, -0, -0.0, 12345678.5, 35, 7.0], "n": null, "t": ' + text + "} ]"
+    pages = b.frame(
+        spark, "product_pages", [b.page(1, f'{{"value": [{{"Id": "a", "Assets": [ ], "Locations": {listed}}}]}}')]
+    )
     (row,) = dicts_of(products.record_products(record_pages.chosen_records(pages)).drop("record"))
-    assert row["locations_json"] == r'[{"z":1.50,"a":[1e-05,-0,-0.0,12345678.5,35,7.0],"n":null,"t":"1.50, \"2.0\" é😀/\u001f\\uD83D\n"}]'
+    assert row[
+        "locations_json"
+    ] == r'[{"z":1.50,"a":[1e-05,-0,-0.0,12345678.5,35,7.0],"n":null,"t":"1.50, \"2.0\" é😀/\u001f\\uD83D\n"}]'
     assert (row["checksum_json"], row["attributes_json"], row["assets_json"]) == ("[]", None, "[]")
 
 
@@ -73,7 +91,11 @@ def test_raw_json_keeps_numbers_and_characters_as_they_are(spark):
 def test_raw_json_equals_a_plain_reading(spark, request, tables):
     folder = request.getfixturevalue(tables)
     expected = [
-        (key, compact(record.get("Checksum") or []), *(compact(record.get(name)) for name in ("Attributes", "Assets", "Locations")))
+        (
+            key,
+            compact(record.get("Checksum") or []),
+            *(compact(record.get(name)) for name in ("Attributes", "Assets", "Locations")),
+        )
         for key, record in chosen_records(folder).items()
     ]
     assert rows_of(ingest.raw_record_json(spark, folder)) == sorted(expected)
@@ -86,7 +108,11 @@ def write(path, text):
 
 def test_landed_files_are_checked_against_their_md5_files(spark, tmp_path):
     text = b.csv_text([b.line(1)])
-    for day, checksum in [("20240501", hashlib.md5(text.encode()).hexdigest().upper() + "  name\n"), ("20240502", "0"), ("20240503", None)]:
+    for day, checksum in [
+        ("20240501", hashlib.md5(text.encode()).hexdigest().upper() + "  name\n"),
+        ("20240502", "0"),
+        ("20240503", None),
+    ]:
         write(tmp_path / b.file_key(day=day), text)
         if checksum:
             write(tmp_path / f"{b.file_key(day=day)}.md5", checksum)
@@ -120,7 +146,10 @@ def test_drifting_files_are_matched_by_name(spark, tmp_path, caplog):
     # Made up: a file that only has the name of a Parquet file.
     write(tmp_path / "damaged.parquet", "not Parquet")
     rows = read_drifting(spark, str(tmp_path), "id string, absent double")
-    assert rows_of(rows, "id", "orbit", "flag", "tile", "absent") == [("a", "7", True, None, None), ("b", "n/a", None, "t", None)]
+    assert rows_of(rows, "id", "orbit", "flag", "tile", "absent") == [
+        ("a", "7", True, None, None),
+        ("b", "n/a", None, "t", None),
+    ]
     assert "damaged.parquet" in caplog.text
 
 

@@ -41,9 +41,16 @@ def lose_last_commit(outputs, name):
 
 def test_an_upsert_table_counts_each_keys_newest_batch(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], batches_per_snapshot=2)
-    assert table.read() is None
-    for batch, rows in [(0, [("a", 0), ("b", 0)]), (1, [("a", 1), ("a", 2)]), (2, [("c", 3)]), (2, [("c", 3)]), (3, [("b", 4)])]:
-        table.upsert(b.table(spark, "key string, value int", rows), batch)
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    for batch, rows in [
+        (0, [("a", 0), ("b", 0)]),
+        (1, [("a", 1), ("a", 2)]),
+        (2, [("c", 3)]),
+        (2, [("c", 3)]),
+        (3, [("b", 4)]),
+    ]:
+        table.write(b.table(spark, "key string, value int", rows), batch)
     assert rows_of(table.read()) == [("a", 1), ("a", 2), ("b", 4), ("c", 3)]
     assert rows_of(table.read(before=1)) == [("a", 0), ("b", 0)]
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
@@ -77,15 +84,24 @@ def test_first_lines_are_passed_on_once(outputs):
     deliver(outputs, catalogue.start_first_lines, "catalogue_rows", lines[1::-1])
     lose_last_commit(outputs, "first_lines")
     deliver(outputs, catalogue.start_first_lines, "catalogue_rows", lines[2:])
-    assert rows_of(catalogue.first_lines(outputs).read(), "line_id", "name") == [(0, "first"), (3, "product-2"), (4, "product-1")]
+    assert rows_of(
+        catalogue.first_lines(outputs).read(), "line_id", "name"
+    ) == [(0, "first"), (3, "product-2"), (4, "product-1")]
 
 
 def test_a_repeated_batch_counts_no_page_twice(outputs):
     newer = b.record(1, Name="newer", ModificationDate="2025-01-01T00:00:00Z")
     # Made up: an error page instead of records.
-    deliver(outputs, catalogue.start_record_upserts, "product_pages", [b.page(1, [newer]), b.page(2, "<html>busy</html>")])
+    deliver(
+        outputs, catalogue.start_record_upserts, "product_pages", [b.page(1, [newer]), b.page(2, "<html>busy</html>")]
+    )
     lose_last_commit(outputs, "records")
-    deliver(outputs, catalogue.start_record_upserts, "product_pages", [b.page(3, [b.record(1), b.record(1, ModificationDate="?")])])
+    deliver(
+        outputs,
+        catalogue.start_record_upserts,
+        "product_pages",
+        [b.page(3, [b.record(1), b.record(1, ModificationDate="?")])],
+    )
     assert rows_of(catalogue.newest_records(outputs).read(), "name", "page_id", "deliveries") == [("newer", 1, 3)]
     assert rows_of(outputs.appended("unreadable_pages", "page_id bigint")) == [(2,)]
 
@@ -93,7 +109,9 @@ def test_a_repeated_batch_counts_no_page_twice(outputs):
 def test_a_late_slice_joins_two_sessions(outputs):
     def sessions_after(*seconds):
         orbit = dict(platform="p", sat_absolute_orbit=1)
-        slices = [b.item("x", "sentinel-1-grd", datetime=NOON + timedelta(seconds=second), **orbit) for second in seconds]
+        slices = [
+            b.item("x", "sentinel-1-grd", datetime=NOON + timedelta(seconds=second), **orbit) for second in seconds
+        ]
         deliver(outputs, items.start_sessions, "published_items", slices)
         return [count for _, count in rows_of(items.sessions(outputs).read(), "session_start", "items")]
 
@@ -103,7 +121,13 @@ def test_a_late_slice_joins_two_sessions(outputs):
 
 
 def test_an_item_that_comes_again_raises_no_second_alert(outputs):
-    search = dict(search_id=1, dataset="sentinel-2-l2a", time_from=NOON, time_to=NOON + timedelta(days=1), **b.box(-30, -30, 30, 30))
+    search = dict(
+        search_id=1,
+        dataset="sentinel-2-l2a",
+        time_from=NOON,
+        time_to=NOON + timedelta(days=1),
+        **b.box(-30, -30, 30, 30),
+    )
     alerts = items.AreaAlerts(b.frame(outputs.spark, "searches", [search]))
     deliver(outputs, alerts.start, "published_items", [b.item("a", bbox=b.box(-20, -20, 20, 20))])
     lose_last_commit(outputs, "alerts")
@@ -117,10 +141,17 @@ def test_pairing_waits_as_long_as_needed_and_then_forgets(outputs):
         return b.item(name, dataset, eo_cloud_cover=0.0, **times)
 
     def clock(day):
-        return [scene("r", "sentinel-1-grd", day, day), scene("o", "sentinel-2-l2a", day, day) | {"bbox": b.box(50, 50, 51, 51)}]
-
-    deliver(outputs, items.start_coincident_pairs, "published_items", [scene("radar", "sentinel-1-grd", 0, 0), *clock(32)])
-    (query,) = deliver(outputs, items.start_coincident_pairs, "published_items", [scene("late", "sentinel-2-l2a", 1, 32), *clock(99)])
+        return [
+            scene("r", "sentinel-1-grd", day, day),
+            scene("o", "sentinel-2-l2a", day, day) | {"bbox": b.box(50, 50, 51, 51)},
+        ]
+
+    deliver(
+        outputs, items.start_coincident_pairs, "published_items", [scene("radar", "sentinel-1-grd", 0, 0), *clock(32)]
+    )
+    (query,) = deliver(
+        outputs, items.start_coincident_pairs, "published_items", [scene("late", "sentinel-2-l2a", 1, 32), *clock(99)]
+    )
     assert rows_of(items.coincident_pairs(outputs), "radar_id", "optical_id") == [("radar", "late")]
     assert all(operator["numRowsRemoved"] > 0 for operator in query.lastProgress["stateOperators"])
 
@@ -130,7 +161,9 @@ def test_a_polling_stream_takes_up_new_files(outputs):
     inbox = f"{outputs.root}/inbox"
     landed = b.frame(outputs.spark, "published_items", [b.item("a", collection="c")]).write.mode("append")
     landed.parquet(inbox)
-    (query,) = items.start_daily_stats(outputs.spark.readStream.schema(TABLES["published_items"]).parquet(inbox), polling)
+    (query,) = items.start_daily_stats(
+        outputs.spark.readStream.schema(TABLES["published_items"]).parquet(inbox), polling
+    )
     query.processAllAvailable()
     landed.parquet(inbox)
     query.processAllAvailable()
