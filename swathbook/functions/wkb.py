@@ -50,8 +50,8 @@ def geometry_types(geometry: Column | str) -> Column:
     return F.filter(names, lambda _, index: F.bit_get(seen, index + 1) == 1)
 
 
-def to_wkb(number: Column, outline: Column) -> Column:
-    """Little-endian 2-D WKB from a type number and nested lists of points, with everything in its given order."""
+def to_wkb(number: Column, outline: str) -> Column:
+    """Little-endian 2-D WKB from a type number and the name of a column of nested points, all in their given order."""
     # The lists are handed over flat, because Arrow crashes on a batch in which all deeply nested lists are empty.
     rings = F.flatten(outline)
     return _encode_batch(number, F.transform(outline, F.size), F.transform(rings, F.size), F.flatten(rings))

@@ -120,7 +120,7 @@ def with_footprints(rows: DataFrame) -> DataFrame:
     texts = F.array(geography_wkt(F.col("record.Footprint")), "bbox_wkt")
     from_texts = F.when(F.isnull("_from_geojson"), F.transform(texts, wkt_footprint))
     sources = {"geojson": F.col("_from_geojson"), "wkt": F.get("_from_texts", 0), "csv": F.get("_from_texts", 1)}
-    geometry_type, outline = F.col("_footprint.type"), F.col("_footprint.outline")
+    geometry_type = F.col("_footprint.type")
     return (
         rows.withColumn("_from_geojson", from_geojson)
         .withColumn("_from_texts", from_texts)
@@ -129,8 +129,8 @@ def with_footprints(rows: DataFrame) -> DataFrame:
             {
                 "taken_from": first_case(((F.isnotnull(found), name) for name, found in sources.items()), "none"),
                 "geometry_type": geometry_type,
-                "geometry": wkb.to_wkb(looked_up(geometry_type, wkb.TYPE_NUMBERS), outline),
-                "bbox": bounds(outline),
+                "geometry": wkb.to_wkb(looked_up(geometry_type, wkb.TYPE_NUMBERS), "_footprint.outline"),
+                "bbox": bounds(F.col("_footprint.outline")),
             }
         )
         .drop("_from_geojson", "_from_texts", "_footprint")

@@ -27,7 +27,7 @@ class MapLayers(SliceTable):
     """Monthly files ordered by ``level``. The manifest's ``level_rows`` tell a reader where each level ends."""
 
     keys = schemas.FILE_KEYS
-    row_schema = schemas.TABLES["published_items"] + ", map_cell bigint, level int"
+    row_schema = schemas.TABLES["published_items"] + ", map_cell int, level int"
     manifest_notes = "level_rows array<bigint>"
 
     def order(self) -> list[Column]:
@@ -37,27 +37,28 @@ class MapLayers(SliceTable):
         return {"level_rows": F.array(*(F.count_if(F.col("level") == level) for level in range(UNPLACED_LEVEL + 1)))}
 
 
-def _map_cell(bounds: Column) -> Column:
-    """The Z-order number of the finest cell under a box's centre. Dropping two bits gives the cell one level up."""
-    size = COARSEST_CELL_DEGREES / 2**FINEST_LEVEL
+def _with_map_cells(items: DataFrame) -> DataFrame:
+    """Add the Z-order number of the finest cell under each box's centre. Dropping two bits gives the cell above."""
+    bounds, size = F.col("bbox"), COARSEST_CELL_DEGREES / 2**FINEST_LEVEL
     x, y = boxes.centre(bounds)
     x = F.when(boxes.is_compact_box(bounds), x).otherwise(180)
-    column = boxes.clamp(F.floor((x + 180) / size), 0, int(360 / size) - 1)
-    row = boxes.clamp(F.floor((y + 90) / size), 0, int(180 / size) - 1)
-    return F.aggregate(
-        F.sequence(F.lit(_AXIS_BITS - 1), F.lit(0)),
-        F.lit(0).cast("bigint"),
-        lambda cell, bit: cell * 4 + F.bit_get(row, bit) * 2 + F.bit_get(column, bit),
+    axes = {
+        "_column": boxes.clamp(F.floor((x + 180) / size), 0, int(360 / size) - 1),
+        "_row": boxes.clamp(F.floor((y + 90) / size), 0, int(180 / size) - 1),
+    }
+    interleaved = sum(
+        F.shiftleft(F.bit_get(axis, F.lit(bit)), 2 * bit + offset)
+        for bit in range(_AXIS_BITS)
+        for offset, axis in enumerate(axes)
     )
+    return items.withColumns(axes).withColumn("map_cell", F.when(boxes.is_box(bounds), interleaved)).drop(*axes)
 
 
 def with_levels(items: DataFrame) -> DataFrame:
     """Add each item's ``map_cell`` and ``level``. Copies share a level, and items without a box come last."""
     bounds = F.col("bbox")
     size = F.greatest(boxes.height(bounds), F.when(boxes.is_compact_box(bounds), boxes.width(bounds)))
-    placed = items.withColumns(
-        {"map_cell": F.when(boxes.is_box(bounds), _map_cell(bounds)), "_mark": F.xxhash64("id", "datetime", "bbox")}
-    )
+    placed = _with_map_cells(items).withColumn("_mark", F.xxhash64("id", "datetime", "bbox"))
     levels = (
         placed.where(boxes.is_box(bounds))
         .groupBy(*_KEYS, "map_cell")
