@@ -75,9 +75,8 @@ def _neighbours(weights: dict[int, float], *names: str) -> Column:
 
 def _zone_shares(views: DataFrame, overall: float) -> DataFrame:
     weight = F.col("band_weight") * F.col("month_weight")
-    share = (
-        F.sum(weight * F.col("clear")) + overall * ZONE_PRIOR_VIEWS
-    ) / (F.sum(weight * F.col("views")) + ZONE_PRIOR_VIEWS)
+    clear_nearby, views_nearby = (F.sum(weight * F.col(name)) for name in ("clear", "views"))
+    share = (clear_nearby + overall * ZONE_PRIOR_VIEWS) / (views_nearby + ZONE_PRIOR_VIEWS)
     return (
         views.groupBy(*_ZONE)
         .agg(F.count("*").alias("views"), F.count_if("is_clear").alias("clear"))

@@ -24,9 +24,8 @@ def _scenes(items: DataFrame, dataset: str, *further: str) -> DataFrame:
 def radar_windows(radar: DataFrame, within: timedelta) -> DataFrame:
     """Radar scenes as windows of time around them, with ``radar_id`` and ``radar_datetime``."""
     limits = {"time_from": shifted("datetime", -within), "time_to": shifted("datetime", within)}
-    return radar.withColumns(limits).withColumnsRenamed(
-        {"id": "radar_id", "datetime": "radar_datetime", "bbox": "area"}
-    )
+    renamed = {"id": "radar_id", "datetime": "radar_datetime", "bbox": "area"}
+    return radar.withColumns(limits).withColumnsRenamed(renamed)
 
 
 def _closest_per_pair(pairs: DataFrame) -> DataFrame:

@@ -66,8 +66,7 @@ def _words(runs: DataFrame) -> DataFrame:
     unset_low = F.greatest(F.col("first") - start, F.lit(0)).cast("int")
     unset_high = F.greatest(start + (_WORD_BITS - 1) - F.col("last"), F.lit(0)).cast("int")
     full = F.lit(-1).cast("bigint")
-    bits = F.call_function("shiftleft", full, unset_low).bitwiseAND(
-        F.call_function("shiftrightunsigned", full, unset_high)
-    )
+    from_first = F.call_function("shiftleft", full, unset_low)
+    bits = from_first.bitwiseAND(F.call_function("shiftrightunsigned", full, unset_high))
     words = F.sequence(F.floor(F.col("first") / _WORD_BITS), F.floor(F.col("last") / _WORD_BITS))
     return runs.where("first <= last").withColumn("word", F.explode(words)).withColumn("bits", bits)

@@ -34,9 +34,8 @@ def within_limits() -> Column:
 def area_matches(items: DataFrame, searches: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per area search and matching item row, with any further ``columns`` of the item."""
     scenes = items.select("dataset", "id", "datetime", "bbox", "eo_cloud_cover", *columns)
-    return SEARCH_GRID.window_join(
-        scenes.where(_within_reach(searches)), search_windows(searches), ["dataset"]
-    ).where(within_limits())
+    pairs = SEARCH_GRID.window_join(scenes.where(_within_reach(searches)), search_windows(searches), ["dataset"])
+    return pairs.where(within_limits())
 
 
 def _within_reach(searches: DataFrame) -> Column:
@@ -80,11 +79,8 @@ def features_at_point(items: DataFrame, clicks: DataFrame, shown: int = FEATURES
         .agg(F.collect_list(F.struct("id", "datetime")).alias("earliest"))
     )
     footprints = features.groupBy(*same_footprint).count().join(earliest, same_footprint)
-    footprints = stage(
-        footprints.withColumn("bounds", shapes.measure("geometry")).select(
-            *same_footprint, "count", "earliest", "bounds.*"
-        )
-    )
+    measured = footprints.withColumn("size", shapes.measure("geometry"))
+    footprints = stage(measured.select(*same_footprint, "count", "earliest", "size.*"))
     bounds = F.struct(*boxes.EDGES)
 
     x, y = F.col("lon"), F.col("lat")

@@ -17,9 +17,8 @@ SCENES_PER_COMPOSITE = 3
 def scenes_per_tile_year(items: DataFrame) -> DataFrame:
     """The number of cloud-free rows of each tile and year."""
     clear = scenes_of(items, OPTICAL_LEVEL_2).where(is_clear())
-    return clear.groupBy(
-        "grid_code", F.year(utc_clock("datetime")).alias("sensing_year")
-    ).agg(F.count("*").alias("scenes"))
+    year = F.year(utc_clock("datetime")).alias("sensing_year")
+    return clear.groupBy("grid_code", year).agg(F.count("*").alias("scenes"))
 
 
 def revisit_intervals(items: DataFrame) -> DataFrame:

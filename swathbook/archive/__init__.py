@@ -47,7 +47,7 @@ class Archive:
     def superseded_folders(self) -> DataFrame:
         """``version`` and ``path`` of the folders that no reader needs any more."""
         tables = (self.days, self.ids, self.published)
-        return reduce(DataFrame.union, (table.superseded_folders().select("version", "path") for table in tables))
+        return reduce(DataFrame.union, (table.superseded_folders() for table in tables))
 
     def snapshots(self, name: str) -> Snapshots:
         """A smaller output that is replaced as a whole, such as the index."""

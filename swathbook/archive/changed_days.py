@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swathbook.functions.names import path_of_uri
 from swathbook.functions.text import captured
 from swathbook.operators.columns import empty_table
 from swathbook.sources.filesystem import FileSystem, literal_path
@@ -20,7 +21,7 @@ def read_day_list(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(literal_path(path), recursiveFileLookup=True)
     return lines.select(
         F.regexp_replace("value", r"\D", "").alias("sensing_day"),
-        F.try_url_decode(captured("_metadata.file_path", r"/mission=([^/]+)/[^/]+\z")).alias("mission"),
+        captured(path_of_uri("_metadata.file_path"), r"/mission=([^/]+)/[^/]+\z").alias("mission"),
         F.substring_index("_metadata.file_path", "/", -2).alias("list_name"),
     ).where("sensing_day != ''")
 

@@ -14,13 +14,13 @@ import json
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import ClassVar
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swathbook.archive.versions import Versions
+from swathbook.archive.versions import Versions, version_number
+from swathbook.functions.names import path_of_uri
 from swathbook.operators.columns import conform, empty_table, union_widening
 from swathbook.operators.ordering import first_rows
 from swathbook.operators.staging import collect_bounded, pin, restrict
@@ -42,6 +42,11 @@ class IncompleteWrite(RuntimeError):
         self.slices = slices
 
 
+def _listed(slices: DataFrame) -> list[Row]:
+    """Facts about folders are collected to plan a scan or a write, as Spark itself does with a table's partitions."""
+    return collect_bounded(slices, MAX_SLICES, "slices at once")
+
+
 class SliceTable:
     """Subclasses name the text columns that identify a slice, its order, and what its manifest row records.
 
@@ -98,11 +103,16 @@ class SliceTable:
         return self.entries().where(~F.col("removed"))
 
     def superseded_folders(self) -> DataFrame:
-        """The ``path`` of each folder that no current manifest row points to, for a retention policy to expire."""
+        """``version`` and ``path`` of the folders that were replaced, or abandoned before a later run committed."""
         versions = self._commits.committed()
-        log = self._log(versions) if versions else self.entries()
-        stale = log.where(F.isnotnull("folder")).join(self.manifest(), "folder", "left_anti")
-        return stale.select(*self.keys, "version", F.concat(F.lit(f"{self.root}/data/"), "folder").alias("path"))
+        if not versions:
+            return empty_table(self.spark, "version string, path string")
+        replaced = self._log(versions).where(F.isnotnull("folder")).join(self.manifest(), "folder", "left_anti")
+        written = {path.rpartition("=")[2] for path in self._commits.files.glob(f"{self.root}/data", "*=*")}
+        abandoned = [name for name in written - set(versions) if version_number(name) < version_number(versions[-1])]
+        return replaced.select("version", F.concat(F.lit(f"{self.root}/data/"), "folder").alias("path")).union(
+            self.spark.createDataFrame([(name, self._data_folder(name)) for name in abandoned], "a string, b string")
+        )
 
     def read(self, slices: DataFrame | None = None) -> DataFrame:
         """The rows of all slices, or of the pinned ``slices``, as of now and with columns matched by name."""
@@ -125,9 +135,7 @@ class SliceTable:
         ``slices`` has the keys, the expected ``row_count`` and any notes for the manifest. One without rows
         becomes empty, or is taken out of the table if it is marked as ``removed``.
         """
-        sizes = [
-            row.row_count for row in collect_bounded(slices.select("row_count"), MAX_SLICES, "slices in one write")
-        ]
+        sizes = [row.row_count for row in _listed(slices.select("row_count"))]
         if not sizes:
             return empty_table(self.spark, self._manifest_schema)
         return self.commit(self.write(rows, sizes), rows.schema, slices)
@@ -158,7 +166,7 @@ class SliceTable:
         is_complete = F.col("row_count") == F.col("rows_read")
         for name in self.empty_summary():
             is_complete &= F.isnotnull(name)
-        folders = collect_bounded(entries.select("folder").dropna(), MAX_SLICES, "slices in one write")
+        folders = _listed(entries.select("folder").dropna())
         bookkeeping = {
             "removed": F.col("removed") if "removed" in slices.columns else F.lit(False),
             "version": F.lit(version),
@@ -181,7 +189,7 @@ class SliceTable:
         file_in_table = F.substring_index("_metadata.file_path", "/", -len(self.folders()) - 2)
         measures = {
             "rows_read": F.count("*"),
-            "folder": F.regexp_replace(F.min(file_in_table), r"/[^/]*\z", ""),
+            "folder": path_of_uri(F.regexp_replace(F.min(file_in_table), r"/[^/]*\z", "")),
             **self.summary(written),
         }
         measured = written.groupBy(*self.keys).agg(*(value.alias(name) for name, value in measures.items()))
@@ -203,10 +211,8 @@ class SliceTable:
         """One scan per distinct schema, over exactly the current folders of these slices."""
         located = self._only(self.manifest(), slices).where(F.isnotnull("folder"))
         folders = defaultdict(list)
-        for row in collect_bounded(
-            located.select("schema_id", "version", "version_folders", "folder"), MAX_SLICES, "slices in one read"
-        ):
-            folders[row.schema_id, row.version, row.version_folders].append(f"{self.root}/data/{unquote(row.folder)}")
+        for row in _listed(located.select("schema_id", "version", "version_folders", "folder")):
+            folders[row.schema_id, row.version, row.version_folders].append(f"{self.root}/data/{row.folder}")
 
         paths, examples = defaultdict(list), {}
         for (schema_id, version, version_folders), wanted in sorted(folders.items()):

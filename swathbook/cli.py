@@ -1,4 +1,4 @@
-"""The jobs as commands. Each shows a report, and exits with 1 if any file or day failed."""
+"""The jobs as commands. Each shows a report, and exits with 1 if any file or day failed, or 2 on bad arguments."""
 
 import argparse
 import logging
@@ -29,10 +29,11 @@ from swathbook.plans.runs import Outcome, Scope
 from swathbook.queries.by_name import QUERIES
 from swathbook.session import build_session
 from swathbook.sources.record_pages import chosen_records
+from swathbook.sources.rules import UnknownPlatform
 from swathbook.sources.tables import Tables
 from swathbook.streaming import catalogue as catalogue_streams
 from swathbook.streaming import items as item_streams
-from swathbook.streaming.outputs import Outputs, wait_for
+from swathbook.streaming.outputs import Outputs, StartStreams, wait_for
 
 log = logging.getLogger(__name__)
 
@@ -48,18 +49,22 @@ def _formatted_as(layout: str) -> Callable[[str], str]:
 
 
 # For each stream, the table whose rows land in its inbox and how to start it.
+def _ingest(archive: Archive) -> StartStreams:
+    return catalogue_streams.CatalogueIngest(archive, lambda: chosen_records(archive.tables.pages())).start
+
+
+def _alerts(archive: Archive) -> StartStreams:
+    return item_streams.AreaAlerts(archive.tables.searches("area")).start
+
+
+# For each stream, the table whose rows land in its inbox and how to start it for an archive.
 STREAMS = {
-    "ingest": (
-        "landed_csv",
-        lambda archive: catalogue_streams.CatalogueIngest(
-            archive, lambda: chosen_records(archive.tables.pages())
-        ).start,
-    ),
+    "ingest": ("landed_csv", _ingest),
     "first-lines": ("catalogue_rows", lambda _: catalogue_streams.start_first_lines),
     "records": ("product_pages", lambda _: catalogue_streams.start_record_upserts),
     "daily-stats": ("published_items", lambda _: item_streams.start_daily_stats),
     "sessions": ("published_items", lambda _: item_streams.start_sessions),
-    "alerts": ("published_items", lambda archive: item_streams.AreaAlerts(archive.tables.searches("area")).start),
+    "alerts": ("published_items", _alerts),
     "pairs": ("published_items", lambda _: item_streams.start_coincident_pairs),
 }
 
@@ -262,9 +267,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = args.run(Archive(Tables(build_session(), args.tables), args.archive), args)
+    try:
+        result = args.run(Archive(Tables(build_session(), args.tables), args.archive), args)
+    except (FileNotFoundError, UnknownPlatform) as error:
+        parser.error(str(error))
     if result is None:
         return 0
     outcome = result if isinstance(result, Outcome) else Outcome(result)

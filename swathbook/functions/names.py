@@ -100,6 +100,11 @@ def is_uuid(text: Column | str) -> Column:
     return F.rlike(text, F.lit(_UUID))
 
 
+def path_of_uri(uri: Column | str) -> Column:
+    """A path from the escaped form in which Spark tells the file that a row was read from."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def s3_uri(path: Column | str) -> Column:
     """A storage path as an ``s3://`` URI. CSVs give the scheme, while records start with a slash."""
     return F.concat(F.lit("s3://"), F.regexp_replace(path, r"\A(?:s3://|/)", ""))

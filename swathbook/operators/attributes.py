@@ -93,9 +93,8 @@ def resolve_types(products: DataFrame, keys: Collection[str] = ()) -> DataFrame:
 def type_registry(products: DataFrame) -> DataFrame:
     """The column name and type of every attribute that each platform's records carry."""
     attribute = F.col("attribute")
-    column_name = F.when(
-        attribute.isin(*FIXED_NAMES), F.concat(F.lit(COLLISION_PREFIX), attribute)
-    ).otherwise(attribute)
+    prefix = F.when(attribute.isin(*FIXED_NAMES), COLLISION_PREFIX).otherwise("")
+    column_name = F.concat(prefix, attribute)
     return resolve_types(products, ["platform"]).select(
         "platform", "attribute", column_name.alias("column_name"), "data_type", "conflict", "records"
     )

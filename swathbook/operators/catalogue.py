@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swathbook.functions import names
+from swathbook.functions.times import month_of_day
 from swathbook.operators.ordering import first_rows, number_rows
 from swathbook.operators.staging import pin, restrict
 from swathbook.schemas import DAY_KEYS
 from swathbook.sources.rules import Platforms
 
+DAY_ORDER = ("sensing_day", "platform")
+
 
 def describe_keys(keys: DataFrame, platforms: Platforms) -> DataFrame:
     """Everything that each distinct ``file_key`` tells: its day and generation, its tag and its artifact's path."""
@@ -64,9 +67,8 @@ def listed_rows(lines: DataFrame, files: DataFrame, platforms: Platforms) -> Dat
 
     Of each id in a file the first line counts, and only then are excluded names dropped.
     """
-    chosen = with_id(restrict(lines, files, ["file_key"])).join(
-        files.select("file_key", *DAY_KEYS, "generation"), "file_key"
-    )
+    file_days = files.select("file_key", *DAY_KEYS, "generation")
+    chosen = with_id(restrict(lines, files, ["file_key"])).join(file_days, "file_key")
     return first_rows(chosen, ["file_key", "id"], ["line_id"]).where(~platforms.is_excluded()).drop("line_id")
 
 
@@ -77,7 +79,7 @@ def current_listing(lines: DataFrame, platforms: Platforms) -> DataFrame:
 
 def in_day_order(days: DataFrame) -> DataFrame:
     """Add a ``position`` from 1 by day, then platform: the order in which an archive fills up."""
-    return number_rows(days, [], ["sensing_day", "platform"], F.substring("sensing_day", 1, 6))
+    return number_rows(days, [], DAY_ORDER, month_of_day("sensing_day"))
 
 
 def drop_report(lines: DataFrame, platforms: Platforms) -> DataFrame:
@@ -94,9 +96,8 @@ def drop_report(lines: DataFrame, platforms: Platforms) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min_by(platforms.is_excluded(), "line_id").alias("excluded"))
     )
     first_outcome = F.when(F.col("excluded"), "excluded").otherwise("listed")
-    outcomes = F.when(F.isnotnull("early_outcome"), F.create_map("early_outcome", "lines")).otherwise(
-        F.create_map(first_outcome, F.lit(1), F.lit("repeated_id"), F.col("lines") - 1)
-    )
+    first_and_repeats = F.create_map(first_outcome, F.lit(1), F.lit("repeated_id"), F.col("lines") - 1)
+    outcomes = F.when(F.isnull("early_outcome"), first_and_repeats).otherwise(F.create_map("early_outcome", "lines"))
     return (
         groups.select("file_key", "platform", F.explode(outcomes).alias("outcome", "lines"))
         .where("lines > 0")
@@ -108,9 +109,8 @@ def drop_report(lines: DataFrame, platforms: Platforms) -> DataFrame:
 def misfiled_products(lines: DataFrame, platforms: Platforms) -> DataFrame:
     """The names that the newest generations list under more than one platform and day, whatever the rules say."""
     files = _parsed_keys(lines).where(F.isnotnull("platform"))
-    newest = files.withColumn(
-        "newest", F.max("generation").over(Window.partitionBy(*DAY_KEYS))
-    ).where("generation = newest")
+    newest_generation = F.max("generation").over(Window.partitionBy(*DAY_KEYS))
+    newest = files.withColumn("newest", newest_generation).where("generation = newest")
     places = (
         with_id(lines)
         .where(F.isnotnull("name"))

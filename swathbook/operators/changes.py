@@ -82,9 +82,8 @@ def row_plan(stored: DataFrame, listed: DataFrame) -> DataFrame:
     """
     csv_only = F.isnotnull("name") & ~F.col("odata_found")
     plan = _compare(stored, stamp("modification_date"), listed, stamp(parse_time("modification_date")), csv_only)
-    return plan.withColumn(
-        "needs_lookup", F.col("action").isin("added", "modified") & ~F.col("csv_only")
-    ).drop("csv_only")
+    needs_lookup = F.col("action").isin("added", "modified") & ~F.col("csv_only")
+    return plan.withColumn("needs_lookup", needs_lookup).drop("csv_only")
 
 
 def year_totals(changed: DataFrame, files: DataFrame) -> DataFrame:

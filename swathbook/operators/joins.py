@@ -97,9 +97,8 @@ class Grid:
 
     def window_join(self, scenes: DataFrame, windows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Pair scenes (``bbox``, ``datetime``) with the windows (``area``, ``time_from``, ``time_to``) they fall in."""
-        return self.box_join(
-            self.with_period(scenes), "bbox", self.with_periods(windows), "area", [*keys, PERIOD]
-        ).where(in_window())
+        scenes, windows = self.with_period(scenes), self.with_periods(windows)
+        return self.box_join(scenes, "bbox", windows, "area", [*keys, PERIOD]).where(in_window())
 
     def with_cells(self, rows: DataFrame, box: str) -> DataFrame:
         """One copy of each row for every cell that the box in a column reaches. Rows without a box are dropped."""
@@ -118,18 +117,13 @@ class Grid:
     @staticmethod
     def is_first_shared_cell(left_box: str, right_box: str) -> Column:
         """True in just one of the cells in which two boxes meet, which saves removing repeated pairs afterwards."""
-        in_column, in_row = (
-            F.col(name) == F.greatest(
-                f"_{left_box}_first_{axis}", f"_{right_box}_first_{axis}"
-            ) for name, axis in zip(CELL, "xy")
-        )
-        return in_column & in_row
+        first_x, first_y = (F.greatest(f"_{left_box}_first_{axis}", f"_{right_box}_first_{axis}") for axis in "xy")
+        return (F.col("_cell_x") == first_x) & (F.col("_cell_y") == first_y)
 
     def with_period(self, scenes: DataFrame) -> DataFrame:
         """Add the period of each row's ``datetime``."""
-        return scenes.where(F.isnotnull("datetime")).withColumn(
-            PERIOD, F.pmod(time_slice("datetime", self.period), _PERIOD_RING)
-        )
+        period = F.pmod(time_slice("datetime", self.period), _PERIOD_RING)
+        return scenes.where(F.isnotnull("datetime")).withColumn(PERIOD, period)
 
     def with_periods(self, windows: DataFrame) -> DataFrame:
         """One copy of each row for every period from its ``time_from`` to its ``time_to``."""

@@ -58,10 +58,10 @@ def sync(archive: Archive, scope: Scope, *, lookups: bool = True, skip_days: Dat
     built = stage(_build(archive, listed, edits, lookups))
 
     results = pin(_day_results(days, edits, built))
-    updated = results.where("status = 'updated'").select(
-        *DAY_KEYS, "generation", "source_key", "row_count", F.lit(JOB).alias("job"), F.lit(
-            scope.today
-        ).alias("run_date")
+    updated = (
+        results.where("status = 'updated'")
+        .select(*DAY_KEYS, "generation", "source_key", "row_count")
+        .withColumns({"job": F.lit(JOB), "run_date": F.lit(scope.today)})
     )
     built = archive.days.stored_form(built.join(updated, _DAY, "left_semi"))
     kept = _matching(stored, edits, "left_anti").drop("generation").join(updated.select(*DAY_KEYS, "generation"), _DAY)
@@ -123,9 +123,8 @@ def _day_results(days: DataFrame, edits: DataFrame, built: DataFrame) -> DataFra
         .when(F.col("has_bad_time"), "failed")
         .otherwise("updated")
     )
-    return days.join(effects, _DAY, "left").withColumns(
-        {"status": status, "row_count": F.col("stored_rows") + F.col("growth")}
-    )
+    row_count = F.col("stored_rows") + F.col("growth")
+    return days.join(effects, _DAY, "left").withColumns({"status": status, "row_count": row_count})
 
 
 def _save_ids(archive: Archive, files: DataFrame, listed: DataFrame, whole_years: bool) -> None:

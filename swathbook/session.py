@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
-The library gives the same results in any session, whatever its time zone, ANSI mode or case sensitivity,
-and never changes a session's settings. The ones here are about speed and portable output.
+The library gives the same results in any session, whatever its time zone, ANSI mode or case sensitivity.
+The settings here are about speed and portable output.
 """
 
 from collections.abc import Mapping

@@ -42,9 +42,8 @@ def page_records(pages: DataFrame, members: str = RECORD_MEMBERS, exact_numbers:
     members can name them and turn off ``exact_numbers`` (see :mod:`swathbook.functions.json_text`) to parse faster.
     """
     text, parsed = F.col("json_text"), F.col("parsed")
-    records = F.when(parsed["complete"] & parsed["flawed"].isNull(), parsed["page"]["value"]).otherwise(
-        each_parsed(_element_texts(text), members)
-    )
+    is_flawless = parsed["complete"] & parsed["flawed"].isNull()
+    records = F.when(is_flawless, parsed["page"]["value"]).otherwise(each_parsed(_element_texts(text), members))
     return (
         pages.withColumn("json_text", seal_numbers(text) if exact_numbers else text)
         .withColumn("parsed", _parse_page(text, f"struct<{members}>"))

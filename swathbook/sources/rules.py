@@ -18,6 +18,10 @@ MAX_RULES = 1_000
 OTHER_BUCKET = "other"
 
 
+class UnknownPlatform(ValueError):
+    """A mission or satellite was asked for that the rules do not have."""
+
+
 @dataclass(frozen=True)
 class Platform:
     """A satellite. Days before ``launch_day`` and products whose name matches ``exclude_regex`` are left out."""
@@ -50,7 +54,7 @@ class Platforms:
         """The satellites of some missions, or some by name; an empty choice means all."""
         unknown = (set(missions) - set(self.missions)) | (set(platforms) - set(self._grouped("platform")))
         if unknown:
-            raise ValueError(f"unknown mission or platform: {', '.join(sorted(unknown))}")
+            raise UnknownPlatform(f"unknown mission or platform: {', '.join(sorted(unknown))}")
         return Platforms(
             entry
             for entry in self._platforms

@@ -38,13 +38,16 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._files = FileSystem(spark, self.folder)
+        if not self._files.exists(self.folder):
+            raise FileNotFoundError(f"no folder of tables at {self.folder}")
 
     def read(self, name: str) -> DataFrame:
         """One table with its declared schema."""
         path = f"{self.folder}/{name}"
-        if name in _RAW_READERS and not self._exists(f"{path}.parquet"):
+        if name in _RAW_READERS and not self._files.exists(f"{path}.parquet"):
             return _RAW_READERS[name](self.spark, path)
-        if name in _OPTIONAL and not self._exists(f"{path}.parquet"):
+        if name in _OPTIONAL and not self._files.exists(f"{path}.parquet"):
             return self.empty(name)
         return self.spark.read.schema(schemas.TABLES[name]).parquet(literal_path(f"{path}.parquet"))
 
@@ -77,6 +80,3 @@ class Tables:
     def bucket_rules(self) -> BucketRules:
         """The rules that give a product its dataset."""
         return BucketRules.from_table(self.read("bucket_rules"))
-
-    def _exists(self, path: str) -> bool:
-        return FileSystem(self.spark, path).exists(path)

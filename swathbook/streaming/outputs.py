@@ -1,6 +1,7 @@
 """Where streams put their checkpoints and results, in ways that a repeated batch cannot disturb."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,6 +14,8 @@ from swathbook.sources.filesystem import literal_path
 
 BATCHES_PER_SNAPSHOT = 64
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class BatchTable:
     """The rows that each batch wrote. Of a batch that was delivered again, one delivery counts."""
@@ -117,8 +120,27 @@ class Outputs:
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
         if self.poll_interval is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{self.poll_interval // timedelta(milliseconds=1)} milliseconds").start()
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.poll_interval // timedelta(milliseconds=1)} milliseconds")
+        with _a_state_store_per_core(self.spark):
+            return writer.start()
+
+
+StartStreams = Callable[[DataFrame, Outputs], Sequence[StreamingQuery]]
+
+
+@contextmanager
+def _a_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps the number of partitions that it starts with, and Spark's default of 200 suits few clusters."""
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

@@ -1,17 +1,12 @@
 """Feeding a stored table to a stream in the order in which its rows arrived, to give a new stream its history."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from swathbook.streaming.outputs import Outputs, wait_for
+from swathbook.streaming.outputs import Outputs, StartStreams, wait_for
 
 DELIVERIES = 2
 
-StartStreams = Callable[[DataFrame, Outputs], Sequence[StreamingQuery]]
-
 
 def replay(
     table: DataFrame, arrival: Column, outputs: Outputs, start: StartStreams, deliveries: int = DELIVERIES

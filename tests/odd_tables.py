@@ -149,9 +149,8 @@ class _Generator(random.Random):
         elements = [self.one_of(*(self.record() for _ in range(9)), 5, None) for _ in range(3)]
         text = json.dumps({"value": elements}, indent=self.one_of(None, 1))
         text = self.one_of(*[text] * 9, text[:-1], '{"detail": "busy"}')
-        return b.page(
-            number, text, self.one_of("day", "id"), self.one_of("S1A", "S2A")
-        ) | {"fetched_at": self.instant()}
+        row = b.page(number, text, self.one_of("day", "id"), self.one_of("S1A", "S2A"))
+        return row | {"fetched_at": self.instant()}
 
     def footprint(self):
         x, y, size = self.randrange(-12, 12) / 2, self.randrange(-8, 8) / 2, self.one_of(1, 2, 4)

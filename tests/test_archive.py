@@ -42,17 +42,18 @@ def test_only_the_named_slices_are_replaced(spark, tmp_path):
     assert numbers.content("d", "y") == [("d", 4)]
     assert rows_of(numbers.manifest(), "key", "row_count") == [("a", 1), ("b", 0), ("d", 1)]
     assert before.count() == 5
-    assert [
-        Path(path).name for _, path in rows_of(numbers.superseded_folders(), "key", "path")
-    ] == ["key=a", "key=b", "key=c"]
+    superseded = rows_of(numbers.superseded_folders(), "path")
+    assert [Path(path).name for (path,) in superseded] == ["key=a", "key=b", "key=c"]
 
 
 def test_a_write_that_was_not_committed_stays_invisible(spark, tmp_path):
     numbers = Numbers(spark, str(tmp_path))
-    numbers.write(table(spark, Numbers.row_schema, [("a", 1), ("b", 1)]), sizes=[1, 1])
+    abandoned = numbers.write(table(spark, Numbers.row_schema, [("a", 1), ("b", 1)]), sizes=[1, 1])
     assert numbers.content() == []
     numbers.put([("a", 2)], a=1)
     assert numbers.content() == [("a", 2)]
+    numbers.put([("c", 3)], c=1)
+    assert rows_of(numbers.superseded_folders(), "version") == [(abandoned,)]
 
 
 def test_a_slice_with_a_wrong_row_count_stays_as_it_was(spark, tmp_path):

@@ -117,9 +117,8 @@ def test_a_frame_that_is_seen_very_often_needs_few_links(spark):
     scenes = [
         b.item(str(n), "sentinel-1-slc", datetime=b.at(b.NOON) + timedelta(hours=n), **track) for n in range(1000)
     ]
-    assert interferometry.spanning_links(
-        b.frame(spark, "published_items", scenes).select("id", "datetime", "bbox", *track)
-    ).count() < 10 * len(scenes)
+    rows = b.frame(spark, "published_items", scenes).select("id", "datetime", "bbox", *track)
+    assert interferometry.spanning_links(rows).count() < 10 * len(scenes)
 
 
 def test_a_summary_that_is_too_large_to_pin_is_staged(spark):
@@ -167,7 +166,6 @@ def test_every_attribute_gets_a_column_of_its_own(spark, tmp_path):
     rows.select("id", *attributes.spread_attributes(columns)).write.parquet(str(tmp_path / "wide"))
     first, second = dicts_of(spark.read.parquet(str(tmp_path / "wide")).orderBy("id"))
     assert [column.attribute for column in columns] == sorted([*names, "mixed"])
-    assert {
-        column.attribute: first[column.name] for column in columns
-    } == {name: n for n, name in enumerate(names)} | {"mixed": "true"}
+    values = {column.attribute: first[column.name] for column in columns}
+    assert values == {name: number for number, name in enumerate(names)} | {"mixed": "true"}
     assert (first["attr_online"], second["mixed"]) == (0, "0.75")

@@ -43,9 +43,8 @@ def test_monthly_files_are_ordered_and_have_their_missions_schema(make_archive):
     assert "grid:code" in set(optical_file.column_names) - set(radar_file.column_names)
     assert radar_file["assets"][0].as_py()["thumbnail"] is None
     analysed = archive.items().where("dataset = 'sentinel-2-l2a'")
-    assert rows_of(
-        analysed, "grid_code", "eo_cloud_cover", "assets.product.file_size", "odata_found"
-    ) == [("MGRS-32UQD", 1.0, 7, True)]
+    columns = ("grid_code", "eo_cloud_cover", "assets.product.file_size", "odata_found")
+    assert rows_of(analysed, *columns) == [("MGRS-32UQD", 1.0, 7, True)]
 
 
 def test_republishing_follows_the_changed_days(spark, make_archive, tmp_path):
@@ -55,9 +54,8 @@ def test_republishing_follows_the_changed_days(spark, make_archive, tmp_path):
     before = rows_of(archive.published.manifest(), "dataset", "file_month", "etag", "version")
 
     archive = make_archive(day_products=[*steady, b.stored(3)])
-    assert rows_of(
-        publish.publish(archive, publish.Months(b.TODAY, bucket="grd", years=["2024"], month=6)), "action"
-    ) == [("skipped",)]
+    one_file = publish.Months(b.TODAY, bucket="grd", years=["2024"], month=6)
+    assert rows_of(publish.publish(archive, one_file), "action") == [("skipped",)]
     (tmp_path / "days.txt").write_text("2024-05-01\n\n")
     plan = publish.publish(
         archive, publish.Months(b.TODAY, changed_days=read_day_list(spark, str(tmp_path / "days.txt")))
@@ -182,18 +180,14 @@ def test_the_export_is_geoparquet_with_every_row(make_archive):
     found = (path for path in Path(target.latest()).glob("*.parquet/**/*") if path.is_file())
     assert {str(path.relative_to(target.latest())) for path in found} == {row["object_key"] for row in written}
     assert Counter(row["dataset"] for row in written) == {"small": 1, "bare": 1, "large": 3}
-    assert sorted(
-        pq.read_table(f"{target.latest()}/large.parquet/2024-05.parquet")["id"].to_pylist()
-    ) == [f"{n:02d}" for n in range(30)]
+    large = pq.read_table(f"{target.latest()}/large.parquet/2024-05.parquet")
+    assert sorted(large["id"].to_pylist()) == [f"{n:02d}" for n in range(30)]
     small_geo, bare_geo = (
         json.loads(pq.read_metadata(f"{target.latest()}/{name}.parquet/2024-05.parquet").metadata[b"geo"])
         for name in ("small", "bare")
     )
-    assert small_geo["columns"]["geometry"].items() >= {
-        "encoding": "WKB",
-        "geometry_types": ["Point"],
-        "bbox": [1, 2, 1, 2],
-    }.items()
+    described = small_geo["columns"]["geometry"]
+    assert [described[name] for name in ("encoding", "geometry_types", "bbox")] == ["WKB", ["Point"], [1, 2, 1, 2]]
     assert "bbox" not in bare_geo["columns"]["geometry"]
 
 
@@ -233,6 +227,5 @@ def test_a_monthly_refresh_that_stopped_after_its_sync_still_publishes(make_arch
         refresh.monthly_refresh(archive, b.TODAY)
     assert rows_of(refresh.monthly_refresh(archive, b.TODAY).report, "file_month", "items") == [("2024-05", 2)]
     assert archive.changed_days.pending().isEmpty()
-    assert rows_of(
-        index.read_index(archive.snapshots("index"), "datasets"), "dataset", "files"
-    ) == [("sentinel-1-other", 1)]
+    datasets = index.read_index(archive.snapshots("index"), "datasets")
+    assert rows_of(datasets, "dataset", "files") == [("sentinel-1-other", 1)]

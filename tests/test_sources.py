@@ -49,9 +49,8 @@ def test_very_long_fields_are_read_whole(spark):
 
 def test_an_excluded_first_line_hides_later_lines_of_its_id(spark):
     lines = b.dump({b.file_key(): [b.line(1, name="x_TRIAL"), b.line(1), b.line(2, name=None), b.line(2)]})
-    assert rows_of(
-        catalogue.current_listing(b.frame(spark, "catalogue_rows", lines), PLATFORMS), "id", "name"
-    ) == [(b.uid(2), None)]
+    listed = catalogue.current_listing(b.frame(spark, "catalogue_rows", lines), PLATFORMS)
+    assert rows_of(listed, "id", "name") == [(b.uid(2), None)]
 
 
 def test_only_complete_json_pages_hold_records(spark):
@@ -81,9 +80,8 @@ def test_raw_json_keeps_numbers_and_characters_as_they_are(spark):
         spark, "product_pages", [b.page(1, f'{{"value": [{{"Id": "a", "Assets": [ ], "Locations": {listed}}}]}}')]
     )
     (row,) = dicts_of(products.record_products(record_pages.chosen_records(pages)).drop("record"))
-    assert row[
-        "locations_json"
-    ] == r'[{"z":1.50,"a":[1e-05,-0,-0.0,12345678.5,35,7.0],"n":null,"t":"1.50, \"2.0\" é😀/\u001f\\uD83D\n"}]'
+    expected = r'[{"z":1.50,"a":[1e-05,-0,-0.0,12345678.5,35,7.0],"n":null,"t":"1.50, \"2.0\" é😀/\u001f\\uD83D\n"}]'
+    assert row["locations_json"] == expected
     assert (row["checksum_json"], row["attributes_json"], row["assets_json"]) == ("[]", None, "[]")
 
 

@@ -84,9 +84,8 @@ def test_first_lines_are_passed_on_once(outputs):
     deliver(outputs, catalogue.start_first_lines, "catalogue_rows", lines[1::-1])
     lose_last_commit(outputs, "first_lines")
     deliver(outputs, catalogue.start_first_lines, "catalogue_rows", lines[2:])
-    assert rows_of(
-        catalogue.first_lines(outputs).read(), "line_id", "name"
-    ) == [(0, "first"), (3, "product-2"), (4, "product-1")]
+    passed_on = rows_of(catalogue.first_lines(outputs).read(), "line_id", "name")
+    assert passed_on == [(0, "first"), (3, "product-2"), (4, "product-1")]
 
 
 def test_a_repeated_batch_counts_no_page_twice(outputs):
