@@ -21,36 +21,39 @@ def scenes_per_tile_year(items: DataFrame) -> DataFrame:
     return clear.groupBy("grid_code", year).agg(F.count("*").alias("scenes"))
 
 
-def revisit_intervals(items: DataFrame) -> DataFrame:
-    """Each tile's cloud-free views in order, with the days since the one before."""
-    views = scenes_of(items, OPTICAL_LEVEL_2, "grid_code", "datetime").where(is_clear()).select("grid_code", "datetime")
-    ordered = running(
-        views.distinct(),
+def _views(items: DataFrame) -> DataFrame:
+    scenes = scenes_of(items, OPTICAL_LEVEL_2, "grid_code", "datetime")
+    return scenes.groupBy("grid_code", "datetime").agg(F.bool_or(is_clear()).alias("clear"))
+
+
+def _clear_views_in_order(views: DataFrame) -> DataFrame:
+    return running(
+        views.where("clear").drop("clear"),
         ["grid_code"],
         ["datetime"],
         time_slice("datetime", HOUR),
         sums={"view_no": F.lit(1)},
         maxima={"previous_datetime": F.col("datetime")},
     )
+
+
+def revisit_intervals(items: DataFrame) -> DataFrame:
+    """Each tile's cloud-free views in order, with the days since the one before."""
+    ordered = _clear_views_in_order(_views(items.where(is_clear())))
     return ordered.withColumn("interval_days", elapsed("previous_datetime", "datetime", DAY))
 
 
 def tile_revisit_summary(items: DataFrame) -> DataFrame:
     """Per tile, its numbers of views and clear views, and the exact median and longest wait between clear ones."""
+    views = _views(items)
     clear_time = F.when(F.col("clear"), F.col("datetime"))
-    tiles = (
-        scenes_of(items, OPTICAL_LEVEL_2, "grid_code", "datetime")
-        .groupBy("grid_code", "datetime")
-        .agg(F.bool_or(is_clear()).alias("clear"))
-        .groupBy("grid_code")
-        .agg(
-            F.count("*").alias("views"),
-            F.count(clear_time).alias("clear_views"),
-            F.min(clear_time).alias("first_clear"),
-            F.max(clear_time).alias("last_clear"),
-        )
+    tiles = views.groupBy("grid_code").agg(
+        F.count("*").alias("views"),
+        F.count(clear_time).alias("clear_views"),
+        F.min(clear_time).alias("first_clear"),
+        F.max(clear_time).alias("last_clear"),
     )
-    waits = revisit_intervals(items).select("grid_code", micros_between("previous_datetime", "datetime").alias("wait"))
+    waits = _clear_views_in_order(views).withColumn("wait", micros_between("previous_datetime", "datetime"))
     ranks = {"lower": lambda n: n / 2, "upper": lambda n: (n + 1) / 2, "longest": lambda n: n}
     typical = order_statistics(waits, ["grid_code"], "wait", ranks).select(
         "grid_code",

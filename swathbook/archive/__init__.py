@@ -42,7 +42,7 @@ class Archive:
     def items(self) -> DataFrame:
         """Everything that is published, here or earlier, in the shape that the analyses work on."""
         earlier = self.tables.items().join(self.published.entries(), list(self.published.keys), "left_anti")
-        return earlier.union(for_analysis(self.published.read()).select(*earlier.columns))
+        return earlier.unionByName(for_analysis(self.published.read()), allowMissingColumns=True)
 
     def superseded_folders(self) -> DataFrame:
         """``version`` and ``path`` of the folders that no reader needs any more."""

@@ -1,5 +1,6 @@
 """The sliced tables of an archive: day artifacts, ID tables and published monthly files."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,8 @@ class DayStore(SliceTable):
     keys = schemas.DAY_KEYS
     row_schema = schemas.STORED_PRODUCTS
     manifest_notes = f"""
-        generation string, source_key string, job string, run_date date, odata_found bigint, odata_missing bigint,
-        no_geometry bigint, geometry_types array<string>, extent {boxes.BOX_TYPE}"""
+        generation string, source_key string, mission string, job string, run_date date, odata_found bigint,
+        odata_missing bigint, no_geometry bigint, geometry_types array<string>, extent {boxes.BOX_TYPE}"""
 
     def folders(self) -> dict[str, Column]:
         return {
@@ -61,6 +62,12 @@ class DayStore(SliceTable):
             return own
         return own.unionByName(self._adopted_days.join(self.entries(), list(self.keys), "left_anti"))
 
+    def save(self, rows: DataFrame, days: DataFrame, job: str, run_date: date | None = None) -> DataFrame:
+        """Replace the pinned ``days``, noting the job and what they tell of their origin; see :meth:`replace`."""
+        origin = [name for name in ("generation", "source_key", "mission") if name in days.columns]
+        noted = days.select(*self.keys, "row_count", *origin)
+        return self.replace(rows, noted.withColumns({"job": F.lit(job), "run_date": F.lit(run_date).cast("date")}))
+
     def stored_form(self, built: DataFrame) -> DataFrame:
         """Newly built, staged products with one typed column for each of their attributes."""
         reserved = [*_LEADING_COLUMNS, *schemas.FOOTPRINT_COLUMNS, *self.folders(), VERSION_COLUMN]

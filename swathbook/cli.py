@@ -76,6 +76,7 @@ OPTIONS = {
     ),
     "--recent-days": dict(type=int, metavar="N", help="only days sensed at most N days before today"),
     "--day": dict(type=_formatted_as("%Y%m%d"), metavar="YYYYMMDD", help="only this sensing day"),
+    "--pages-since": dict(type=date.fromisoformat, metavar="YYYY-MM-DD", help="skip record pages fetched earlier"),
     "--dry-run": dict(action="store_true", help="show what would be done and write nothing"),
     "--newest-first": dict(action="store_true", help="commit the newest days first"),
     "--rebuild": dict(action="store_true", help="also build days that have an artifact"),
@@ -95,6 +96,7 @@ OPTIONS = {
     "--files-per-batch": dict(type=int, default=1000, metavar="N", help="the most files that one batch reads"),
     "--poll-seconds": dict(type=float, metavar="S", help="keep polling instead of ending after what has landed"),
     "source": dict(help="the folder of merged raw files"),
+    "statement": dict(help="a Spark SQL query"),
     "stream": dict(choices=STREAMS),
     "query": dict(choices=QUERIES, metavar="NAME", help="one of: %(choices)s"),
 }
@@ -112,7 +114,17 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("backfill", "--mission", "--platform", "--recent-days", "--day", "--newest-first", "--rebuild", "--dry-run")
+@command(
+    "backfill",
+    "--mission",
+    "--platform",
+    "--recent-days",
+    "--day",
+    "--newest-first",
+    "--rebuild",
+    "--pages-since",
+    "--dry-run",
+)
 def _backfill(archive: Archive, args: Arguments) -> DataFrame | Outcome:
     """Build the landed days that have no artifact."""
     scope = Scope(args.today, args.mission, args.platform, recent_days=args.recent_days, day=args.day)
@@ -123,7 +135,7 @@ def _backfill(archive: Archive, args: Arguments) -> DataFrame | Outcome:
     return backfill.backfill(archive, scope, rebuild=args.rebuild, newest_first=args.newest_first)
 
 
-@command("sync", "--mission", "--platform", "--year", "--recent-days", "--no-lookups", "--dry-run")
+@command("sync", "--mission", "--platform", "--year", "--recent-days", "--no-lookups", "--pages-since", "--dry-run")
 def _sync(archive: Archive, args: Arguments) -> DataFrame | Outcome:
     """Update the stored days that a new dump changed."""
     scope = Scope(args.today, args.mission, args.platform, args.year, args.recent_days)
@@ -150,13 +162,13 @@ def _index(archive: Archive, args: Arguments) -> DataFrame:
     return index.read_index(archive.snapshots("index"), "datasets")
 
 
-@command("daily", "--mission", "--base-url")
+@command("daily", "--mission", "--pages-since", "--base-url")
 def _daily(archive: Archive, args: Arguments) -> Outcome:
     """Backfill and sync the recent days, publish the open months and rebuild the index."""
     return refresh.daily_refresh(archive, args.today, args.mission, args.base_url)
 
 
-@command("monthly", "--mission", "--base-url")
+@command("monthly", "--mission", "--pages-since", "--base-url")
 def _monthly(archive: Archive, args: Arguments) -> Outcome:
     """Sync all days, publish the changed months and rebuild the index."""
     return refresh.monthly_refresh(archive, args.today, args.mission, args.base_url)
@@ -240,6 +252,13 @@ def _stream(archive: Archive, args: Arguments) -> None:
     wait_for(starter(archive)(landed, Outputs(spark, f"{archive.root}/streams", poll_interval)))
 
 
+@command("sql", "statement")
+def _sql(archive: Archive, args: Arguments) -> DataFrame:
+    """Query the views of the datasets, such as sentinel_2_l2a, and the tables datasets and files."""
+    index.attach(archive)
+    return archive.tables.spark.sql(args.statement)
+
+
 @command("query", "query")
 def _query(archive: Archive, args: Arguments) -> DataFrame:
     """Run a ready-made query on the tables; the archive is not touched."""
@@ -251,7 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (function, options) in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
-        subparser.set_defaults(run=function)
+        subparser.set_defaults(run=function, pages_since=None)
         subparser.add_argument("--tables", required=True, metavar="FOLDER", help="the input tables")
         subparser.add_argument("--archive", required=name != "query", metavar="FOLDER", help="the outputs and state")
         subparser.add_argument(
@@ -271,7 +290,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        result = args.run(Archive(Tables(build_session(), args.tables), args.archive), args)
+        result = args.run(Archive(Tables(build_session(), args.tables, args.pages_since), args.archive), args)
     except (FileNotFoundError, UnknownPlatform) as error:
         parser.error(str(error))
     if result is None:

@@ -1,7 +1,8 @@
 """Sync: bring the stored days in line with a new catalogue dump, touching as little as possible.
 
-The work narrows twice. The slim ID tables show which days changed at all; on those days alone the stored rows
-are compared by name, and only the products that differ are built again.
+The work narrows three times. Names and stamps alone, compared with the ID tables, show which days changed at all.
+Only on those days are the stored rows compared by name. And only for the products that differ are the dump's other
+columns and the product records read.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,14 +16,42 @@ from swathbook.schemas import DAY_KEYS, YEAR_KEYS
 from swathbook.sources import record_pages
 
 JOB = "sync"
+STATUSES = ("gone", "no_artifact", "unchanged", "failed", "updated")
 
 _DAY, _YEAR = list(DAY_KEYS), list(YEAR_KEYS)
+_LINE = ["file_key", "id"]
+
+
+def sync(archive: Archive, scope: Scope, *, lookups: bool = True, skip_days: DataFrame | None = None) -> Outcome:
+    """Update the changed days, save the ID tables, and report each changed day's ``status``.
+
+    A platform-year's ID table is saved last, and only if none of its days failed, so a rerun looks at exactly
+    the work that was not finished. Without ``lookups``, products are built from the dump alone.
+    """
+    files = _files_to_read(archive, scope, skip_days)
+    whole_years = scope.has_whole_years and skip_days is None
+    names = stage(_listed_names(archive, files))
+    days = pin(_with_files_and_artifacts(archive, _changed_days(archive, files, names, whole_years), files))
+    archive.changed_days.append(days)
+
+    checked = days.where("source_key IS NOT NULL AND stored_rows IS NOT NULL")
+    stored = archive.days.read(checked)
+    edits = stage(changes.row_plan(stored, names.join(checked, _DAY, "left_semi")).where("action != 'kept'"))
+    built = stage(_build(archive, checked, _matching(names, edits, "inner"), lookups))
+
+    results = pin(_day_results(days, edits, built))
+    updated, failed = (results.where(F.col("status") == status) for status in ("updated", "failed"))
+    new_rows = archive.days.stored_form(built.join(updated, _DAY, "left_semi"))
+    manifest = _rewrite_days(archive, scope, updated, _matching(stored, edits, "left_anti"), new_rows)
+
+    _save_ids(archive, files.join(changes.with_year(failed), _YEAR, "left_anti"), names, whole_years)
+    return Outcome(_report(results, manifest), [failed], [new_rows])
 
 
 def dry_run(archive: Archive, scope: Scope) -> DataFrame:
     """Per platform and year, how many days a sync would look at and how many names differ. Nothing is written."""
     files = _files_to_read(archive, scope)
-    changed = _changed_days(archive, files, _listed_rows(archive, files), scope.has_whole_years)
+    changed = _changed_days(archive, files, _listed_names(archive, files), scope.has_whole_years)
     return changes.year_totals(changed, files)
 
 
@@ -35,41 +64,18 @@ def list_changed_days(archive: Archive) -> DataFrame:
     return changed
 
 
-def sync(archive: Archive, scope: Scope, *, lookups: bool = True, skip_days: DataFrame | None = None) -> Outcome:
-    """Update the changed days, save the ID tables, and report each changed day's ``status``.
-
-    A platform-year's ID table is saved last, and only if none of its days failed, so a rerun looks at exactly
-    the work that was not finished. Without ``lookups``, products are built from the dump alone.
-    """
-    files = _files_to_read(archive, scope, skip_days)
-    whole_years = scope.has_whole_years and skip_days is None
-    listed = stage(_listed_rows(archive, files))
-    days = pin(
-        _changed_days(archive, files, listed, whole_years)
-        .select(*DAY_KEYS)
-        .join(files.select(*DAY_KEYS, "generation", F.col("file_key").alias("source_key")), _DAY, "left")
-        .join(archive.days.days().select(*DAY_KEYS, F.col("row_count").alias("stored_rows")), _DAY, "left")
-    )
-    archive.changed_days.append(days.withColumn("mission", archive.tables.platforms.mission()))
-
-    checked = days.where("source_key IS NOT NULL AND stored_rows IS NOT NULL")
-    stored = archive.days.read(checked)
-    edits = stage(changes.row_plan(stored, listed.join(checked, _DAY, "left_semi")).where("action != 'kept'"))
-    built = stage(_build(archive, listed, edits, lookups))
-
-    results = pin(_day_results(days, edits, built))
-    updated = (
-        results.where("status = 'updated'")
-        .select(*DAY_KEYS, "generation", "source_key", "row_count")
-        .withColumns({"job": F.lit(JOB), "run_date": F.lit(scope.today)})
+def year_report(archive: Archive, scope: Scope, report: DataFrame) -> DataFrame:
+    """Sum up the report of a sync that has just run: days per status and ID rows, for each platform and year read."""
+    files = _files_to_read(archive, scope)
+    kinds = (
+        changes.with_year(report)
+        .select(*YEAR_KEYS, F.col("status").alias("kind"))
+        .union(files.select(*YEAR_KEYS, F.lit("file")))
+        .union(archive.ids.read(files).select(*YEAR_KEYS, F.lit("id_rows")))
     )
-    built = archive.days.stored_form(built.join(updated, _DAY, "left_semi"))
-    kept = _matching(stored, edits, "left_anti").drop("generation").join(updated.select(*DAY_KEYS, "generation"), _DAY)
-    manifest = archive.days.replace(archive.days.merged(kept, built), updated)
-
-    failed = results.where("status = 'failed'")
-    _save_ids(archive, files.join(changes.with_year(failed), _YEAR, "left_anti"), listed, whole_years)
-    return Outcome(_report(results, manifest), [failed], [built])
+    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in (*STATUSES, "id_rows"))
+    years = kinds.groupBy(*YEAR_KEYS).agg(*counts)
+    return years.select(*YEAR_KEYS, *STATUSES, (F.col("failed") == 0).alias("ids_saved"), "id_rows")
 
 
 def _files_to_read(archive: Archive, scope: Scope, skip_days: DataFrame | None = None) -> DataFrame:
@@ -80,16 +86,26 @@ def _files_to_read(archive: Archive, scope: Scope, skip_days: DataFrame | None =
     return pin(changes.with_year(files))
 
 
-def _listed_rows(archive: Archive, files: DataFrame) -> DataFrame:
-    return catalogue.listed_rows(archive.tables.read("catalogue_rows"), files, archive.tables.platforms)
+def _listed_names(archive: Archive, files: DataFrame) -> DataFrame:
+    listed = catalogue.listed_rows(archive.tables.read("catalogue_rows"), files, archive.tables.platforms)
+    return listed.select(*_LINE, *DAY_KEYS, "generation", "name", "modification_date")
 
 
-def _changed_days(archive: Archive, files: DataFrame, listed: DataFrame, whole_years: bool) -> DataFrame:
+def _changed_days(archive: Archive, files: DataFrame, names: DataFrame, whole_years: bool) -> DataFrame:
     """A day that was not read cannot have changed, unless its whole year was read and it has no file any more."""
     old_ids = archive.ids.read(files)
     if not whole_years:
         old_ids = old_ids.join(files, _DAY, "left_semi")
-    return changes.changed_days(old_ids, changes.listed_ids(listed))
+    return changes.changed_days(old_ids, changes.listed_ids(names))
+
+
+def _with_files_and_artifacts(archive: Archive, days: DataFrame, files: DataFrame) -> DataFrame:
+    """Each day with its file's ``source_key`` and its number of ``stored_rows``; either is null if there is none."""
+    return (
+        days.select(*DAY_KEYS, archive.tables.platforms.mission().alias("mission"))
+        .join(files.select(*DAY_KEYS, "generation", F.col("file_key").alias("source_key")), _DAY, "left")
+        .join(archive.days.days().select(*DAY_KEYS, F.col("row_count").alias("stored_rows")), _DAY, "left")
+    )
 
 
 def _matching(rows: DataFrame, edits: DataFrame, how: str) -> DataFrame:
@@ -100,11 +116,14 @@ def _matching(rows: DataFrame, edits: DataFrame, how: str) -> DataFrame:
     return rows.join(edits.select(*keys, "needs_lookup").toDF(*edit_keys, "needs_lookup"), same, how).drop(*edit_keys)
 
 
-def _build(archive: Archive, listed: DataFrame, edits: DataFrame, lookups: bool) -> DataFrame:
-    """Few of all records are needed, so the others are dropped as they are parsed instead of being shuffled."""
-    rows = stage(_matching(listed, edits, "inner"))
-    pages = archive.tables.pages() if lookups else archive.tables.empty("product_pages")
-    records = record_pages.page_records(pages).join(rows.where("needs_lookup"), "id", "left_semi")
+def _build(archive: Archive, days: DataFrame, wanted: DataFrame, lookups: bool) -> DataFrame:
+    """Few of all lines and records are wanted, so the others are dropped as they are read instead of being shuffled."""
+    tables = archive.tables
+    wanted = stage(wanted.select(*_LINE, "needs_lookup"))
+    files = days.withColumnRenamed("source_key", "file_key")
+    rows = catalogue.listed_rows(tables.read("catalogue_rows").join(wanted, _LINE), files, tables.platforms)
+    pages = tables.pages() if lookups else tables.empty("product_pages")
+    records = record_pages.page_records(pages).join(wanted.where("needs_lookup"), "id", "left_semi")
     return products.build_products(products.with_records(rows, record_pages.choose(records), F.col("needs_lookup")))
 
 
@@ -127,9 +146,15 @@ def _day_results(days: DataFrame, edits: DataFrame, built: DataFrame) -> DataFra
     return days.join(effects, _DAY, "left").withColumns({"status": status, "row_count": row_count})
 
 
-def _save_ids(archive: Archive, files: DataFrame, listed: DataFrame, whole_years: bool) -> None:
+def _rewrite_days(archive: Archive, scope: Scope, days: DataFrame, kept: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Replace the days by their kept and new rows, all under the file's generation, and return their manifest rows."""
+    kept = kept.drop("generation").join(days.select(*DAY_KEYS, "generation"), _DAY)
+    return archive.days.save(archive.days.merged(kept, new_rows), days, JOB, scope.today)
+
+
+def _save_ids(archive: Archive, files: DataFrame, names: DataFrame, whole_years: bool) -> None:
     """Replace the ID tables of the files' years. Where only some days were read, the others are carried over."""
-    ids = changes.listed_ids(listed.join(files, "file_key", "left_semi"))
+    ids = changes.listed_ids(names.join(files, "file_key", "left_semi"))
     if not whole_years:
         ids = ids.unionByName(archive.ids.read(files).join(files, _DAY, "left_anti"))
     archive.ids.save(ids, files)
@@ -145,19 +170,3 @@ def _report(results: DataFrame, manifest: DataFrame) -> DataFrame:
         F.count("*").over(Window.partitionBy(*YEAR_KEYS, "status")).alias("status_days"),
         F.bool_and(F.col("status") != "failed").over(Window.partitionBy(*YEAR_KEYS)).alias("ids_saved"),
     )
-
-
-def year_report(archive: Archive, scope: Scope, report: DataFrame) -> DataFrame:
-    """Sum up the report of a sync that has just run: days per status and ID rows, for each platform and year read."""
-    statuses = ("gone", "no_artifact", "unchanged", "failed", "updated")
-    files = _files_to_read(archive, scope)
-    kinds = (
-        changes.with_year(report)
-        .select(*YEAR_KEYS, F.col("status").alias("kind"))
-        .union(files.select(*YEAR_KEYS, F.lit("file")))
-        .union(archive.ids.read(files).select(*YEAR_KEYS, F.lit("id_rows")))
-    )
-    counts = kinds.groupBy(*YEAR_KEYS).agg(
-        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in (*statuses, "id_rows"))
-    )
-    return counts.select(*YEAR_KEYS, *statuses, (F.col("failed") == 0).alias("ids_saved"), "id_rows")

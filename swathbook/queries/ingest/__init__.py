@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swathbook.functions.names import CSV_ENDING
 from swathbook.operators import attributes, catalogue, products
-from swathbook.operators.staging import pin, stage
+from swathbook.operators.staging import pin, spread, stage
 from swathbook.queries import new_archive
 from swathbook.schemas import CSV_COLUMNS, DAY_KEYS
 from swathbook.sources import catalogue_csv, record_pages
@@ -53,7 +53,7 @@ def _landed_files(tables: Tables) -> DataFrame:
 
 
 def _landed_rows(tables: Tables, files: DataFrame) -> DataFrame:
-    lines = catalogue_csv.piece_lines(tables.read("landed_csv"))
+    lines = catalogue_csv.piece_lines(spread(tables.read("landed_csv")))
     return catalogue.listed_rows(lines, files.where(F.isnull("lacks_id")), tables.platforms)
 
 

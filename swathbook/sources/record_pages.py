@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swathbook.functions.json_text import STRICT_JSON, each_parsed, seal_numbers
 from swathbook.functions.names import is_uuid
+from swathbook.operators.columns import evaluated_once
 from swathbook.operators.ordering import first_rows
 
 # Scalars are read as text and converted later, so that one mistyped member costs no other. The lists stay JSON
@@ -24,30 +25,33 @@ def _parse_page(text: Column, element_type: str) -> Column:
     return F.from_json(envelope, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "flawed"})
 
 
-def _element_texts(text: Column) -> Column:
-    """The JSON text of each element of a page; null if the page is unreadable."""
-    parsed = _parse_page(text, "string")
-    return F.when(parsed["complete"], parsed["page"]["value"])
+def _with_elements(pages: DataFrame, members: str) -> DataFrame:
+    """Add ``elements``, which is null for an unreadable page. Only a page with a flaw is parsed element by element."""
+    text, whole = F.col("json_text"), F.col("whole")
+    as_texts = _parse_page(text, "string")
+    one_by_one = F.when(as_texts["complete"], each_parsed(as_texts["page"]["value"], members))
+    elements = F.when(whole["complete"] & whole["flawed"].isNull(), whole["page"]["value"]).otherwise(one_by_one)
+    return pages.withColumn("whole", _parse_page(text, f"struct<{members}>")).withColumn("elements", elements)
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages that hold no list of records, such as cut-off answers and error messages."""
-    return pages.where(_element_texts(F.col("json_text")).isNull())
+    judged = _with_elements(pages, "Id string").withColumn("unreadable", evaluated_once(F.isnull("elements")))
+    return judged.where("unreadable").select(*pages.columns)
 
 
 def page_records(pages: DataFrame, members: str = RECORD_MEMBERS, exact_numbers: bool = True) -> DataFrame:
     """One row per record with an id: ``id``, the struct ``record``, its ``element`` number and its page's columns.
 
-    A page is parsed in one go, and element by element only if that finds a flaw. A job that needs a few plain
-    members can name them and turn off ``exact_numbers`` (see :mod:`swathbook.functions.json_text`) to parse faster.
+    A job that needs a few plain members can name them and turn off ``exact_numbers`` (see
+    :mod:`swathbook.functions.json_text`) to parse faster.
     """
-    text, parsed = F.col("json_text"), F.col("parsed")
-    is_flawless = parsed["complete"] & parsed["flawed"].isNull()
-    records = F.when(is_flawless, parsed["page"]["value"]).otherwise(each_parsed(_element_texts(text), members))
+    if exact_numbers:
+        pages = pages.withColumn("json_text", seal_numbers("json_text"))
+    # For a plain explode, Spark would parse each page a second time just to test whether its list is empty.
     return (
-        pages.withColumn("json_text", seal_numbers(text) if exact_numbers else text)
-        .withColumn("parsed", _parse_page(text, f"struct<{members}>"))
-        .select("page_id", "lookup_kind", "platform", F.posexplode(records).alias("element", "record"))
+        _with_elements(pages, members)
+        .select("page_id", "lookup_kind", "platform", F.posexplode_outer("elements").alias("element", "record"))
         .withColumn("id", F.col("record.Id"))
         .where(F.isnotnull("id"))
     )

@@ -1,5 +1,6 @@
 """A folder of input tables."""
 
+from datetime import UTC, date, datetime, time
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,13 @@ class Tables:
     """The tables of :data:`swathbook.schemas.TABLES`, each at ``<folder>/<name>.parquet``.
 
     Catalogue CSVs and record pages may instead lie as plain files under ``<folder>/<name>/``; see
-    :mod:`swathbook.sources.landing`.
+    :mod:`swathbook.sources.landing`. Any page may hold any product's record, so all pages are parsed unless
+    ``pages_since`` says that those fetched earlier are not needed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, pages_since: date | None = None):
         self.spark = spark
+        self.pages_since = pages_since
         self.folder = str(folder).rstrip("/")
         self._files = FileSystem(spark, self.folder)
         if not self._files.exists(self.folder):
@@ -57,7 +60,10 @@ class Tables:
 
     def pages(self) -> DataFrame:
         """The record pages, ready to be parsed on all cores."""
-        return spread(self.read("product_pages"))
+        pages = self.read("product_pages")
+        if self.pages_since:
+            pages = pages.where(F.col("fetched_at") >= datetime.combine(self.pages_since, time(), UTC))
+        return spread(pages)
 
     def items(self) -> DataFrame:
         """The published items."""

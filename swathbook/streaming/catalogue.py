@@ -75,18 +75,13 @@ class CatalogueIngest:
 
     def _rebuild(self, pieces: DataFrame) -> None:
         store, platforms = self._archive.days, self._archive.tables.platforms
-        files = pin(catalogue.current_files(pieces, platforms))
+        files = pin(catalogue.current_files(pieces, platforms).withColumn("mission", platforms.mission()))
         listed = catalogue.listed_rows(catalogue_csv.piece_lines(pieces), files, platforms)
-        self._archive.changed_days.append(files.withColumn("mission", platforms.mission()))
+        self._archive.changed_days.append(files)
         with staged(products.build_products(products.with_records(listed, self._records()))) as built:
-            days = files.join(built.groupBy(*_DAY).count(), _DAY, "left").select(
-                *_DAY,
-                "generation",
-                F.col("file_key").alias("source_key"),
-                F.coalesce("count", F.lit(0)).alias("row_count"),
-                F.lit(JOB).alias("job"),
-            )
-            store.replace(store.stored_form(built), pin(days))
+            counted = files.join(built.groupBy(*_DAY).count(), _DAY, "left")
+            days = counted.withColumns({"source_key": F.col("file_key"), "row_count": F.coalesce("count", F.lit(0))})
+            store.save(store.stored_form(built), pin(days), JOB)
 
 
 def start_first_lines(lines: DataFrame, outputs: Outputs) -> list[StreamingQuery]:

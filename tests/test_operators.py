@@ -15,11 +15,7 @@ from swathbook.operators.components import connected_components
 from swathbook.sources.record_pages import chosen_records
 from swathbook.sources.tables import Tables
 from tests import builders as b
-from tests.comparing import dicts_of, rows_of
-
-
-def physical_plan(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+from tests.comparing import dicts_of, physical_plan, rows_of
 
 
 def largest_task_share(result):

@@ -13,6 +13,7 @@ from swathbook.queries import ingest
 from swathbook.sources import catalogue_csv, landing, record_pages
 from swathbook.sources.parquet_files import read_drifting
 from swathbook.sources.rules import Platform, Platforms
+from swathbook.sources.tables import Tables
 from tests import builders as b
 from tests.comparing import dicts_of, rows_of
 from tests.plain_records import chosen_records, compact
@@ -151,6 +152,12 @@ def test_drifting_files_are_matched_by_name(spark, tmp_path, caplog):
     assert "damaged.parquet" in caplog.text
 
 
+def test_pages_that_were_fetched_too_early_are_skipped(spark, tmp_path):
+    pages = [b.page(1, []), b.page(2, []) | {"fetched_at": b.at("2025-02-10T00:00:00")}]
+    tables = Tables(spark, b.write_tables(tmp_path, product_pages=pages), pages_since=b.TODAY)
+    assert rows_of(tables.pages(), "page_id") == [(2,)]
+
+
 def test_unknown_missions_are_refused():
     with pytest.raises(ValueError, match="sentinel-9"):
         PLATFORMS.only(missions=["sentinel-9"])
