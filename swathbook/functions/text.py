@@ -36,7 +36,7 @@ def first_case(cases: Iterable[tuple[Column, object]], default: object = None) -
 
 def looked_up(key: Column, table: Mapping[str, object]) -> Column:
     """The entry of a short table for ``key``, or null if it has none."""
-    return first_case((key == name, value) for name, value in table.items())
+    return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), key)
 
 
 def size_text(size: Column) -> Column:
