@@ -300,7 +300,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         outcome.report.write.parquet(args.report)
     else:
         outcome.report.show(truncate=False)
-    failures = sum(failed.count() for failed in outcome.failures)
+    failures = outcome.failed
     if failures:
         log.error("%d file(s) or day(s) failed; run again to retry them", failures)
     return 1 if failures else 0

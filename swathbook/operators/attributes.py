@@ -134,7 +134,9 @@ def plan_columns(
 
 def spread_attributes(columns: Collection[AttributeColumn]) -> list[Column]:
     """The planned columns as a projection. Unlike a pivot, it needs no shuffle."""
+    # The lambda keeps this wide projection out of whole-stage code, which would be too long for the JVM to compile.
+    values = F.map_filter("attributes", lambda _, value: F.isnotnull(value))
     return [
-        typed_value(F.try_element_at("attributes", F.lit(column.attribute)), column.data_type).alias(column.name)
+        typed_value(F.try_element_at(values, F.lit(column.attribute)), column.data_type).alias(column.name)
         for column in columns
     ]

@@ -243,7 +243,7 @@ def asset_fields(record_service_url: str = RECORD_SERVICE_URL) -> Fields:
     via = _object("via", "application/json", "Source record", record_url)
     return {
         "assets": _object(product, F.when(F.isnotnull("quicklook_url"), thumbnail)).cast(_ASSETS_TYPE),
-        "links": F.when(F.isnotnull("id"), F.array(via)).otherwise(F.array()).cast(_LINKS_TYPE),
+        "links": F.filter(F.array(via).cast(_LINKS_TYPE), lambda link: F.isnotnull(link["href"])),
     }
 
 

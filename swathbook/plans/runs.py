@@ -63,9 +63,9 @@ class Outcome:
     built: Sequence[DataFrame] = ()
 
     @property
-    def failed(self) -> bool:
-        """Whether any file or day failed."""
-        return not all(failures.isEmpty() for failures in self.failures)
+    def failed(self) -> int:
+        """The number of files and days that failed."""
+        return sum(failures.count() for failures in self.failures)
 
 
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The default INT96 timestamps have no statistics, so time filters could skip no row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a method longer than this, so a wider stage is faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job is dozens of small queries with recurring stages; the default cache of 100 would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Per-session class loaders make executors ask for every generated class name over the network.
