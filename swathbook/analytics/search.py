@@ -69,18 +69,8 @@ def features_at_point(items: DataFrame, clicks: DataFrame, shown: int = FEATURES
 
     Items with the same footprint, such as all views of a tile, are tested once, and only their earliest can be shown.
     """
-    order = [F.asc_nulls_last("datetime"), F.asc_nulls_last("id")]
-    same_footprint = [*FILE_KEYS, "geometry"]
-    clicked_files = pin(clicks.select(*FILE_KEYS).dropna().distinct())
-    features = restrict(items.where(F.isnotnull("geometry")), clicked_files, FILE_KEYS)
-    earliest = (
-        top_rows(features, same_footprint, order, shown)
-        .groupBy(*same_footprint)
-        .agg(F.collect_list(F.struct("id", "datetime")).alias("earliest"))
-    )
-    footprints = features.groupBy(*same_footprint).count().join(earliest, same_footprint)
-    measured = footprints.withColumn("size", shapes.measure("geometry"))
-    footprints = stage(measured.select(*same_footprint, "count", "earliest", "size.*"))
+    clicked_files = pin(clicks.select(*FILE_KEYS).distinct())
+    footprints = stage(_distinct_footprints(restrict(items, clicked_files, FILE_KEYS), shown))
     bounds = F.struct(*boxes.EDGES)
 
     x, y = F.col("lon"), F.col("lat")
@@ -93,10 +83,29 @@ def features_at_point(items: DataFrame, clicks: DataFrame, shown: int = FEATURES
     )
 
     more = hits.groupBy("search_id").agg(F.greatest(F.sum("count") - shown, F.lit(0)).alias("more"))
-    first = top_rows(hits.select("search_id", F.inline("earliest")), ["search_id"], order, shown)
+    first = top_rows(hits.select("search_id", F.inline("earliest")), ["search_id"], _earliest_first(), shown)
     return first.join(more, "search_id").select("search_id", "position", "id", "datetime", "more")
 
 
+def _earliest_first() -> list[Column]:
+    return [F.asc_nulls_last("datetime"), F.asc_nulls_last("id")]
+
+
+def _distinct_footprints(items: DataFrame, shown: int) -> DataFrame:
+    """Each file's distinct geometries with their edges, the ``count`` of their items and the ``earliest`` of these."""
+    same_footprint = [*FILE_KEYS, "geometry"]
+    features = items.where(F.isnotnull("geometry"))
+    earliest = (
+        top_rows(features, same_footprint, _earliest_first(), shown)
+        .groupBy(*same_footprint)
+        .agg(F.collect_list(F.struct("id", "datetime")).alias("earliest"))
+    )
+    footprints = features.groupBy(*same_footprint).count().join(earliest, same_footprint)
+    # The stored box may be missing, so the edges are taken from the geometry itself.
+    measured = footprints.withColumn("size", shapes.measure("geometry"))
+    return measured.select(*same_footprint, "count", "earliest", "size.*")
+
+
 def item_id_lookup(items: DataFrame, lookups: DataFrame) -> DataFrame:
     """Look each ``item_id`` up in the month that its own date points to, and count what that shortcut misses."""
     wanted = lookups.select(

@@ -1,5 +1,6 @@
 """The sliced tables of an archive: day artifacts, ID tables and published monthly files."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -153,6 +154,11 @@ class MonthlyFiles(SliceTable):
             "last_modified": F.max("_metadata.file_modification_time"),
         }
 
+    def read_months(self, missions: Sequence[str] = (), start: str | None = None) -> DataFrame:
+        """The items of some missions from a month on. No other file is opened, and one mission keeps its own schema."""
+        wanted = self.manifest().where(F.col("file_month") >= (start or ""))
+        return self.read(wanted.where(names.dataset_mission("dataset").isin(*missions)) if missions else wanted)
+
     def files(self) -> DataFrame:
         """Every published file, in the form of :func:`~swathbook.operators.listings.data_files`."""
         own = self.manifest().select(

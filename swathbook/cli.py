@@ -129,9 +129,8 @@ def _backfill(archive: Archive, args: Arguments) -> DataFrame | Outcome:
     """Build the landed days that have no artifact."""
     scope = Scope(args.today, args.mission, args.platform, recent_days=args.recent_days, day=args.day)
     if args.dry_run:
-        return backfill.dry_run(archive, scope, args.rebuild).orderBy(
-            "position_desc" if args.newest_first else "position"
-        )
+        order = "position_desc" if args.newest_first else "position"
+        return backfill.dry_run(archive, scope, args.rebuild).orderBy(order)
     return backfill.backfill(archive, scope, rebuild=args.rebuild, newest_first=args.newest_first)
 
 
@@ -216,10 +215,11 @@ def _convert(archive: Archive, args: Arguments) -> Outcome:
     return convert.convert(archive, args.source)
 
 
-@command("export", "--into", "--map-order")
+@command("export", "--into", "--mission", "--start", "--map-order")
 def _export(archive: Archive, args: Arguments) -> DataFrame:
     """Write the archive's monthly files as GeoParquet under their public keys."""
-    items, target = archive.published.read(), Snapshots(archive.tables.spark, args.into)
+    items = archive.published.read_months(args.mission, args.start)
+    target = Snapshots(archive.tables.spark, args.into)
     if args.map_order:
         return geoparquet.export_geoparquet(map_layout.with_levels(items), target, map_layout.ORDER)
     return geoparquet.export_geoparquet(items, target)

@@ -86,7 +86,7 @@ def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 
     A short list of keys becomes a filter, which unlike a join lets the scan skip folders and row groups.
     """
-    listed = wanted.select(*keys).limit(LISTED_KEYS + 1).collect()
+    listed = wanted.select(*keys).dropna().limit(LISTED_KEYS + 1).collect()
     groups = defaultdict(set)
     for *leading, last in listed:
         groups[tuple(leading)].add(last)
@@ -94,9 +94,8 @@ def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
         return rows.join(wanted, list(keys), "left_semi")
 
     def is_in_group(leading: tuple, lasts: set) -> Column:
-        return reduce(
-            and_, (F.col(key) == value for key, value in zip(keys, leading)), F.col(keys[-1]).isin(sorted(lasts))
-        )
+        same_leading = (F.col(key) == value for key, value in zip(keys, leading))
+        return reduce(and_, same_leading, F.col(keys[-1]).isin(sorted(lasts)))
 
     return rows.where(reduce(or_, (is_in_group(*group) for group in groups.items()), F.lit(False)))
 

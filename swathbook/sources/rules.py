@@ -72,16 +72,14 @@ class Platforms:
     def is_before_launch(self) -> Column:
         """Whether the row's day is before its platform's launch; never null."""
         launches = self._grouped("launch_day").items()
-        return first_case(
-            ((F.col("platform").isin(names), F.col("sensing_day") < day) for day, names in launches), False
-        )
+        cases = ((F.col("platform").isin(names), F.col("sensing_day") < day) for day, names in launches)
+        return first_case(cases, default=False)
 
     def is_excluded(self) -> Column:
         """Whether the row's name is excluded for its platform; never null."""
         patterns = self._grouped("exclude_regex").items()
-        return first_case(
-            ((F.col("platform").isin(names) & F.col("name").rlike(pattern), True) for pattern, names in patterns), False
-        )
+        cases = ((F.col("platform").isin(names) & F.col("name").rlike(pattern), True) for pattern, names in patterns)
+        return first_case(cases, default=False)
 
     def designator(self, stac_name: Column) -> Column:
         """The international designator of the satellite with this STAC name."""

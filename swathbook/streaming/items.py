@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swathbook.analytics import search
+from swathbook.analytics.coincidence import radar_windows
 from swathbook.analytics.datasets import OPTICAL_LEVEL_2, RADAR_GROUND_RANGE, scenes_of
 from swathbook.functions import boxes
-from swathbook.functions.times import DAY, MINUTE, micros, micros_between, shifted, time_slice, utc_clock
+from swathbook.functions.times import DAY, MINUTE, micros, micros_between, time_slice, utc_clock
 from swathbook.operators.joins import CELL, PERIOD, Grid, in_window
 from swathbook.operators.staging import stage
 from swathbook.streaming.outputs import Outputs, UpsertTable
@@ -140,19 +141,9 @@ def start_coincident_pairs(items: DataFrame, outputs: Outputs) -> list[Streaming
     to the batch analysis, which lets the join forget every scene that is older than that.
     """
     timely = items.where(micros_between("datetime", "published").between(0, micros(PAIRING_DELAY)))
-    patience = f"{(PAIRING_DELAY + DAY).days} days"
-    scene = ("id", "datetime", "bbox")
-
-    radar = scenes_of(timely, RADAR_GROUND_RANGE, *scene).select(
-        F.col("id").alias("radar_id"),
-        F.col("datetime").alias("radar_datetime"),
-        F.col("bbox").alias("area"),
-        shifted("datetime", -DAY).alias("time_from"),
-        shifted("datetime", DAY).alias("time_to"),
-    )
-    radar = _in_all_shards(radar, _PAIRING_GRID).drop("time_from", "time_to").withWatermark("radar_datetime", patience)
-    optical = scenes_of(timely, OPTICAL_LEVEL_2, *scene).where(F.col("eo_cloud_cover") < PAIRING_CLOUD_LIMIT)
-    optical = _in_one_shard(optical.select(*scene), _PAIRING_GRID).withWatermark("datetime", patience)
+    nearly_clear = timely.where(F.col("eo_cloud_cover") < PAIRING_CLOUD_LIMIT)
+    optical = _in_one_shard(_recent_scenes(nearly_clear, OPTICAL_LEVEL_2), _PAIRING_GRID)
+    radar = _in_all_shards(radar_windows(_recent_scenes(timely, RADAR_GROUND_RANGE), DAY), _PAIRING_GRID)
 
     # Spark learns from the interval bounds when state may go; they have slack for daylight saving time.
     coincide = (
@@ -172,6 +163,13 @@ def start_coincident_pairs(items: DataFrame, outputs: Outputs) -> list[Streaming
     return [outputs.start_appending(pairs, "pairs")]
 
 
+def _recent_scenes(items: DataFrame, dataset: str) -> DataFrame:
+    """A dataset's scenes under the pairing's watermark, without copies, which would multiply in the join."""
+    scene = ("id", "datetime", "bbox")
+    patience = f"{(PAIRING_DELAY + DAY).days} days"
+    return scenes_of(items, dataset, *scene).select(*scene).withWatermark("datetime", patience).dropDuplicates()
+
+
 def coincident_pairs(outputs: Outputs) -> DataFrame:
     """The result of :func:`start_coincident_pairs`."""
     return outputs.appended(

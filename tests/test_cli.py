@@ -36,7 +36,7 @@ def test_a_new_catalogue_from_raw_files(run, tmp_path, capsys):
     assert "no_id_column" in capsys.readouterr().out
     assert run("publish") == 0
     assert run("index", "--base-url", "https://host.example", "--report", f"{tmp_path}/report") == 0
-    assert run("export", "--into", f"{tmp_path}/site", "--map-order") == 0
+    assert run("export", "--into", f"{tmp_path}/site", "--mission", "sentinel-1", "--map-order") == 0
     assert run("sql", "SELECT id, bbox.xmin, files FROM sentinel_1_grd JOIN datasets USING (dataset)") == 0
     assert "|product-1|1.0 |1    |" in capsys.readouterr().out
 

@@ -42,6 +42,8 @@ def test_monthly_files_are_ordered_and_have_their_missions_schema(make_archive):
     assert "sar:polarizations" in set(radar_file.column_names) - set(optical_file.column_names)
     assert "grid:code" in set(optical_file.column_names) - set(radar_file.column_names)
     assert radar_file["assets"][0].as_py()["thumbnail"] is None
+    assert rows_of(archive.published.read_months(start="2024-06"), "dataset") == [("sentinel-1-grd",)] * 4
+    assert "sar:polarizations" not in archive.published.read_months(["sentinel-2"]).columns
     analysed = archive.items().where("dataset = 'sentinel-2-l2a'")
     columns = ("grid_code", "eo_cloud_cover", "assets.product.file_size", "odata_found")
     assert rows_of(analysed, *columns) == [("MGRS-32UQD", 1.0, 7, True)]
