@@ -36,8 +36,8 @@ def _with_elements(pages: DataFrame, members: str) -> DataFrame:
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages that hold no list of records, such as cut-off answers and error messages."""
-    judged = _with_elements(pages, "Id string").withColumn("unreadable", evaluated_once(F.isnull("elements")))
-    return judged.where("unreadable").select(*pages.columns)
+    checked = _with_elements(pages, "Id string").withColumn("unreadable", evaluated_once(F.isnull("elements")))
+    return checked.where("unreadable").select(*pages.columns)
 
 
 def page_records(pages: DataFrame, members: str = RECORD_MEMBERS, exact_numbers: bool = True) -> DataFrame:

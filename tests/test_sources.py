@@ -11,6 +11,7 @@ import pytest
 from swathbook.operators import catalogue, products
 from swathbook.queries import ingest
 from swathbook.sources import catalogue_csv, landing, record_pages
+from swathbook.sources.arrow_files import read_footer
 from swathbook.sources.parquet_files import read_drifting
 from swathbook.sources.rules import Platform, Platforms
 from swathbook.sources.tables import Tables
@@ -152,6 +153,11 @@ def test_drifting_files_are_matched_by_name(spark, tmp_path, caplog):
     assert "damaged.parquet" in caplog.text
 
 
+def test_a_file_that_cannot_be_reached_is_not_taken_for_damaged(tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_footer(f"file:{tmp_path}/absent.parquet")
+
+
 def test_pages_that_were_fetched_too_early_are_skipped(spark, tmp_path):
     pages = [b.page(1, []), b.page(2, []) | {"fetched_at": b.at("2025-02-10T00:00:00")}]
     tables = Tables(spark, b.write_tables(tmp_path, product_pages=pages), pages_since=b.TODAY)
