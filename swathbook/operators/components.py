@@ -1,9 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from swathbook.operators.staging import stage
 
 REMAINDER_LINKS = 200_000
 
+# Tasks carry this module's code, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
     """Give each ``node`` of the links ``(a, b)`` a ``component``: some node that it is connected to.
@@ -54,18 +59,22 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
 
+def least_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within a task: the distinct nodes of the links from ``a`` to ``b``, and the least node connected to each."""
+    codes, nodes = pd.factorize(np.concatenate([a, b]), sort=True)
+    a, b = np.split(codes, 2)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return nodes, nodes[root]
+
+
 def _resolve_remainder(links: DataFrame) -> DataFrame:
     def resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [batch.to_numpy().ravel() for batch in batches]
-        if not ends:
-            return
-        codes, nodes = pd.factorize(np.concatenate(ends), sort=True)
-        a, b = codes[0::2], codes[1::2]
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"a": nodes, "b": nodes[root]})
+        if ends := [batch.to_numpy() for batch in batches]:
+            nodes, roots = least_connected(*np.concatenate(ends).T)
+            yield pd.DataFrame({"a": nodes, "b": roots})
 
     return links.coalesce(1).mapInPandas(resolve, links.schema).toDF("node", "component")
