@@ -19,14 +19,14 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """Each row as the struct ``row``, beside working columns whose names it then cannot clash with."""
-    return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
+    return rows.select(F.struct("*"), *working.values()).toDF("row", *working)
 
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of ``row`` again, with ``results`` added or in the place of their namesakes."""
     names = rows.schema["row"].dataType.names
     columns = {name.lower() if name.lower() in results else name: F.col("row")[name] for name in names} | results
-    return rows.select(*(column.alias(name) for name, column in columns.items()))
+    return rows.select(*columns.values()).toDF(*columns)
 
 
 def keyed(docs: DataFrame) -> DataFrame:

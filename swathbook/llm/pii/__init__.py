@@ -5,6 +5,7 @@ judge the others by format and context, against thresholds that are calibrated o
 all of this is one projection of built-in expressions.
 """
 
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 from math import inf
 
@@ -35,7 +36,7 @@ def train_span_model(annotated: DataFrame, precision: float = 0.98, max_candidat
     """
 
     def holds(span: Column) -> Column:
-        return F.expr("candidate.kind").eqNullSafe(span["kind"]) & _covers(span, F.col("candidate"))
+        return (F.col("candidate.kind") == span["kind"]) & _covers(span, F.col("candidate"))
 
     proposed = annotated.select("text", "spans", F.explode(candidates(F.col("text"))).alias("candidate"))
     sample = proposed.select(
@@ -119,13 +120,16 @@ def _without_covered(spans: Column) -> Column:
 
 
 def _replaced(text: Column, spans: Column) -> Column:
-    """The text is cut as UTF-32, where a code point's place is known without counting up to it."""
+    """The text is cut as UTF-32, where a code point's place is known without counting up to it.
+
+    Each piece gets a byte order mark, or else decoding would swallow one that belongs to the text.
+    """
 
     def rewritten(wide: Column, reach: Column) -> Column:
         def gap_and_label(start: Column, at: Column) -> Column:
             span = F.get(spans, at)
             size = F.coalesce(4 * (span["start"] - start), F.length(wide))
-            gap = F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), F.substring(wide, 4 * start + 1, size)), "UTF-32")
+            gap = F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, size)), "UTF-32")
             return F.when(size >= 0, F.concat_ws("", gap, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))))
 
         return F.array_join(F.transform(reach, gap_and_label), "")

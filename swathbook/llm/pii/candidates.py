@@ -20,7 +20,7 @@ CUES = (
     "version|order|invoice|isbn|serial|tracking|ticket|id|part|section|build|total|price|date|score\\w*|hash",
 )
 # Formats: a date, a card issuer's prefix, a North American number, a dialling prefix, groups of thousands,
-# an "at" in brackets, a common top-level domain, and an IPv6 address.
+# an "at" in brackets, a spelled "dot", a common top-level domain, and an IPv6 address.
 FORMATS = (
     r"\A(?:(?:19|20)\d\d[-./][01]\d[-./][0-3]\d|[0-3]?\d[-./][0-3]?\d[-./](?:19|20)\d\d)",
     r"\A(?:4|5[1-5]|2[2-7]|3[047]|6011|65)",
@@ -28,6 +28,7 @@ FORMATS = (
     r"\A\(?[+0]",
     r"\A[1-9]\d{0,2}(?:[ .]\d{3}){1,6}\z",
     r"(?i)[\[({]at[\])}]",
+    r"(?i)\bdot\b",
     r"(?i)\b(?:com|org|net|edu|gov|io|de|fr|es|uk)\z",
     r"\A[23fF]\p{XDigit}{3}:",
 )

@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 from swathbook.llm.frames import let
 from swathbook.llm.pii.candidates import luhn_sum
 
-# By kind, the shapes of values. "#" is a digit, "%" a hex digit, "~" a letter and "!" a check digit by Luhn's rule.
+# By kind, the shapes of values. "#" is a digit, "%" a hex digit, "~" a few letters and "!" Luhn's check digit.
 SHAPES = {
     "email": [
-        "~~~.~~~~@~~~~~.com",
-        "~~~~##@~~~.~~~~.org",
-        "~~~~ [at] ~~~~~ [dot] com",
-        "~~~.~~~~(at)~~~~(dot)de",
-        "~~~~~[at]~~~~~~.net",
-        "~~~~ {at} ~~~~~.~~",
-        "~~~~## at ~~~~~ dot org",
-        "~~~~~ AT ~~~ DOT ~~~~~ DOT edu",
-        "~~~~~ at ~~~~~~~ dot com",
-        "~~~~ @ ~~~~~ . fr",
+        "~.~~@~~.com",
+        "~~##@~.~~.org",
+        "~~ [at] ~~ [dot] com",
+        "~.~~(at)~~(dot)de",
+        "~~[at]~~~.net",
+        "~ {at} ~~.~",
+        "~~## at ~~ dot org",
+        "~~ AT ~ DOT ~~ DOT edu",
+        "~~ at ~~~ dot com",
+        "~~ @ ~~ . fr",
     ],
-    "ip": ["1##.1##.#.##", "##.##.1##.#", "2001:db8:%%%%:%%:%%%%:%:%%%:%%%%", "2a0#:%%%%::%%", "fe80::%%%%:%%%%:%%%%"],
+    "ip": ["1##.1##.#.##", "##.##.1##.#", "2001:db8:%%%%:%%:%%%%:%:%%%:%%%%", "2a0#:%%%%::%%", "fe80::%%%%:%%%:%%%%"],
     "card": [
         "4##############!",
         "51## #### #### ###!",
@@ -65,9 +65,9 @@ SHAPES = {
         "1#:##:##",
         "%%:%%:%%",
         "%%%a#############f%%%%%%",
-        "~~~~~~ at ~~~~~~~.com",
-        "~~~~ at ~~~~~.~~~~~~",
-        "~~~~~ at www.~~~~~.org",
+        "~~ at ~~~.com",
+        "~~ at ~~.~~",
+        "~~ at www.~~.org",
     ],
 }
 # By kind, words that may lead up to a value.
@@ -80,6 +80,8 @@ LEAD_INS = {
 }
 FILLERS = ["", "and so", "This is", "see", "we got", "of the", "It was there,", "for now", "thanks"]
 
+_ALPHABETS = {"#": "0123456789", "%": "0123456789abcdef", "~": ["a", "o", "ki", "lu", "mer", "son", "tran", "berg"]}
+
 
 def practice_texts(spark: SparkSession, count: int = 4_000) -> DataFrame:
     """Always the same ``count`` rows of ``text`` and ``spans``, each with one value that is personal or only looks so."""
@@ -91,8 +93,7 @@ def practice_texts(spark: SparkSession, count: int = 4_000) -> DataFrame:
         return F.create_map(*(F.lit(part) for entry in lists.items() for part in entry))[F.col("kind")]
 
     def filled(symbol: Column, at: Column) -> Column:
-        alphabets = {"#": "0123456789", "%": "0123456789abcdef", "~": "aeiouklmnprs"}
-        choices = (F.when(symbol == mark, pick(F.lit(list(letters)), at)) for mark, letters in alphabets.items())
+        choices = (F.when(symbol == mark, pick(F.lit(list(letters)), at)) for mark, letters in _ALPHABETS.items())
         return F.coalesce(*choices, symbol)
 
     def checked(value: Column) -> Column:
