@@ -9,6 +9,7 @@ from swathbook.analytics.datasets import OPTICAL_LEVEL_2, RADAR_GROUND_RANGE, sc
 from swathbook.functions import shapes
 from swathbook.functions.times import DAY, HOUR, elapsed, micros, micros_between, shifted, time_slice
 from swathbook.operators.joins import Grid
+from swathbook.operators.staging import stage
 
 CLOUDED_FROM_PERCENT = 80
 NEAREST_WITHIN = timedelta(hours=72)
@@ -18,7 +19,7 @@ _SLOT = timedelta(hours=12)
 
 
 def _scenes(items: DataFrame, dataset: str, *further: str) -> DataFrame:
-    return scenes_of(items, dataset, *_SCENE, *further).select(*_SCENE, *further).distinct()
+    return stage(scenes_of(items, dataset, *_SCENE, *further).select(*_SCENE, *further).distinct())
 
 
 def radar_windows(radar: DataFrame, within: timedelta) -> DataFrame:
@@ -40,11 +41,22 @@ def coincident_pairs(items: DataFrame, within: timedelta = DAY) -> DataFrame:
 
 
 def coincident_footprints(items: DataFrame, within: timedelta = DAY) -> DataFrame:
-    """The coincident pairs whose true footprints share a point."""
-    radar = _scenes(items, RADAR_GROUND_RANGE, "geometry").withColumnRenamed("geometry", "radar_geometry")
-    # A geometry can be of any length, so a number of rows would not bound the size of a broadcast.
-    grid = Grid(period=within, broadcast_rows=0)
-    pairs = grid.window_join(_scenes(items, OPTICAL_LEVEL_2, "geometry"), radar_windows(radar, within))
+    """The coincident pairs whose true footprints share a point.
+
+    Scenes are paired by their boxes alone, and only the pairs that are left fetch their two geometries.
+    """
+    radar, optical = (
+        _scenes(items, dataset, "geometry").withColumn("shape", F.xxhash64("geometry", "bbox"))
+        for dataset in (RADAR_GROUND_RANGE, OPTICAL_LEVEL_2)
+    )
+    radar = radar_windows(radar, within).withColumnsRenamed({"geometry": "radar_geometry", "shape": "radar_shape"})
+    radar_key, optical_key = ["radar_id", "radar_datetime", "radar_shape"], ["id", "datetime", "shape"]
+    pairs = (
+        Grid(period=within)
+        .window_join(optical.drop("geometry"), radar.drop("radar_geometry"))
+        .join(optical.select(*optical_key, "geometry"), optical_key)
+        .join(radar.select(*radar_key, "radar_geometry"), radar_key)
+    )
     return _closest_per_pair(pairs.where(shapes.intersect("radar_geometry", "geometry")))
 
 

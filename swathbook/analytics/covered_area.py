@@ -1,72 +1,31 @@
 """The area that the footprints of each monthly file cover, with overlaps counted once.
 
-Footprints are drawn on a raster of sample points, line by line, as runs of bits. The union is then a bitwise OR
-per 64-bit word, which Spark reduces before the shuffle, so it makes no difference how often a place is seen.
+The world is ruled with parallel lines, the same for all data. The covered length of each line is exact, and their sum
+times the spacing estimates the area. The lines are slanted, so they also cross strips that are thinner than the
+spacing, and meet the rows and columns of a tile grid at ever different offsets.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swathbook.functions import boxes, shapes
-from swathbook.operators.staging import pin, spread, stage
+from swathbook.functions import shapes
+from swathbook.operators.staging import spread
 from swathbook.schemas import FILE_KEYS
 
-# A typical footprint is crossed by at least so many lines, which bounds its error by about 3 %.
-# Along the lines the errors cancel, so fewer samples do.
-LINES_ACROSS = 32
-SAMPLES_ACROSS = 16
-
-FINEST_STEP = 2.0**-9
-COARSEST_STEP = 0.5
-
-_WORD_BITS = 64
+WORLD_AREA = 360.0 * 180
 
 
 def covered_area(items: DataFrame) -> DataFrame:
-    """Per dataset and month, the number of ``footprints`` and the estimated ``covered_area`` in square degrees."""
-    distinct = items.groupBy(*FILE_KEYS, "geometry").agg(F.count("geometry").alias("copies"))
-    footprints = stage(distinct.withColumn("size", shapes.measure("geometry")))
-    rasters = pin(_rasters(footprints))
-    runs = (
-        spread(footprints.where("size.area > 0"))
-        .join(rasters, list(FILE_KEYS))
-        .select(*FILE_KEYS, F.inline(shapes.raster_runs("geometry", "x_step", "y_step")))
-    )
-    samples = (
-        _words(runs)
-        .groupBy(*FILE_KEYS, "line", "word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .groupBy(*FILE_KEYS)
-        .agg(F.sum(F.bit_count("bits")).alias("samples"))
-    )
-    area = F.coalesce(F.col("samples") * F.col("x_step") * F.col("y_step"), F.lit(0.0))
-    return rasters.join(samples, list(FILE_KEYS), "left").select(*FILE_KEYS, "footprints", area.alias("covered_area"))
-
-
-def _rasters(footprints: DataFrame) -> DataFrame:
-    """Steps that suit the size of each file's footprints, so that tiles and swaths cost about the same.
+    """Per dataset and month, the number of ``footprints`` and the estimated ``covered_area`` in square degrees.
 
-    They are powers of two: the world is then a whole number of samples, and their areas are exact.
+    Each task merges its stretches before the shuffle, so it makes little difference how often a place is seen.
     """
-
-    def step(length: Column) -> Column:
-        return boxes.clamp(F.pow(2, F.floor(F.log2(length))), FINEST_STEP, COARSEST_STEP)
-
-    mean_width = F.try_divide("size.area", boxes.height(F.col("size")))
-    return footprints.groupBy(*FILE_KEYS).agg(
-        F.sum("copies").alias("footprints"),
-        step(F.avg(mean_width) / SAMPLES_ACROSS).alias("x_step"),
-        step(F.try_divide(F.sum("size.area"), F.sum(mean_width)) / LINES_ACROSS).alias("y_step"),
-    )
-
-
-def _words(runs: DataFrame) -> DataFrame:
-    """Cut runs of samples into the ``bits`` that they set in each ``word`` of their line."""
-    start = F.col("word") * _WORD_BITS
-    unset_low = F.greatest(F.col("first") - start, F.lit(0)).cast("int")
-    unset_high = F.greatest(start + (_WORD_BITS - 1) - F.col("last"), F.lit(0)).cast("int")
-    full = F.lit(-1).cast("bigint")
-    from_first = F.call_function("shiftleft", full, unset_low)
-    bits = from_first.bitwiseAND(F.call_function("shiftrightunsigned", full, unset_high))
-    words = F.sequence(F.floor(F.col("first") / _WORD_BITS), F.floor(F.col("last") / _WORD_BITS))
-    return runs.where("first <= last").withColumn("word", F.explode(words)).withColumn("bits", bits)
+    footprints = items.select(*FILE_KEYS, F.xxhash64(*FILE_KEYS).alias("layer"), "geometry")
+    stretches = spread(footprints.select("layer", "geometry").dropna()).mapInArrow(shapes.stretches, shapes.STRETCH)
+
+    line = Window.partitionBy("layer", "line").orderBy("west").rowsBetween(Window.unboundedPreceding, -1)
+    added = F.greatest(F.col("east") - F.greatest("west", F.max("east").over(line)), F.lit(0))
+    lengths = stretches.withColumn("added", added).groupBy("layer").agg(F.sum("added").alias("length"))
+    area = F.least(F.coalesce("length", F.lit(0)) * shapes.STRETCH_UNIT * shapes.LINE_SPACING, F.lit(WORLD_AREA))
+    files = footprints.groupBy(*FILE_KEYS, "layer").agg(F.count("geometry").alias("footprints"))
+    return files.join(lengths, "layer", "left").select(*FILE_KEYS, "footprints", F.round(area, 2).alias("covered_area"))

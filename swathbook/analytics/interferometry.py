@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from swathbook.analytics.datasets import RADAR_SINGLE_LOOK, scenes_of
 from swathbook.functions import boxes
-from swathbook.functions.times import DAY, HOUR, elapsed, micros, micros_between, shifted, time_slice
-from swathbook.operators.components import with_components
+from swathbook.functions.times import DAY, MONTH, elapsed, micros, micros_between, shifted, time_slice
+from swathbook.operators.components import spanning_forest, with_components
 from swathbook.operators.joins import Grid
 from swathbook.operators.ordering import running
-from swathbook.operators.staging import pin, stage
+from swathbook.operators.staging import stage
 
 SHORTEST_BASELINE = timedelta(days=1)
 LONGEST_BASELINE = timedelta(days=25)
@@ -36,7 +36,7 @@ def orbit_stacks(items: DataFrame) -> DataFrame:
         instants,
         stack,
         ["datetime"],
-        time_slice("datetime", HOUR),
+        time_slice("datetime", MONTH),
         sums={"position": F.lit(1)},
         maxima={"previous": F.struct("datetime", "id")},
         totals={"stack_size": F.lit(1)},
@@ -53,7 +53,7 @@ def orbit_stacks(items: DataFrame) -> DataFrame:
 
 
 def _scenes(items: DataFrame) -> DataFrame:
-    return (
+    return stage(
         scenes_of(items, RADAR_SINGLE_LOOK, *_SCENE)
         .where(boxes.is_compact_box(F.col("bbox")))
         .select(*_SCENE)
@@ -65,14 +65,14 @@ def _smaller_area() -> Column:
     return F.least(boxes.area(F.col("bbox")), boxes.area(F.col("area")))
 
 
-def _partners(scenes: DataFrame, firsts: DataFrame, earliest: timedelta) -> DataFrame:
-    """Pair each of ``firsts`` with the scenes on the same ground from ``earliest`` to the longest baseline after it."""
+def _partners(scenes: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Pair each of ``firsts`` with the scenes on the same ground from the shortest to the longest baseline after it."""
     windows = firsts.select(
         *_TRACK,
         F.col("id").alias("first_id"),
         F.col("datetime").alias("first_datetime"),
         F.col("bbox").alias("area"),
-        shifted("datetime", earliest).alias("time_from"),
+        shifted("datetime", SHORTEST_BASELINE).alias("time_from"),
         shifted("datetime", LONGEST_BASELINE).alias("time_to"),
     )
     shared, smaller = boxes.shared_area(F.col("bbox"), F.col("area")), _smaller_area()
@@ -88,7 +88,7 @@ def interferogram_pairs(items: DataFrame) -> DataFrame:
     """All pairs of ids with a short temporal baseline that share at least half of the smaller box."""
     scenes = _scenes(items)
     return (
-        _partners(scenes, scenes, SHORTEST_BASELINE)
+        _partners(scenes, scenes)
         .groupBy("first_id", F.col("id").alias("second_id"))
         .agg(
             F.min(elapsed("first_datetime", "datetime", DAY)).alias("baseline_days"),
@@ -103,20 +103,22 @@ def spanning_links(scenes: DataFrame) -> DataFrame:
     Take the scenes with one box in a slice of time that is half as long as the range of baselines. A scene that
     pairs with any of them pairs with the first or the last, and such ends of two slices pair with each other. So
     joining scenes to ends alone loses no connection, and a frame seen n times gives about n links instead of n².
+    Scenes whose boxes differ are all ends; their pairs are found once each, and reduced to trees before any shuffle.
     """
     scene = F.struct("datetime", "id")
-    ends = (
+    ends = stage(
         scenes.groupBy(*_TRACK, "bbox", time_slice("datetime", _HALF_BASELINE_RANGE))
         .agg(F.array_distinct(F.array(F.min(scene), F.max(scene))).alias("ends"))
         .select(*_TRACK, "bbox", F.inline("ends"))
     )
-    long_enough = F.abs(micros_between("first_datetime", "datetime")) >= micros(SHORTEST_BASELINE)
-    return _partners(scenes, ends, -LONGEST_BASELINE).where(long_enough).select("first_id", "id").toDF("a", "b")
+    others = stage(scenes.join(ends, list(_SCENE), "left_anti"))
+    from_ends, to_ends = (_partners(*sides).select("first_id", "id") for sides in ((scenes, ends), (ends, others)))
+    return spanning_forest(from_ends.union(to_ends).toDF("a", "b"))
 
 
 def interferogram_networks(items: DataFrame) -> DataFrame:
     """For each id, the network of all ids that chains of pairs connect it with, named after its least id."""
-    scenes = stage(_scenes(items))
+    scenes = _scenes(items)
     ids = scenes.groupBy(F.col("id").alias("node")).agg(
         F.min("datetime").alias("first"), F.max("datetime").alias("last")
     )
@@ -127,4 +129,4 @@ def interferogram_networks(items: DataFrame) -> DataFrame:
         F.min("first").alias("first_datetime"),
         F.max("last").alias("last_datetime"),
     )
-    return members.select(F.col("node").alias("id"), "component").join(pin(networks), "component").drop("component")
+    return members.select(F.col("node").alias("id"), "component").join(stage(networks), "component").drop("component")

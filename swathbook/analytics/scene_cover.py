@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swathbook.analytics.search import area_matches
-from swathbook.operators.staging import pin, stage
+from swathbook.operators.staging import stage
 
 SIDE = 8
 CELLS = SIDE * SIDE
@@ -27,7 +27,7 @@ def greedy_scene_cover(
     """For each area search, the ids in the order in which they add the most cells; ties go to the less cloudy."""
     candidates = stage(_best_per_mask(_masks(area_matches(items.where(F.isnotnull("id")), searches))))
     picks = []
-    while not (crowded := pin(_next_pick_where_crowded(candidates, candidates_per_row))).isEmpty():
+    while not (crowded := stage(_next_pick_where_crowded(candidates, candidates_per_row))).isEmpty():
         picks.append(crowded)
         still_open = _without(F.col("cells"), F.coalesce("pick.covered", F.lit(0)))
         remaining = candidates.join(crowded, "search_id", "left").withColumn("cells", still_open)

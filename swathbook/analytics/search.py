@@ -39,13 +39,18 @@ def area_matches(items: DataFrame, searches: DataFrame, *columns: Column | str)
 
 
 def _within_reach(searches: DataFrame) -> Column:
-    """Bounds on all that is searched, as a filter that lets the scan skip other datasets and times."""
-    reach = searches.agg(
-        F.min("dataset"), F.max("dataset"), F.unix_micros(F.min("time_from")), F.unix_micros(F.max("time_to"))
+    """Bounds on all that is searched, as a filter that lets the scan skip other datasets, times and places."""
+    reach = searches.selectExpr(
+        "min(dataset)",
+        "max(dataset)",
+        "unix_micros(min(time_from))",
+        "unix_micros(max(time_to))",
+        *(f"{edge[1:]}({edge})" for edge in boxes.EDGES),
     )
-    first_dataset, last_dataset, earliest, latest = map(F.lit, reach.first())
+    first_dataset, last_dataset, earliest, latest, *envelope = map(F.lit, reach.first())
     in_time = F.col("datetime").between(F.timestamp_micros(earliest), F.timestamp_micros(latest))
-    return F.col("dataset").between(first_dataset, last_dataset) & in_time
+    in_place = boxes.overlap(F.col("bbox"), boxes.box(*envelope))
+    return F.col("dataset").between(first_dataset, last_dataset) & in_time & in_place
 
 
 def area_time_search(items: DataFrame, searches: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from swathbook.analytics.datasets import OPTICAL_LEVEL_2, is_clear, scenes_of
 from swathbook.functions import boxes
-from swathbook.functions.times import DAY, HOUR, elapsed, micros, micros_between, time_slice, utc_clock
+from swathbook.functions.times import DAY, MONTH, elapsed, micros, micros_between, time_slice, utc_clock
 from swathbook.operators.components import with_components
 from swathbook.operators.joins import Grid
 from swathbook.operators.ordering import order_statistics, running, top_rows
-from swathbook.operators.staging import pin, stage
+from swathbook.operators.staging import stage
 
 SCENES_PER_COMPOSITE = 3
 
@@ -31,7 +31,7 @@ def _clear_views_in_order(views: DataFrame) -> DataFrame:
         views.where("clear").drop("clear"),
         ["grid_code"],
         ["datetime"],
-        time_slice("datetime", HOUR),
+        time_slice("datetime", MONTH),
         sums={"view_no": F.lit(1)},
         maxima={"previous_datetime": F.col("datetime")},
     )
@@ -45,7 +45,7 @@ def revisit_intervals(items: DataFrame) -> DataFrame:
 
 def tile_revisit_summary(items: DataFrame) -> DataFrame:
     """Per tile, its numbers of views and clear views, and the exact median and longest wait between clear ones."""
-    views = _views(items)
+    views = stage(_views(items))
     clear_time = F.when(F.col("clear"), F.col("datetime"))
     tiles = views.groupBy("grid_code").agg(
         F.count("*").alias("views"),
@@ -53,7 +53,8 @@ def tile_revisit_summary(items: DataFrame) -> DataFrame:
         F.min(clear_time).alias("first_clear"),
         F.max(clear_time).alias("last_clear"),
     )
-    waits = _clear_views_in_order(views).withColumn("wait", micros_between("previous_datetime", "datetime"))
+    wait = micros_between("previous_datetime", "datetime").alias("wait")
+    waits = stage(_clear_views_in_order(views).select("grid_code", wait))
     ranks = {"lower": lambda n: n / 2, "upper": lambda n: (n + 1) / 2, "longest": lambda n: n}
     typical = order_statistics(waits, ["grid_code"], "wait", ranks).select(
         "grid_code",
@@ -93,4 +94,4 @@ def clear_mosaic_regions(items: DataFrame) -> DataFrame:
     regions = members.groupBy("component").agg(
         F.min("grid_code").alias("region_id"), F.count("*").alias("region_tiles")
     )
-    return members.join(pin(regions), "component").drop("component")
+    return members.join(stage(regions), "component").drop("component")

@@ -5,7 +5,6 @@ Joins find the candidates by their boxes; these functions only decide on the row
 
 import sys
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from swathbook.functions.boxes import EDGES
-from swathbook.functions.wkb import POINT_BYTES, decode
+from swathbook.functions.wkb import decode
 
 _PAIRS_AT_ONCE = 500_000
-# Shifting each raster line by the next multiple of this share of a step lets the errors at upright edges cancel.
-_GOLDEN_SHARE = 0.6180339887498949
+
+# The lines y + LINE_SLOPE * x = n * LINE_SPACING. Both derive from the golden ratio, so no regular grid fits them.
+# Even for footprints smaller than the spacing, five standard errors of an area A are less than 0.05 A + 0.5.
+LINE_SLOPE = 0.6180339887498949
+LINE_SPACING = LINE_SLOPE / 5
+# Lengths are whole numbers of this many degrees, so that their sums do not depend on the order of rows.
+STRETCH_UNIT = 2.0**-20
+STRETCH = "layer long, line long, west long, east long"
+_LINES, _LINE_UNITS = 2**12, 2**29
 
 _MEASURES = T.StructType([T.StructField(name, T.DoubleType()) for name in (*EDGES, "area")])
-_RUN = T.StructType([T.StructField(name, T.IntegerType()) for name in ("line", "first", "last")])
 
 # The UDFs travel with their helpers, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,20 +45,12 @@ class _Edges(NamedTuple):
 
 def _edges(geometries: pa.Array) -> _Edges:
     """Each point ends an edge from the point before it in its ring, so that a lone point has an edge too."""
-    parts_of = cache(decode)
-    rings = [
-        (row, index == 0, ring)
-        for row, geometry in enumerate(geometries.to_pylist())
-        for part in parts_of(geometry)
-        for index, ring in enumerate(part)
-    ]
-    rows, is_shell, coordinates = zip(*rings) if rings else ((), (), ())
-    sizes = np.array([len(ring) // POINT_BYTES for ring in coordinates], int)
-    points = np.frombuffer(b"".join(coordinates), "<f8").reshape(-1, 2).T
+    _, part_row, ring_part, sizes, points = decode(geometries)
+    ring_part, sizes = ring_part[sizes > 0], sizes[sizes > 0]
     before = np.arange(sizes.sum()) - 1
     before[np.cumsum(sizes) - sizes] += sizes
     ring = np.repeat(np.arange(len(sizes)), sizes)
-    return _Edges(points[:, before], points, np.array(rows, int)[ring], np.cumsum(is_shell, dtype=int)[ring], ring)
+    return _Edges(points[:, before], points, part_row[ring_part][ring], np.cumsum(_firsts(ring_part))[ring], ring)
 
 
 def _firsts(numbers: np.ndarray) -> np.ndarray:
@@ -167,20 +164,32 @@ def area_within(geometries: pa.Array, windows: pa.Array) -> pa.Array:
     return pa.array(_enclosed_area(edges, area_under, len(geometries)))
 
 
-@F.arrow_udf(T.ArrayType(_RUN))
-def raster_runs(geometries: pa.Array, x_steps: pa.Array, y_steps: pa.Array) -> pa.Array:
-    """The ``first`` and ``last`` sample of each stretch that a ``line`` of a world raster has inside a geometry."""
-    edges, (x_step, y_step) = _edges(geometries), np.array([x_steps, y_steps], float)
-    latitudes = np.clip(np.nan_to_num(np.sort([edges.start[1], edges.end[1]], axis=0)), -90, 90)
-    lowest, beyond = np.ceil(latitudes / y_step[edges.row] - 0.5).astype(int)
-    edge = np.repeat(np.arange(len(lowest)), beyond - lowest)
-    line = np.arange(len(edge)) + (beyond - np.cumsum(beyond - lowest))[edge]
-    row, (x1, y1), (x2, y2) = edges.row[edge], edges.start[:, edge], edges.end[:, edge]
-    x = np.clip(np.nan_to_num(x1 + ((line + 0.5) * y_step[row] - y1) * (x2 - x1) / (y2 - y1)), -180, 180)
-    sample = np.ceil(x / x_step[row] - line * _GOLDEN_SHARE % 1)
-
-    # Along a line, the crossings of one part alternate between entering and leaving it.
-    enters, leaves = np.lexsort([sample, line, edges.part[edge]]).reshape(-1, 2).T
-    runs = np.array([line[enters], sample[enters], sample[leaves] - 1], np.int32)
-    offsets = np.searchsorted(row[enters], np.arange(len(geometries) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(runs), _RUN.names))
+def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows of ``layer`` and ``geometry`` to the stretches of the slanted lines that lie inside a layer's shapes.
+
+    Shapes are taken in portions with a bounded number of crossings, and a portion's overlapping stretches are merged.
+    """
+    for batch in batches:
+        batch = batch.sort_by("layer")
+        layers, layer_of_row = np.unique(batch["layer"].to_numpy(), return_inverse=True)
+        edges = _edges(batch["geometry"])
+        x, y = np.clip(np.nan_to_num([edges.start, edges.end]), [[-180], [-90]], [[180], [90]]).swapaxes(0, 1)
+        height = (y + LINE_SLOPE * x) / LINE_SPACING + _LINES / 2
+        lowest, beyond = np.ceil(np.sort(height, axis=0)).astype(int)
+        crossings = beyond - lowest
+
+        parts = np.flatnonzero(_firsts(edges.part))
+        cuts = parts[_firsts(np.cumsum(crossings)[parts] // _PAIRS_AT_ONCE)]
+        for portion in np.split(np.arange(len(crossings)), cuts[1:]):
+            edge = np.repeat(portion, crossings[portion])
+            line = np.arange(len(edge)) + np.repeat(beyond[portion] - np.cumsum(crossings[portion]), crossings[portion])
+            (x1, x2), (h1, h2) = x[:, edge], height[:, edge]
+            along = np.rint((x1 + (line - h1) * (x2 - x1) / (h2 - h1) + 180) / STRETCH_UNIT).astype(int)
+            # All lines of all layers are laid end to end. On it, a part's crossings alternate between in and out.
+            place = (layer_of_row[edges.row[edge]] * _LINES + line) * _LINE_UNITS + along
+            west, east = np.sort(place[np.lexsort([place, edges.part[edge]])].reshape(-1, 2), axis=0).T
+            if len(west):
+                is_gap = west[1:] > east[:-1]
+                track, west = np.divmod(west[np.append(True, is_gap)], _LINE_UNITS)
+                columns = [layers[track // _LINES], track % _LINES, west, east[np.append(is_gap, True)] % _LINE_UNITS]
+                yield pa.record_batch(columns, ["layer", "line", "west", "east"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+MONTH = timedelta(days=30)
 
 _CLOCK_TEXT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE_TEXT = r"(?:Z|[+-]\d\d:\d\d)"

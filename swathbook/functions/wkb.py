@@ -2,15 +2,15 @@
 
 A footprint is a list of parts, each a list of rings, each a list of points; a part's first ring is its shell and
 the others are holes. A Point is one ring of one point, and an empty geometry has no parts. Spark has no
-expression for the bytes of a double, so this needs Python. It walks only the headers; coordinates move as buffers.
+expression for the bytes of a double, so this needs Python. It works on all geometries of a batch at once.
 """
 
-import struct
 import sys
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ POINT, POLYGON, MULTI_POLYGON = (TYPE_NUMBERS[name] for name in ("Point", "Polyg
 
 _HEADER_BYTES = 5
 _COUNT_BYTES = 4
-POINT_BYTES = 16
+_POINT_BYTES = 16
 
 # The UDFs travel with their helpers, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -59,64 +59,124 @@ def to_wkb(number: Column, outline: str) -> Column:
 
 @F.arrow_udf(T.BinaryType())
 def _encode_batch(numbers: pa.Array, rings_per_part: pa.Array, points_per_ring: pa.Array, points: pa.Array) -> pa.Array:
-    coordinates = pa.BufferReader(np.array(points.flatten().flatten(), "<f8").T.tobytes())
-    point_counts = iter(points_per_ring.flatten().to_pylist())
-
-    def next_rings(count: int) -> list[bytes]:
-        return [coordinates.read(next(point_counts) * POINT_BYTES) for _ in range(count)]
-
-    encoded = [
-        _encode(number, [next_rings(count) for count in ring_counts or ()])
-        for number, ring_counts in zip(numbers.to_pylist(), rings_per_part.to_pylist())
-    ]
-    return pa.array(encoded, pa.binary())
-
-
-def _encode(number: int | None, parts: list[list[bytes]]) -> bytes | None:
-    if number is None:
-        return None
-    header = struct.pack("<BI", 1, number)
-    if number == POINT:
-        return header + (parts[0][0] if parts else struct.pack("<dd", np.nan, np.nan))
-    if number == MULTI_POLYGON:
-        members = [_encode(POLYGON, [rings]) for rings in parts]
-    else:
-        members = [struct.pack("<I", len(ring) // POINT_BYTES) + ring for rings in parts for ring in rings]
-    return b"".join([header, struct.pack("<I", len(members)), *members])
-
-
-def decode(geometry: bytes | None) -> list[list[bytes]]:
-    """The parts of a point, polygon or multipolygon, with each ring as little-endian coordinates; else no parts."""
-    try:
-        return list(_read_parts(geometry or b""))
-    except (struct.error, ValueError):
-        return []
-
-
-def _read_parts(geometry: bytes) -> Iterator[list[bytes]]:
-    """A multipolygon is just a header that is followed by its polygons."""
-    offset = 0
-    while offset < len(geometry):
-        order = "<" if geometry[offset] else ">"
-        number, count = struct.unpack_from(f"{order}II", geometry, offset + 1)
-        if number == POINT:
-            yield [_read_points(geometry, offset + _HEADER_BYTES, 1, order)]
-            return
-        offset += _HEADER_BYTES + _COUNT_BYTES
-        if number == MULTI_POLYGON:
-            continue
-        if number != POLYGON:
-            raise ValueError(f"WKB type {number} is no footprint")
-        rings = []
-        for _ in range(count):
-            (points,) = struct.unpack_from(f"{order}I", geometry, offset)
-            rings.append(_read_points(geometry, offset + _COUNT_BYTES, points, order))
-            offset += _COUNT_BYTES + points * POINT_BYTES
-        yield [ring for ring in rings if ring]
-
-
-def _read_points(geometry: bytes, offset: int, count: int, order: str) -> bytes:
-    points = geometry[offset : offset + count * POINT_BYTES]
-    if len(points) < count * POINT_BYTES:
-        raise ValueError("WKB is cut off")
-    return points if order == "<" else np.frombuffer(points, ">f8").astype("<f8").tobytes()
+    """Lay out where every header goes in one buffer, write the headers, and pour the coordinates into the gaps."""
+    number = numbers.fill_null(0).to_numpy()
+    parts = pc.list_value_length(rings_per_part).fill_null(0).to_numpy()
+    rings, sizes = rings_per_part.flatten().to_numpy(), points_per_ring.flatten().to_numpy()
+    part_row, ring_part = np.repeat(np.arange(len(parts)), parts), np.repeat(np.arange(len(rings)), rings)
+    is_member, is_counted = number[part_row] == MULTI_POLYGON, number[part_row[ring_part]] != POINT
+    is_empty_point = (number == POINT) & (parts == 0)
+
+    first_part, first_ring = _offsets(parts), _offsets(rings)
+    own_bytes = (number > 0) * _HEADER_BYTES + (number > POINT) * _COUNT_BYTES + is_empty_point * _POINT_BYTES
+    row_bytes, part_bytes = _offsets(own_bytes), _offsets(is_member * (_HEADER_BYTES + _COUNT_BYTES))
+    ring_bytes = _offsets(is_counted * _COUNT_BYTES + sizes * _POINT_BYTES)
+    row_at = row_bytes + part_bytes[first_part] + ring_bytes[first_ring[first_part]]
+    part_at = row_bytes[part_row + 1] + part_bytes[:-1] + ring_bytes[first_ring[:-1]]
+    ring_at = row_bytes[part_row[ring_part] + 1] + part_bytes[ring_part + 1] + ring_bytes[:-1]
+
+    data, is_free = np.empty(row_at[-1], np.uint8), np.ones(row_at[-1], bool)
+
+    def put(at: np.ndarray, values: np.ndarray | float, layout: str) -> None:
+        places = (at[:, None] + np.arange(np.dtype(layout).itemsize)).ravel()
+        data[places], is_free[places] = np.full(len(at), values, layout).view(np.uint8), False
+
+    members = np.where(number == MULTI_POLYGON, parts, np.diff(first_ring[first_part]))
+    for at, kind, count in ((row_at[:-1], number, members), (part_at, is_member * POLYGON, rings)):
+        put(at[kind > 0], 1, "u1")
+        put(at[kind > 0] + 1, kind[kind > 0], "<u4")
+        put(at[kind > POINT] + _HEADER_BYTES, count[kind > POINT], "<u4")
+    put(ring_at[is_counted], sizes[is_counted], "<u4")
+    put(row_at[:-1][is_empty_point] + _HEADER_BYTES, complex(np.nan, np.nan), "<c16")
+    data[is_free] = np.frombuffer(np.array(points.flatten().flatten(), "<f8").T.tobytes(), np.uint8)
+
+    buffers = [None, pa.py_buffer(row_at.astype(np.int32)), pa.py_buffer(data)]
+    return pc.if_else(numbers.is_valid(), pa.Array.from_buffers(pa.binary(), len(number), buffers), None)
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes, dtype=int)])
+
+
+class Outlines(NamedTuple):
+    """A batch of footprints, flat and in their given order.
+
+    Each row has a type ``number``, which is 0 if it is unreadable or no footprint. Each part has its row, each ring
+    its part and its number of points, and ``points`` is a (2, n) array.
+    """
+
+    number: np.ndarray
+    part_row: np.ndarray
+    ring_part: np.ndarray
+    ring_size: np.ndarray
+    points: np.ndarray
+
+
+def decode(geometries: pa.Array) -> Outlines:
+    """Read points, polygons and multipolygons in either byte order. All rows advance together, a header or ring a step."""
+    geometries = geometries.cast(pa.large_binary()).fill_null(b"")
+    bounds = np.frombuffer(geometries.buffers()[1], int)[geometries.offset :][: len(geometries) + 1]
+    data = geometries.buffers()[2].to_pybytes() + bytes(_POINT_BYTES)
+
+    def read(at: np.ndarray, little_endian: np.ndarray, layout: str) -> np.ndarray:
+        values = np.ndarray(len(data) - np.dtype(layout).itemsize, layout, data, strides=1)[at]
+        return np.where(little_endian, values, values.byteswap())
+
+    def flag(at: np.ndarray) -> np.ndarray:
+        return np.frombuffer(data, np.uint8)[at] != 0
+
+    at, ends = bounds[:-1].copy(), bounds[1:]
+    number, is_sound = read(at + 1, flag(at), "<u4"), at < ends
+    rings_left, header_at = np.zeros_like(at), at.copy()
+    parts, rings = [np.empty(0, int)], [np.empty((2, 0), int)]
+    while len(rows := np.flatnonzero(is_sound & (at < ends))):
+        inside, heading = rows[rings_left[rows] > 0], rows[rings_left[rows] == 0]
+        sizes = read(at[inside], flag(header_at[inside]), "<u4").astype(int)
+        rings.append([at[inside] + _COUNT_BYTES, sizes])
+        at[inside] += _COUNT_BYTES + sizes * _POINT_BYTES
+        rings_left[inside] -= 1
+
+        # A multipolygon is just a header that is followed by its polygons.
+        here = header_at[heading] = at[heading]
+        kind = read(here + 1, flag(here), "<u4")
+        is_point, is_polygon = kind == POINT, kind == POLYGON
+        is_sound[heading] = is_point | is_polygon | (kind == MULTI_POLYGON)
+        parts.append(here[is_point | is_polygon])
+        rings.append([here[is_point] + _HEADER_BYTES, np.ones(is_point.sum(), int)])
+        rings_left[heading] = is_polygon * read(here + _HEADER_BYTES, flag(here), "<u4")
+        at[heading] += _HEADER_BYTES + np.where(is_point, _POINT_BYTES, _COUNT_BYTES)
+    is_sound &= (at == ends) & (rings_left == 0)
+
+    part_at, (ring_at, sizes) = np.sort(np.concatenate(parts)), np.hstack(rings)
+    part_at = part_at[is_sound[np.searchsorted(ends, part_at, "right")]]
+    kept = np.flatnonzero(is_sound[np.searchsorted(ends, ring_at - _HEADER_BYTES, "right")])
+    kept = kept[np.argsort(ring_at[kept])]
+    ring_at, sizes = ring_at[kept], sizes[kept]
+    ring_part = np.searchsorted(part_at, ring_at) - 1
+    point_at = np.repeat(ring_at - _offsets(sizes)[:-1] * _POINT_BYTES, sizes) + np.arange(sizes.sum()) * _POINT_BYTES
+    points = read(point_at + [[0], [_POINT_BYTES // 2]], np.repeat(flag(part_at)[ring_part], sizes), "<f8")
+    return Outlines(number * is_sound, np.searchsorted(ends, part_at, "right"), ring_part, sizes, points)
+
+
+@F.arrow_udf(T.StringType())
+def to_geojson(geometries: pa.Array) -> pa.Array:
+    """The GeoJSON text of a footprint with its exact coordinates; null if it is unreadable."""
+    number, part_row, ring_part, ring_size, points = decode(geometries)
+
+    def concatenated(*pieces: pa.Array | str) -> pa.Array:
+        return pc.binary_join_element_wise(*pieces, "")
+
+    def joined(texts: pa.Array, owner: np.ndarray, owners: int) -> pa.Array:
+        offsets = np.searchsorted(owner, np.arange(owners + 1)).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, texts), ",")
+
+    # An empty point is written as NaN, for which JSON has no number.
+    is_finite = np.isfinite(points).all(axis=0)
+    x, y = (pa.array(axis[is_finite]).cast(pa.string()) for axis in points)
+    point_ring = np.repeat(np.arange(len(ring_size)), ring_size)[is_finite]
+    texts = joined(concatenated("[", x, ",", y, "]"), point_ring, len(ring_size))
+    texts = pc.if_else(number[part_row[ring_part]] == POINT, pc.ascii_trim(texts, "[]"), concatenated("[", texts, "]"))
+    texts = joined(texts, ring_part, len(part_row))
+    texts = pc.if_else(number[part_row] == MULTI_POLYGON, concatenated("[", texts, "]"), texts)
+    kinds = pa.array([None, *TYPE_NUMBERS]).take(number)
+    return concatenated('{"type":"', kinds, '","coordinates":[', joined(texts, part_row, len(number)), "]}")

@@ -47,6 +47,17 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
+def spanning_forest(links: DataFrame) -> DataFrame:
+    """Fewer links ``(a, b)`` that connect the same nodes: within each batch, one to a node. Nothing is shuffled."""
+
+    def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nodes, roots = least_connected(*batch.to_numpy().T)
+            yield pd.DataFrame({"a": nodes, "b": roots})[nodes != roots]
+
+    return links.mapInPandas(reduce_batches, links.schema)
+
+
 def _staged_links(links: DataFrame) -> DataFrame:
     ordered = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return stage(ordered.distinct())

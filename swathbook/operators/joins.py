@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from swathbook.functions import boxes
 from swathbook.functions.times import DAY, time_slice
-
+from swathbook.operators.staging import pin
 BROADCAST_ROWS = 300_000
+BROADCAST_TEXT_BYTES = 64 * 1024**2
 ROWS_PER_SHARD = 2_000
-MAX_HOT_KEYS = 10_000
 
 CELL = ("_cell_x", "_cell_y")
 PERIOD = "_period"
@@ -35,26 +35,23 @@ def balanced_join(
 ) -> DataFrame:
     """Inner many-to-many join in which no key falls to one task. Only the keys may share their names.
 
-    If ``right`` is counted to have at most ``broadcast_rows`` rows, it is broadcast; pass 0 if its rows can be
-    of any length. Otherwise the keys are counted, because the work of a key is the product of its two sides,
-    which Spark's size-based skew handling does not see. Each side of a hot key is cut into shards, and every pair
-    of shards meets under a key of its own. The ``MAX_HOT_KEYS`` costliest keys are split, the others join whole.
+    If ``right`` is measured to have at most ``broadcast_rows`` rows and ``BROADCAST_TEXT_BYTES`` of text and binary
+    values, it is broadcast. Otherwise the keys are counted, because the work of a key is the product of its two sides,
+    which Spark's size-based skew handling does not see. Each side of every hot key is cut into shards, and every pair
+    of shards meets under a key of its own. Both sides are read more than once, so costly ones are best staged.
     """
     keys = list(keys)
-    if broadcast_rows and right.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    if broadcast_rows and _is_small(right, broadcast_rows):
         return left.join(F.broadcast(right), keys)
 
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    pieces = F.col("_left_shards") * F.col("_right_shards")
-    hot = F.broadcast(
+    hot = pin(
         sides.groupBy(*keys)
         .agg(
             F.ceil(F.count_if("_left") / rows_per_shard).alias("_left_shards"),
             F.ceil(F.count_if(~F.col("_left")) / rows_per_shard).alias("_right_shards"),
         )
-        .where(pieces > 1)
-        .orderBy(pieces.desc(), *keys)
-        .limit(MAX_HOT_KEYS)
+        .where("_left_shards * _right_shards > 1")
     )
 
     def sharded(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -71,6 +68,13 @@ def balanced_join(
     return sharded(left, "left", "right").join(sharded(right, "right", "left"), keys + shards).drop(*shards)
 
 
+def _is_small(rows: DataFrame, most_rows: int) -> bool:
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    head = rows.select(sum(lengths, F.lit(0)).alias("bytes")).limit(most_rows + 1)
+    count, size = head.agg(F.count("*"), F.sum("bytes")).first()
+    return count <= most_rows and (size or 0) <= BROADCAST_TEXT_BYTES
+
+
 def in_window() -> Column:
     """Whether ``bbox`` overlaps ``area`` and ``datetime`` lies from ``time_from`` to ``time_to``, both included."""
     return F.expr("datetime BETWEEN time_from AND time_to") & boxes.overlap(F.col("bbox"), F.col("area"))
