@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swathbook.functions import boxes
 
 RADAR_GROUND_RANGE = "sentinel-1-grd"
+RADAR_AUXILIARY = "sentinel-1-aux"
 RADAR_SINGLE_LOOK = "sentinel-1-slc"
 OPTICAL_LEVEL_1 = "sentinel-2-l1c"
 OPTICAL_LEVEL_2 = "sentinel-2-l2a"

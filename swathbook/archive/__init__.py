@@ -6,9 +6,11 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 
 from swathbook.archive.changed_days import ChangedDays
+from swathbook.archive.public import PublicFolder
+from swathbook.archive.records import RecordStore
 from swathbook.archive.stores import DayStore, IdTables, MonthlyFiles
 from swathbook.archive.versions import Snapshots
-from swathbook.operators.stac import for_analysis
+from swathbook.operators.stac import as_published, for_analysis
 from swathbook.sources.tables import Tables
 
 
@@ -39,14 +41,36 @@ class Archive:
         """The STAC items of each dataset and month."""
         return MonthlyFiles(self.tables.spark, f"{self.root}/published", self.tables.listing())
 
+    @cached_property
+    def public(self) -> PublicFolder:
+        """The published months as the files that users download."""
+        return PublicFolder(self.tables.spark, self.root)
+
+    def records(self) -> RecordStore:
+        """The product records, after parsing the pages that have landed since the last call."""
+        records = RecordStore(self.tables.spark, f"{self.root}/records")
+        records.add(self.tables.read("product_pages"))
+        return records
+
+    def files(self) -> DataFrame:
+        """Every file that users can download, in the form of :func:`~swathbook.operators.listings.data_files`."""
+        earlier = self.published.earlier_files()
+        return self.public.manifest().select(*earlier.columns).union(earlier)
+
+    def public_items(self) -> DataFrame:
+        """The rows of all those files, whole and under their published column names."""
+        return self.public.read().unionByName(as_published(self._earlier_items()), allowMissingColumns=True)
+
     def items(self) -> DataFrame:
         """Everything that is published, here or earlier, in the shape that the analyses work on."""
-        earlier = self.tables.items().join(self.published.entries(), list(self.published.keys), "left_anti")
-        return earlier.unionByName(for_analysis(self.published.read()), allowMissingColumns=True)
+        return self._earlier_items().unionByName(for_analysis(self.published.read()), allowMissingColumns=True)
+
+    def _earlier_items(self) -> DataFrame:
+        return self.tables.items().join(self.published.entries(), list(self.published.keys), "left_anti")
 
     def superseded_folders(self) -> DataFrame:
         """``version`` and ``path`` of the folders that no reader needs any more."""
-        tables = (self.days, self.ids, self.published)
+        tables = (self.days, self.ids, self.published, self.public)
         return reduce(DataFrame.union, (table.superseded_folders() for table in tables))
 
     def snapshots(self, name: str) -> Snapshots:

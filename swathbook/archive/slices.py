@@ -4,6 +4,7 @@
 
     <root>/data/archive_version=<version>/<partition folders>/part-*.parquet
     <root>/commits/<version>/    a manifest row for each slice that this version wrote or removed
+    <root>/compacted/<version>/  the newest rows of many commits, so that those need not be read again
 
 A slice's newest manifest row says where its rows are. Since nothing is overwritten, a job can read the slices
 that it replaces, and readers are never disturbed.
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swathbook.archive.versions import Versions, version_number
+from swathbook.archive.versions import Snapshots, Versions, version_number
 from swathbook.functions.names import path_of_uri
 from swathbook.operators.columns import conform, empty_table, union_widening
 from swathbook.operators.ordering import first_rows
@@ -30,8 +31,15 @@ VERSION_COLUMN = "archive_version"
 MAX_SLICES = 1_000_000
 WHOLE_SLICE_ROWS = 50_000
 ROWS_PER_TASK = 500_000
+COMMITS_PER_COMPACTION = 24
 
-_BOOKKEEPING = "row_count bigint, removed boolean, version string, version_folders int, folder string, schema_id string"
+_BOOKKEEPING = """
+    row_count bigint, removed boolean, version string, version_folders int, folder string, schema_id string,
+    unused_columns array<string>"""
+
+
+class ConcurrentChange(RuntimeError):
+    """Another run replaced a slice after this one had read the table. Nothing was committed; run again."""
 
 
 class IncompleteWrite(RuntimeError):
@@ -64,6 +72,7 @@ class SliceTable:
         self.root = root
         self._adopted = adopted
         self._commits = Versions(spark, f"{root}/commits")
+        self._compacted = Snapshots(spark, f"{root}/compacted")
         self._manifest_schema = ", ".join(
             filter(None, [*(f"{key} string" for key in self.keys), _BOOKKEEPING, self.manifest_notes])
         )
@@ -89,13 +98,17 @@ class SliceTable:
         """The adopted rows, with the key columns."""
         return self._adopted
 
+    def state(self) -> list[str]:
+        """The commits so far. A job notes them before it reads, and passes them to :meth:`replace` as ``read_at``."""
+        return self._commits.committed()
+
     def entries(self) -> DataFrame:
         """The newest manifest row of every slice that was ever written or ``removed``."""
         versions = self._commits.committed()
         if not versions:
             return empty_table(self.spark, self._manifest_schema)
         if self._entries_as_of is None or self._entries_as_of[0] != versions:
-            self._entries_as_of = versions, pin(first_rows(self._log(versions), self.keys, [F.desc("version")]))
+            self._entries_as_of = versions, pin(self._newest_entries(versions))
         return self._entries_as_of[1]
 
     def manifest(self) -> DataFrame:
@@ -123,22 +136,44 @@ class SliceTable:
         if not self._commits.committed():
             return adopted
         unreplaced = adopted.join(self.entries(), list(self.keys), "left_anti")
-        return union_widening([*self._scans(slices), unreplaced])
+        return union_widening([*self.scans(slices), unreplaced])
 
     def read_own(self, slices: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, but without adopted rows."""
-        return union_widening(self._scans(slices) or [empty_table(self.spark, self.row_schema)])
+        return union_widening(self.scans(slices) or [empty_table(self.spark, self.row_schema)])
+
+    def scans(self, slices: DataFrame | None = None) -> list[DataFrame]:
+        """One scan per distinct schema, over exactly the current folders of these slices and the columns they use."""
+        located = self._only(self.manifest(), slices).where(F.isnotnull("folder"))
+        folders, unused = defaultdict(list), {}
+        for row in _listed(located.select("schema_id", "version", "version_folders", "folder", "unused_columns")):
+            folders[row.schema_id, row.version, row.version_folders].append(f"{self.root}/data/{row.folder}")
+            own = set(row.unused_columns or ())
+            unused[row.schema_id] = unused.get(row.schema_id, own) & own
+
+        paths, examples = defaultdict(list), {}
+        for (schema_id, version, version_folders), wanted in sorted(folders.items()):
+            paths[schema_id] += [self._data_folder(version)] if len(wanted) == version_folders else wanted
+            examples[schema_id] = version
+        return [
+            self._scan(paths[schema_id], self._schema(version)).drop(*unused[schema_id])
+            for schema_id, version in examples.items()
+        ]
 
-    def replace(self, rows: DataFrame, slices: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, slices: DataFrame, read_at: list[str] | None = None) -> DataFrame:
         """Replace the pinned ``slices`` by ``rows``, and return their manifest rows.
 
         ``slices`` has the keys, the expected ``row_count`` and any notes for the manifest. One without rows
-        becomes empty, or is taken out of the table if it is marked as ``removed``.
+        becomes empty, or is taken out of the table if it is marked as ``removed``. ``unused_columns`` may name
+        columns that a slice has only because it is written with others; readers of that slice do not get them.
+
+        If another run has replaced one of the slices since ``read_at``, by default since now, none is replaced.
         """
+        read_at = self.state() if read_at is None else read_at
         sizes = [row.row_count for row in _listed(slices.select("row_count"))]
         if not sizes:
             return empty_table(self.spark, self._manifest_schema)
-        return self.commit(self.write(rows, sizes), rows.schema, slices)
+        return self.commit(self.write(rows, sizes), rows.schema, slices, read_at)
 
     def write(self, rows: DataFrame, sizes: Sequence[int]) -> str:
         """Write slices of about these sizes as a new version that no reader sees yet, and return its name.
@@ -160,7 +195,7 @@ class SliceTable:
         writer.parquet(self._data_folder(version), compression="zstd")
         return version
 
-    def commit(self, version: str, schema: T.StructType, slices: DataFrame) -> DataFrame:
+    def commit(self, version: str, schema: T.StructType, slices: DataFrame, read_at: list[str]) -> DataFrame:
         """Read a written version back, and make visible those slices that have their row count and a summary."""
         entries = pin(self._read_back(version, schema, slices))
         is_complete = F.col("row_count") == F.col("rows_read")
@@ -176,13 +211,43 @@ class SliceTable:
         complete = conform(entries.where(is_complete).drop("rows_read").withColumns(bookkeeping), self._manifest_schema)
         complete.coalesce(1).write.parquet(self._commits.folder(version))
         self._commits.files.create(self._schema_file(version), schema.json())
+        self._refuse_if_changed(entries, read_at)
         self._commits.commit(version)
+        self._compact_if_due()
 
         incomplete = entries.where(~is_complete).select(*self.keys, "row_count", "rows_read")
         if not incomplete.isEmpty():
             raise IncompleteWrite(incomplete)
         return complete
 
+    def _refuse_if_changed(self, slices: DataFrame, read_at: list[str]) -> None:
+        """Commits that arrive during the check are checked too, so only the moment of a listing is left unguarded."""
+        checked = set(read_at)
+        while later := set(self.state()) - checked:
+            clash = self._log(sorted(later)).join(slices, list(self.keys), "left_semi").select(*self.keys).first()
+            if clash:
+                raise ConcurrentChange(f"another run has replaced {clash.asDict()} in {self.root}")
+            checked |= later
+
+    def _compact_if_due(self) -> None:
+        versions = self.state()
+        if len(self._manifest_folders(versions)) > COMMITS_PER_COMPACTION:
+            with self._compacted.replacing() as folder:
+                self._newest_entries(versions).write.parquet(folder)
+                self._compacted.files.create(f"{folder}/_commits.txt", "\n".join(versions))
+
+    def _manifest_folders(self, versions: list[str]) -> list[str]:
+        """The last compaction, if any, and the commits that it does not cover."""
+        if not self._compacted.committed():
+            return list(map(self._commits.folder, versions))
+        compacted = self._compacted.latest()
+        covered = set(self._compacted.files.read_text(f"{compacted}/_commits.txt").split())
+        return [compacted, *(self._commits.folder(version) for version in versions if version not in covered)]
+
+    def _newest_entries(self, versions: list[str]) -> DataFrame:
+        log = self.spark.read.schema(self._manifest_schema).parquet(*map(literal_path, self._manifest_folders(versions)))
+        return first_rows(log, self.keys, [F.desc("version")])
+
     def _read_back(self, version: str, schema: T.StructType, slices: DataFrame) -> DataFrame:
         """The expected slices and any others that were written, with ``rows_read``, ``folder`` and their summary."""
         written = self._scan([self._data_folder(version)], schema)
@@ -207,19 +272,6 @@ class SliceTable:
     def _only(self, rows: DataFrame, slices: DataFrame | None) -> DataFrame:
         return rows if slices is None else restrict(rows, slices, self.keys)
 
-    def _scans(self, slices: DataFrame | None) -> list[DataFrame]:
-        """One scan per distinct schema, over exactly the current folders of these slices."""
-        located = self._only(self.manifest(), slices).where(F.isnotnull("folder"))
-        folders = defaultdict(list)
-        for row in _listed(located.select("schema_id", "version", "version_folders", "folder")):
-            folders[row.schema_id, row.version, row.version_folders].append(f"{self.root}/data/{row.folder}")
-
-        paths, examples = defaultdict(list), {}
-        for (schema_id, version, version_folders), wanted in sorted(folders.items()):
-            paths[schema_id] += [self._data_folder(version)] if len(wanted) == version_folders else wanted
-            examples[schema_id] = version
-        return [self._scan(paths[schema_id], self._schema(version)) for schema_id, version in examples.items()]
-
     def _schema(self, version: str) -> T.StructType:
         return T.StructType.fromJson(json.loads(self._commits.files.read_text(self._schema_file(version))))
 

@@ -1,23 +1,34 @@
 """The sliced tables of an archive: day artifacts, ID tables and published monthly files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from swathbook import schemas
 from swathbook.archive.slices import VERSION_COLUMN, SliceTable
-from swathbook.functions import boxes, names, wkb
+from swathbook.functions import boxes, wkb
+from swathbook.functions.names import dataset_mission
 from swathbook.functions.times import month_of_day
 from swathbook.operators import attributes, changes, products
-from swathbook.operators.columns import quoted, union_widening
+from swathbook.operators.columns import compatible_groups, conform, constant_table, portable_names, quoted
 from swathbook.operators.listings import data_files
-from swathbook.operators.staging import pin
+from swathbook.operators.staging import pin, side_by_side
 
 _LEADING_COLUMNS = (*schemas.ORIGIN_COLUMNS, *schemas.PRODUCT_COLUMNS)
+_DAY_NOTES = ("generation", "source_key", "source_md5s", "source_modified", "mission", "unused_columns")
+
+
+class _DayLayout(NamedTuple):
+    """A day's attribute columns: the ``types`` of all by name, and the plan for those that its new rows fill."""
+
+    key: int
+    types: dict[str, str]
+    built: list[attributes.AttributeColumn]
 
 
 class DayStore(SliceTable):
@@ -27,7 +38,8 @@ class DayStore(SliceTable):
     row_schema = schemas.STORED_PRODUCTS
     manifest_notes = f"""
         generation string, source_key string, mission string, job string, run_date date, odata_found bigint,
-        odata_missing bigint, no_geometry bigint, geometry_types array<string>, extent {boxes.BOX_TYPE}"""
+        odata_missing bigint, no_geometry bigint, geometry_types array<string>, extent {boxes.BOX_TYPE},
+        source_md5s array<string>, source_modified timestamp"""
 
     def folders(self) -> dict[str, Column]:
         return {
@@ -63,23 +75,92 @@ class DayStore(SliceTable):
             return own
         return own.unionByName(self._adopted_days.join(self.entries(), list(self.keys), "left_anti"))
 
-    def save(self, rows: DataFrame, days: DataFrame, job: str, run_date: date | None = None) -> DataFrame:
+    def save(
+        self,
+        rows: DataFrame,
+        days: DataFrame,
+        job: str | Column,
+        run_date: date | None = None,
+        read_at: list[str] | None = None,
+    ) -> DataFrame:
         """Replace the pinned ``days``, noting the job and what they tell of their origin; see :meth:`replace`."""
-        origin = [name for name in ("generation", "source_key", "mission") if name in days.columns]
-        noted = days.select(*self.keys, "row_count", *origin)
-        return self.replace(rows, noted.withColumns({"job": F.lit(job), "run_date": F.lit(run_date).cast("date")}))
-
-    def stored_form(self, built: DataFrame) -> DataFrame:
-        """Newly built, staged products with one typed column for each of their attributes."""
-        reserved = [*_LEADING_COLUMNS, *schemas.FOOTPRINT_COLUMNS, *self.folders(), VERSION_COLUMN]
-        columns = attributes.plan_columns(built, reserved, schemas.STANDARD_ATTRIBUTES)
-        return built.select(*_LEADING_COLUMNS, *attributes.spread_attributes(columns), *schemas.FOOTPRINT_COLUMNS)
-
-    def merged(self, kept: DataFrame, built: DataFrame) -> DataFrame:
-        """Stored and new rows together, with their attribute columns matched by name and sorted."""
-        rows = union_widening([kept, built])
-        attribute_columns = sorted(set(rows.columns).difference(_LEADING_COLUMNS, schemas.FOOTPRINT_COLUMNS))
-        return rows.select(*_LEADING_COLUMNS, *map(quoted, attribute_columns), *schemas.FOOTPRINT_COLUMNS)
+        notes = [name for name in _DAY_NOTES if name in days.columns]
+        run = F.lit(job).alias("job"), F.lit(run_date).cast("date").alias("run_date")
+        return self.replace(rows, days.select(*self.keys, "row_count", *notes, *run), read_at)
+
+    def save_built(
+        self,
+        built: DataFrame,
+        days: DataFrame,
+        job: str | Column,
+        run_date: date | None,
+        read_at: list[str],
+        kept: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> DataFrame:
+        """Like :meth:`save`, for newly built, staged products, whose attributes become typed columns.
+
+        A day that ``continues`` also holds on to the ``kept`` ones of its stored rows. Each day's columns and types
+        follow from that day alone. Days whose types agree share a write, so a batch takes few however many it has.
+        """
+        days = pin(self._with_layout_keys(conform(days, "continues boolean"), built))
+        distinct = days.select("layout", "attributes", "continues", "version", "unused_columns").dropDuplicates(["layout"])
+        layouts = [self._layout(day) for day in sorted(distinct.toLocalIterator(), key=lambda day: day.layout)]
+
+        def save_group(members: list[_DayLayout]) -> DataFrame:
+            types = {name: data_type for layout in members for name, data_type in layout.types.items()}
+            unused = [(layout.key, sorted(types.keys() - layout.types.keys())) for layout in members]
+            notes = constant_table(self.spark, "layout bigint, unused_columns array<string>", unused)
+            own = pin(days.drop("attributes", "unused_columns").join(notes, "layout"))
+            return self.save(self._group_rows(built, own, members, types, kept), own, job, run_date, read_at)
+
+        groups = [[layouts[at] for at in group] for group in compatible_groups([layout.types for layout in layouts])]
+        manifests = side_by_side(self.spark, [partial(save_group, group) for group in groups])
+        return reduce(DataFrame.unionByName, manifests) if manifests else self.manifest().limit(0)
+
+    def _with_layout_keys(self, days: DataFrame, built: DataFrame) -> DataFrame:
+        """Add what decides each day's columns, and a ``layout`` key that is equal for days in which all that is."""
+        keys = list(self.keys)
+        typed = F.sort_array(F.collect_list(F.struct("attribute", "data_type"))).alias("attributes")
+        stored = self.manifest().select(*keys, F.lit(True).alias("continues"), "version", "schema_id", "unused_columns")
+        return (
+            days.join(attributes.resolve_types(built, keys).groupBy(*keys).agg(typed), keys, "left")
+            .join(stored, [*keys, "continues"], "left")
+            .withColumn("layout", F.xxhash64("attributes", "continues", "schema_id", "unused_columns"))
+        )
+
+    def _layout(self, day: Row) -> _DayLayout:
+        reserved = [*_LEADING_COLUMNS, *schemas.FOOTPRINT_COLUMNS, "sensing_month", VERSION_COLUMN]
+        built = attributes.plan_columns(dict(day.attributes or ()), reserved, schemas.STANDARD_ATTRIBUTES)
+        stored = (self._schema(day.version) if day.version else self._adopted.schema) if day.continues else ()
+        left_out = {*reserved, *(day.unused_columns or ())}
+        types = {field.name: field.dataType.simpleString() for field in stored if field.name not in left_out}
+
+        # A new attribute that differs from a stored column only by case must not take its name.
+        new_names = portable_names((column.name for column in built if column.name not in types), types)
+        built = [replace(column, name=new_names.get(column.name, column.name)) for column in built]
+        for column in built:
+            agrees = types.get(column.name, column.data_type) == column.data_type
+            types[column.name] = column.data_type if agrees else attributes.TEXT
+        return _DayLayout(day.layout, types, [replace(column, data_type=types[column.name]) for column in built])
+
+    def _group_rows(
+        self,
+        built: DataFrame,
+        days: DataFrame,
+        layouts: list[_DayLayout],
+        types: dict[str, str],
+        kept: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        keys, names = list(self.keys), sorted(types)
+        new_columns = attributes.spread_attributes(sorted({column for layout in layouts for column in layout.built}))
+        parts = [built.join(days, keys, "left_semi").select(*_LEADING_COLUMNS, *new_columns, *schemas.FOOTPRINT_COLUMNS)]
+        continued = days.where("continues").select(*keys, "generation")
+        if not continued.isEmpty():
+            parts.append(kept(self.read(continued)).drop("generation").join(continued, keys))
+
+        schema = schemas.ddl(schemas.ORIGIN_COLUMNS | {quoted(name): types[name] for name in names})
+        columns = [*_LEADING_COLUMNS, *map(quoted, names), *schemas.FOOTPRINT_COLUMNS]
+        return reduce(DataFrame.union, (conform(part, schema).select(*columns) for part in parts))
 
     @cached_property
     def _adopted_days(self) -> DataFrame:
@@ -124,10 +205,9 @@ class MonthlyFiles(SliceTable):
         `source:platform` string, `source:sensing_day` string, `source:odata_found` boolean"""
     manifest_notes = f"""
         source_days bigint, csv_only_items bigint, first_datetime timestamp, last_datetime timestamp,
-        last_updated timestamp, total_bytes bigint, geometry_types array<string>, extent {boxes.BOX_TYPE},
-        size_bytes bigint, etag string, last_modified timestamp"""
+        last_updated timestamp, total_bytes bigint, geometry_types array<string>, extent {boxes.BOX_TYPE}"""
 
-    def __init__(self, spark: SparkSession, root: str, listing: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, listing: DataFrame):
         super().__init__(spark, root)
         self._listing = listing
 
@@ -136,9 +216,6 @@ class MonthlyFiles(SliceTable):
         return [F.col("source:sensing_day"), F.col("source:platform"), *within_day]
 
     def summary(self, rows: DataFrame) -> dict[str, Column]:
-        hashable = (
-            F.map_entries(field.name) if isinstance(field.dataType, T.MapType) else field.name for field in rows.schema
-        )
         return {
             "source_days": F.size(F.collect_set(F.struct("source:platform", "source:sensing_day"))).cast("bigint"),
             "csv_only_items": F.count_if(~F.col("source:odata_found")),
@@ -148,22 +225,17 @@ class MonthlyFiles(SliceTable):
             "total_bytes": F.try_sum("assets.product.file:size"),
             "geometry_types": F.sort_array(wkb.geometry_types("geometry")),
             "extent": boxes.extent(F.col("bbox")),
-            "size_bytes": F.sum(F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))),
-            # A hash of the content, so that mirrors do not fetch a month again that was rewritten unchanged.
-            "etag": F.md5(F.sum(F.xxhash64(*hashable).cast("decimal(38,0)")).cast("string")),
-            "last_modified": F.max("_metadata.file_modification_time"),
         }
 
-    def read_months(self, missions: Sequence[str] = (), start: str | None = None) -> DataFrame:
-        """The items of some missions from a month on. No other file is opened, and one mission keeps its own schema."""
-        wanted = self.manifest().where(F.col("file_month") >= (start or ""))
-        return self.read(wanted.where(names.dataset_mission("dataset").isin(*missions)) if missions else wanted)
+    def months(self) -> DataFrame:
+        """The keys of every month that is published, here or earlier."""
+        return self.manifest().select(*self.keys).union(self.earlier_files().select(*self.keys))
 
-    def files(self) -> DataFrame:
-        """Every published file, in the form of :func:`~swathbook.operators.listings.data_files`."""
-        own = self.manifest().select(
-            names.data_file_key(*self.keys).alias("object_key"), "size_bytes", "etag", "last_modified", *self.keys
-        )
-        if self._listing is None:
-            return own
-        return own.unionByName(data_files(self._listing).join(self.entries(), list(self.keys), "left_anti"))
+    def earlier_files(self) -> DataFrame:
+        """The data files of the listing that this table has neither replaced nor removed."""
+        return data_files(self._listing).join(self.entries(), list(self.keys), "left_anti")
+
+    def scan_months(self, missions: Sequence[str] = (), start: str | None = None) -> list[DataFrame]:
+        """The items of some missions from a month on, in one table per schema. No other file is opened."""
+        wanted = self.manifest().where(F.col("file_month") >= (start or ""))
+        return self.scans(wanted.where(dataset_mission("dataset").isin(*missions)) if missions else wanted)

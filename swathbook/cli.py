@@ -4,13 +4,15 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from swathbook import schemas
+from swathbook.analytics.audit import audit_items
 from swathbook.archive import Archive
 from swathbook.archive.changed_days import read_day_list
-from swathbook.archive.stores import DayStore
+from swathbook.archive.day_tree import DayTree
 from swathbook.archive.versions import Snapshots
 from swathbook.operators.listings import BASE_URL
 from swathbook.plans import (
@@ -23,13 +25,14 @@ from swathbook.plans import (
     map_layout,
     publish,
     refresh,
+    release,
+    stac_json,
     sync,
 )
 from swathbook.plans.runs import Outcome, Scope
 from swathbook.queries.by_name import QUERIES
 from swathbook.session import build_session
-from swathbook.sources.record_pages import chosen_records
-from swathbook.sources.rules import UnknownPlatform
+from swathbook.sources.rules import Source, UnknownPlatform
 from swathbook.sources.tables import Tables
 from swathbook.streaming import catalogue as catalogue_streams
 from swathbook.streaming import items as item_streams
@@ -48,18 +51,13 @@ def _formatted_as(layout: str) -> Callable[[str], str]:
     return date_text
 
 
-# For each stream, the table whose rows land in its inbox and how to start it.
-def _ingest(archive: Archive) -> StartStreams:
-    return catalogue_streams.CatalogueIngest(archive, lambda: chosen_records(archive.tables.pages())).start
-
-
 def _alerts(archive: Archive) -> StartStreams:
     return item_streams.AreaAlerts(archive.tables.searches("area")).start
 
 
 # For each stream, the table whose rows land in its inbox and how to start it for an archive.
 STREAMS = {
-    "ingest": ("landed_csv", _ingest),
+    "ingest": ("landed_csv", lambda archive: catalogue_streams.CatalogueIngest(archive).start),
     "first-lines": ("catalogue_rows", lambda _: catalogue_streams.start_first_lines),
     "records": ("product_pages", lambda _: catalogue_streams.start_record_upserts),
     "daily-stats": ("published_items", lambda _: item_streams.start_daily_stats),
@@ -76,7 +74,6 @@ OPTIONS = {
     ),
     "--recent-days": dict(type=int, metavar="N", help="only days sensed at most N days before today"),
     "--day": dict(type=_formatted_as("%Y%m%d"), metavar="YYYYMMDD", help="only this sensing day"),
-    "--pages-since": dict(type=date.fromisoformat, metavar="YYYY-MM-DD", help="skip record pages fetched earlier"),
     "--dry-run": dict(action="store_true", help="show what would be done and write nothing"),
     "--newest-first": dict(action="store_true", help="commit the newest days first"),
     "--rebuild": dict(action="store_true", help="also build days that have an artifact"),
@@ -95,6 +92,11 @@ OPTIONS = {
     "--inbox": dict(required=True, metavar="FOLDER", help="where Parquet files of the stream's table land"),
     "--files-per-batch": dict(type=int, default=1000, metavar="N", help="the most files that one batch reads"),
     "--poll-seconds": dict(type=float, metavar="S", help="keep polling instead of ending after what has landed"),
+    "--shards": dict(type=int, default=Outputs.shards_per_cell, help="tasks per grid cell; fixed at the first start"),
+    "--state-partitions": dict(type=int, metavar="N", help="partitions of the state; fixed at the first start"),
+    "--label": dict(default=Source.label, help="the text between day and generation in catalogue file names"),
+    "--record-url": dict(default=Source.record_url, help="the record service that items link to"),
+    "--upstream-url": dict(default=Source.upstream_url, help="the source's STAC API that collections link to"),
     "source": dict(help="the folder of merged raw files"),
     "statement": dict(help="a Spark SQL query"),
     "stream": dict(choices=STREAMS),
@@ -114,17 +116,13 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command(
-    "backfill",
-    "--mission",
-    "--platform",
-    "--recent-days",
-    "--day",
-    "--newest-first",
-    "--rebuild",
-    "--pages-since",
-    "--dry-run",
-)
+@command("bootstrap", "--mission", "--base-url")
+def _bootstrap(archive: Archive, args: Arguments) -> Outcome:
+    """Set up an archive from the landed files, all the way to the public files and their index."""
+    return refresh.bootstrap(archive, args.today, args.mission, args.base_url)
+
+
+@command("backfill", "--mission", "--platform", "--recent-days", "--day", "--newest-first", "--rebuild", "--dry-run")
 def _backfill(archive: Archive, args: Arguments) -> DataFrame | Outcome:
     """Build the landed days that have no artifact."""
     scope = Scope(args.today, args.mission, args.platform, recent_days=args.recent_days, day=args.day)
@@ -134,7 +132,7 @@ def _backfill(archive: Archive, args: Arguments) -> DataFrame | Outcome:
     return backfill.backfill(archive, scope, rebuild=args.rebuild, newest_first=args.newest_first)
 
 
-@command("sync", "--mission", "--platform", "--year", "--recent-days", "--no-lookups", "--pages-since", "--dry-run")
+@command("sync", "--mission", "--platform", "--year", "--recent-days", "--no-lookups", "--dry-run")
 def _sync(archive: Archive, args: Arguments) -> DataFrame | Outcome:
     """Update the stored days that a new dump changed."""
     scope = Scope(args.today, args.mission, args.platform, args.year, args.recent_days)
@@ -143,31 +141,32 @@ def _sync(archive: Archive, args: Arguments) -> DataFrame | Outcome:
 
 @command("publish", "--mission", "--collection", "--year", "--month", "--start", "--force", "--changed-days")
 def _publish(archive: Archive, args: Arguments) -> DataFrame:
-    """Write the monthly STAC files."""
+    """Write the monthly STAC files, and put them into the public folder."""
     changed_days = read_day_list(archive.tables.spark, args.changed_days) if args.changed_days else None
     months = publish.Months(
         args.today, args.mission, args.collection, args.year, args.month, args.start, args.force, changed_days
     )
-    return publish.publish(archive, months)
+    plan = publish.publish(archive, months)
+    release.release(archive)
+    return plan
 
 
 @command("index", "--base-url", "--no-collections")
 def _index(archive: Archive, args: Arguments) -> DataFrame:
     """Rebuild the tables and lists of the published files."""
-    index.build_index(archive.published.files(), archive.snapshots("index"), args.base_url)
+    index.build_index(archive.files(), archive.snapshots("index"), args.base_url)
     if not args.no_collections:
-        upstream = archive.tables.read("upstream_collections")
-        index.build_collections(archive.items(), upstream, archive.snapshots("collections"), args.base_url)
+        index.build_collections(archive.public_items(), archive.tables, archive.snapshots("collections"), args.base_url)
     return index.read_index(archive.snapshots("index"), "datasets")
 
 
-@command("daily", "--mission", "--pages-since", "--base-url")
+@command("daily", "--mission", "--base-url")
 def _daily(archive: Archive, args: Arguments) -> Outcome:
     """Backfill and sync the recent days, publish the open months and rebuild the index."""
     return refresh.daily_refresh(archive, args.today, args.mission, args.base_url)
 
 
-@command("monthly", "--mission", "--pages-since", "--base-url")
+@command("monthly", "--mission", "--base-url")
 def _monthly(archive: Archive, args: Arguments) -> Outcome:
     """Sync all days, publish the changed months and rebuild the index."""
     return refresh.monthly_refresh(archive, args.today, args.mission, args.base_url)
@@ -200,7 +199,7 @@ def _retag(archive: Archive, args: Arguments) -> DataFrame:
 @command("pull", "--into")
 def _pull(archive: Archive, args: Arguments) -> DataFrame:
     """Copy the newest artifact of every tagged day."""
-    return maintenance.pull(archive, DayStore(archive.tables.spark, args.into)).orderBy("position")
+    return maintenance.pull(archive, DayTree(archive.tables.spark, args.into)).orderBy("position")
 
 
 @command("superseded")
@@ -212,24 +211,43 @@ def _superseded(archive: Archive, _: Arguments) -> DataFrame:
 @command("convert", "source")
 def _convert(archive: Archive, args: Arguments) -> Outcome:
     """Publish monthly files of raw products as STAC."""
-    return convert.convert(archive, args.source)
+    outcome = convert.convert(archive, args.source)
+    release.release(archive)
+    return outcome
 
 
 @command("export", "--into", "--mission", "--start", "--map-order")
-def _export(archive: Archive, args: Arguments) -> DataFrame:
-    """Write the archive's monthly files as GeoParquet under their public keys."""
-    items = archive.published.read_months(args.mission, args.start)
-    target = Snapshots(archive.tables.spark, args.into)
-    if args.map_order:
-        return geoparquet.export_geoparquet(map_layout.with_levels(items), target, map_layout.ORDER)
-    return geoparquet.export_geoparquet(items, target)
+def _export(archive: Archive, args: Arguments) -> DataFrame | None:
+    """Write a separate copy of the archive's monthly files as GeoParquet, for example in map order."""
+
+    def export(items: DataFrame, folder: str) -> DataFrame:
+        if args.map_order:
+            return geoparquet.export_geoparquet(map_layout.with_levels(items), folder, map_layout.ORDER, "level")
+        return geoparquet.export_geoparquet(items, folder, archive.published.order())
+
+    with Snapshots(archive.tables.spark, args.into).replacing() as folder:
+        written = [export(items, folder) for items in archive.published.scan_months(args.mission, args.start)]
+    return reduce(DataFrame.union, written) if written else None
+
+
+@command("export-json", "--into")
+def _export_json(archive: Archive, args: Arguments) -> DataFrame:
+    """Write the published items as STAC Item JSON, one to a line."""
+    lines = stac_json.export_items(archive.items(), Snapshots(archive.tables.spark, args.into))
+    return lines.groupBy(*schemas.FILE_KEYS).count()
+
+
+@command("audit")
+def _audit(archive: Archive, _: Arguments) -> DataFrame:
+    """List the published items that break what the files promise."""
+    return audit_items(archive.items(), archive.tables.read("upstream_collections"))
 
 
 @command("mirror", "--into")
 def _mirror(archive: Archive, args: Arguments) -> DataFrame:
     """Bring a mirror of the published files up to date."""
     return downloads.update_mirror(
-        downloads.Mirror(archive.tables.spark, args.into), archive.published.files(), archive.items()
+        downloads.Mirror(archive.tables.spark, args.into), archive.files(), archive.public_items()
     )
 
 
@@ -239,7 +257,7 @@ def _light_copy(archive: Archive, args: Arguments) -> DataFrame:
     return downloads.light_copy(archive.items(), args.dataset, Snapshots(archive.tables.spark, args.into))
 
 
-@command("stream", "stream", "--inbox", "--files-per-batch", "--poll-seconds")
+@command("stream", "stream", "--inbox", "--files-per-batch", "--poll-seconds", "--shards", "--state-partitions")
 def _stream(archive: Archive, args: Arguments) -> None:
     """Run a stream over the files that land in a folder."""
     spark, (table, starter) = archive.tables.spark, STREAMS[args.stream]
@@ -249,13 +267,14 @@ def _stream(archive: Archive, args: Arguments) -> None:
         .parquet(args.inbox)
     )
     poll_interval = timedelta(seconds=args.poll_seconds) if args.poll_seconds else None
-    wait_for(starter(archive)(landed, Outputs(spark, f"{archive.root}/streams", poll_interval)))
+    outputs = Outputs(spark, f"{archive.root}/streams", poll_interval, args.shards, args.state_partitions)
+    wait_for(starter(archive)(landed, outputs))
 
 
 @command("sql", "statement")
 def _sql(archive: Archive, args: Arguments) -> DataFrame:
     """Query the views of the datasets, such as sentinel_2_l2a, and the tables datasets and files."""
-    index.attach(archive)
+    index.attach(archive.public_items(), archive.files())
     return archive.tables.spark.sql(args.statement)
 
 
@@ -270,7 +289,7 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (function, options) in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
-        subparser.set_defaults(run=function, pages_since=None)
+        subparser.set_defaults(run=function)
         subparser.add_argument("--tables", required=True, metavar="FOLDER", help="the input tables")
         subparser.add_argument("--archive", required=name != "query", metavar="FOLDER", help="the outputs and state")
         subparser.add_argument(
@@ -279,7 +298,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument(
             "--report", metavar="FOLDER", help="save the whole report in a new folder instead of showing its start"
         )
-        for option in options:
+        for option in (*options, "--label", "--record-url", "--upstream-url"):
             subparser.add_argument(option, **OPTIONS[option])
     return parser
 
@@ -289,8 +308,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    source = Source(args.label, args.record_url.rstrip("/"), args.upstream_url.rstrip("/"))
     try:
-        result = args.run(Archive(Tables(build_session(), args.tables, args.pages_since), args.archive), args)
+        result = args.run(Archive(Tables(build_session(), args.tables, source), args.archive), args)
     except (FileNotFoundError, UnknownPlatform) as error:
         parser.error(str(error))
     if result is None:

@@ -1,5 +1,7 @@
 """The naming schemes of catalogue files, registry tags, products and published files."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,6 @@ PRODUCT_ENDINGS = ("SAFE", "SEN3", "nc", "NC", "zip", "EOF", "TGZ", "tgz")
 CSV_ENDING = r"\.(?i:csv)\z"
 
 _DAY_TAG = r"(S\d[A-Z0-9]*)_(\d{8})"
-_GENERATION = rf"_{CATALOGUE_LABEL}_(\d{{8}})"
-_CATALOGUE_KEY = rf"(?:\A|/){_DAY_TAG}{_GENERATION}{CSV_ENDING}"
-_TAG = rf"\A{_DAY_TAG}(?:{_GENERATION})?\z"
 _DATA_FILE_KEY = r"\A([^/]+)\.parquet/(\d{4}-\d\d)\.parquet\z"
 _UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
@@ -24,14 +23,19 @@ def _groups(text: Column | str, pattern: str, *names: str) -> dict[str, Column]:
     return {name: captured(text, pattern, group) for group, name in enumerate(names, start=1)}
 
 
-def catalogue_key_parts(file_key: Column | str) -> dict[str, Column]:
+def _generation(label: str) -> str:
+    return rf"_{re.escape(label)}_(\d{{8}})"
+
+
+def catalogue_key_parts(file_key: Column | str, label: str = CATALOGUE_LABEL) -> dict[str, Column]:
     """``platform``, ``sensing_day`` and ``generation`` of a catalogue file, null for any other key."""
-    return _groups(file_key, _CATALOGUE_KEY, "platform", "sensing_day", "generation")
+    pattern = rf"(?:\A|/){_DAY_TAG}{_generation(label)}{CSV_ENDING}"
+    return _groups(file_key, pattern, "platform", "sensing_day", "generation")
 
 
-def tag_parts(tag: Column | str) -> dict[str, Column]:
+def tag_parts(tag: Column | str, label: str) -> dict[str, Column]:
     """``platform``, ``sensing_day`` and ``generation`` of a registry tag. A day tag has no generation."""
-    return _groups(tag, _TAG, "platform", "sensing_day", "generation")
+    return _groups(tag, rf"\A{_DAY_TAG}(?:{_generation(label)})?\z", "platform", "sensing_day", "generation")
 
 
 def data_file_parts(object_key: Column | str) -> dict[str, Column]:
@@ -59,9 +63,9 @@ def day_dir(platform: Column | str, day: Column | str) -> Column:
     return F.concat(platform, F.lit("/"), F.substring(day, 1, 4), F.lit("/"), F.substring(day, 5, 2))
 
 
-def catalogue_name(platform: Column | str, day: Column | str, generation: Column | str) -> Column:
+def catalogue_name(platform: Column | str, day: Column | str, generation: Column | str, label: str) -> Column:
     """The name of one generation of a day's file, which is also that generation's tag."""
-    return F.concat(day_tag(platform, day), F.lit(f"_{CATALOGUE_LABEL}_"), generation)
+    return F.concat(day_tag(platform, day), F.lit(f"_{label}_"), generation)
 
 
 def data_file_key(dataset: Column | str, month: Column | str) -> Column:

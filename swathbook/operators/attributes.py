@@ -13,7 +13,7 @@ from swathbook.functions.json_text import is_sealed_number, object_list, value_t
 from swathbook.functions.text import looked_up, parse_double
 from swathbook.functions.times import parse_time
 from swathbook.operators.columns import portable_names
-from swathbook.operators.staging import collect_bounded, pin
+from swathbook.operators.staging import pin
 from swathbook.schemas import FOOTPRINT_COLUMNS, PRODUCT_COLUMNS
 
 # The column type for each declared ValueType; any other is text.
@@ -22,7 +22,6 @@ TEXT = "string"
 
 FIXED_NAMES = (*PRODUCT_COLUMNS, *FOOTPRINT_COLUMNS)
 COLLISION_PREFIX = "attr_"
-MAX_ATTRIBUTE_COLUMNS = 10_000
 
 
 @dataclass(frozen=True, order=True)
@@ -111,24 +110,30 @@ def typed_entries(products: DataFrame) -> DataFrame:
     return entries.join(types, ["platform", "attribute"]).select("id", "attribute", "data_type", *values)
 
 
+def attribute_types(products: DataFrame) -> dict[str, str]:
+    """The type of each attribute over all products, for a single wide table."""
+    return dict(resolve_types(products).select("attribute", "data_type").toLocalIterator())
+
+
 def plan_columns(
-    products: DataFrame, reserved: Collection[str] = FIXED_NAMES, standard: Mapping[str, tuple[str, str]] | None = None
+    types: Mapping[str, str],
+    reserved: Collection[str] = FIXED_NAMES,
+    standard: Mapping[str, tuple[str, str]] | None = None,
 ) -> list[AttributeColumn]:
-    """One column for each attribute that occurs, sorted by attribute.
+    """One column for each attribute and its resolved type, sorted by attribute.
 
     An attribute keeps its name unless that is ``reserved``. One in ``standard`` gets the column name given
     there, and becomes text if the records declare another type than the one given there.
     """
     standard = standard or {}
     taken = {*reserved, *(name for name, _ in standard.values())}
-    found = collect_bounded(resolve_types(products), MAX_ATTRIBUTE_COLUMNS, "attribute names")
-    prefixed = {row.attribute: COLLISION_PREFIX + row.attribute for row in found if row.attribute in taken}
-    free = (row.attribute for row in found if row.attribute not in taken and row.attribute not in standard)
+    prefixed = {attribute: COLLISION_PREFIX + attribute for attribute in types if attribute in taken}
+    free = (attribute for attribute in types if attribute not in taken and attribute not in standard)
     names = prefixed | portable_names(free, [*taken, *prefixed.values()])
     columns = []
-    for row in found:
-        name, expected = standard.get(row.attribute) or (names[row.attribute], row.data_type)
-        columns.append(AttributeColumn(row.attribute, name, expected if expected == row.data_type else TEXT))
+    for attribute, data_type in types.items():
+        name, expected = standard.get(attribute) or (names[attribute], data_type)
+        columns.append(AttributeColumn(attribute, name, expected if expected == data_type else TEXT))
     return sorted(columns)
 
 

@@ -16,7 +16,7 @@ DAY_ORDER = ("sensing_day", "platform")
 def describe_keys(keys: DataFrame, platforms: Platforms) -> DataFrame:
     """Everything that each distinct ``file_key`` tells: its day and generation, its tag and its artifact's path."""
     valid = F.isnotnull("platform")
-    return _parsed_keys(keys).select(
+    return _parsed_keys(keys, platforms).select(
         "file_key",
         names.stem("file_key").alias("stem"),
         valid.alias("valid"),
@@ -30,16 +30,17 @@ def describe_keys(keys: DataFrame, platforms: Platforms) -> DataFrame:
     )
 
 
-def _parsed_keys(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy("file_key").agg(F.count("*").alias("file_rows")).withColumns(names.catalogue_key_parts("file_key"))
-    )
+def _parsed_keys(rows: DataFrame, platforms: Platforms) -> DataFrame:
+    damaged = F.bool_or("no_id_column") if "no_id_column" in rows.columns else F.lit(False)
+    files = rows.groupBy("file_key").agg(F.count("*").alias("file_rows"), damaged.alias("no_id_column"))
+    return files.withColumns(names.catalogue_key_parts("file_key", platforms.label))
 
 
 def classify_files(rows: DataFrame, platforms: Platforms) -> DataFrame:
     """One row per ``file_key`` with its day, ``generation``, number of rows and ``skip_reason``.
 
     The reason is null for a *current file*: the highest generation of a day on which a known satellite flew.
+    ``no_id_column`` passes on the mark of lines that were read under a header without an Id.
     """
     same_day = Window.partitionBy(F.coalesce(names.day_tag(*DAY_KEYS), "file_key"))
     rank = F.row_number().over(same_day.orderBy(F.desc("generation"), F.desc("file_key")))
@@ -49,7 +50,7 @@ def classify_files(rows: DataFrame, platforms: Platforms) -> DataFrame:
         .when(platforms.is_before_launch(), "before_launch")
         .when(rank > 1, "superseded")
     )
-    return _parsed_keys(rows).withColumn("skip_reason", skip_reason)
+    return _parsed_keys(rows, platforms).withColumn("skip_reason", skip_reason)
 
 
 def current_files(rows: DataFrame, platforms: Platforms) -> DataFrame:
@@ -108,7 +109,7 @@ def drop_report(lines: DataFrame, platforms: Platforms) -> DataFrame:
 
 def misfiled_products(lines: DataFrame, platforms: Platforms) -> DataFrame:
     """The names that the newest generations list under more than one platform and day, whatever the rules say."""
-    files = _parsed_keys(lines).where(F.isnotnull("platform"))
+    files = _parsed_keys(lines, platforms).where(F.isnotnull("platform"))
     newest_generation = F.max("generation").over(Window.partitionBy(*DAY_KEYS))
     newest = files.withColumn("newest", newest_generation).where("generation = newest")
     places = (

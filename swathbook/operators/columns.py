@@ -2,13 +2,16 @@
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from swathbook.functions.text import parse_double
 from swathbook.functions.times import iso_text, parse_time
 
 
@@ -36,6 +39,25 @@ def portable_names(names: Iterable[str], taken: Iterable[str] = ()) -> dict[str,
     return columns
 
 
+def compatible_groups(layouts: Sequence[Mapping[str, Hashable]]) -> list[list[int]]:
+    """The indexes of layouts, each a type by column name, in groups that can share one schema.
+
+    Layouts that only have different columns go together, so there are few groups however many layouts there are.
+    They are kept apart if they give a column different types, or spell it in different case.
+    """
+    groups: list[tuple[dict, list[int]]] = []
+    for index, layout in enumerate(layouts):
+        own = {name.lower(): (name, data_type) for name, data_type in layout.items()}
+        for shared, members in groups:
+            if all(shared.get(name, column) == column for name, column in own.items()):
+                shared.update(own)
+                members.append(index)
+                break
+        else:
+            groups.append((own, [index]))
+    return [members for _, members in groups]
+
+
 def _as_text(field: T.StructField) -> Column:
     value = F.col(quoted(field.name))
     if isinstance(field.dataType, T.TimestampType):
@@ -70,21 +92,39 @@ def conform(table: DataFrame, schema: str) -> DataFrame:
     """Make sure that a table has the columns of a DDL ``schema``; its other columns stay.
 
     An absent column becomes a typed null. One of another type, such as a column that was widened to text, is
-    converted, with null where a value does not fit.
+    converted, with null where a value does not fit; for an integer, a number is cut toward zero.
     """
-    present = {field.name: field.dataType for field in table.schema}
+    present = {field.name: field for field in table.schema}
     changes = {}
     for field in T.DataType.fromDDL(schema):
         found = present.get(field.name)
         if found is None:
             changes[field.name] = F.lit(None).cast(field.dataType)
-        elif isinstance(found, T.StringType) and isinstance(field.dataType, T.TimestampType):
-            changes[field.name] = parse_time(quoted(field.name))
-        elif found.simpleString() != field.dataType.simpleString():
-            changes[field.name] = F.col(quoted(field.name)).try_cast(field.dataType)
+        elif found.dataType.simpleString() != field.dataType.simpleString():
+            changes[field.name] = _converted(found, field.dataType)
     return table.withColumns(changes) if changes else table
 
 
+def _converted(field: T.StructField, wanted: T.DataType) -> Column:
+    value, is_text = F.col(quoted(field.name)), isinstance(field.dataType, T.StringType)
+    if isinstance(wanted, T.StringType):
+        return _as_text(field)
+    if is_text and isinstance(wanted, T.TimestampType):
+        return parse_time(value)
+    if is_text and isinstance(wanted, T.DoubleType):
+        return parse_double(value)
+    if is_text and isinstance(wanted, T.IntegralType):
+        return F.coalesce(value.try_cast(wanted), parse_double(value).try_cast(wanted))
+    return value.try_cast(wanted)
+
+
+def constant_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few tuples as a table whose size the optimizer knows, and that takes no Python task to read."""
+    fields = T.DataType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so that joins with it vanish from a plan."""
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)

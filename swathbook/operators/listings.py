@@ -22,7 +22,8 @@ def data_files(listing: DataFrame) -> DataFrame:
     return listing.withColumns(columns).where(F.isnotnull("dataset"))
 
 
-def _url(base_url: str, *key: Column | str) -> Column:
+def url(base_url: str, *key: Column | str) -> Column:
+    """The address at which a key, given in pieces, is served."""
     return F.concat(F.lit(base_url.rstrip("/") + "/"), *key)
 
 
@@ -43,7 +44,7 @@ def dataset_table(files: DataFrame, base_url: str = BASE_URL) -> DataFrame:
         "last_month",
         "files",
         "total_bytes",
-        _url(base_url, "dataset", F.lit(".parquet/")).alias("folder_url"),
+        url(base_url, "dataset", F.lit(".parquet/")).alias("folder_url"),
         size_text(F.col("total_bytes")).alias("size_text"),
     )
 
@@ -52,9 +53,9 @@ def file_table(files: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """One row per file as download tools want it, with its ``position`` and its line of the tab-separated list."""
     modified = F.regexp_replace(iso_text("last_modified"), r"(?:\.000000)?Z\z", "+00:00")
     return (
-        number_rows(files, [], FILE_KEYS, F.col("dataset"))
+        number_rows(files, [], [*FILE_KEYS, "object_key"], F.col("dataset"))
         .select(
-            _url(base_url, "object_key").alias("url"),
+            url(base_url, "object_key").alias("url"),
             names.view_name("dataset").alias("view_name"),
             "file_month",
             "size_bytes",
@@ -80,6 +81,13 @@ def month_navigation(files: DataFrame) -> DataFrame:
     return steps.withColumn("months_skipped", F.greatest(distance - 1, F.lit(0)))
 
 
+def by_month(files: DataFrame) -> DataFrame:
+    """One row per dataset and month, whose ETag joins those of the month's files and so changes with any of them."""
+    etags = F.nullif(F.array_join(F.sort_array(F.collect_list("etag")), "+"), F.lit(""))
+    etag = F.when(F.count("*") == 1, F.max("etag")).otherwise(etags)
+    return files.groupBy(*FILE_KEYS).agg(etag.alias("etag"), F.sum("size_bytes").alias("size_bytes"))
+
+
 def compare_files(old_files: DataFrame, new_files: DataFrame) -> DataFrame:
     """Each file's ``status`` between two listings: added, removed, changed or unchanged. Only the ETag decides."""
     old = old_files.select(*FILE_KEYS, F.col("etag").alias("old_etag"), F.lit(True).alias("in_old"))

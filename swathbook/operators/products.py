@@ -191,7 +191,7 @@ def with_file_keys(products: DataFrame, rules: BucketRules) -> DataFrame:
 
 def day_order(start: str = "content_start", name: str = "name", identifier: str = "id") -> list[Column]:
     """The order of products within a day: by sensing start, unknown starts last, then by name."""
-    return [F.asc_nulls_last(start), F.coalesce(name, F.lit("")), F.col(identifier)]
+    return [F.isnull(start), F.col(start), F.coalesce(name, F.lit("")), F.col(identifier)]
 
 
 def row_positions(products: DataFrame) -> DataFrame:

@@ -13,12 +13,11 @@ from swathbook.functions.names import item_id, s3_uri
 from swathbook.functions.text import captured, first_case, looked_up, non_empty
 from swathbook.operators.columns import conform
 from swathbook.operators.staging import pin
-from swathbook.sources.rules import Platforms
+from swathbook.sources.rules import Platforms, Source
 
 Fields = dict[str, Column]
 
 STAC_VERSION = "1.1.0"
-RECORD_SERVICE_URL = "https://catalogue.example/odata/v1"
 
 RADAR, OPTICAL, OCEAN_LAND, ATMOSPHERE = "sentinel-1", "sentinel-2", "sentinel-3", "sentinel-5p"
 
@@ -235,7 +234,7 @@ def acquisition_fields() -> Fields:
     }
 
 
-def asset_fields(record_service_url: str = RECORD_SERVICE_URL) -> Fields:
+def asset_fields(record_service_url: str = Source.record_url) -> Fields:
     """Where the product and its quicklook are, and the link back to its record."""
     product = _object(s3_uri("s3_path"), "Product", "application/x-directory", _texts("data"), F.col("content_length"))
     thumbnail = _object(F.col("quicklook_url"), "Quicklook", "image/jpeg", _texts("thumbnail"))
@@ -312,7 +311,7 @@ def stac_items(
     products: DataFrame,
     platforms: Platforms,
     upstream_collections: DataFrame,
-    record_service_url: str = RECORD_SERVICE_URL,
+    record_service_url: str = Source.record_url,
 ) -> DataFrame:
     """The complete item of each product that has ``mission``, ``dataset`` and ``file_month``.
 
@@ -333,10 +332,29 @@ def stac_items(
     return project(with_collections(conform(products, schemas.STORED_PRODUCTS), upstream_collections), fields)
 
 
+def foreign_properties(mission: str) -> set[str]:
+    """The properties that only other missions' items have. For a mission without rules, none are known to be."""
+    own = OWN_PROPERTIES.get(mission)
+    return set() if own is None else {name for names in OWN_PROPERTIES.values() for name in names}.difference(own)
+
+
 def of_mission(items: DataFrame, mission: str) -> DataFrame:
     """One mission's items in that mission's schema, without the properties that only others have."""
-    foreign = {name for names in OWN_PROPERTIES.values() for name in names}.difference(OWN_PROPERTIES.get(mission, ()))
-    return items.where(F.col("mission") == mission).drop("mission", *foreign)
+    return items.where(F.col("mission") == mission).drop("mission", *foreign_properties(mission))
+
+
+def published_name(column: str) -> str:
+    """The STAC property that a column of ``published_items`` holds, such as ``eo:cloud_cover``."""
+    extension, _, rest = column.partition("_")
+    if column == "odata_found":
+        return "source:odata_found"
+    return f"{extension}:{rest}" if extension in EXTENSION_SCHEMAS and column not in schemas.FILE_KEYS else column
+
+
+def as_published(items: DataFrame) -> DataFrame:
+    """Rows of ``published_items`` under the names that the files have; the reverse of :func:`for_analysis`."""
+    product = F.struct("assets.product.href", F.col("assets.product.file_size").alias("file:size"))
+    return items.withColumn("assets", F.struct(product.alias("product"))).toDF(*map(published_name, items.columns))
 
 
 def for_analysis(items: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 import tempfile
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from operator import and_, or_
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ PINNED_BYTES = 32 * 1024**2
 LISTED_KEYS = 1_000
 LISTED_GROUPS = 50
 
+JOBS_AT_ONCE = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``, or a temporary one in local mode."""
@@ -104,3 +108,10 @@ def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to parse. A large input is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
+    """Run independent steps as concurrent Spark jobs, so that the tail of one does not leave the cluster idle."""
+    with ThreadPoolExecutor(max_workers=JOBS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

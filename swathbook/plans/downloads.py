@@ -9,7 +9,7 @@ from swathbook import schemas
 from swathbook.archive.slices import SliceTable
 from swathbook.archive.versions import Snapshots
 from swathbook.functions.text import looked_up
-from swathbook.operators.listings import compare_files
+from swathbook.operators.listings import by_month, compare_files
 from swathbook.operators.staging import pin
 
 LIGHT_COLUMNS = ("id", "datetime", "grid_code", "eo_cloud_cover", "bbox")
@@ -34,7 +34,8 @@ def update_mirror(mirror: Mirror, files: DataFrame, items: DataFrame) -> DataFra
 
     Returns each file's ``action`` and the number of ``items`` that the mirror now holds of it.
     """
-    plan = pin(compare_files(mirror.manifest(), files).withColumn("action", looked_up(F.col("status"), _ACTIONS)))
+    compared = compare_files(mirror.manifest(), by_month(files))
+    plan = pin(compared.withColumn("action", looked_up(F.col("status"), _ACTIONS)))
     fetched = items.join(plan.where("action = 'fetched'"), _KEYS, "left_semi")
     slices = (
         plan.where("action != 'kept'")

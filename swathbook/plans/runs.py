@@ -1,12 +1,10 @@
-"""What the jobs have in common: the days they look at, the outcome they return, and running writes side by side."""
+"""What the jobs have in common: the days they look at and the outcome they return."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathbook.functions.times import year_of_day
@@ -66,10 +64,3 @@ class Outcome:
     def failed(self) -> int:
         """The number of files and days that failed."""
         return sum(failures.count() for failures in self.failures)
-
-
-def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
-    """Run independent steps as concurrent Spark jobs, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in started]

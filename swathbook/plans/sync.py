@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swathbook.archive import Archive
+from swathbook.archive.records import RecordStore
 from swathbook.operators import catalogue, changes, products
-from swathbook.operators.staging import pin, stage
+from swathbook.operators.staging import pin, side_by_side, stage
 from swathbook.plans.runs import Outcome, Scope
 from swathbook.schemas import DAY_KEYS, YEAR_KEYS
 from swathbook.sources import record_pages
@@ -20,32 +21,35 @@ STATUSES = ("gone", "no_artifact", "unchanged", "failed", "updated")
 
 _DAY, _YEAR = list(DAY_KEYS), list(YEAR_KEYS)
 _LINE = ["file_key", "id"]
+_CHECKED = "NOT no_id_column AND stored_rows IS NOT NULL"
 
 
-def sync(archive: Archive, scope: Scope, *, lookups: bool = True, skip_days: DataFrame | None = None) -> Outcome:
+def sync(archive: Archive, scope: Scope, *, lookups: bool = True) -> Outcome:
     """Update the changed days, save the ID tables, and report each changed day's ``status``.
 
     A platform-year's ID table is saved last, and only if none of its days failed, so a rerun looks at exactly
-    the work that was not finished. Without ``lookups``, products are built from the dump alone.
+    the work that was not finished. A day fails, and keeps its rows, if its file has no Id column or a time to be
+    stored is unreadable. Without ``lookups``, products are built from the dump alone.
     """
-    files = _files_to_read(archive, scope, skip_days)
-    whole_years = scope.has_whole_years and skip_days is None
-    names = stage(_listed_names(archive, files))
-    days = pin(_with_files_and_artifacts(archive, _changed_days(archive, files, names, whole_years), files))
-    archive.changed_days.append(days)
-
-    checked = days.where("source_key IS NOT NULL AND stored_rows IS NOT NULL")
-    stored = archive.days.read(checked)
-    edits = stage(changes.row_plan(stored, names.join(checked, _DAY, "left_semi")).where("action != 'kept'"))
-    built = stage(_build(archive, checked, _matching(names, edits, "inner"), lookups))
+    read_at = archive.days.state()
+    # Parsing new pages needs nothing of the comparison, so the two overlap.
+    (files, names, days, edits), records = side_by_side(
+        archive.tables.spark, [lambda: _compare(archive, scope), lambda: archive.records() if lookups else None]
+    )
+    built = stage(_build(archive, days.where(_CHECKED), _matching(names, edits, "inner"), records))
 
     results = pin(_day_results(days, edits, built))
     updated, failed = (results.where(F.col("status") == status) for status in ("updated", "failed"))
-    new_rows = archive.days.stored_form(built.join(updated, _DAY, "left_semi"))
-    manifest = _rewrite_days(archive, scope, updated, _matching(stored, edits, "left_anti"), new_rows)
-
-    _save_ids(archive, files.join(changes.with_year(failed), _YEAR, "left_anti"), names, whole_years)
-    return Outcome(_report(results, manifest), [failed], [new_rows])
+    manifest = archive.days.save_built(
+        built,
+        updated.withColumn("continues", F.lit(True)),
+        JOB,
+        scope.today,
+        read_at,
+        kept=lambda stored: _matching(stored, edits, "left_anti"),
+    )
+    _save_ids(archive, files.join(changes.with_year(failed), _YEAR, "left_anti"), names, scope.has_whole_years)
+    return Outcome(_report(results, manifest), [failed], [built.join(updated, _DAY, "left_semi")])
 
 
 def dry_run(archive: Archive, scope: Scope) -> DataFrame:
@@ -78,11 +82,23 @@ def year_report(archive: Archive, scope: Scope, report: DataFrame) -> DataFrame:
     return years.select(*YEAR_KEYS, *STATUSES, (F.col("failed") == 0).alias("ids_saved"), "id_rows")
 
 
-def _files_to_read(archive: Archive, scope: Scope, skip_days: DataFrame | None = None) -> DataFrame:
+def _compare(archive: Archive, scope: Scope) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The files read, their listed names, the changed days, and the edits that the stored ones of these need."""
+    files = _files_to_read(archive, scope)
+    names = stage(_listed_names(archive, files))
+    changed = _changed_days(archive, files, names, scope.has_whole_years).select(*DAY_KEYS)
+    damaged = files.where("no_id_column").select(*DAY_KEYS)
+    days = pin(_with_files_and_artifacts(archive, changed.join(damaged, _DAY, "left_anti").union(damaged), files))
+    archive.changed_days.append(days)
+
+    checked = days.where(_CHECKED)
+    plan = changes.row_plan(archive.days.read(checked), names.join(checked, _DAY, "left_semi"))
+    return files, names, days, stage(plan.where("action != 'kept'"))
+
+
+def _files_to_read(archive: Archive, scope: Scope) -> DataFrame:
     platforms = archive.tables.platforms
     files = catalogue.current_files(archive.tables.read("catalogue_rows"), platforms).where(scope.covers(platforms))
-    if skip_days is not None:
-        files = files.join(skip_days, _DAY, "left_anti")
     return pin(changes.with_year(files))
 
 
@@ -103,7 +119,7 @@ def _with_files_and_artifacts(archive: Archive, days: DataFrame, files: DataFram
     """Each day with its file's ``source_key`` and its number of ``stored_rows``; either is null if there is none."""
     return (
         days.select(*DAY_KEYS, archive.tables.platforms.mission().alias("mission"))
-        .join(files.select(*DAY_KEYS, "generation", F.col("file_key").alias("source_key")), _DAY, "left")
+        .join(files.select(*DAY_KEYS, "generation", "no_id_column", F.col("file_key").alias("source_key")), _DAY, "left")
         .join(archive.days.days().select(*DAY_KEYS, F.col("row_count").alias("stored_rows")), _DAY, "left")
     )
 
@@ -116,15 +132,17 @@ def _matching(rows: DataFrame, edits: DataFrame, how: str) -> DataFrame:
     return rows.join(edits.select(*keys, "needs_lookup").toDF(*edit_keys, "needs_lookup"), same, how).drop(*edit_keys)
 
 
-def _build(archive: Archive, days: DataFrame, wanted: DataFrame, lookups: bool) -> DataFrame:
+def _build(archive: Archive, days: DataFrame, wanted: DataFrame, records: RecordStore | None) -> DataFrame:
     """Few of all lines and records are wanted, so the others are dropped as they are read instead of being shuffled."""
     tables = archive.tables
     wanted = stage(wanted.select(*_LINE, "needs_lookup"))
     files = days.withColumnRenamed("source_key", "file_key")
     rows = catalogue.listed_rows(tables.read("catalogue_rows").join(wanted, _LINE), files, tables.platforms)
-    pages = tables.pages() if lookups else tables.empty("product_pages")
-    records = record_pages.page_records(pages).join(wanted.where("needs_lookup"), "id", "left_semi")
-    return products.build_products(products.with_records(rows, record_pages.choose(records), F.col("needs_lookup")))
+    if records:
+        found = records.lookup(wanted.where("needs_lookup"))
+    else:
+        found = record_pages.page_records(tables.empty("product_pages"))
+    return products.build_products(products.with_records(rows, found, F.col("needs_lookup")))
 
 
 def _day_results(days: DataFrame, edits: DataFrame, built: DataFrame) -> DataFrame:
@@ -137,6 +155,7 @@ def _day_results(days: DataFrame, edits: DataFrame, built: DataFrame) -> DataFra
     )
     status = (
         F.when(F.isnull("source_key"), "gone")
+        .when(F.col("no_id_column"), "failed")
         .when(F.isnull("stored_rows"), "no_artifact")
         .when(F.isnull("growth"), "unchanged")
         .when(F.col("has_bad_time"), "failed")
@@ -146,12 +165,6 @@ def _day_results(days: DataFrame, edits: DataFrame, built: DataFrame) -> DataFra
     return days.join(effects, _DAY, "left").withColumns({"status": status, "row_count": row_count})
 
 
-def _rewrite_days(archive: Archive, scope: Scope, days: DataFrame, kept: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Replace the days by their kept and new rows, all under the file's generation, and return their manifest rows."""
-    kept = kept.drop("generation").join(days.select(*DAY_KEYS, "generation"), _DAY)
-    return archive.days.save(archive.days.merged(kept, new_rows), days, JOB, scope.today)
-
-
 def _save_ids(archive: Archive, files: DataFrame, names: DataFrame, whole_years: bool) -> None:
     """Replace the ID tables of the files' years. Where only some days were read, the others are carried over."""
     ids = changes.listed_ids(names.join(files, "file_key", "left_semi"))

@@ -5,18 +5,20 @@ be run any number of times. Beside most queries lies a DuckDB statement that com
 plainest way; see :mod:`swathbook.queries.statements`.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from swathbook.archive import Archive
 from swathbook.operators.staging import new_folder
+from swathbook.sources.rules import Source
 from swathbook.sources.tables import Tables
 
 # The date that queries take as today unless they are given another.
 TODAY = date(2025, 2, 10)
 
 
-def new_archive(spark: SparkSession, folder: str) -> Archive:
-    """An archive that starts from the tables in ``folder`` and has no outputs yet."""
-    return Archive(Tables(spark, folder), new_folder(spark, "archive"))
+def new_archive(spark: SparkSession, folder: str, source: Source = Source(), ignored: Collection[str] = ()) -> Archive:
+    """An archive that starts from the tables in ``folder``, but for the ``ignored``, and has no outputs yet."""
+    return Archive(Tables(spark, folder, source, ignored), new_folder(spark, "archive"))

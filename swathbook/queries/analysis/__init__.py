@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from swathbook.analytics import (
+    audit,
     baselines,
     clear_sky,
     coincidence,
     coverage,
     covered_area,
     interferometry,
+    orbit_files,
     scene_cover,
     search,
     tiles,
@@ -169,3 +171,14 @@ def volume_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def month_range_count(spark: SparkSession, folder: str, months: Sequence[str] = FIRST_HALF_OF_2024) -> DataFrame:
     """Each dataset's items in each of some months."""
     return volume.month_range_count(Tables(spark, folder).items(), months)
+
+
+def orbit_file_match(spark: SparkSession, folder: str) -> DataFrame:
+    """The most precise orbit file that spans each radar scene."""
+    return orbit_files.orbit_file_match(Tables(spark, folder).items())
+
+
+def published_item_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The published items that break a promise of the files, with each problem."""
+    tables = Tables(spark, folder)
+    return audit.audit_items(tables.items(), tables.read("upstream_collections"))

@@ -32,9 +32,7 @@ def collections_document(spark: SparkSession, folder: str) -> DataFrame:
     """Write the JSON document of all STAC collections, and describe each."""
     archive = new_archive(spark, folder)
     tables = archive.tables
-    described = index.build_collections(
-        tables.items(), tables.read("upstream_collections"), archive.snapshots("collections")
-    )
+    described = index.build_collections(tables.items(), tables, archive.snapshots("collections"))
     return described.withColumn("files_json", F.to_json("files")).drop("keywords", "files")
 
 

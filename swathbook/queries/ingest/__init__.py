@@ -153,7 +153,8 @@ def attribute_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Write ``attributes``, a table with one typed column per attribute, and preview some well-known ones."""
     archive = new_archive(spark, folder)
     records = stage(_attributes(archive.tables))
-    wide = records.select("id", *attributes.spread_attributes(attributes.plan_columns(records)))
+    columns = attributes.plan_columns(attributes.attribute_types(records))
+    wide = records.select("id", *attributes.spread_attributes(columns))
     archive.snapshots("attributes").replace(wide)
     count = F.greatest(F.size("attributes"), F.lit(0)).cast("bigint")
     return records.select("id", count.alias("attribute_count"), *attributes.spread_attributes(PIVOT_PREVIEW))

@@ -5,15 +5,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swathbook.archive import Archive
 from swathbook.archive.changed_days import read_day_list
 from swathbook.functions.names import data_file_key
-from swathbook.operators import products, stac
-from swathbook.plans import geoparquet, map_layout, publish, refresh, sync
+from swathbook.operators import listings, products, stac
+from swathbook.operators.staging import pin
+from swathbook.plans import geoparquet, index, map_layout, publish, refresh, release, stac_json, sync
 from swathbook.queries import TODAY, new_archive
 from swathbook.schemas import FILE_KEYS
-from swathbook.sources.tables import Tables
+from swathbook.sources.rules import Source
+from swathbook.sources.tables import EARLIER_PUBLICATIONS, EARLIER_STORE, Tables
+
+# The source that a new archive is set up for, unless another is given.
+BOOTSTRAP_SOURCE = Source(record_url="https://records.example/v2")
 
 _REFRESH_COLUMNS = (*FILE_KEYS, "items", "built_items", "csv_only_items", "total_bytes")
+_RELEASE_COLUMNS = ("last_updated", "file_bytes", "listed_bytes", "etag")
 
 
 def _publishable(tables: Tables) -> DataFrame:
@@ -138,7 +145,7 @@ def stac_assets_links(spark: SparkSession, folder: str) -> DataFrame:
 def stac_item_table(spark: SparkSession, folder: str) -> DataFrame:
     """The complete STAC item of every publishable product."""
     tables = Tables(spark, folder)
-    return stac.stac_items(_filed(tables), tables.platforms, tables.read("upstream_collections"))
+    return publish.items_of(_filed(tables), tables)
 
 
 def product_row_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,4 +208,83 @@ def progressive_map_layout(spark: SparkSession, folder: str) -> DataFrame:
 def geoparquet_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the published items as GeoParquet files under their public keys, and list the files."""
     archive = new_archive(spark, folder)
-    return geoparquet.export_geoparquet(archive.tables.items(), archive.snapshots("geoparquet"))
+    with archive.snapshots("geoparquet").replacing() as target:
+        return geoparquet.export_geoparquet(stac.as_published(archive.tables.items()), target)
+
+
+def stac_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the published items as STAC Item JSON, one to a line, and read the lines back."""
+    archive = new_archive(spark, folder)
+    return stac_json.export_items(archive.tables.items(), archive.snapshots("stac_json"))
+
+
+def archive_bootstrap(
+    spark: SparkSession, folder: str, today: date = TODAY, source: Source = BOOTSTRAP_SOURCE
+) -> DataFrame:
+    """Set up an archive from raw input alone, and read each item of its public files beside its day's origin."""
+    archive = new_archive(spark, folder, source, ignored=EARLIER_STORE + EARLIER_PUBLICATIONS)
+    refresh.bootstrap(archive, today)
+    origin = ("platform AS source_platform", "sensing_day", "source_key", "source_modified")
+    # Without any file, or without optical ones, the columns come from items of no products.
+    columns = publish.items_of(_filed(archive.tables), archive.tables).limit(0)
+    items = columns.unionByName(archive.public.read(), allowMissingColumns=True).selectExpr(
+        "`source:platform` AS source_platform",
+        "`source:sensing_day` AS sensing_day",
+        "`source:id` AS source_id",
+        *FILE_KEYS,
+        "id",
+        "datetime",
+        "collection",
+        "`sat:absolute_orbit` AS sat_absolute_orbit",
+        "`eo:cloud_cover` AS eo_cloud_cover",
+        "`grid:code` AS grid_code",
+        "bbox.*",
+        "assets.thumbnail.href AS thumbnail_href",
+        "`source:assets` AS assets_json",
+        "`source:locations` AS locations_json",
+        "get(links, 0).href AS link_href",
+    )
+    return items.join(archive.days.manifest().selectExpr(*origin), ["source_platform", "sensing_day"])
+
+
+def _released_archive(spark: SparkSession, folder: str, today: date) -> Archive:
+    """An archive whose public folder holds the stored days, and nothing that was published earlier."""
+    archive = new_archive(spark, folder, ignored=EARLIER_PUBLICATIONS)
+    publish.publish(archive, publish.Months(today, force=True))
+    release.release_and_index(archive)
+    return archive
+
+
+def property_completeness(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Publish the stored days, and count through each dataset's view how many items fill each STAC property."""
+    archive = _released_archive(spark, folder, today)
+    return index.property_completeness(spark, index.register_views(archive.public_items(), archive.files()))
+
+
+def public_release(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Release the stored days, run the monthly job, and compare the public folder before and after with its list."""
+    archive = _released_archive(spark, folder, today)
+    before = _public_files(archive).selectExpr(*FILE_KEYS, "url", "items AS items_before", "version AS version_before")
+    refresh.monthly_refresh(archive, today)
+    action = (
+        F.when(F.isnull("version_before"), "created")
+        .when(F.isnull("version"), "removed")
+        .when(F.expr("version = version_before"), "kept")
+        .otherwise("replaced")
+    )
+    return (
+        before.join(_public_files(archive), [*FILE_KEYS, "url"], "full")
+        .join(index.read_download_list(archive.snapshots("index")), "url", "left")
+        .fillna(0, ["items_before", "items"])
+        .withColumn("action", action)
+        .withColumnsRenamed({"items": "items_after", "size": "listed_bytes"})
+        .select(*FILE_KEYS, "url", "action", "items_before", "items_after", *_RELEASE_COLUMNS)
+    )
+
+
+def _public_files(archive: Archive) -> DataFrame:
+    """What reading the public folder shows of each file now, and the ``version`` of its month."""
+    files = archive.public.read(with_files=True).groupBy(*FILE_KEYS, "object_key", "file_bytes")
+    measured = files.agg(F.count("*").alias("items"), F.max("updated").alias("last_updated"))
+    with_versions = measured.join(archive.public.manifest().select("object_key", "version"), "object_key", "left")
+    return pin(with_versions.withColumn("url", listings.url(listings.BASE_URL, "object_key")))

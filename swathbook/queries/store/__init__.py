@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swathbook.archive.stores import DayStore
+from swathbook.archive.day_tree import DayTree
 from swathbook.operators import catalogue, changes
 from swathbook.operators.staging import pin
 from swathbook.plans import backfill, maintenance, sync
@@ -143,7 +143,7 @@ def retag_legacy_days(spark: SparkSession, folder: str) -> DataFrame:
 def pull_newest_days(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the newest artifact of every tagged day into a new tree."""
     archive = new_archive(spark, folder)
-    return maintenance.pull(archive, DayStore(spark, f"{archive.root}/pulled"))
+    return maintenance.pull(archive, DayTree(spark, f"{archive.root}/pulled"))
 
 
 def day_artifact_manifest(spark: SparkSession, folder: str) -> DataFrame:

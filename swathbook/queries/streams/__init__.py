@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swathbook.analytics.datasets import OPTICAL_LEVEL_2, RADAR_GROUND_RANGE
-from swathbook.operators.staging import new_folder, stage
+from swathbook.operators.staging import new_folder
 from swathbook.queries import new_archive
 from swathbook.schemas import DAY_KEYS
-from swathbook.sources.record_pages import chosen_records
-from swathbook.sources.tables import Tables
+from swathbook.sources.tables import EARLIER_STORE, Tables
 from swathbook.streaming import catalogue, items
 from swathbook.streaming.outputs import Outputs
 from swathbook.streaming.replay import StartStreams, replay
@@ -25,10 +24,9 @@ def _replay_items(published: DataFrame, columns: list[str], start: StartStreams)
 
 
 def stream_catalogue_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert catalogue pieces into the day store as they landed, and read the store."""
-    archive = new_archive(spark, folder)
-    records = stage(chosen_records(archive.tables.pages()))
-    ingest = catalogue.CatalogueIngest(archive, lambda: records)
+    """Upsert catalogue pieces into a new day store as they landed, and read the store."""
+    archive = new_archive(spark, folder, ignored=EARLIER_STORE)
+    ingest = catalogue.CatalogueIngest(archive)
     replay(
         archive.tables.read("landed_csv"), F.unix_seconds("landed_at"), _new_outputs(spark), ingest.start, deliveries=3
     )

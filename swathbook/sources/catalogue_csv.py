@@ -81,6 +81,14 @@ def check_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
+def file_origin() -> list[Column]:
+    """Aggregates over a file's pieces, for its day's manifest: their listed MD5s, and when the last one landed."""
+    return [
+        F.sort_array(F.collect_set(non_empty("listed_md5"))).alias("source_md5s"),
+        F.max("landed_at").alias("source_modified"),
+    ]
+
+
 def refused_files(checked_pieces: DataFrame) -> DataFrame:
     """``file_key`` and ``refusal`` of each file with a refused piece; a wrong MD5 is named before a missing Id."""
     refused = checked_pieces.where(F.isnotnull("refusal"))

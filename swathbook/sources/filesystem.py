@@ -48,7 +48,8 @@ class FileSystem:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file a name that is still free."""
+        """Give a file or folder a path that is still free."""
+        self._hadoop.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 

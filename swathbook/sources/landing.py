@@ -65,6 +65,7 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of an extracted catalogue dump, each read by its own file's header.
 
     Files are split between tasks, so they may be of any size, but a quoted field cannot hold a line break.
+    A file whose header lacks the Id, such as a saved error page, gives at least one line, marked ``no_id_column``.
     """
     files = spark.read.text(literal_path(folder), recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     # A scan numbers the lines of a block in file order, and does so alike on every attempt.
@@ -77,4 +78,5 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     headers = first_rows(lines.where("line_id.block = 0"), ["file_key"], ["line_id"]).select(
         "file_key", F.col("line").alias("header"), column_positions(split_fields(F.col("line"))).alias("positions")
     )
-    return parse_lines(lines.join(pin(headers), "file_key").where("line NOT IN (header, '')").drop("header"))
+    marked = lines.join(pin(headers.withColumn("no_id_column", F.get("positions", 0) < 0)), "file_key")
+    return parse_lines(marked.where("no_id_column OR line NOT IN (header, '')").drop("header"))

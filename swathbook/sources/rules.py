@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swathbook.functions.names import CATALOGUE_LABEL
 from swathbook.functions.text import first_case, looked_up
 from swathbook.operators.staging import collect_bounded
 
@@ -22,6 +23,15 @@ class UnknownPlatform(ValueError):
     """A mission or satellite was asked for that the rules do not have."""
 
 
+@dataclass(frozen=True)
+class Source:
+    """Where the catalogue comes from: the ``label`` in its files' names, its record service and its own STAC API."""
+
+    label: str = CATALOGUE_LABEL
+    record_url: str = "https://catalogue.example/odata/v1"
+    upstream_url: str = "https://catalogue.example/stac"
+
+
 @dataclass(frozen=True)
 class Platform:
     """A satellite. Days before ``launch_day`` and products whose name matches ``exclude_regex`` are left out."""
@@ -35,15 +45,19 @@ class Platform:
 
 
 class Platforms:
-    """The satellites of the catalogue. The expressions read the columns ``platform``, ``sensing_day`` and ``name``."""
+    """The satellites of the catalogue, and the ``label`` by which their files are known.
+
+    The expressions read the columns ``platform``, ``sensing_day`` and ``name``.
+    """
 
-    def __init__(self, platforms: Iterable[Platform]):
+    def __init__(self, platforms: Iterable[Platform], label: str = CATALOGUE_LABEL):
+        self.label = label
         self._platforms = sorted(platforms, key=lambda entry: entry.platform)
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Platforms":
+    def from_table(cls, table: DataFrame, label: str = CATALOGUE_LABEL) -> "Platforms":
         """Load a table that has the fields of :class:`Platform` as columns."""
-        return cls(Platform(**row.asDict()) for row in collect_bounded(table, MAX_RULES, "platforms"))
+        return cls((Platform(**row.asDict()) for row in collect_bounded(table, MAX_RULES, "platforms")), label)
 
     @property
     def missions(self) -> list[str]:
@@ -55,11 +69,12 @@ class Platforms:
         unknown = (set(missions) - set(self.missions)) | (set(platforms) - set(self._grouped("platform")))
         if unknown:
             raise UnknownPlatform(f"unknown mission or platform: {', '.join(sorted(unknown))}")
-        return Platforms(
+        chosen = (
             entry
             for entry in self._platforms
             if (not missions or entry.mission in missions) and (not platforms or entry.platform in platforms)
         )
+        return Platforms(chosen, self.label)
 
     def is_known(self) -> Column:
         """Whether the row's platform is one of these."""

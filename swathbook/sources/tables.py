@@ -1,6 +1,6 @@
 """A folder of input tables."""
 
-from datetime import UTC, date, datetime, time
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,35 +11,30 @@ from swathbook.operators.columns import empty_table
 from swathbook.operators.staging import spread
 from swathbook.sources import landing
 from swathbook.sources.filesystem import FileSystem, literal_path
-from swathbook.sources.rules import BucketRules, Platforms
+from swathbook.sources.rules import BucketRules, Platforms, Source
 
 _RAW_READERS = {
     "landed_csv": landing.read_pieces,
     "product_pages": landing.read_pages,
     "catalogue_rows": landing.read_dump,
 }
-# Tables that describe earlier work or add optional detail, which a new catalogue does not have.
-_OPTIONAL = (
-    "day_products",
-    "id_snapshot",
-    "registry_tags",
-    "published_items",
-    "bucket_objects",
-    "upstream_collections",
-)
+# Tables that describe earlier work, which a new catalogue does not have.
+EARLIER_STORE = ("day_products", "id_snapshot", "registry_tags")
+EARLIER_PUBLICATIONS = ("published_items", "bucket_objects")
+_OPTIONAL = (*EARLIER_STORE, *EARLIER_PUBLICATIONS, "upstream_collections")
 
 
 class Tables:
     """The tables of :data:`swathbook.schemas.TABLES`, each at ``<folder>/<name>.parquet``.
 
     Catalogue CSVs and record pages may instead lie as plain files under ``<folder>/<name>/``; see
-    :mod:`swathbook.sources.landing`. Any page may hold any product's record, so all pages are parsed unless
-    ``pages_since`` says that those fetched earlier are not needed.
+    :mod:`swathbook.sources.landing`. The ``ignored`` tables are read as empty.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, pages_since: date | None = None):
+    def __init__(self, spark: SparkSession, folder: str, source: Source = Source(), ignored: Collection[str] = ()):
         self.spark = spark
-        self.pages_since = pages_since
+        self.source = source
+        self._ignored = ignored
         self.folder = str(folder).rstrip("/")
         self._files = FileSystem(spark, self.folder)
         if not self._files.exists(self.folder):
@@ -50,7 +45,7 @@ class Tables:
         path = f"{self.folder}/{name}"
         if name in _RAW_READERS and not self._files.exists(f"{path}.parquet"):
             return _RAW_READERS[name](self.spark, path)
-        if name in _OPTIONAL and not self._files.exists(f"{path}.parquet"):
+        if name in self._ignored or (name in _OPTIONAL and not self._files.exists(f"{path}.parquet")):
             return self.empty(name)
         return self.spark.read.schema(schemas.TABLES[name]).parquet(literal_path(f"{path}.parquet"))
 
@@ -60,10 +55,7 @@ class Tables:
 
     def pages(self) -> DataFrame:
         """The record pages, ready to be parsed on all cores."""
-        pages = self.read("product_pages")
-        if self.pages_since:
-            pages = pages.where(F.col("fetched_at") >= datetime.combine(self.pages_since, time(), UTC))
-        return spread(pages)
+        return spread(self.read("product_pages"))
 
     def items(self) -> DataFrame:
         """The published items."""
@@ -80,7 +72,7 @@ class Tables:
     @cached_property
     def platforms(self) -> Platforms:
         """The satellites and their rules."""
-        return Platforms.from_table(self.read("platforms"))
+        return Platforms.from_table(self.read("platforms"), self.source.label)
 
     @cached_property
     def bucket_rules(self) -> BucketRules:

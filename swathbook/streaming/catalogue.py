@@ -1,7 +1,5 @@
 """Streams over the source's side: catalogue pieces, catalogue lines and record pages."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,13 +9,13 @@ from swathbook.archive import Archive
 from swathbook.functions.names import catalogue_key_parts
 from swathbook.functions.times import month_of_day, parse_time
 from swathbook.operators import catalogue, products
-from swathbook.operators.staging import collect_bounded, pin, staged
+from swathbook.operators.staging import pin, restrict, staged
 from swathbook.sources import catalogue_csv, record_pages
 from swathbook.sources.filesystem import literal_path
 from swathbook.streaming.outputs import BatchTable, Outputs, UpsertTable
 
 JOB = "stream"
-MAX_MONTHS_PER_BATCH = 10_000
+ADDING_JOB = "stream_addition"
 LINE_COLUMNS = ("line_id", "name", "content_length", "modification_date")
 
 _DAY = list(schemas.DAY_KEYS)
@@ -28,12 +26,13 @@ class CatalogueIngest:
 
     Accepted pieces are kept, and each day that a batch touches is built again from all pieces of its current
     file. So the store depends only on which pieces have landed, not on their order, their batches or repeats.
-    ``records`` is asked for the product records anew for each batch.
+
+    Of a day that another job built, the stream may have seen only some pieces. A higher generation replaces that day
+    too, but pieces of its own generation only add the ids that it lacks.
     """
 
-    def __init__(self, archive: Archive, records: Callable[[], DataFrame]):
+    def __init__(self, archive: Archive):
         self._archive = archive
-        self._records = records
         self._kept_pieces = f"{archive.root}/accepted_pieces"
 
     def start(self, pieces: DataFrame, outputs: Outputs) -> list[StreamingQuery]:
@@ -49,39 +48,46 @@ class CatalogueIngest:
     def _upsert(self, batch: DataFrame) -> None:
         store, platforms = self._archive.days, self._archive.tables.platforms
         named = (
-            batch.select("piece_id", "file_key", "csv_text")
-            .withColumns(catalogue_key_parts("file_key"))
+            batch.select("piece_id", "file_key", "listed_md5", "landed_at", "csv_text")
+            .withColumns(catalogue_key_parts("file_key", platforms.label))
             .where(platforms.is_known())
             .withColumn("sensing_month", month_of_day("sensing_day"))
         )
         # A repeated batch appends its pieces twice, which is harmless because only an id's first line counts.
         named.write.mode("append").partitionBy("sensing_month").parquet(self._kept_pieces, compression="zstd")
 
-        stored = store.manifest().select(*_DAY, F.col("generation").alias("stored_generation"))
+        read_at = store.state()
+        stored = store.days().join(store.manifest().select(*_DAY, "job"), _DAY, "left")
+        continues = F.expr("generation <=> landed") & ~F.equal_null("job", F.lit(JOB))
         touched = pin(
             named.groupBy(*_DAY, "sensing_month")
-            .agg(F.max("generation").alias("generation"))
+            .agg(F.max("generation").alias("landed"))
             .join(stored, _DAY, "left")
-            .where("generation >= coalesce(stored_generation, '')")
-        )
-        months = collect_bounded(
-            touched.select("sensing_month").distinct(), MAX_MONTHS_PER_BATCH, "months in one batch"
+            .where("landed >= coalesce(generation, '')")
+            .select(*_DAY, "sensing_month", continues.alias("continues"), F.col("row_count").alias("stored_rows"))
         )
-        if months:
+        if not touched.isEmpty():
             kept = self._archive.tables.spark.read.schema(named.schema).parquet(literal_path(self._kept_pieces))
-            self._rebuild(
-                kept.where(F.col("sensing_month").isin([row[0] for row in months])).join(touched, _DAY, "left_semi")
-            )
+            self._rebuild(restrict(kept, touched, ["sensing_month", *_DAY]), touched, read_at)
 
-    def _rebuild(self, pieces: DataFrame) -> None:
+    def _rebuild(self, pieces: DataFrame, touched: DataFrame, read_at: list[str]) -> None:
         store, platforms = self._archive.days, self._archive.tables.platforms
-        files = pin(catalogue.current_files(pieces, platforms).withColumn("mission", platforms.mission()))
+        origins = pieces.groupBy("file_key").agg(*catalogue_csv.file_origin())
+        files = pin(catalogue.current_files(pieces, platforms).join(origins, "file_key").join(touched, _DAY))
+        known = store.read(touched.where("continues"))
         listed = catalogue.listed_rows(catalogue_csv.piece_lines(pieces), files, platforms)
-        self._archive.changed_days.append(files)
-        with staged(products.build_products(products.with_records(listed, self._records()))) as built:
-            counted = files.join(built.groupBy(*_DAY).count(), _DAY, "left")
-            days = counted.withColumns({"source_key": F.col("file_key"), "row_count": F.coalesce("count", F.lit(0))})
-            store.save(store.stored_form(built), pin(days), JOB)
+        with (
+            staged(listed.join(known, [*_DAY, "id"], "left_anti")) as new,
+            staged(products.build_products(products.with_records(new, self._archive.records().lookup(new)))) as built,
+        ):
+            row_count = F.expr("coalesce(count, 0) + if(continues, stored_rows, 0)")
+            days = pin(
+                files.join(built.groupBy(*_DAY).count(), _DAY, "left")
+                .where("count > 0 OR NOT continues")
+                .withColumns({"source_key": F.col("file_key"), "row_count": row_count, "mission": platforms.mission()})
+            )
+            self._archive.changed_days.append(days)
+            store.save_built(built, days, F.when(F.col("continues"), ADDING_JOB).otherwise(JOB), None, read_at)
 
 
 def start_first_lines(lines: DataFrame, outputs: Outputs) -> list[StreamingQuery]:

@@ -23,9 +23,6 @@ SESSION_GAP = MINUTE
 PAIRING_CLOUD_LIMIT = 20
 PAIRING_DELAY = timedelta(days=31)
 
-# A stream cannot be counted in advance, so every grid cell is shared between this many tasks.
-SHARDS_PER_CELL = 4
-
 _ORBIT = ["platform", "sat_absolute_orbit"]
 _GRID_KEYS = [PERIOD, *CELL, "_shard"]
 _PAIRING_GRID = Grid(cell_degrees=10, period=4 * DAY)
@@ -98,14 +95,14 @@ def _connect_spans(spans: DataFrame) -> DataFrame:
     return _merge_spans(flagged.withColumn("span", F.count_if("opens").over(in_order)))
 
 
-def _in_one_shard(scenes: DataFrame, grid: Grid) -> DataFrame:
-    shard = F.pmod(F.hash("id", "datetime"), F.lit(SHARDS_PER_CELL))
+def _in_one_shard(scenes: DataFrame, grid: Grid, shards: int) -> DataFrame:
+    shard = F.pmod(F.hash("id", "datetime"), F.lit(shards))
     return grid.with_cells(grid.with_period(scenes), "bbox").withColumn("_shard", shard)
 
 
-def _in_all_shards(windows: DataFrame, grid: Grid) -> DataFrame:
-    shards = F.explode(F.sequence(F.lit(0), F.lit(SHARDS_PER_CELL - 1)))
-    return grid.with_cells(grid.with_periods(windows), "area").withColumn("_shard", shards)
+def _in_all_shards(windows: DataFrame, grid: Grid, shards: int) -> DataFrame:
+    shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    return grid.with_cells(grid.with_periods(windows), "area").withColumn("_shard", shard)
 
 
 class AreaAlerts:
@@ -114,14 +111,15 @@ class AreaAlerts:
     SCHEMA = "search_id bigint, id string, datetime timestamp, dataset string"
 
     def __init__(self, searches: DataFrame):
-        self._windows = stage(_in_all_shards(search.search_windows(searches), search.SEARCH_GRID))
+        self._windows = stage(search.search_windows(searches))
 
     def start(self, items: DataFrame, outputs: Outputs) -> list[StreamingQuery]:
         """Start appending to ``alerts``. Raised alerts are remembered for good, since an item can always come again."""
         scenes = items.where(F.isnotnull("id")).select("dataset", "id", "datetime", "bbox", "eo_cloud_cover")
+        shards = outputs.shards("alerts")
         alerts = (
-            _in_one_shard(scenes, search.SEARCH_GRID)
-            .join(self._windows, ["dataset", *_GRID_KEYS])
+            _in_one_shard(scenes, search.SEARCH_GRID, shards)
+            .join(_in_all_shards(self._windows, search.SEARCH_GRID, shards), ["dataset", *_GRID_KEYS])
             .where(in_window() & search.within_limits() & Grid.is_first_shared_cell("bbox", "area"))
             .select("search_id", "id", "datetime", "dataset")
             .dropDuplicates(["search_id", "id", "datetime"])
@@ -142,8 +140,9 @@ def start_coincident_pairs(items: DataFrame, outputs: Outputs) -> list[Streaming
     """
     timely = items.where(micros_between("datetime", "published").between(0, micros(PAIRING_DELAY)))
     nearly_clear = timely.where(F.col("eo_cloud_cover") < PAIRING_CLOUD_LIMIT)
-    optical = _in_one_shard(_recent_scenes(nearly_clear, OPTICAL_LEVEL_2), _PAIRING_GRID)
-    radar = _in_all_shards(radar_windows(_recent_scenes(timely, RADAR_GROUND_RANGE), DAY), _PAIRING_GRID)
+    shards = outputs.shards("pairs")
+    optical = _in_one_shard(_recent_scenes(nearly_clear, OPTICAL_LEVEL_2), _PAIRING_GRID, shards)
+    radar = _in_all_shards(radar_windows(_recent_scenes(timely, RADAR_GROUND_RANGE), DAY), _PAIRING_GRID, shards)
 
     # Spark learns from the interval bounds when state may go; they have slack for daylight saving time.
     coincide = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swathbook.archive.versions import Versions, version_number
-from swathbook.sources.filesystem import literal_path
+from swathbook.sources.filesystem import FileSystem, literal_path
 
 BATCHES_PER_SNAPSHOT = 64
 
@@ -89,11 +89,25 @@ class Outputs:
     """The folder of a set of streams. Started again with the same folder, they go on where they stopped.
 
     Without a ``poll_interval`` a stream works through what has landed and then ends.
+
+    A stream cannot be counted in advance, so its owner sizes it: ``shards_per_cell`` tasks share each grid cell of a
+    spatial join, and its state has ``state_partitions``, by default the session's shuffle partitions if they are set,
+    or else one per core. Both are stored with the checkpoint at the first start and hold from then on.
     """
 
     spark: SparkSession
     root: str
     poll_interval: timedelta | None = None
+    shards_per_cell: int = 4
+    state_partitions: int | None = None
+
+    def shards(self, name: str) -> int:
+        """The shards per cell of a stream. Its state is keyed by shard, so another number would lose matches."""
+        path = f"{self.root}/checkpoints/{name}.shards"
+        files = FileSystem(self.spark, path)
+        if not files.exists(path):
+            files.create(path, str(self.shards_per_cell))
+        return int(files.read_text(path))
 
     def batch_table(self, name: str) -> BatchTable:
         """A result table that only grows."""
@@ -123,7 +137,7 @@ class Outputs:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.poll_interval // timedelta(milliseconds=1)} milliseconds")
-        with _a_state_store_per_core(self.spark):
+        with _shuffle_partitions(self.spark, self.state_partitions):
             return writer.start()
 
 
@@ -131,16 +145,17 @@ StartStreams = Callable[[DataFrame, Outputs], Sequence[StreamingQuery]]
 
 
 @contextmanager
-def _a_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+def _shuffle_partitions(spark: SparkSession, wanted: int | None) -> Iterator[None]:
     """A stream keeps the number of partitions that it starts with, and Spark's default of 200 suits few clusters."""
-    if spark.conf.get(_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    before = spark.conf.get(_PARTITIONS, None)
+    spark.conf.set(_PARTITIONS, wanted or before or spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        spark.conf.unset(_PARTITIONS)
+        if before is None:
+            spark.conf.unset(_PARTITIONS)
+        else:
+            spark.conf.set(_PARTITIONS, before)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

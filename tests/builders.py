@@ -141,3 +141,16 @@ def listed_object(dataset, month, etag='"a"', listing="current", size=10):
         etag=etag,
         last_modified=at(NOON),
     )
+
+
+def days_with_conflicting_types():
+    """Three satellites' days: two declare the orbit number differently, and the third has another attribute."""
+    attributes = {
+        "S1A": attribute("orbitNumber", 7.0, "Integer"),
+        "S2A": attribute("orbitNumber", "unknown"),
+        "S3A": attribute("novel", 1.5, "Double"),
+    }
+    return dict(
+        landed_csv=[piece(n, file_key(platform), csv_text([line(n)])) for n, platform in enumerate(attributes)],
+        product_pages=[page(1, [record(number, own) for number, own in enumerate(attributes.values())])],
+    )

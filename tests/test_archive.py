@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from swathbook.archive import slices
 from swathbook.archive.changed_days import ChangedDays, read_day_list
-from swathbook.archive.slices import IncompleteWrite, SliceTable
+from swathbook.archive.slices import ConcurrentChange, IncompleteWrite, SliceTable
 from swathbook.archive.versions import Snapshots
 from tests.builders import table
 from tests.comparing import rows_of
@@ -65,6 +65,31 @@ def test_a_slice_with_a_wrong_row_count_stays_as_it_was(spark, tmp_path):
     assert numbers.content() == [("a", 1), ("b", 2)]
 
 
+def test_a_slice_that_changed_since_it_was_read_is_not_replaced(spark, tmp_path):
+    numbers, rival = Numbers(spark, str(tmp_path)), Numbers(spark, str(tmp_path))
+    read_at = numbers.state()
+    rival.put([("a", 1)], a=1)
+
+    def replace(key):
+        slice_of_one = table(spark, "key string, row_count bigint", [(key, 1)])
+        numbers.replace(table(spark, Numbers.row_schema, [(key, 2)]), slice_of_one, read_at)
+
+    with pytest.raises(ConcurrentChange):
+        replace("a")
+    replace("b")
+    assert rival.content() == [("a", 1), ("b", 2)]
+
+
+def test_compacted_commits_are_not_read_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(slices, "COMMITS_PER_COMPACTION", 2)
+    for value, key in enumerate("abac"):
+        Numbers(spark, str(tmp_path)).put([(key, value)], **{key: 1})
+    # Made up: the first three manifests are overwritten, so that reading them would fail.
+    for path in sorted(tmp_path.glob("commits/*/part-*.parquet"))[:3]:
+        path.write_text("no Parquet")
+    assert Numbers(spark, str(tmp_path)).content() == [("a", 2), ("b", 1), ("c", 3)]
+
+
 def test_any_text_can_be_a_key(spark, tmp_path):
     keys = sorted(["", "007", "1e3", "a b+c", "a/b=c", "100%25", "[x]*{y}"])
     numbers = Numbers(spark, str(tmp_path / "my archive"))

@@ -158,7 +158,7 @@ def test_every_attribute_gets_a_column_of_its_own(spark, tmp_path):
         b.record(2, b.attribute("mixed", 0.75, "Double")),
     ]
     rows = attributes.with_attributes(chosen_records(b.frame(spark, "product_pages", [b.page(1, records)])))
-    columns = attributes.plan_columns(rows)
+    columns = attributes.plan_columns(attributes.attribute_types(rows))
     rows.select("id", *attributes.spread_attributes(columns)).write.parquet(str(tmp_path / "wide"))
     first, second = dicts_of(spark.read.parquet(str(tmp_path / "wide")).orderBy("id"))
     assert [column.attribute for column in columns] == sorted([*names, "mixed"])

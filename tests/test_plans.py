@@ -4,14 +4,16 @@ import re
 
 import pytest
 
+from swathbook.analytics import tiles
 from swathbook.archive import Archive
-from swathbook.operators import staging
+from swathbook.operators import joins, staging
+from swathbook.plans import publish
 from swathbook.queries import analysis, ingest
 from swathbook.queries.by_name import QUERIES
 from swathbook.sources.filesystem import FileSystem
 from swathbook.sources.tables import Tables
 from tests import builders as b
-from tests.comparing import physical_plan
+from tests.comparing import physical_plan, rows_of
 
 JOINING = [
     "area_time_search",
@@ -39,7 +41,30 @@ def test_filters_and_columns_reach_the_scan(verbose_spark, odd_folder):
     assert "EqualTo(dataset,sentinel-2-l2a), LessThan(eo_cloud_cover,10.0)" in plan
     assert "ReadSchema: struct<dataset:string,datetime:timestamp,grid_code:string,eo_cloud_cover:double>" in plan
     assert "href" not in physical_plan(analysis.monthly_volume(verbose_spark, odd_folder))
-    assert "GreaterThanOrEqual(datetime" in physical_plan(analysis.area_time_search(verbose_spark, odd_folder))
+    search = physical_plan(analysis.area_time_search(verbose_spark, odd_folder))
+    assert "GreaterThanOrEqual(datetime" in search and "LessThan(bbox.xmin" in search
+
+
+def test_skipped_months_are_not_read_for_the_write(make_archive, monkeypatch):
+    archive = make_archive(day_products=[b.stored(1), b.stored(2, day="20250201"), b.stored(3, "S2A", "20250202")])
+    read, asked = archive.days.read, []
+    monkeypatch.setattr(archive.days, "read", lambda days: asked.append(rows_of(days, "sensing_day")) or read(days))
+    publish.publish(archive, publish.Months(b.TODAY, start="2025-02"))
+    assert sorted(asked[1:]) == [[("20250201",)], [("20250202",)]]
+
+
+def test_no_geometry_passes_through_the_cell_join(spark, odd_folder, monkeypatch):
+    join, sides = joins.balanced_join, []
+    monkeypatch.setattr(joins, "balanced_join", lambda *arguments: sides.extend(arguments[:2]) or join(*arguments))
+    analysis.coincident_footprints(spark, odd_folder)
+    assert sides and all("binary" not in side.schema.simpleString() for side in sides)
+
+
+def test_the_revisit_summary_scans_the_items_once(verbose_spark, odd_folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(tiles, "stage", lambda rows: plans.append(physical_plan(rows)) or staging.stage(rows))
+    plans.append(physical_plan(analysis.tile_revisit_summary(verbose_spark, odd_folder)))
+    assert "".join(plans).count("published_items.parquet") == 1
 
 
 def test_reading_a_few_adopted_days_filters_the_scan(verbose_spark, odd_folder, tmp_path):

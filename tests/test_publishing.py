@@ -10,7 +10,7 @@ import pytest
 
 from swathbook.archive.changed_days import read_day_list
 from swathbook.operators.listings import data_files
-from swathbook.plans import convert, downloads, geoparquet, index, map_layout, publish, refresh
+from swathbook.plans import convert, downloads, geoparquet, index, map_layout, publish, refresh, release
 from swathbook.queries import publishing
 from swathbook.queries.statements import statement
 from swathbook.sources.tables import Tables
@@ -42,8 +42,10 @@ def test_monthly_files_are_ordered_and_have_their_missions_schema(make_archive):
     assert "sar:polarizations" in set(radar_file.column_names) - set(optical_file.column_names)
     assert "grid:code" in set(optical_file.column_names) - set(radar_file.column_names)
     assert radar_file["assets"][0].as_py()["thumbnail"] is None
-    assert rows_of(archive.published.read_months(start="2024-06"), "dataset") == [("sentinel-1-grd",)] * 4
-    assert "sar:polarizations" not in archive.published.read_months(["sentinel-2"]).columns
+    (recent,) = archive.published.scan_months(start="2024-06")
+    (optical_only,) = archive.published.scan_months(["sentinel-2"])
+    assert rows_of(recent, "dataset") == [("sentinel-1-grd",)] * 4
+    assert "sar:polarizations" not in optical_only.columns
     analysed = archive.items().where("dataset = 'sentinel-2-l2a'")
     columns = ("grid_code", "eo_cloud_cover", "assets.product.file_size", "odata_found")
     assert rows_of(analysed, *columns) == [("MGRS-32UQD", 1.0, 7, True)]
@@ -53,7 +55,8 @@ def test_republishing_follows_the_changed_days(spark, make_archive, tmp_path):
     steady = [b.stored(1, **GRD), b.stored(2, day="20240601", **GRD)]
     archive = make_archive(day_products=[*steady, b.stored(3, product_type="AUX_X")])
     publish.publish(archive, publish.Months(b.TODAY))
-    before = rows_of(archive.published.manifest(), "dataset", "file_month", "etag", "version")
+    release.release(archive)
+    before = rows_of(archive.public.manifest(), "dataset", "file_month", "etag", "version")
 
     archive = make_archive(day_products=[*steady, b.stored(3)])
     one_file = publish.Months(b.TODAY, bucket="grd", years=["2024"], month=6)
@@ -67,7 +70,8 @@ def test_republishing_follows_the_changed_days(spark, make_archive, tmp_path):
         ("sentinel-1-grd.parquet/2024-05.parquet", "replaced"),
         ("sentinel-1-other.parquet/2024-05.parquet", "created"),
     ]
-    may, june, _ = rows_of(archive.published.manifest(), "dataset", "file_month", "etag", "version")
+    release.release(archive)
+    may, june, _ = rows_of(archive.public.manifest(), "dataset", "file_month", "etag", "version")
     assert may != before[1] and may[:3] == before[1][:3]
     assert june == before[2]
 
@@ -116,9 +120,9 @@ def test_the_index_has_plain_download_lists(make_archive):
     ]
     archive = make_archive(bucket_objects=listing)
     target = archive.snapshots("index")
-    index.build_index(archive.published.files(), target, "https://host.example/")
+    index.build_index(archive.files(), target, "https://host.example/")
     with pytest.raises(ValueError, match="no data files"):
-        index.build_index(archive.published.files().limit(0), target)
+        index.build_index(archive.files().limit(0), target)
 
     first = "https://host.example/a-x.parquet/2024-06.parquet"
     second = "https://host.example/b-x.parquet/2024-05.parquet"
@@ -134,7 +138,7 @@ def test_the_collections_document(make_archive):
     items = [b.item("a", collection="z-known"), b.item("b", collection="sentinel-1-raw", datetime=None), b.item("c")]
     archive = make_archive(published_items=items, upstream_collections=[dict(collection="z-known", keywords=["radar"])])
     target = archive.snapshots("collections")
-    index.build_collections(archive.items(), archive.tables.read("upstream_collections"), target)
+    index.build_collections(archive.items(), archive.tables, target)
     own, known = json.loads(Path(target.latest(), "collections.json").read_text())["collections"]
     assert (own["title"], own["extent"]["temporal"]["interval"]) == ("Sentinel-1 RAW", [[None, None]])
     assert (known["keywords"], known["source:files"]) == (["radar"], {"sentinel-2-l2a": ["2024-05"]})
@@ -146,10 +150,16 @@ def test_the_collections_document(make_archive):
 
 def test_each_dataset_can_be_queried_by_name(spark):
     items = b.frame(spark, "published_items", [b.item("a"), b.item("b", file_month="2024-06"), b.item("c", "odd.name")])
-    assert index.register_views(items, items) == ["odd.name", "sentinel_2_l2a"]
+    assert list(index.register_views(items, items)) == ["odd.name", "sentinel_2_l2a"]
     assert rows_of(spark.sql("SELECT id FROM sentinel_2_l2a")) == [("a",), ("b",)]
 
 
+def test_datasets_that_would_share_a_view_are_refused(spark):
+    items = b.frame(spark, "published_items", [b.item("a", "x-y"), b.item("b", "X_y")])
+    with pytest.raises(ValueError, match="share the view"):
+        index.register_views(items, items)
+
+
 def test_a_mirror_fetches_only_changed_files(spark, tmp_path):
     mirror = downloads.Mirror(spark, str(tmp_path))
 
@@ -173,19 +183,20 @@ def test_a_light_copy_replaces_the_one_before(make_archive):
     assert (copy.columns, copy.count()) == (list(downloads.LIGHT_COLUMNS), 2)
 
 
-def test_the_export_is_geoparquet_with_every_row(make_archive):
+def test_the_export_is_geoparquet_with_every_row_in_order(spark, tmp_path):
     small = [b.item("a", "small", geometry=point_wkb(1, 2), bbox=b.box(1, 2, 1, 2)), b.item("b", "bare", bbox=None)]
-    archive = make_archive(published_items=small + [b.item(f"{n:02d}", "large") for n in range(30)])
-    target = archive.snapshots("export")
-    written = dicts_of(geoparquet.export_geoparquet(archive.items(), target, rows_per_file=10))
+    items = b.frame(spark, "published_items", small + [b.item(f"{n * 7 % 30:02d}", "large") for n in range(30)])
+    written = dicts_of(geoparquet.export_geoparquet(items, str(tmp_path), rows_per_file=10))
 
-    found = (path for path in Path(target.latest()).glob("*.parquet/**/*") if path.is_file())
-    assert {str(path.relative_to(target.latest())) for path in found} == {row["object_key"] for row in written}
+    found = (path for path in tmp_path.rglob("*") if path.is_file())
+    assert {str(path.relative_to(tmp_path)) for path in found} == {row["object_key"] for row in written}
     assert Counter(row["dataset"] for row in written) == {"small": 1, "bare": 1, "large": 3}
-    large = pq.read_table(f"{target.latest()}/large.parquet/2024-05.parquet")
-    assert sorted(large["id"].to_pylist()) == [f"{n:02d}" for n in range(30)]
+    large = sorted(tmp_path.glob("large.parquet/*"))
+    assert [path.name for path in large] == ["2024-05.parquet", "2024-05_00001.parquet", "2024-05_00002.parquet"]
+    assert [own for path in large for own in pq.read_table(path)["id"].to_pylist()] == [f"{n:02d}" for n in range(30)]
+    assert json.loads(pq.read_metadata(large[1]).metadata[b"layout"]) == {"part": 1, "parts": 3}
     small_geo, bare_geo = (
-        json.loads(pq.read_metadata(f"{target.latest()}/{name}.parquet/2024-05.parquet").metadata[b"geo"])
+        json.loads(pq.read_metadata(f"{tmp_path}/{name}.parquet/2024-05.parquet").metadata[b"geo"])
         for name in ("small", "bare")
     )
     described = small_geo["columns"]["geometry"]
@@ -193,6 +204,17 @@ def test_the_export_is_geoparquet_with_every_row(make_archive):
     assert "bbox" not in bare_geo["columns"]["geometry"]
 
 
+def test_row_groups_end_with_the_levels_of_detail(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(geoparquet, "ROWS_PER_GROUP", 2)
+    rows = [b.item(str(size), bbox=b.box(1 - size, 1 - size, 1 + size, 1 + size)) for size in range(4)]
+    items = map_layout.with_levels(b.frame(spark, "published_items", [*rows, b.item("nowhere", bbox=None)]))
+    geoparquet.export_geoparquet(items, str(tmp_path), map_layout.ORDER, "level")
+    footer = pq.read_metadata(tmp_path / "sentinel-2-l2a.parquet/2024-05.parquet")
+    assert [footer.row_group(group).num_rows for group in range(footer.num_row_groups)] == [1, 2, 1, 1]
+    levels = json.loads(footer.metadata[b"layout"])["levels"]
+    assert [tuple(level.values()) for level in levels] == [(0, 1, 1), (8, 3, 4), (9, 4, 5)]
+
+
 def test_each_level_of_detail_fills_every_occupied_cell_once(spark, odd_folder, tmp_path):
     layers = map_layout.MapLayers(spark, str(tmp_path))
     ranges = dicts_of(map_layout.write_map_layers(Tables(spark, odd_folder).items(), layers))

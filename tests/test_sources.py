@@ -14,9 +14,8 @@ from swathbook.sources import catalogue_csv, landing, record_pages
 from swathbook.sources.arrow_files import read_footer
 from swathbook.sources.parquet_files import read_drifting
 from swathbook.sources.rules import Platform, Platforms
-from swathbook.sources.tables import Tables
 from tests import builders as b
-from tests.comparing import dicts_of, rows_of
+from tests.comparing import dicts_of, physical_plan, rows_of
 from tests.plain_records import chosen_records, compact
 
 PLATFORMS = Platforms(Platform(**row) for row in b.PLATFORMS)
@@ -158,10 +157,14 @@ def test_a_file_that_cannot_be_reached_is_not_taken_for_damaged(tmp_path):
         read_footer(f"file:{tmp_path}/absent.parquet")
 
 
-def test_pages_that_were_fetched_too_early_are_skipped(spark, tmp_path):
-    pages = [b.page(1, []), b.page(2, []) | {"fetched_at": b.at("2025-02-10T00:00:00")}]
-    tables = Tables(spark, b.write_tables(tmp_path, product_pages=pages), pages_since=b.TODAY)
-    assert rows_of(tables.pages(), "page_id") == [(2,)]
+def test_six_hundred_schemas_read_as_one_table_in_two_scans(spark, tmp_path):
+    for number in range(600):
+        columns = {"value": [str(number) if number % 2 else number], f"a{number % 25}": [1], f"b{number // 25}": [2]}
+        pq.write_table(pa.table(columns), tmp_path / f"{number}.parquet")
+    rows = read_drifting(spark, str(tmp_path), "value string")
+    assert physical_plan(rows).count("FileScan") == 2
+    assert rows_of(rows, "value") == sorted((str(number),) for number in range(600))
+    assert rows_of(rows.where("a3 = 1 AND b2 = 2"), "value") == [("53",)]
 
 
 def test_unknown_missions_are_refused():

@@ -1,16 +1,18 @@
 """Streams under late, repeated and reordered deliveries, with a restart after each."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from swathbook.plans import backfill
+from swathbook.plans.runs import Scope
 from swathbook.schemas import TABLES
-from swathbook.sources.record_pages import chosen_records
 from swathbook.streaming import catalogue, items
 from swathbook.streaming.outputs import Outputs, UpsertTable, wait_for
 from tests import builders as b
-from tests.comparing import rows_of
+from tests.comparing import assert_days_keep_their_own_types, rows_of
 
 NOON = b.at(b.NOON)
 
@@ -61,7 +63,7 @@ def test_ingest_does_not_depend_on_arrival_order(make_archive, outputs):
         return b.piece(number, b.file_key(day=day, generation=generation), b.csv_text(lines), **others)
 
     archive = make_archive()
-    start = catalogue.CatalogueIngest(archive, lambda: chosen_records(archive.tables.pages())).start
+    start = catalogue.CatalogueIngest(archive).start
     early = [piece(5, "20250202", b.line(1), b.line(2), b.line(3)), piece(6, "20250201", b.line(8), day="20240502")]
     late = [
         piece(4, "20250202", b.line(1, name="earlier line"), b.line(2, name="x_TRIAL")),
@@ -79,6 +81,40 @@ def test_ingest_does_not_depend_on_arrival_order(make_archive, outputs):
     assert rows_of(outputs.appended("refused_pieces", "piece_id bigint, refusal string")) == [(9, "bad_md5")]
 
 
+def test_streamed_days_keep_their_own_types(make_archive, outputs):
+    tables = b.days_with_conflicting_types()
+    archive = make_archive(product_pages=tables["product_pages"])
+    deliver(outputs, catalogue.CatalogueIngest(archive).start, "landed_csv", tables["landed_csv"])
+    assert_days_keep_their_own_types(archive)
+
+
+def test_old_and_repeated_pieces_change_no_adopted_or_backfilled_day(make_archive, outputs):
+    first, second, third = (
+        b.piece(number, b.file_key(), b.csv_text([b.line(number), b.line(1, name="later line")])) for number in (1, 2, 3)
+    )
+    outdated = b.piece(4, b.file_key(day="20240502", generation="20240601"), b.csv_text([b.line(8)]))
+    archive = make_archive(landed_csv=[first, second], day_products=[b.stored(9, day="20240502")])
+    backfill.backfill(archive, Scope(b.TODAY))
+    start, backfilled = catalogue.CatalogueIngest(archive).start, archive.days.state()
+
+    deliver(outputs, start, "landed_csv", [second, outdated])
+    assert archive.days.state() == backfilled
+    deliver(outputs, start, "landed_csv", [third])
+    deliver(outputs, start, "landed_csv", [second])
+    assert rows_of(archive.days.read(), "name") == [(f"product-{number}",) for number in (1, 2, 3, 9)]
+
+
+def test_a_stream_keeps_the_sizes_of_its_first_start(outputs):
+    def scenes(dataset):
+        return [b.item(str(number), dataset, published=NOON, eo_cloud_cover=0.0) for number in range(6)]
+
+    first, second = replace(outputs, shards_per_cell=5, state_partitions=3), replace(outputs, shards_per_cell=1)
+    deliver(first, items.start_coincident_pairs, "published_items", scenes("sentinel-2-l2a"))
+    deliver(second, items.start_coincident_pairs, "published_items", scenes("sentinel-1-grd"))
+    assert items.coincident_pairs(outputs).count() == 36
+    assert len(list(Path(outputs.root).glob("checkpoints/pairs/state/0/[0-9]*"))) == 3
+
+
 def test_first_lines_are_passed_on_once(outputs):
     lines = b.dump({"one": [b.line(1, name="first"), b.line(1), b.line(1), b.line(2)], "two": [b.line(1)]})
     deliver(outputs, catalogue.start_first_lines, "catalogue_rows", lines[1::-1])
