@@ -9,9 +9,12 @@ import numpy as np
 
 from swathbook.llm.arrays import SortedKeys, offsets_of
 
-# The G statistic that chance gives a feature once in about 3,000 times.
-MIN_EVIDENCE = 13.0
+# The G statistic that chance gives a feature once in a thousand times.
+MIN_EVIDENCE = 10.83
 PENALTY = 1.0
+# Weights shrink toward this share of their naive Bayes value, so that a word keeps some weight of its own even if
+# other words explain all of its examples.
+NAIVE_SHARE = 0.5
 
 
 class Examples(NamedTuple):
@@ -29,10 +32,11 @@ class Examples(NamedTuple):
         """The same rows with one more numeric feature."""
         return self._replace(numbers=np.column_stack([self.numbers, values]))
 
-    def occurrences(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row, and the place among the sorted ``features``, of each of their occurrences."""
+    def occurrences(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted ``features`` as a sparse matrix: rows, columns, and values that give each row unit length."""
         found, places = SortedKeys(features).find(self.present)
-        return np.searchsorted(offsets_of(self.sizes), found, side="right") - 1, places
+        rows = np.searchsorted(offsets_of(self.sizes), found, side="right") - 1
+        return rows, places, np.bincount(rows)[rows] ** -0.5
 
 
 @dataclass(frozen=True)
@@ -46,8 +50,8 @@ class LinearModel:
 
     def predict(self, examples: Examples) -> np.ndarray:
         """The probability of each row."""
-        rows, places = examples.occurrences(self.features)
-        evidence = np.bincount(rows, self.weights[places], len(examples.sizes))
+        rows, places, values = examples.occurrences(self.features)
+        evidence = np.bincount(rows, self.weights[places] * values, len(examples.sizes))
         return sigmoid(evidence + examples.numbers @ self.number_weights + self.bias)
 
 
@@ -59,29 +63,31 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_linear(examples: Examples, labels: np.ndarray) -> LinearModel:
     """Fit boolean labels, on features scaled by their log-count ratios (Wang and Manning, ACL 2012).
 
-    Only features that go with the label beyond chance get a weight. Otherwise the small weights of ordinary words
-    would add up in a long text until they decided its class.
+    Only features that speak for the label beyond chance get a weight. Otherwise the small weights of ordinary words
+    would add up in a long text until they decided its class, and harmless padding could hide anything.
     """
     features, ratios = _telling_features(examples, labels)
-    rows, places = examples.occurrences(features)
+    rows, places, values = examples.occurrences(features)
     means = examples.numbers.sum(axis=0) / max(1, len(labels))
     numbers = np.column_stack([examples.numbers - means, np.ones(len(labels))])
     prior = np.log((labels.sum() + 0.01) / ((~labels).sum() + 1))
 
     def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
         sparse, dense = np.split(weights, [len(features)])
-        margins = np.bincount(rows, (sparse * ratios)[places], len(labels)) + numbers @ dense + prior
+        evidence = np.bincount(rows, ((sparse + NAIVE_SHARE) * ratios)[places] * values, len(labels))
+        margins = evidence + numbers @ dense + prior
         errors = sigmoid(margins) - labels
-        gradient = np.concatenate([np.bincount(places, errors[rows], len(features)) * ratios, errors @ numbers])
+        by_feature = np.bincount(places, errors[rows] * values, len(features))
+        gradient = np.concatenate([by_feature * ratios, errors @ numbers])
         loss = np.sum(np.logaddexp(0, margins) - labels * margins) + PENALTY / 2 * weights @ weights
         return loss, gradient + PENALTY * weights
 
     sparse, dense = np.split(_minimise(loss_and_gradient, len(features) + numbers.shape[1]), [len(features)])
-    return LinearModel(features, sparse * ratios, dense[:-1], prior + dense[-1] - means @ dense[:-1])
+    return LinearModel(features, (sparse + NAIVE_SHARE) * ratios, dense[:-1], prior + dense[-1] - means @ dense[:-1])
 
 
 def _telling_features(examples: Examples, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features of positive rows that pass a G-test against the label, and their log-count ratios."""
+    """The features that a G-test finds more common in positive rows, and their log-count ratios."""
     features, in_positive = np.unique(examples.where(labels).present, return_counts=True)
     others = examples.where(~labels).present
     others.sort()
@@ -93,7 +99,7 @@ def _telling_features(examples: Examples, labels: np.ndarray) -> tuple[np.ndarra
     expected = observed.sum(axis=1, keepdims=True) * class_sizes / max(1, len(labels))
     evidence = 2 * np.sum(observed * np.log(observed.clip(min=1) / expected.clip(min=1e-9)), axis=(0, 1))
     rates = (having + class_sizes / max(1, len(labels))) / (class_sizes + 1)
-    telling = evidence >= MIN_EVIDENCE
+    telling = (evidence >= MIN_EVIDENCE) & (rates[0] > rates[1])
     return features[telling], np.log(rates[0, telling] / rates[1, telling])
 
 

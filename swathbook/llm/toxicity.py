@@ -1,15 +1,16 @@
-"""Toxicity by a classifier chain (Read et al., 2011): each category's model also sees the earlier ones' probabilities."""
+"""Toxicity by a classifier chain (Read et al., 2011): each category's model also sees the earlier probabilities."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from swathbook.llm.arrays import binary_array, list_array, offsets_of, plain_words, utf8, word_hashes
-from swathbook.llm.frames import packed, settle, text_function, unpacked
+from swathbook.llm.frames import packed, text_function, unpacked
 from swathbook.llm.linear import Examples, LinearModel, fit_linear
 
 # Words also count by their first bytes, so that a model learns a stem from some of its inflections.
@@ -53,7 +54,8 @@ def train_chain(
     """
     if not categories or folds < 2:
         raise ValueError("a chain needs at least one category and two folds")
-    examples, targets = _load(_labelled_sample(docs, labels, categories, max_examples), len(categories), max_features)
+    sample = _labelled_sample(docs, labels, categories, max_examples).toLocalIterator()
+    examples, targets = _load(islice(sample, max_examples), len(categories), max_features)
     fold_of = np.arange(len(targets)) % folds
     models = []
     for target in targets.T:
@@ -64,7 +66,7 @@ def train_chain(
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
-    """Add ``category_scores`` (a map), ``toxicity`` (the last category's) and ``toxic``: whether it is above ``threshold``.
+    """Add ``category_scores`` (a map), ``toxicity`` (the last category's) and ``toxic``: above ``threshold``.
 
     Whole texts are scored and nothing is shuffled. A null text, or one without words, scores zero.
     """
@@ -96,7 +98,7 @@ def out_of_fold(examples: Examples, target: np.ndarray, fold_of: np.ndarray) ->
 
 
 def text_features(texts: pa.Array) -> Examples:
-    """The words and stems that each text has, and its style: length, variety of words, share of letters and capitals."""
+    """Each text's words and stems, and its style: length, variety of words, share of letters and capitals."""
     present, styles = [], []
     for text, words in zip(utf8(texts), plain_words(texts)):
         distinct, size = set(words), max(1, len(text))
@@ -112,7 +114,7 @@ def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], size: int) -> DataFrame:
-    """The features and ``targets`` of at most ``size`` distinct texts, in a random but repeatable order."""
+    """The features and ``targets`` of the distinct texts of ``size`` ids, in a random but repeatable order."""
     flags = [F.max(labels[name].cast("int")) > 0 for name in categories]
     drawn = (
         labels.groupBy("doc_id")
@@ -129,17 +131,16 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[st
 
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
     features = text_function(featured, "present binary, numbers array<double>")("text")
-    sample = settle(texts.select(F.xxhash64("text").alias("draw"), "targets", features.alias("features")))
+    sample = texts.select(F.xxhash64("text").alias("draw"), "targets", features.alias("features"))
     agreed = F.array(*(F.max(F.col("targets")[at]) for at in range(len(categories))))
-    distinct = sample.groupBy("draw").agg(agreed.alias("targets")).orderBy("draw").limit(size)
-    once = sample.drop("targets").dropDuplicates(["draw"])
-    return once.join(F.broadcast(distinct), "draw").orderBy("draw").select("features.*", "targets")
+    distinct = sample.groupBy("draw").agg(F.first("features").alias("features"), agreed.alias("targets"))
+    return distinct.orderBy("draw").select("features.*", "targets")
 
 
-def _load(sample: DataFrame, categories: int, max_features: int) -> tuple[Examples, np.ndarray]:
-    """As many whole rows of the sample as fit ``max_features``, fetched one partition at a time."""
+def _load(sample: Iterable[Row], categories: int, max_features: int) -> tuple[Examples, np.ndarray]:
+    """As many whole rows of the sample as fit ``max_features``."""
     present, sizes, numbers, targets = bytearray(), [], [], []
-    for row in sample.toLocalIterator():
+    for row in sample:
         if len(present) + len(row.present) <= 4 * max_features:
             present += row.present
             sizes.append(len(row.present) // 4)

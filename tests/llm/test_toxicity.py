@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -79,10 +81,11 @@ def test_without_positive_labels_nothing_is_rejected(labelled):
 
 
 def test_held_out_precision_and_recall(spark, sample_folder):
-    folder = sample_folder.replace("sf0.01", "sf0.1")
+    folder = str(Path(sample_folder).with_name("sf0.1"))
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     is_held_out = F.pmod(F.xxhash64("text"), 4) == 0
     scored = score_toxicity(docs.where(is_held_out), moderation_chain(docs.where(~is_held_out), labels))
     outcomes = scored.join(labels.selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")
-    hits, flagged, toxic = outcomes.selectExpr("count_if(toxic AND truth)", "count_if(toxic)", "count_if(truth)").first()
+    counts = outcomes.selectExpr("count_if(toxic AND truth)", "count_if(toxic)", "count_if(truth)")
+    hits, flagged, toxic = counts.first()
     assert hits / flagged >= 0.95 and hits / toxic >= 0.85
