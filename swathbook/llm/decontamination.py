@@ -48,7 +48,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Null and empty documents are clean, as all are if the benchmark is empty. Repeated rows get the same result.
     """
     docs = keyed(docs)
-    closest = _matches(docs, benchmark, matching).groupBy(*DOCUMENT_KEY, "item_id").agg(F.min("distance").alias("least"))
+    by_item = _matches(docs, benchmark, matching).groupBy(*DOCUMENT_KEY, "item_id")
+    closest = by_item.agg(F.min("distance").alias("least"))
     match = F.struct("item_id", F.col("least").alias("distance"))
     found = closest.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list(match)).alias("matches"))
     return unpacked(

@@ -5,16 +5,20 @@ from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swathbook.llm.arrays import run_starts
 from swathbook.llm.cross_polytope import CrossPolytopes
 from swathbook.llm.frames import settle
+from swathbook.operators.columns import conform
+from swathbook.operators.ordering import first_rows, top_rows
 
 _SCORES = "query_id long, vec_id long, score double"
+_BUCKETS = "buckets array<long>"
+_PAIRS = pa.schema(dict(query_id="int64", vec_id="int64", score="double", query_row="int64", member_row="int64"))
 _NUMBERS_AT_ONCE = 2_000_000
 
 
@@ -43,18 +47,19 @@ def nearest_neighbours(
     Both tables have an integer ``vec_id`` and an ``embedding``; other columns are ignored. The score is the Euclidean
     distance in double precision, and ties go to the smaller id. A query never finds its own id, nor a vector of
     another length. Rows take no part if their id is null, or their vector is null, zero, or has a null or non-finite
-    component. Rows that share an id count as one, by their least distance. Without queries or vectors there are no rows.
+    component. Rows that share an id count as one, by their least distance. An empty table gives no rows.
     """
     vectors, queries = _usable(vectors), settle(_usable(queries).distinct())
     index = CrossPolytopes.draw(
         _centre(vectors, settings.sample_rows), settings.tables, vectors.count() / settings.bucket_rows, settings.seed
     )
-    probes = _probes_needed(index, vectors, _sample(queries, settings.sample_rows), k, settings.target_recall)
-    members, visitors = _in_buckets(vectors, index, 1), _in_buckets(queries, index, probes)
-    cells = _cells(members, visitors, settings.shard_rows)
+    members = _with_buckets(vectors, index, probes=1)
+    probes = _probes_needed(index, members, _sample(queries, settings.sample_rows), k, settings.target_recall)
+    cells = _cells(members, _with_buckets(queries, index, probes), settings.shard_rows)
 
     def rerank(cell: pa.Table) -> pa.Table:
-        return _nearest(cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"])), k).select([0, 1, 2])
+        nearest = _nearest(cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"])), k)
+        return nearest.drop_columns(["query_row", "member_row"])
 
     return _ranked(cells.groupBy("bucket", "member_shard", "query_shard").applyInArrow(rerank, _SCORES), k)
 
@@ -78,12 +83,12 @@ def _sample(rows: DataFrame, size: int) -> pa.Table:
     return rows.orderBy(F.xxhash64("vec_id"), "vec_id", "embedding").limit(size).toArrow()
 
 
-def _by_length(rows: pa.Table | pa.RecordBatch, column: str = "embedding") -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of vector, the numbers of the rows that have it and their vectors as a matrix."""
-    lengths = pc.list_value_length(rows[column]).to_numpy()
+    lengths = pc.list_value_length(rows["embedding"]).to_numpy()
     for length in np.unique(lengths):
         own = np.flatnonzero(lengths == length)
-        yield own, pc.list_flatten(rows[column].take(own)).to_numpy().astype(float).reshape(-1, length)
+        yield own, pc.list_flatten(rows["embedding"].take(own)).to_numpy().astype(float).reshape(-1, length)
 
 
 def _centre(vectors: DataFrame, sample_rows: int) -> np.ndarray:
@@ -92,34 +97,29 @@ def _centre(vectors: DataFrame, sample_rows: int) -> np.ndarray:
     return np.median(max(matrices, key=len, default=np.zeros((1, 1))), axis=0)
 
 
-def _brute_force(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
-    """The true neighbours of a bounded set of queries, with both vectors, from one scan."""
+def _brute_force(members: DataFrame, queries: pa.Table, k: int) -> DataFrame:
+    """The true neighbours of a bounded set of queries from one scan, with the ``query_row`` and their ``buckets``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nearest = _nearest(queries, pa.table(batch), k)
-            nearest = nearest.set_column(3, "query", queries["embedding"].take(nearest["query_row"]).cast(doubles))
-            nearest = nearest.set_column(4, "embedding", batch["embedding"].take(nearest["member_row"]).cast(doubles))
-            yield from nearest.to_batches()
+            buckets = batch["buckets"].take(nearest["member_row"])
+            yield from nearest.drop_columns("member_row").append_column("buckets", buckets).to_batches()
 
-    doubles = pa.list_(pa.float64())
-    return _ranked(vectors.mapInArrow(scan, f"{_SCORES}, query array<double>, embedding array<double>"), k)
+    scanned = conform(members, _BUCKETS).mapInArrow(scan, f"{_SCORES}, query_row long, {_BUCKETS}")
+    return _ranked(scanned, k)
 
 
-def _probes_needed(index: CrossPolytopes, vectors: DataFrame, queries: pa.Table, k: int, recall: float) -> int:
+def _probes_needed(index: CrossPolytopes, members: DataFrame, queries: pa.Table, k: int, recall: float) -> int:
     """The fewest probes per table that reach the given share of the queries' true neighbours."""
-    truth = _brute_force(vectors, queries, k).toArrow()
-    needed, count = [], 1
-    pending = [
-        (query, index.probes(neighbour, 1))
-        for (_, query), (_, neighbour) in zip(_by_length(truth, "query"), _by_length(truth))
-    ]
-    wanted = ceil(min(recall, 1) * len(truth))
+    truth = _brute_force(members, queries, k).toArrow()
+    homes = np.array(truth["buckets"].to_pylist())
+    wanted, needed, tried = ceil(min(recall, 1) * len(truth)), [], 1
     while len(needed) < wanted:
-        needed, count = [], count * 4
-        for query, homes in pending:
-            for part in _row_blocks(len(query), count * 2 * len(index.centre)):
-                reached = (index.probes(query[part], count) == homes[part]).any(axis=1)
+        needed, tried = [], 4 * tried
+        for own, matrix in _by_length(queries.take(truth["query_row"])):
+            for part in _row_blocks(len(own), tried * 2 * len(index.centre)):
+                reached = (index.probes(matrix[part], tried) == homes[own[part], :, None]).any(axis=1)
                 needed += (reached.argmax(axis=1)[reached.any(axis=1)] + 1).tolist()
     return sorted(needed)[wanted - 1] if wanted else 1
 
@@ -129,8 +129,8 @@ def _row_blocks(rows: int, numbers_per_row: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def _in_buckets(rows: DataFrame, index: CrossPolytopes, probes: int) -> DataFrame:
-    """One copy of each row for each of its first ``probes`` buckets in every table. They are staged uncopied."""
+def _with_buckets(rows: DataFrame, index: CrossPolytopes, probes: int) -> DataFrame:
+    """The rows, staged, with their first ``probes`` ``buckets`` of every table."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,14 +140,14 @@ def _in_buckets(rows: DataFrame, index: CrossPolytopes, probes: int) -> DataFram
                     lists = pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets[0].size)
                     yield batch.take(own[part]).append_column("buckets", lists.cast(pa.list_(pa.int64())))
 
-    with_buckets = settle(rows.mapInArrow(hashed, f"{rows.schema.toDDL()}, buckets array<long>"))
-    return with_buckets.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
+    return settle(rows.mapInArrow(hashed, f"{rows.schema.toDDL()}, {_BUCKETS}"))
 
 
 def _cells(members: DataFrame, visitors: DataFrame, shard_rows: int) -> DataFrame:
     """Both sides together, each cut into shards per bucket and copied so that every two shards meet once."""
     is_query = F.col("is_query")
     both = members.withColumn("is_query", F.lit(False)).union(visitors.withColumn("is_query", F.lit(True)))
+    both = both.withColumn("bucket", F.explode("buckets")).drop("buckets")
     crowded = both.groupBy("bucket").agg(
         F.ceil(F.count_if(~is_query) / shard_rows).alias("member_shards"),
         F.ceil(F.count_if(is_query) / shard_rows).alias("query_shards"),
@@ -166,7 +166,7 @@ def _nearest(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     # The query's own id and repeated ids take places that have to be made up for.
     places = k + 1 + len(member_ids) - len(np.unique(member_ids))
     matrices = {matrix.shape[1]: (own, matrix) for own, matrix in _by_length(members)}
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    found = [_PAIRS.empty_table()]
     for asking, query_matrix in _by_length(queries):
         if query_matrix.shape[1] not in matrices:
             continue
@@ -174,16 +174,11 @@ def _nearest(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
         for part in _row_blocks(len(asking), len(offered)):
             query, member, score = _shortlist(query_matrix[part], matrix, places)
             query, member = asking[part][query], offered[member]
-            order = np.lexsort([member_ids[member], score, query])
-            order = order[query_ids[query[order]] != member_ids[member[order]]]
-            if places > k + 1:
-                by_pair = np.lexsort([member_ids[member[order]], query[order]])
-                order = order[np.sort(by_pair[run_starts(query[order][by_pair], member_ids[member[order]][by_pair])])]
-            order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-            found.append((query[order], member[order], score[order]))
-    query, member, score = map(np.concatenate, zip(*found))
-    columns = [query_ids[query], member_ids[member], score, query, member]
-    return pa.table(columns, ["query_id", "vec_id", "score", "query_row", "member_row"])
+            pairs = pd.DataFrame(dict(zip(_PAIRS.names, [query_ids[query], member_ids[member], score, query, member])))
+            in_order = pairs[pairs.query_id != pairs.vec_id].sort_values(["score", "vec_id"])
+            nearest = in_order.drop_duplicates(["query_row", "vec_id"]).groupby("query_row").head(k)
+            found.append(pa.Table.from_pandas(nearest, _PAIRS, preserve_index=False))
+    return pa.concat_tables(found)
 
 
 def _shortlist(queries: np.ndarray, members: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -203,8 +198,6 @@ def _shortlist(queries: np.ndarray, members: np.ndarray, places: int) -> tuple[n
 
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
-    """Each query's first ``k`` distinct ids. Both steps cut their input down before their shuffles."""
-    pair = Window.partitionBy("query_id", "vec_id").orderBy("score")
-    once = scores.withColumn("copy", F.row_number().over(pair)).where("copy = 1")
-    ranked = once.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", *scores.columns[1:])
+    """Each query's first ``k`` distinct ids."""
+    ranked = top_rows(first_rows(scores, ["query_id", "vec_id"], ["score"]), ["query_id"], ["score", "vec_id"], k)
+    return ranked.select("query_id", F.col("position").alias("rank"), *scores.columns[1:])

@@ -21,7 +21,9 @@ class Tree(NamedTuple):
     leaves: list[float]
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 4, rate: float = 0.3) -> list[Tree]:
+def fit_trees(
+    features: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 4, rate: float = 0.3
+) -> list[Tree]:
     """Trees whose leaves add up to the log odds of the labels; each takes a Newton step on the logistic loss."""
     levels = features.clip(0, LEVELS - 1)
     totals, forest = np.zeros(len(labels)), []

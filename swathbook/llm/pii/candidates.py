@@ -105,7 +105,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def candidates(text: Column) -> Column:
     """The spans of all generators, which may overlap.
 
-    Each has a ``kind``, ``start``, ``end``, whether it is ``certain``, and the text of, ``before`` and ``after`` the ``span``.
+    Each has a ``kind``, ``start``, ``end``, whether it is ``certain``, its text as ``span``, and the text ``before``
+    and ``after`` it.
     """
     proposals = (F.when(text.rlike(generator.needs), _proposals(text, generator)) for generator in GENERATORS)
     return F.flatten(F.array_compact(F.array(*proposals)))

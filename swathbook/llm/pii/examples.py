@@ -84,7 +84,7 @@ _ALPHABETS = {"#": "0123456789", "%": "0123456789abcdef", "~": ["a", "o", "ki",
 
 
 def practice_texts(spark: SparkSession, count: int = 4_000) -> DataFrame:
-    """Always the same ``count`` rows of ``text`` and ``spans``, each with one value that is personal or only looks so."""
+    """Always the same ``count`` rows of ``text`` and ``spans``, each with a value that is personal or looks so."""
 
     def pick(options: Column, purpose: str | Column) -> Column:
         return F.get(options, F.pmod(F.xxhash64("id", F.lit(purpose)), F.size(options)).cast("int"))

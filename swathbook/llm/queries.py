@@ -58,7 +58,8 @@ judged AS (
 covered AS (
   SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id, text ORDER BY n ROWS 2 PRECEDING) AS goes FROM judged),
 runs AS (SELECT *, n - row_number() OVER (PARTITION BY doc_id, text ORDER BY n) AS run FROM covered WHERE goes),
-cuts AS (SELECT doc_id, text, {'start': min(n)::INT, 'end': max(n)::INT + 1} AS cut FROM runs GROUP BY doc_id, text, run),
+cuts AS (
+  SELECT doc_id, text, {'start': min(n)::INT, 'end': max(n)::INT + 1} AS cut FROM runs GROUP BY doc_id, text, run),
 removed AS (SELECT doc_id, text, list(cut ORDER BY cut) AS removed_lines FROM cuts GROUP BY ALL),
 kept AS (
   SELECT doc_id, text, coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (NOT goes), '') AS rest,
@@ -132,7 +133,8 @@ DEDUPLICATED_PASSAGES_SQL = r"""
 WITH docs AS MATERIALIZED (
   SELECT row_number() OVER () AS doc, doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
   FROM documents),
-numbered AS (SELECT doc, doc_id, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM docs),
+numbered AS (
+  SELECT doc, doc_id, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM docs),
 windows AS (
   SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc ORDER BY n ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
   FROM numbered),

@@ -100,11 +100,16 @@ def _leads(texts: DataFrame, size: int, block_words: int, shard_bytes: int) -> D
                 yield _packets(*_earliest(_entries(batch[part], size, block_words)), shards)
 
     def resolve(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.empty((len(_ENTRY), 0), np.int64)
+        # Entries are reduced whenever their number has doubled, which bounds both the memory and the repeated work.
+        known, pending, waiting = np.empty((len(_ENTRY), 0), np.int64), [], 0
         for batch in packets:
-            known, leads = _earliest(np.hstack([known, [batch[name].flatten().to_numpy() for name in _ENTRY]]))
-            yield pa.record_batch(list(leads), _LEAD)
             yield pa.record_batch([batch[name].flatten() for name in _LEAD], _LEAD)
+            if waiting > known.shape[1]:
+                (known, leads), pending, waiting = _earliest(np.hstack([known, *pending])), [], 0
+                yield pa.record_batch(list(leads), _LEAD)
+            pending.append(np.stack([batch[name].flatten().to_numpy() for name in _ENTRY]))
+            waiting += pending[-1].shape[1]
+        yield pa.record_batch(list(_earliest(np.hstack([known, *pending]))[1]), _LEAD)
 
     by_shard = texts.mapInArrow(index, _PACKET).repartition(shards, "shard").groupBy("shard")
     return by_shard.applyInArrow(resolve, ", ".join(f"{name} long" for name in _LEAD)).distinct()

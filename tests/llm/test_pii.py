@@ -67,8 +67,8 @@ def test_the_model_adds_loose_forms_and_leaves_look_alikes(spark, model):
         "a@192.0.2.1": "[EMAIL]",
         "192.0.2.1+12025550143": "[IP][PHONE]",
     }
-    clean = ["Order 20240517 came on 2024-05-17 at 12:30:45.", "ISBN 978-3-16-148410-0", "Look at example.com", "", None]
-    expected |= {text: text for text in clean}
+    clean = ["Order 20240517 came on 2024-05-17 at 12:30:45.", "ISBN 978-3-16-148410-0", "Look at example.com"]
+    expected |= {text: text for text in (*clean, "", None)}
     result = pii.redact(documents(spark, expected), model)
     assert dict(rows_of(result, "text", "redacted_text")) == expected
 
