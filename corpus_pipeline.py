@@ -18,7 +18,10 @@ from swathbook.llm.toxicity import drop_toxic
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain fitted to the labelled documents rejects. Null and empty texts stay, as all do without labels."""
+    """Drop what a chain fitted to the labelled documents rejects.
+
+    Null and empty texts stay, as all texts do if there are no labels.
+    """
     return drop_toxic(docs, moderation_chain(docs, read_table(spark, sf_dir, "labels")))
 
 
