@@ -23,12 +23,14 @@ def orbit_file_match(items: DataFrame) -> DataFrame:
     scenes = stage(scenes.distinct().toDF("platform", "scene_id", "scene_start", "scene_end"))
     precision = F.array_position(F.lit(list(ORBIT_TYPES)), F.col("product_type"))
     merit = F.struct(precision.alias("precision"), "published", "id", "product_type").alias("merit")
-    orbits = stage(timed.where((F.col("dataset") == RADAR_AUXILIARY) & (precision > 0)).select(*_SPAN, merit).distinct())
+    orbits = timed.where((F.col("dataset") == RADAR_AUXILIARY) & (precision > 0))
+    orbits = stage(orbits.select(*_SPAN, merit).distinct())
 
     sides = _by_day(scenes, "scene_start", "scene_end"), _by_day(orbits, "datetime", "end_datetime")
-    covering = balanced_join(*sides, ["platform", PERIOD]).where("datetime <= scene_start AND end_datetime >= scene_end")
     return (
-        covering.select("scene_id", "id", "merit")
+        balanced_join(*sides, ["platform", PERIOD])
+        .where("datetime <= scene_start AND end_datetime >= scene_end")
+        .select("scene_id", "id", "merit")
         .unionByName(scenes.select("scene_id"), allowMissingColumns=True)
         .groupBy("scene_id")
         .agg(F.max("merit").alias("best"), F.count_distinct("id").alias("candidates"))

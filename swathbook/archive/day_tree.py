@@ -31,7 +31,7 @@ class DayTree:
         return constant_table(self.spark, "relative_path string, version string", copies)
 
     def add(self, scans: list[DataFrame], days: DataFrame) -> None:
-        """Write the rows of the pinned ``days``, which have a ``relative_path`` and ``version``, each all or nothing."""
+        """Write the pinned ``days``, which have a ``relative_path`` and ``version``, each all or nothing."""
         scratch, superseded = ScratchFolder(self.spark, f"{self.root}/_incoming"), f"_superseded/{uuid.uuid4().hex}"
         for rows in scans:
             keyed = rows.withColumns({f"_{key}": rows[key] for key in DAY_KEYS})

@@ -13,7 +13,7 @@ that it replaces, and readers are never disturbed.
 import hashlib
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -245,8 +245,7 @@ class SliceTable:
         return [compacted, *(self._commits.folder(version) for version in versions if version not in covered)]
 
     def _newest_entries(self, versions: list[str]) -> DataFrame:
-        log = self.spark.read.schema(self._manifest_schema).parquet(*map(literal_path, self._manifest_folders(versions)))
-        return first_rows(log, self.keys, [F.desc("version")])
+        return first_rows(self._read_manifests(self._manifest_folders(versions)), self.keys, [F.desc("version")])
 
     def _read_back(self, version: str, schema: T.StructType, slices: DataFrame) -> DataFrame:
         """The expected slices and any others that were written, with ``rows_read``, ``folder`` and their summary."""
@@ -266,8 +265,10 @@ class SliceTable:
         return f"{self.root}/data/{VERSION_COLUMN}={version}"
 
     def _log(self, versions: list[str]) -> DataFrame:
-        folders = (literal_path(self._commits.folder(version)) for version in versions)
-        return self.spark.read.schema(self._manifest_schema).parquet(*folders)
+        return self._read_manifests(map(self._commits.folder, versions))
+
+    def _read_manifests(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self._manifest_schema).parquet(*map(literal_path, folders))
 
     def _only(self, rows: DataFrame, slices: DataFrame | None) -> DataFrame:
         return rows if slices is None else restrict(rows, slices, self.keys)

@@ -103,8 +103,8 @@ class DayStore(SliceTable):
         follow from that day alone. Days whose types agree share a write, so a batch takes few however many it has.
         """
         days = pin(self._with_layout_keys(conform(days, "continues boolean"), built))
-        distinct = days.select("layout", "attributes", "continues", "version", "unused_columns").dropDuplicates(["layout"])
-        layouts = [self._layout(day) for day in sorted(distinct.toLocalIterator(), key=lambda day: day.layout)]
+        described = days.select("layout", "attributes", "continues", "version", "unused_columns")
+        layouts = sorted(map(self._layout, described.dropDuplicates(["layout"]).toLocalIterator()))
 
         def save_group(members: list[_DayLayout]) -> DataFrame:
             types = {name: data_type for layout in members for name, data_type in layout.types.items()}
@@ -153,7 +153,8 @@ class DayStore(SliceTable):
     ) -> DataFrame:
         keys, names = list(self.keys), sorted(types)
         new_columns = attributes.spread_attributes(sorted({column for layout in layouts for column in layout.built}))
-        parts = [built.join(days, keys, "left_semi").select(*_LEADING_COLUMNS, *new_columns, *schemas.FOOTPRINT_COLUMNS)]
+        new_rows = built.join(days, keys, "left_semi")
+        parts = [new_rows.select(*_LEADING_COLUMNS, *new_columns, *schemas.FOOTPRINT_COLUMNS)]
         continued = days.where("continues").select(*keys, "generation")
         if not continued.isEmpty():
             parts.append(kept(self.read(continued)).drop("generation").join(continued, keys))

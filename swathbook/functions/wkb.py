@@ -113,7 +113,7 @@ class Outlines(NamedTuple):
 
 
 def decode(geometries: pa.Array) -> Outlines:
-    """Read points, polygons and multipolygons in either byte order. All rows advance together, a header or ring a step."""
+    """Read points, polygons and multipolygons in either byte order. All rows advance together, ring by ring."""
     geometries = geometries.cast(pa.large_binary()).fill_null(b"")
     bounds = np.frombuffer(geometries.buffers()[1], int)[geometries.offset :][: len(geometries) + 1]
     data = geometries.buffers()[2].to_pybytes() + bytes(_POINT_BYTES)

@@ -307,17 +307,9 @@ def project(products: DataFrame, fields: Fields) -> DataFrame:
     return products.select(*fields.values()).toDF(*fields)
 
 
-def stac_items(
-    products: DataFrame,
-    platforms: Platforms,
-    upstream_collections: DataFrame,
-    record_service_url: str = Source.record_url,
-) -> DataFrame:
-    """The complete item of each product that has ``mission``, ``dataset`` and ``file_month``.
-
-    The schema is the same whichever source columns are present. Properties of other missions are null.
-    """
-    fields = {
+def item_fields(platforms: Platforms, record_service_url: str) -> Fields:
+    """All fields of an item. Properties of other missions are null."""
+    return {
         **{name: F.col(name) for name in ("mission", *schemas.FILE_KEYS, "collection")},
         **core_fields(),
         **platform_fields(platforms),
@@ -329,6 +321,13 @@ def stac_items(
         **asset_fields(record_service_url),
         **source_fields(),
     }
+
+
+def stac_items(products: DataFrame, fields: Fields, upstream_collections: DataFrame) -> DataFrame:
+    """The :func:`item_fields` of each product that has ``mission``, ``dataset`` and ``file_month``.
+
+    The schema is the same whichever source columns are present.
+    """
     return project(with_collections(conform(products, schemas.STORED_PRODUCTS), upstream_collections), fields)
 
 
@@ -338,9 +337,10 @@ def foreign_properties(mission: str) -> set[str]:
     return set() if own is None else {name for names in OWN_PROPERTIES.values() for name in names}.difference(own)
 
 
-def of_mission(items: DataFrame, mission: str) -> DataFrame:
-    """One mission's items in that mission's schema, without the properties that only others have."""
-    return items.where(F.col("mission") == mission).drop("mission", *foreign_properties(mission))
+def of_mission(fields: Fields, mission: str) -> Fields:
+    """The fields of one mission's files, without the properties that only others have."""
+    left_out = {"mission", *foreign_properties(mission)}
+    return {name: value for name, value in fields.items() if name not in left_out}
 
 
 def published_name(column: str) -> str:

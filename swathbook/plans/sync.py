@@ -117,9 +117,10 @@ def _changed_days(archive: Archive, files: DataFrame, names: DataFrame, whole_ye
 
 def _with_files_and_artifacts(archive: Archive, days: DataFrame, files: DataFrame) -> DataFrame:
     """Each day with its file's ``source_key`` and its number of ``stored_rows``; either is null if there is none."""
+    sources = files.select(*DAY_KEYS, "generation", "no_id_column", F.col("file_key").alias("source_key"))
     return (
         days.select(*DAY_KEYS, archive.tables.platforms.mission().alias("mission"))
-        .join(files.select(*DAY_KEYS, "generation", "no_id_column", F.col("file_key").alias("source_key")), _DAY, "left")
+        .join(sources, _DAY, "left")
         .join(archive.days.days().select(*DAY_KEYS, F.col("row_count").alias("stored_rows")), _DAY, "left")
     )
 

@@ -90,7 +90,7 @@ def test_streamed_days_keep_their_own_types(make_archive, outputs):
 
 def test_old_and_repeated_pieces_change_no_adopted_or_backfilled_day(make_archive, outputs):
     first, second, third = (
-        b.piece(number, b.file_key(), b.csv_text([b.line(number), b.line(1, name="later line")])) for number in (1, 2, 3)
+        b.piece(number, b.file_key(), b.csv_text([b.line(number), b.line(1, name="later")])) for number in (1, 2, 3)
     )
     outdated = b.piece(4, b.file_key(day="20240502", generation="20240601"), b.csv_text([b.line(8)]))
     archive = make_archive(landed_csv=[first, second], day_products=[b.stored(9, day="20240502")])
