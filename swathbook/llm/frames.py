@@ -74,7 +74,10 @@ def settle(rows: DataFrame) -> DataFrame:
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[str | Column], Column]:
-    """A column function that hands whole texts to ``compute``, about ``slice_bytes`` of them at a time."""
+    """A column function that hands whole texts to ``compute``, about ``slice_bytes`` of them at a time.
+
+    Bytes that are not UTF-8, which Spark lets pass in a string, arrive as U+FFFD.
+    """
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -82,7 +85,8 @@ def text_function(
                 yield compute(texts[part])
 
     # Otherwise Spark runs the function a second time for a filter on its result.
-    return F.arrow_udf(in_slices, returns).asNondeterministic()
+    function = F.arrow_udf(in_slices, returns).asNondeterministic()
+    return lambda text: function(F.make_valid_utf8(text))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -20,6 +20,7 @@ _SCORES = "query_id long, vec_id long, score double"
 _BUCKETS = "buckets array<long>"
 _PAIRS = pa.schema(dict(query_id="int64", vec_id="int64", score="double", query_row="int64", member_row="int64"))
 _NUMBERS_AT_ONCE = 2_000_000
+_WIDENING = 8
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,8 @@ def nearest_neighbours(
     distance in double precision, and ties go to the smaller id. A query never finds its own id, nor a vector of
     another length. Rows take no part if their id is null, or their vector is null, zero, or has a null or non-finite
     component. Rows that share an id count as one, by their least distance. An empty table gives no rows.
+
+    A query whose buckets hold fewer than ``k`` vectors probes further, until it has ``k`` or all that there are.
     """
     vectors, queries = _usable(vectors), settle(_usable(queries).distinct())
     index = CrossPolytopes.draw(
@@ -55,13 +58,13 @@ def nearest_neighbours(
     )
     members = _with_buckets(vectors, index, probes=1)
     probes = _probes_needed(index, members, _sample(queries, settings.sample_rows), k, settings.target_recall)
-    cells = _cells(members, _with_buckets(queries, index, probes), settings.shard_rows)
 
-    def rerank(cell: pa.Table) -> pa.Table:
-        nearest = _nearest(cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"])), k)
-        return nearest.drop_columns(["query_row", "member_row"])
-
-    return _ranked(cells.groupBy("bucket", "member_shard", "query_shard").applyInArrow(rerank, _SCORES), k)
+    found = _search(members, _with_buckets(queries, index, probes), k, settings.shard_rows)
+    while probes < index.buckets_per_table and not (queries := _left_short(queries, found, members, k)).isEmpty():
+        probes *= _WIDENING
+        further = _search(members, _with_buckets(queries, index, probes), k, settings.shard_rows)
+        found = found.join(further, "query_id", "left_anti").union(further)
+    return found
 
 
 def measure_recall(
@@ -143,6 +146,31 @@ def _with_buckets(rows: DataFrame, index: CrossPolytopes, probes: int) -> DataFr
     return settle(rows.mapInArrow(hashed, f"{rows.schema.toDDL()}, {_BUCKETS}"))
 
 
+def _search(members: DataFrame, visitors: DataFrame, k: int, shard_rows: int) -> DataFrame:
+    """The nearest members in each visiting query's buckets, ranked and staged."""
+
+    def rerank(cell: pa.Table) -> pa.Table:
+        nearest = _nearest(cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"])), k)
+        return nearest.drop_columns(["query_row", "member_row"])
+
+    cells = _cells(members, visitors, shard_rows).groupBy("bucket", "member_shard", "query_shard")
+    return settle(_ranked(cells.applyInArrow(rerank, _SCORES), k))
+
+
+def _left_short(queries: DataFrame, found: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The queries that have found fewer than ``k`` although there are more vectors of their length."""
+    length = F.size("embedding").alias("length")
+    counts = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("found"))
+    short = queries.select("*", length).join(counts, "vec_id", "left").where(F.coalesce("found", F.lit(0)) < k)
+    return settle(
+        short.join(members.groupBy(length).agg(F.count("*").alias("all")), "length")
+        .join(members.groupBy("vec_id", length).agg(F.count("*").alias("own")), ["vec_id", "length"], "left")
+        .fillna(0, ["found", "own"])
+        .where(F.col("found") < F.col("all") - F.col("own"))
+        .select(*queries.columns)
+    )
+
+
 def _cells(members: DataFrame, visitors: DataFrame, shard_rows: int) -> DataFrame:
     """Both sides together, each cut into shards per bucket and copied so that every two shards meet once."""
     is_query = F.col("is_query")

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from swathbook.llm.arrays import binary_array, list_array, offsets_of, slices
 from swathbook.llm.frames import packed, text_function, unpacked
-from swathbook.llm.piece_model import NO_PIECE, Lattice, PieceModel, Words, empty_prefixes, split_words, utf8_sizes
+from swathbook.llm.piece_model import (
+    LONG_WORD,
+    NO_PIECE,
+    Lattice,
+    PieceModel,
+    Words,
+    empty_prefixes,
+    split_words,
+    utf8_sizes,
+)
 
 # Each distinct word of a slice is searched once, so larger slices trade memory for time.
 SLICE_BYTES = 8 * 1024**2
@@ -78,7 +87,9 @@ def _best_paths(model: PieceModel, words: Words) -> np.ndarray:
     lengths = np.diff(words.offsets)
     last_piece, backpointer = np.empty((2, len(words.characters)), np.int32)
     chosen = np.full(len(words.characters), NO_PIECE, np.int32)
-    for length in np.unique(lengths):
+    for _, span in words.long_words():
+        chosen[span] = lattice.best_path(words.characters[span])
+    for length in np.unique(lengths[lengths <= LONG_WORD]):
         starts = words.offsets[:-1][lengths == length]
         frontier = empty_prefixes(len(starts))
         for position in range(length):

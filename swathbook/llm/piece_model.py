@@ -7,9 +7,10 @@ infinity, so one search gives both kinds of model the ids that they were trained
 """
 
 import os
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import cache, lru_cache, reduce
 from itertools import chain, pairwise
 from math import inf
 from pathlib import Path
@@ -20,14 +21,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from swathbook.llm.arrays import MULTIPLIER, SortedKeys, binary_array, offsets_of, utf8
+from swathbook.llm.arrays import MULTIPLIER, SortedKeys, binary_array, offsets_of, utf8, window_hashes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 NO_PIECE = -1
+# Longer words are too rare to advance in company, and a NumPy call for each of their characters would be slow.
+LONG_WORD = 64
 
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 1_000_003
+_CHARACTERS_AT_ONCE = 50_000
 
 
 @dataclass(frozen=True)
@@ -153,6 +157,11 @@ class Words(NamedTuple):
     sequence: np.ndarray
     bounds: np.ndarray
 
+    def long_words(self) -> Iterator[tuple[int, slice]]:
+        """Each distinct word of more than ``LONG_WORD`` characters, with its place in ``characters``."""
+        for word in np.flatnonzero(np.diff(self.offsets) > LONG_WORD):
+            yield word, slice(self.offsets[word], self.offsets[word + 1])
+
 
 def split_words(model: PieceModel, texts: pa.Array) -> Words:
     """Normalise texts by the model's rules and cut them between any two bytes that no piece has side by side."""
@@ -207,7 +216,7 @@ class Lattice:
         self._model = model
         self._unknown = model.processor.unk_id()
         self._keys = SortedKeys(model.hashes[model.matchable])
-        self._longest = model.lengths[model.matchable].max()
+        self._longest = int(model.lengths[model.matchable].max())
         self._shifts = np.uint64(MULTIPLIER) ** model.lengths.astype(np.uint64)
         self._verdicts = np.full(_REMEMBERED_PAIRS, -1)
 
@@ -239,6 +248,42 @@ class Lattice:
         )
         return advanced, width - starts
 
+    def best_path(self, characters: np.ndarray) -> np.ndarray:
+        """The same search for a single long word: for each character the piece that ends with it, if one does."""
+
+        @cache
+        def may_follow(left: int, right: int) -> bool:
+            return not self._model.merges or self._may_follow(np.array([left]), np.array([right]))[0]
+
+        scores, last_piece = self._model.scores, np.empty(len(characters), np.int32)
+        recent = deque([(0.0, NO_PIECE)], maxlen=self._longest)
+        for end, endings in enumerate(self._endings(characters)):
+            score, _, piece = max(
+                (before + scores.item(piece), length, piece)
+                for length, (piece, (before, previous)) in enumerate(zip(endings, recent))
+                if piece != NO_PIECE and may_follow(previous, piece)
+            )
+            recent.appendleft((score, piece))
+            last_piece[end] = piece
+
+        chosen, end = np.full(len(characters), NO_PIECE, np.int32), len(characters) - 1
+        while end >= 0:
+            piece = chosen[end] = last_piece[end]
+            end -= 1 if piece == self._unknown else self._model.lengths[piece]
+        return chosen
+
+    def _endings(self, characters: np.ndarray) -> Iterator[list[int]]:
+        """For each character, the piece of every length from one that ends with it."""
+        for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
+            overlap = min(start, self._longest)
+            values = characters[start - overlap : start + _CHARACTERS_AT_ONCE] + np.uint64(1)
+            pieces = np.full((len(values), self._longest), NO_PIECE)
+            pieces[:, 0] = self._unknown
+            for further in range(self._longest):
+                found, places = self._keys.find(window_hashes(values, further + 1))
+                pieces[found + further, further] = self._model.matchable[places]
+            yield from pieces[overlap:].tolist()
+
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging leaves each pair of pieces as it is. Verdicts are remembered, as few pairs are common."""
         size = len(self._model.scores)

@@ -61,8 +61,8 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
-    docs = packed(docs, doc_id=F.col("doc_id").cast("long"))
-    texts = docs.select("doc_id", "row.text").dropna()
+    docs = packed(docs, doc_id=F.col("doc_id").cast("long"), text=F.make_valid_utf8("text"))
+    texts = docs.select("doc_id", "text").dropna()
     leads = with_salt(settle(_leads(texts, min_words, block_words, shard_bytes)), "doc_id")
     blocks = settle(_wanted_blocks(texts, leads, min_words, block_words))
     fetched = join_salted(leads, blocks, ["source_id", "block"])
@@ -74,9 +74,9 @@ def remove_repeated_passages(
             for part in slices(byte_lengths(own) + byte_lengths(reference), SLICE_BYTES):
                 yield pa.array(map(partial(_parse, size=min_words), utf8(own[part]), utf8(reference[part])), _PARSED)
 
-    spans = F.col("parsed.spans")
+    with_references, spans = docs.drop("text").join(references, "doc_id", "left"), F.col("parsed.spans")
     return unpacked(
-        docs.join(references, "doc_id", "left").withColumn("parsed", parse("row.text", "reference")),
+        with_references.withColumn("parsed", parse(F.make_valid_utf8("row.text"), "reference")),
         text=F.coalesce("parsed.text", "row.text"),
         n_words=F.col("parsed.words"),
         n_removed=F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"]).cast("long"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swathbook.llm.arrays import offsets_of
 from swathbook.llm.frames import packed, text_function, unpacked
-from swathbook.llm.piece_model import Lattice, PieceModel, Words, empty_prefixes, split_words, utf8_sizes
+from swathbook.llm.piece_model import NO_PIECE, Lattice, PieceModel, Words, empty_prefixes, split_words, utf8_sizes
 
 # One trie holds the distinct pre-tokens of this much text.
 SLICE_BYTES = 8 * 1024**2
@@ -38,14 +38,18 @@ def _terminal_counts(model: PieceModel, words: Words) -> np.ndarray:
     """
     lattice = Lattice(model)
     terminal = np.zeros(len(words.offsets) - 1, np.int64)
-    word, at, node = np.arange(len(terminal)), words.offsets[:-1], np.zeros(len(terminal), np.int64)
+    for word, span in words.long_words():
+        terminal[word] = _tokens_of(model, lattice.best_path(words.characters[span]), words.characters[span]).sum()
+
+    word = np.flatnonzero(terminal == 0)
+    at, node = words.offsets[word], np.zeros_like(word)
     level, counts = empty_prefixes(1), np.zeros((1, 1), np.int32)
     while len(word):
         edges, node = np.unique(node * _CODE_POINTS + words.characters[at], return_inverse=True)
         parents, characters = np.divmod(edges, _CODE_POINTS)
         level, backpointers = lattice.advance(level.take(parents), characters.astype(np.uint32))
 
-        added = np.where(level.pieces[:, -1] == model.processor.unk_id(), utf8_sizes(characters), 1)
+        added = _tokens_of(model, level.pieces[:, -1], characters)
         own = (counts[parents, -backpointers] + added).astype(np.int32)
         counts = np.column_stack([counts[parents], own])[:, -level.pieces.shape[1] :]
 
@@ -53,3 +57,8 @@ def _terminal_counts(model: PieceModel, words: Words) -> np.ndarray:
         terminal[word[ends]] = own[node[ends]]
         word, at, node = word[~ends], at[~ends] + 1, node[~ends]
     return terminal
+
+
+def _tokens_of(model: PieceModel, pieces: np.ndarray, last_characters: np.ndarray) -> np.ndarray:
+    """One for a piece, but one for each byte of a character that the model lacks."""
+    return np.where(pieces == model.processor.unk_id(), utf8_sizes(last_characters), pieces != NO_PIECE)

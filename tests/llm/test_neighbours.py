@@ -68,6 +68,13 @@ def test_a_crowded_bucket_is_sharded_and_ties_go_to_the_smaller_id(spark):
     assert [row for row in whole if row[0] == 6] == [(6, 1, 0, 0.0), (6, 2, 2, 0.0), (6, 3, 4, 0.0)]
 
 
+@pytest.mark.parametrize("size", [8, 200])
+def test_every_query_gets_ten_neighbours_or_all_that_there_are(spark, size):
+    vectors = table(spark, VECTORS, enumerate(np.random.default_rng(1).normal(size=(size, 32)).tolist()))
+    found = nearest_neighbours(vectors, vectors, settings=IndexSettings(tables=1, target_recall=0))
+    assert rows_of(found.groupBy("query_id").count()) == [(query_id, min(10, size - 1)) for query_id in range(size)]
+
+
 def test_odd_vectors_take_no_part_and_repeated_ids_count_once(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 3.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-4.0, 0.0])]

@@ -49,6 +49,14 @@ def test_an_operator_returns_every_row_and_column(spark, sample_folder, name):
     assert list(result.select(*RESULT_NAMES).first()).count("kept") == len(RESULT_NAMES) - 1
 
 
+@pytest.mark.parametrize("name", ["encode", "passages", "leaks"])
+def test_bytes_that_are_not_utf8_stop_nothing(spark, sample_folder, name):
+    # Made up: a text with a stray byte, after words that it shares with another.
+    text = F.concat(F.lit("word " * 13), F.col("id").cast("string"), F.lit(b"\xff").cast("string"))
+    docs = spark.range(2).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert len(OPERATORS[name](spark, docs, sample_folder).collect()) == 2
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_keeps_odd_rows_and_all_columns(spark, sample_folder, name, stage):
     docs = with_columns(documents(spark, ROWS), WORKING_NAMES + RESULT_NAMES)

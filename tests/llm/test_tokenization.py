@@ -19,7 +19,8 @@ TEXTS = [
     "  two spaces\tand a tab\r\n",
     "naïve 東京 🦦 \x00 <s> <0x41>",
     "def f(x):\n" + " " * 47 + "return x ** 2  # " + "=" * 75,
-    "ab" * 1500,
+    "x" + "a" * 120_000,
+    "".join(random.Random(1).choices("ACGT", k=60_000)),
     "word " * 100_000,
     " ",
     "",
@@ -72,6 +73,7 @@ def test_a_unigram_model_gets_its_highest_scoring_path(spark, tmp_path):
     scores = {text: -chance.randrange(256, 4096) / 256 for text in sorted(pieces)}
     unigram = load_model(write_unigram_model(tmp_path / "unigram.model", scores))
     texts = ["".join(chance.choices("  aabbccéx", k=chance.randrange(40))) for _ in range(300)]
+    texts += ["".join(chance.choices(" aabbccé", k=length)) for length in range(60, 200, 7)]
 
     expected = unigram.processor.encode(texts)
     assert unigram.merges is None
