@@ -1,6 +1,6 @@
 """From raw documents to token ids: drop toxic texts, repeated lines, near duplicates and benchmark leaks, then encode.
 
-A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and ``benchmark`` tables.
+A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``documents``, ``labels`` and ``benchmark``.
 All but the last return the columns that they were given.
 """
 
@@ -18,11 +18,12 @@ from swathbook.llm.toxicity import drop_toxic
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain fitted to the labelled documents rejects.
+    """Drop what a chain fitted to the folder's labelled documents rejects.
 
     Null and empty texts stay, as all texts do if there are no labels.
     """
-    return drop_toxic(docs, moderation_chain(docs, read_table(spark, sf_dir, "labels")))
+    chain = moderation_chain(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, chain)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
