@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swathbook.analytics.datasets import RADAR_SINGLE_LOOK, scenes_of
 from swathbook.functions import boxes
-from swathbook.functions.times import DAY, MONTH, elapsed, micros, micros_between, shifted, time_slice
+from swathbook.functions.times import DAY, MONTH, elapsed, shifted, time_slice
 from swathbook.operators.components import spanning_forest, with_components
 from swathbook.operators.joins import Grid
 from swathbook.operators.ordering import running
