@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swathbook.archive.slices import ConcurrentChange
 from swathbook.archive.stores import MonthlyFiles
 from swathbook.archive.versions import Snapshots
 from swathbook.functions.names import path_of_uri
@@ -57,13 +58,15 @@ class PublicFolder:
 
         The release is committed before the first file moves, and each file arrives by a single rename.
         """
-        before = self.manifest()
+        read_at, before = self._releases.committed(), self.manifest()
         with self._releases.replacing() as release:
             incoming = write(f"{release}/incoming").select(*before.columns)
             outgoing = before.join(months, list(FILE_KEYS), "left_semi")
             moves = outgoing.select("object_key", F.lit(True).alias("was_public"))
             moves.join(incoming.select("object_key"), "object_key", "full").write.parquet(f"{release}/moves")
             before.join(months, list(FILE_KEYS), "left_anti").unionByName(incoming).write.parquet(f"{release}/manifest")
+            if self._releases.committed() != read_at:
+                raise ConcurrentChange(f"another run has released to {self.folder}")
         self.finish()
 
     def finish(self) -> None:

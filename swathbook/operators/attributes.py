@@ -5,6 +5,7 @@ The functions work on the result of :func:`with_attributes`.
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,9 +140,11 @@ def plan_columns(
 
 def spread_attributes(columns: Collection[AttributeColumn]) -> list[Column]:
     """The planned columns as a projection. Unlike a pivot, it needs no shuffle."""
+    return list(map(_attribute_value, columns))
+
+
+@lru_cache(maxsize=1_000)
+def _attribute_value(column: AttributeColumn) -> Column:
     # The lambda keeps this wide projection out of whole-stage code, which would be too long for the JVM to compile.
     values = F.map_filter("attributes", lambda _, value: F.isnotnull(value))
-    return [
-        typed_value(F.try_element_at(values, F.lit(column.attribute)), column.data_type).alias(column.name)
-        for column in columns
-    ]
+    return typed_value(F.try_element_at(values, F.lit(column.attribute)), column.data_type).alias(column.name)

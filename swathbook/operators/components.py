@@ -48,14 +48,18 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def spanning_forest(links: DataFrame) -> DataFrame:
-    """Fewer links ``(a, b)`` that connect the same nodes: within each batch, one to a node. Nothing is shuffled."""
+    """Fewer links ``(a, b)`` that connect the same nodes: within each batch, one to a node.
+
+    They are staged, because a task that is run again may batch its links otherwise, and half of each of two forests
+    need not connect anything.
+    """
 
     def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             nodes, roots = least_connected(*batch.to_numpy().T)
             yield pd.DataFrame({"a": nodes, "b": roots})[nodes != roots]
 
-    return links.mapInPandas(reduce_batches, links.schema)
+    return stage(links.mapInPandas(reduce_batches, links.schema))
 
 
 def _staged_links(links: DataFrame) -> DataFrame:

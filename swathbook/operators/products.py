@@ -1,10 +1,10 @@
 """Typed product rows from catalogue lines and product records.
 
 Both sources are first flattened to the same text columns. After the join each value is taken from one of
-them and converted once.
+them and converted once. The expressions take thousands of calls into the JVM to declare, so they are cached.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,7 @@ def _is_algorithm(text: Column, algorithm: str) -> Column:
     return text.rlike(rf"(?i)\A{algorithm}\z")
 
 
+@cache
 def _csv_values() -> dict[str, Column]:
     as_written = ("name", "content_start", "content_end", "content_length", "ingestion_date", "modification_date")
     return {
@@ -41,6 +42,7 @@ def _csv_values() -> dict[str, Column]:
     }
 
 
+@cache
 def _record_values() -> dict[str, Column]:
     checksums = object_list(F.col("record.Checksum"), "Value string, Algorithm string")
     assets = object_list(F.col("record.Assets"), "Type string, DownloadLink string")
@@ -109,16 +111,22 @@ def lookup_sources(listed: DataFrame, records: DataFrame) -> DataFrame:
     return joined.select("file_key", "id", found_by.alias("found_by"), "page_id")
 
 
+@cache
+def _footprint_candidates() -> tuple[Column, Column]:
+    """The footprint from the GeoJSON and, only where that is none, those from the two texts."""
+    from_geojson = geojson_footprint(
+        F.col("record.GeoFootprint.type"), without_seals(F.col("record.GeoFootprint.coordinates"))
+    )
+    texts = F.array(geography_wkt(F.col("record.Footprint")), "bbox_wkt")
+    return from_geojson, F.when(F.isnull("_from_geojson"), F.transform(texts, wkt_footprint))
+
+
 def with_footprints(rows: DataFrame) -> DataFrame:
     """Add ``geometry`` and ``bbox`` from the best well-formed footprint of rows that have a ``record``.
 
     ``taken_from`` names it: the record's GeoJSON, its footprint text, the CSV's box, or none.
     """
-    from_geojson = geojson_footprint(
-        F.col("record.GeoFootprint.type"), without_seals(F.col("record.GeoFootprint.coordinates"))
-    )
-    texts = F.array(geography_wkt(F.col("record.Footprint")), "bbox_wkt")
-    from_texts = F.when(F.isnull("_from_geojson"), F.transform(texts, wkt_footprint))
+    from_geojson, from_texts = _footprint_candidates()
     sources = {"geojson": F.col("_from_geojson"), "wkt": F.get("_from_texts", 0), "csv": F.get("_from_texts", 1)}
     geometry_type = F.col("_footprint.type")
     return (

@@ -4,6 +4,7 @@ The expressions read the columns of :data:`swathbook.schemas.STORED_PRODUCTS` an
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,6 +104,7 @@ def _is_optical_image() -> Column:
     return F.startswith("product_type", F.lit("S2MSI"))
 
 
+@cache
 def core_fields() -> Fields:
     """What every STAC item has: its id, footprint and times."""
     extensions = {
@@ -150,6 +152,7 @@ def platform_fields(platforms: Platforms) -> Fields:
     }
 
 
+@cache
 def product_fields() -> Fields:
     """The product type and how soon after sensing it is promised."""
     codes = {
@@ -166,6 +169,7 @@ def product_fields() -> Fields:
     }
 
 
+@cache
 def processing_fields() -> Fields:
     """To which level, when, where and with which software the product was processed."""
     product_type, stored_version = F.col("product_type"), F.col("processor_version")
@@ -191,6 +195,7 @@ def processing_fields() -> Fields:
     }
 
 
+@cache
 def radar_fields() -> Fields:
     """The radar's mode, polarisations and beams, and when the satellite last crossed the equator northwards."""
     has_mode = F.isnotnull("operational_mode")
@@ -209,6 +214,7 @@ def radar_fields() -> Fields:
     return {name: _by_mission({RADAR: value}) for name, value in fields.items()}
 
 
+@cache
 def optical_fields() -> Fields:
     """Cloud cover, tile and ground resolution."""
     cloud_cover = F.col("cloud_cover")
@@ -221,6 +227,7 @@ def optical_fields() -> Fields:
     }
 
 
+@cache
 def acquisition_fields() -> Fields:
     """The datatake that a product was cut from."""
     return {
@@ -246,6 +253,7 @@ def asset_fields(record_service_url: str = Source.record_url) -> Fields:
     }
 
 
+@cache
 def source_fields() -> Fields:
     """What STAC has no place for, kept under ``source:`` so that nothing is lost."""
     kept = (
@@ -264,6 +272,7 @@ def source_fields() -> Fields:
     }
 
 
+@cache
 def _derived_collection() -> Column:
     product_type = F.col("product_type")
 

@@ -1,7 +1,6 @@
 """Computing an intermediate result once, in a way that survives the loss of executors."""
 
 import tempfile
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -37,8 +36,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, which goes when the application ends."""
+    return f"{ScratchFolder(spark, shared_folder(spark)).path}/{purpose}"
 
 
 def stage(rows: DataFrame) -> DataFrame:

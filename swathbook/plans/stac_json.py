@@ -9,12 +9,14 @@ from swathbook.archive.versions import Snapshots
 from swathbook.functions import boxes, wkb
 from swathbook.functions.times import iso_text
 from swathbook.operators import stac
+from swathbook.operators.columns import empty_table
 from swathbook.schemas import FILE_KEYS
 from swathbook.sources.filesystem import literal_path
 
 log = logging.getLogger(__name__)
 
 _TIMES = ("datetime", "end_datetime", "published", "updated")
+_LINES = "item_json string, dataset string, file_month string"
 _LISTS = ("instruments", "sar_polarizations")
 
 
@@ -32,8 +34,10 @@ def export_items(items: DataFrame, target: Snapshots) -> DataFrame:
 
     if left_out := target.spark.read.parquet(literal_path(f"{folder}/left_out")).agg(F.sum("count")).first()[0]:
         log.warning("left out %d row(s) without an id or a time; see %s/left_out", left_out, folder)
-    reader = target.spark.read.schema("item_json string, dataset string, file_month string")
-    written = reader.text(literal_path(f"{folder}/items"))
+    if target.files.glob(f"{folder}/items", "*=*"):
+        written = target.spark.read.schema(_LINES).text(literal_path(f"{folder}/items")).fillna("", list(FILE_KEYS))
+    else:
+        written = empty_table(target.spark, _LINES)
     return written.select(*FILE_KEYS, F.get_json_object("item_json", "$.id").alias("id"), "item_json")
 
 

@@ -14,7 +14,7 @@ from swathbook.sources.tables import Tables
 def _index_table(spark: SparkSession, folder: str, table: str, base_url: str) -> DataFrame:
     archive = new_archive(spark, folder)
     target = archive.snapshots("index")
-    index.build_index(archive.published.files(), target, base_url)
+    index.build_index(archive.files(), target, base_url)
     return index.read_index(target, table)
 
 

@@ -189,12 +189,14 @@ def publish_resume(spark: SparkSession, folder: str, today: date = TODAY, start:
 
 def daily_refresh(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Run the daily job, and describe the files that it wrote."""
-    return refresh.daily_refresh(new_archive(spark, folder), today).report.select(*_REFRESH_COLUMNS, "last_datetime")
+    archive = new_archive(spark, folder, ignored=EARLIER_PUBLICATIONS)
+    return refresh.daily_refresh(archive, today).report.select(*_REFRESH_COLUMNS, "last_datetime")
 
 
 def monthly_refresh(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Run the monthly job, and describe the files that it wrote."""
-    return refresh.monthly_refresh(new_archive(spark, folder), today).report.select(*_REFRESH_COLUMNS, "last_updated")
+    archive = new_archive(spark, folder, ignored=EARLIER_PUBLICATIONS)
+    return refresh.monthly_refresh(archive, today).report.select(*_REFRESH_COLUMNS, "last_updated")
 
 
 def progressive_map_layout(spark: SparkSession, folder: str) -> DataFrame:
