@@ -1,36 +1,26 @@
 """The sliced tables of an archive: day artifacts, ID tables and published monthly files."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 from functools import cached_property, partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from swathbook import schemas
-from swathbook.archive.slices import VERSION_COLUMN, SliceTable
+from swathbook.archive.day_layouts import LEADING_COLUMNS, DayLayout, day_layout, write_groups
+from swathbook.archive.slices import SliceTable
 from swathbook.functions import boxes, wkb
 from swathbook.functions.names import dataset_mission
 from swathbook.functions.times import month_of_day
 from swathbook.operators import attributes, changes, products
-from swathbook.operators.columns import compatible_groups, conform, constant_table, portable_names, quoted
+from swathbook.operators.columns import conform, constant_table, quoted
 from swathbook.operators.listings import data_files
 from swathbook.operators.staging import pin, side_by_side
 
-_LEADING_COLUMNS = (*schemas.ORIGIN_COLUMNS, *schemas.PRODUCT_COLUMNS)
 _DAY_NOTES = ("generation", "source_key", "source_md5s", "source_modified", "mission", "unused_columns")
 
 
-class _DayLayout(NamedTuple):
-    """A day's attribute columns: the ``types`` of all by name, and the plan for those that its new rows fill."""
-
-    key: int
-    types: dict[str, str]
-    built: list[attributes.AttributeColumn]
-
-
 class DayStore(SliceTable):
     """The typed products, one slice per platform and sensing day. Of adopted days, the newest generation counts."""
 
@@ -106,15 +96,14 @@ class DayStore(SliceTable):
         described = days.select("layout", "attributes", "continues", "version", "unused_columns")
         layouts = sorted(map(self._layout, described.dropDuplicates(["layout"]).toLocalIterator()))
 
-        def save_group(members: list[_DayLayout]) -> DataFrame:
+        def save_group(members: list[DayLayout]) -> DataFrame:
             types = {name: data_type for layout in members for name, data_type in layout.types.items()}
             unused = [(layout.key, sorted(types.keys() - layout.types.keys())) for layout in members]
             notes = constant_table(self.spark, "layout bigint, unused_columns array<string>", unused)
             own = pin(days.drop("attributes", "unused_columns").join(notes, "layout"))
             return self.save(self._group_rows(built, own, members, types, kept), own, job, run_date, read_at)
 
-        groups = [[layouts[at] for at in group] for group in compatible_groups([layout.types for layout in layouts])]
-        manifests = side_by_side(self.spark, [partial(save_group, group) for group in groups])
+        manifests = side_by_side(self.spark, [partial(save_group, group) for group in write_groups(layouts)])
         return reduce(DataFrame.unionByName, manifests) if manifests else self.manifest().limit(0)
 
     def _with_layout_keys(self, days: DataFrame, built: DataFrame) -> DataFrame:
@@ -128,39 +117,30 @@ class DayStore(SliceTable):
             .withColumn("layout", F.xxhash64("attributes", "continues", "schema_id", "unused_columns"))
         )
 
-    def _layout(self, day: Row) -> _DayLayout:
-        reserved = [*_LEADING_COLUMNS, *schemas.FOOTPRINT_COLUMNS, "sensing_month", VERSION_COLUMN]
-        built = attributes.plan_columns(dict(day.attributes or ()), reserved, schemas.STANDARD_ATTRIBUTES)
+    def _layout(self, day: Row) -> DayLayout:
         stored = (self._schema(day.version) if day.version else self._adopted.schema) if day.continues else ()
-        left_out = {*reserved, *(day.unused_columns or ())}
-        types = {field.name: field.dataType.simpleString() for field in stored if field.name not in left_out}
-
-        # A new attribute that differs from a stored column only by case must not take its name.
-        new_names = portable_names((column.name for column in built if column.name not in types), types)
-        built = [replace(column, name=new_names.get(column.name, column.name)) for column in built]
-        for column in built:
-            agrees = types.get(column.name, column.data_type) == column.data_type
-            types[column.name] = column.data_type if agrees else attributes.TEXT
-        return _DayLayout(day.layout, types, [replace(column, data_type=types[column.name]) for column in built])
+        used = (field for field in stored if field.name not in (day.unused_columns or ()))
+        stored_types = {field.name: field.dataType.simpleString() for field in used}
+        return day_layout(day.layout, dict(day.attributes or ()), stored_types)
 
     def _group_rows(
         self,
         built: DataFrame,
         days: DataFrame,
-        layouts: list[_DayLayout],
+        layouts: list[DayLayout],
         types: dict[str, str],
         kept: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         keys, names = list(self.keys), sorted(types)
         new_columns = attributes.spread_attributes(sorted({column for layout in layouts for column in layout.built}))
         new_rows = built.join(days, keys, "left_semi")
-        parts = [new_rows.select(*_LEADING_COLUMNS, *new_columns, *schemas.FOOTPRINT_COLUMNS)]
+        parts = [new_rows.select(*LEADING_COLUMNS, *new_columns, *schemas.FOOTPRINT_COLUMNS)]
         continued = days.where("continues").select(*keys, "generation")
         if not continued.isEmpty():
             parts.append(kept(self.read(continued)).drop("generation").join(continued, keys))
 
         schema = schemas.ddl(schemas.ORIGIN_COLUMNS | {quoted(name): types[name] for name in names})
-        columns = [*_LEADING_COLUMNS, *map(quoted, names), *schemas.FOOTPRINT_COLUMNS]
+        columns = [*LEADING_COLUMNS, *map(quoted, names), *schemas.FOOTPRINT_COLUMNS]
         return reduce(DataFrame.union, (conform(part, schema).select(*columns) for part in parts))
 
     @cached_property
