@@ -114,7 +114,7 @@ def _leads(texts: DataFrame, size: int, block_words: int, shard_bytes: int) -> D
     # Which block a lead names depends on the order of rows. So that a task which is run again cannot contradict its
     # first attempt, the texts are put in a fixed order, and the leads are written before they are shuffled again.
     packets = texts.sortWithinPartitions("doc_id", "text").mapInArrow(index, _PACKET)
-    by_shard = packets.repartition(shards, "shard").groupBy("shard")
+    by_shard = packets.repartitionById(shards, "shard").groupBy("shard")
     return settle(by_shard.applyInArrow(resolve, ", ".join(f"{name} long" for name in _LEAD))).distinct()
 
 
