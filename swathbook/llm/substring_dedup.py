@@ -6,6 +6,7 @@ against their actual words; the long factors are its duplicate spans.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from math import ceil
@@ -29,10 +30,7 @@ from swathbook.llm.arrays import (
 )
 from swathbook.llm.frames import SLICE_BYTES, join_salted, let, packed, salts_in_use, settle, unpacked, with_salt
 
-BLOCK_WORDS = 64
-# One task sorts the index entries of this much text, about a million, at a time.
-SHARD_BYTES = 6 * 1024**2
-
+_MOST_TASKS = 2**18
 _ENTRY = ["window", "owner", "owner_block"]
 _LEAD = ["doc_id", "source_id", "block"]
 _PACKET = "shard int, " + ", ".join(f"{name} array<long>" for name in _ENTRY + _LEAD)
@@ -40,14 +38,25 @@ _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _PARSED = pa.struct([("text", pa.string()), ("words", pa.int64()), ("spans", pa.list_(_SPAN))])
 
 
+@dataclass(frozen=True)
+class IndexSizes:
+    """How the work is cut up; none of it changes a result.
+
+    A reference block has the windows that start in ``block_words`` words. A shard of the index has the entries of
+    ``shard_bytes`` of text, about a million. One shuffle deals entries out at most ``fan_out`` ways.
+    """
+
+    block_words: int = 64
+    shard_bytes: int = 6 * 1024**2
+    fan_out: int = 2**15
+
+
 def words_of(text: str | Column) -> Column:
     """The runs of a text between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
 
 
-def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 13, block_words: int = BLOCK_WORDS, shard_bytes: int = SHARD_BYTES
-) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = 13, sizes: IndexSizes = IndexSizes()) -> DataFrame:
     """Remove each word in a run of ``min_words`` words that a document with a smaller ``doc_id`` has too.
 
     Words are parted by ASCII white space and compared exactly. Runs are judged on the input, and repeats within one
@@ -56,15 +65,14 @@ def remove_repeated_passages(
     along. A null text stays null and has no words. A null id is neither earlier nor later than any other, so such a
     row loses nothing and costs others nothing. Repeated rows get the same result.
 
-    ``block_words`` and ``shard_bytes`` size the blocks and the index's shards, and change no result. Nothing is removed
-    on the strength of a hash; a collision of 64-bit hashes could only hide an isolated run.
+    Nothing is removed on the strength of a hash; a collision of 64-bit hashes could only hide an isolated run.
     """
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
     docs = packed(docs, doc_id=F.col("doc_id").cast("long"), text=F.make_valid_utf8("text"))
     texts = docs.select("doc_id", "text").dropna()
-    leads = with_salt(settle(_leads(texts, min_words, block_words, shard_bytes)), "doc_id")
-    blocks = settle(_wanted_blocks(texts, leads, min_words, block_words))
+    leads = with_salt(settle(_leads(texts, min_words, sizes)), "doc_id")
+    blocks = settle(_wanted_blocks(texts, leads, min_words, sizes.block_words))
     fetched = join_salted(leads, blocks, ["source_id", "block"])
     references = settle(fetched.groupBy("doc_id").agg(F.array_join(F.collect_set("words"), "\n").alias("reference")))
 
@@ -84,38 +92,48 @@ def remove_repeated_passages(
     )
 
 
-def _leads(texts: DataFrame, size: int, block_words: int, shard_bytes: int) -> DataFrame:
+def _leads(texts: DataFrame, size: int, sizes: IndexSizes) -> DataFrame:
     """The blocks ``(source_id, block)`` in which each ``doc_id`` can find all windows that earlier documents have.
 
-    The index is sharded by window hash. Its entries travel in packets of arrays, at a third of the size of rows.
+    The index is sharded by window hash. Its entries travel in packets of arrays, which are far smaller than rows as
+    long as they are well filled; so where there are more shards than the fan-out, they get there in several hops.
     A window that repeats within a slice of text is resolved there, so a passage that a third of all documents share
     reaches its shard once per slice.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(texts.sparkSession.sparkContext.defaultParallelism, ceil(text_bytes / shard_bytes))
+    shards = max(texts.sparkSession.sparkContext.defaultParallelism, ceil(text_bytes / sizes.shard_bytes))
+    strides = [1]
+    while strides[0] * sizes.fan_out < shards:
+        strides.insert(0, strides[0] * sizes.fan_out)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(byte_lengths(batch["text"]), shard_bytes):
-                yield _packets(*_earliest(_entries(batch[part], size, block_words)), shards)
-
-    def resolve(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Entries are reduced whenever their number has doubled, which bounds both the memory and the repeated work.
-        known, pending, waiting = np.empty((len(_ENTRY), 0), np.int64), [], 0
-        for batch in packets:
-            yield pa.record_batch([batch[name].flatten() for name in _LEAD], _LEAD)
-            if waiting > known.shape[1]:
-                (known, leads), pending, waiting = _earliest(np.hstack([known, *pending])), [], 0
-                yield pa.record_batch(list(leads), _LEAD)
-            pending.append(np.stack([batch[name].flatten().to_numpy() for name in _ENTRY]))
-            waiting += pending[-1].shape[1]
-        yield pa.record_batch(list(_earliest(np.hstack([known, *pending]))[1]), _LEAD)
-
-    # Which block a lead names depends on the order of rows. So that a task which is run again cannot contradict its
-    # first attempt, the texts are put in a fixed order, and the leads are written before they are shuffled again.
+            for part in slices(byte_lengths(batch["text"]), sizes.shard_bytes):
+                yield _packets(*_earliest(_entries(batch[part], size, sizes.block_words)), shards, strides[0])
+
+    def forward(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
+        return (_packets(_unpack(batch, _ENTRY), _unpack(batch, _LEAD), shards, stride) for batch in batches)
+
+    # Which block a lead names, and which packet carries it, depends on the order of rows. So that a task which is run
+    # again cannot contradict its first attempt, rows are put in a fixed order, and leads are written as they arrive.
     packets = texts.sortWithinPartitions("doc_id", "text").mapInArrow(index, _PACKET)
-    by_shard = packets.repartitionById(shards, "shard").groupBy("shard")
-    return settle(by_shard.applyInArrow(resolve, ", ".join(f"{name} long" for name in _LEAD))).distinct()
+    for stride in strides[1:]:
+        gathered = packets.hint("rebalance", "shard").sortWithinPartitions(*packets.columns)
+        packets = gathered.mapInArrow(partial(forward, stride=stride), _PACKET)
+    by_shard = packets.repartitionById(min(shards, _MOST_TASKS), "shard").groupBy("shard")
+    return settle(by_shard.applyInArrow(_resolve, ", ".join(f"{name} long" for name in _LEAD))).distinct()
+
+
+def _resolve(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The leads of a shard. Its entries are reduced whenever they have doubled, which bounds both memory and work."""
+    known, pending = np.empty((len(_ENTRY), 0), np.int64), []
+    for batch in packets:
+        yield pa.record_batch(list(_unpack(batch, _LEAD)), _LEAD)
+        if sum(entries.size for entries in pending) > known.size:
+            (known, leads), pending = _earliest(np.hstack([known, *pending])), []
+            yield pa.record_batch(list(leads), _LEAD)
+        pending.append(_unpack(batch, _ENTRY))
+    yield pa.record_batch(list(_earliest(np.hstack([known, *pending]))[1]), _LEAD)
 
 
 def _entries(docs: pa.RecordBatch, size: int, block_words: int) -> np.ndarray:
@@ -141,9 +159,9 @@ def _earliest(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries[:, firsts], np.compress(run_starts(*leads), leads, axis=1)
 
 
-def _packets(entries: np.ndarray, leads: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row for each shard that has entries. The leads need no shard, and are dealt out evenly among the rows."""
-    targets = (entries[0] >> 16) % shards
+def _packets(entries: np.ndarray, leads: np.ndarray, shards: int, stride: int) -> pa.RecordBatch:
+    """A row for every ``stride`` shards that have entries. The leads need no shard, and are dealt out evenly."""
+    targets = (entries[0] >> 16) % shards // stride
     order = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
     starts = np.flatnonzero(run_starts(targets[order]))
     lead_offsets = np.linspace(0, leads.shape[1], len(starts) + 1).astype(int)
@@ -152,6 +170,10 @@ def _packets(entries: np.ndarray, leads: np.ndarray, shards: int) -> pa.RecordBa
     return pa.record_batch([targets[order[starts]].astype(np.int32), *columns], ["shard", *_ENTRY, *_LEAD])
 
 
+def _unpack(packets: pa.RecordBatch, names: list[str]) -> np.ndarray:
+    return np.stack([packets[name].flatten().to_numpy() for name in names])
+
+
 def _wanted_blocks(texts: DataFrame, leads: DataFrame, size: int, block_words: int) -> DataFrame:
     """The ``words`` of each block that a lead names, running on to the end of its last window."""
     blocks = leads.groupBy("source_id", "block").agg(salts_in_use())
