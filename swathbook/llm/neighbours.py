@@ -51,8 +51,9 @@ def nearest_neighbours(
     component. Rows that share an id count as one, by their least distance. An empty table gives no rows.
 
     A query whose buckets hold fewer than ``k`` vectors probes further, until it has ``k`` or all that there are.
+    Every vector is indexed, and its copies by the ids that can win the tie, so no query meets them all.
     """
-    vectors, queries = _usable(vectors), settle(_usable(queries).distinct())
+    vectors, queries = settle(_tie_winners(_usable(vectors), k)), settle(_usable(queries).distinct())
     index = CrossPolytopes.draw(
         _centre(vectors, settings.sample_rows), settings.tables, vectors.count() / settings.bucket_rows, settings.seed
     )
@@ -82,6 +83,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id") & finite & nonzero)
 
 
+def _tie_winners(vectors: DataFrame, k: int) -> DataFrame:
+    """Each distinct vector under its ``k + 1`` least ids, one of which may be the query's own.
+
+    Copies share their buckets and distances, and ties go to the smaller id, so no further copy can reach any result.
+    """
+    return top_rows(vectors.distinct(), ["embedding"], ["vec_id"], k + 1).drop("position")
+
+
 def _sample(rows: DataFrame, size: int) -> pa.Table:
     return rows.orderBy(F.xxhash64("vec_id"), "vec_id", "embedding").limit(size).toArrow()
 

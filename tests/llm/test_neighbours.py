@@ -68,6 +68,26 @@ def test_a_crowded_bucket_is_sharded_and_ties_go_to_the_smaller_id(spark):
     assert [row for row in whole if row[0] == 6] == [(6, 1, 0, 0.0), (6, 2, 2, 0.0), (6, 3, 4, 0.0)]
 
 
+def test_a_bucket_of_close_but_distinct_vectors_is_sharded(spark):
+    matrix = np.random.default_rng(1).normal(size=(600, 8))
+    matrix[::3] = 3 + matrix[::3] / 1e6
+    by_id = dict(enumerate(matrix.tolist()))
+    vectors = table(spark, VECTORS, by_id.items())
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 3 = 0"), 3, IndexSettings(shard_rows=40))
+    assert [row[:3] for row in rows_of(found)] == [row[:3] for row in plainly(by_id, range(0, 600, 3), 3)]
+
+
+def test_very_many_copies_of_a_vector_all_find_its_least_other_ids(spark):
+    copies = spark.range(50_000).selectExpr("id AS vec_id", "array(1D, 2D) AS embedding")
+    repeated_rows = copies.where("vec_id < 2")
+    found = nearest_neighbours(copies.union(repeated_rows).union(repeated_rows), copies, k=3)
+    assert rows_of(found) == [
+        (query_id, rank, vec_id, 0.0)
+        for query_id in range(50_000)
+        for rank, vec_id in enumerate([other for other in range(4) if other != query_id][:3], start=1)
+    ]
+
+
 @pytest.mark.parametrize("size", [8, 200])
 def test_every_query_gets_ten_neighbours_or_all_that_there_are(spark, size):
     vectors = table(spark, VECTORS, enumerate(np.random.default_rng(1).normal(size=(size, 32)).tolist()))
