@@ -46,13 +46,13 @@ def judge_urls(
     first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case. A null URL, or one without ``://``, has an empty
     host and path and is allowed; on the blocklist it lists nothing. Repeated rows are all returned.
 
-    Only the pages that pass the Bloom filter are shuffled, for the exact join. The filter is broadcast if it has at
-    most ``broadcast_blocks`` blocks, and joined by block otherwise. Neither setting changes a verdict.
+    Only the pages that pass the Bloom filter are shuffled, for the exact join, which is salted. The filter is
+    broadcast and has at most ``broadcast_blocks`` blocks. A list that outgrows them gets fewer than ``bits_per_url``,
+    which only sends more pages to the exact join; neither setting changes a verdict.
     """
     listed = settle(blocklist.select(canonical_url("url").alias("canonical")).dropna().distinct())
-    blocks = max(1, ceil(listed.count() * bits_per_url / (64 * BLOCK_WORDS)))
-    bloom = bloom_filter(listed, blocks)
-    bloom = F.broadcast(bloom) if blocks <= broadcast_blocks else bloom
+    blocks = max(1, min(broadcast_blocks, ceil(listed.count() * bits_per_url / (64 * BLOCK_WORDS))))
+    bloom = F.broadcast(settle(bloom_filter(listed, blocks)))
 
     probed = probe(packed(pages, canonical=canonical_url("url")), bloom, blocks)
     cleared = probed.where(~F.col("possible")).select("row", F.lit(False).alias("listed"))

@@ -55,6 +55,18 @@ def test_verdicts_are_exact_whatever_the_filter(spark, settings):
     assert rows_of(result, "path", "verdict") == sorted((f"/{n}", "allow" if n % 3 else "block") for n in numbers)
 
 
+def test_a_list_that_outgrows_the_filter_is_still_probed_without_a_shuffle(spark):
+    pages = spark.range(3_000).select(F.format_string("http://a.example/%d", "id").alias("url"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = judge_urls(pages, pages.where("id < 1000"), broadcast_blocks=16)
+        plan = physical_plan(result)
+        assert "BroadcastHashJoin" in plan and "hashpartitioning(block" not in plan
+        assert result.where("listed").count() == 1_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_the_filter_misses_nothing_and_passes_little_else(spark):
     rows = spark.range(64_000).withColumn("canonical", F.format_string("a.example/%d", "id"))
     probed = probe(rows, bloom_filter(rows.where("id < 3200"), blocks=100), blocks=100).where("possible")
