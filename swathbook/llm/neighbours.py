@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swathbook.llm.cross_polytope import CrossPolytopes
-from swathbook.llm.frames import settle
+from swathbook.llm.frames import join_salted, salts_in_use, settle, with_salt
 from swathbook.operators.columns import conform
 from swathbook.operators.ordering import first_rows, top_rows
 
@@ -53,7 +53,7 @@ def nearest_neighbours(
     A query whose buckets hold fewer than ``k`` vectors probes further, until it has ``k`` or all that there are.
     Every vector is indexed, and its copies by the ids that can win the tie, so no query meets them all.
     """
-    vectors, queries = settle(_tie_winners(_usable(vectors), k)), settle(_usable(queries).distinct())
+    vectors, queries = _tie_winners(_usable(vectors), k), settle(_usable(queries).distinct())
     index = CrossPolytopes.draw(
         _centre(vectors, settings.sample_rows), settings.tables, vectors.count() / settings.bucket_rows, settings.seed
     )
@@ -87,8 +87,13 @@ def _tie_winners(vectors: DataFrame, k: int) -> DataFrame:
     """Each distinct vector under its ``k + 1`` least ids, one of which may be the query's own.
 
     Copies share their buckets and distances, and ties go to the smaller id, so no further copy can reach any result.
+    Hashes show which vectors are that frequent, and only those are ranked.
     """
-    return top_rows(vectors.distinct(), ["embedding"], ["vec_id"], k + 1).drop("position")
+    rows = with_salt(vectors.withColumn("hash", F.xxhash64("embedding")), "vec_id")
+    groups = rows.groupBy("hash").agg(F.count("*").alias("copies"), salts_in_use())
+    frequent = settle(groups.where(F.col("copies") > k + 1))
+    copies, others = (join_salted(rows, frequent, ["hash"], how).drop("hash") for how in ("left_semi", "left_anti"))
+    return others.union(settle(top_rows(copies.distinct(), ["embedding"], ["vec_id"], k + 1).drop("position")))
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:
