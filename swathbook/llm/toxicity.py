@@ -1,5 +1,6 @@
 """Toxicity by a classifier chain (Read et al., 2011): each category's model also sees the earlier probabilities."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -15,6 +16,8 @@ from swathbook.llm.linear import Examples, LinearModel, fit_linear
 
 # Words also count by their first bytes, so that a model learns a stem from some of its inflections.
 STEM_BYTES = (4, 6)
+# A long text holds almost any stem somewhere, so it counts separately that one recurs in this share of the words.
+FREQUENT_SHARE = 0.01
 
 _STYLE_MEASURES = 4
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -98,17 +101,25 @@ def out_of_fold(examples: Examples, target: np.ndarray, fold_of: np.ndarray) ->
 
 
 def text_features(texts: pa.Array) -> Examples:
-    """Each text's words and stems, and its style: length, variety of words, share of letters and capitals."""
+    """Each text's terms, and its style: length, variety of words, share of letters and capitals."""
     present, styles = [], []
     for text, words in zip(utf8(texts), plain_words(texts)):
-        distinct, size = set(words), max(1, len(text))
-        terms = distinct.union(*([word[:length] for word in distinct] for length in STEM_BYTES))
-        present.append(np.sort(word_hashes([terms]).astype(np.uint32)))
+        present.append(np.sort(word_hashes([_terms(words)]).astype(np.uint32)))
+        variety, size = len(set(words)) / max(1, len(words)), max(1, len(text))
         letters, capitals = len(b"".join(words)), len(text) - len(text.translate(None, _CAPITALS))
-        styles.append((np.log(size), len(distinct) / max(1, len(words)), letters / size, capitals / size))
+        styles.append((np.log(size), variety, letters / size, capitals / size))
     return Examples(np.concatenate(present), np.array([len(own) for own in present]), np.array(styles))
 
 
+def _terms(words: list[bytes]) -> list[bytes]:
+    """The distinct words and stems, and the frequent ones again with a space, which no word has."""
+    counts = Counter(words)
+    for length in STEM_BYTES:
+        counts.update([word[:length] for word in words if len(word) > length])
+    frequent = max(2, FREQUENT_SHARE * len(words))
+    return [*counts, *(term + b" " for term, count in counts.items() if count >= frequent)]
+
+
 def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
     return list_array(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 

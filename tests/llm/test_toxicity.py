@@ -42,6 +42,16 @@ def test_each_category_is_learned_and_length_decides_nothing(spark, chain):
     assert rows_of(drop_toxic(documents(spark, texts), chain)) == [(number, texts[number]) for number in (0, 3, 5, 6)]
 
 
+def test_a_word_that_every_text_has_tells_by_how_often_it_recurs(spark):
+    def text(number, insults):
+        return " ".join([prose(number, 300 + 7 * (number % 31) - insults), *[INSULT] * insults])
+
+    docs = documents(spark, [text(number, 8 if number < 40 else 1) for number in range(200)])
+    labels = table(spark, "doc_id long, toxic int", [(number, int(number < 40)) for number in range(200)])
+    unseen = documents(spark, [text(1_000, 1), text(1_001, 2), text(1_002, 8)])
+    assert rows_of(drop_toxic(unseen, train_chain(docs, labels, ["toxic"])), "doc_id") == [(0,), (1,)]
+
+
 def test_filtering_scores_each_text_once(spark, chain, sample_folder):
     plan = physical_plan(drop_toxic(read_table(spark, sample_folder, "documents"), chain))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
@@ -88,4 +98,4 @@ def test_held_out_precision_and_recall(spark, sample_folder):
     outcomes = scored.join(labels.selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")
     counts = outcomes.selectExpr("count_if(toxic AND truth)", "count_if(toxic)", "count_if(truth)")
     hits, flagged, toxic = counts.first()
-    assert hits / flagged >= 0.95 and hits / toxic >= 0.85
+    assert hits / flagged >= 0.95 and hits / toxic >= 0.9
