@@ -33,10 +33,10 @@ def sync(archive: Archive, scope: Scope, *, lookups: bool = True) -> Outcome:
     """
     read_at = archive.days.state()
     # Parsing new pages needs nothing of the comparison, so the two overlap.
-    (files, names, days, edits), records = side_by_side(
+    (dump, files, names, days, edits), records = side_by_side(
         archive.tables.spark, [lambda: _compare(archive, scope), lambda: archive.records() if lookups else None]
     )
-    built = stage(_build(archive, days.where(_CHECKED), _matching(names, edits, "inner"), records))
+    built = stage(_build(archive, dump, days.where(_CHECKED), _matching(names, edits, "inner"), records))
 
     results = pin(_day_results(days, edits, built))
     updated, failed = (results.where(F.col("status") == status) for status in ("updated", "failed"))
@@ -54,15 +54,15 @@ def sync(archive: Archive, scope: Scope, *, lookups: bool = True) -> Outcome:
 
 def dry_run(archive: Archive, scope: Scope) -> DataFrame:
     """Per platform and year, how many days a sync would look at and how many names differ. Nothing is written."""
-    files = _files_to_read(archive, scope)
-    changed = _changed_days(archive, files, _listed_names(archive, files), scope.has_whole_years)
+    dump, files = _dump_and_files(archive, scope)
+    changed = _changed_days(archive, files, _listed_names(archive, dump, files), scope.has_whole_years)
     return changes.year_totals(changed, files)
 
 
 def list_changed_days(archive: Archive) -> DataFrame:
     """Compare the whole dump with all ID tables, hand the days that differ to publishing, and return their counts."""
     platforms = archive.tables.platforms
-    listed = catalogue.current_listing(archive.tables.read("catalogue_rows"), platforms)
+    listed = catalogue.current_listing(archive.tables.dump(platforms.is_known()), platforms)
     changed = pin(changes.changed_days(archive.ids.read(), changes.listed_ids(listed)))
     archive.changed_days.append(changed.withColumn("mission", platforms.mission()))
     return changed
@@ -70,7 +70,7 @@ def list_changed_days(archive: Archive) -> DataFrame:
 
 def year_report(archive: Archive, scope: Scope, report: DataFrame) -> DataFrame:
     """Sum up the report of a sync that has just run: days per status and ID rows, for each platform and year read."""
-    files = _files_to_read(archive, scope)
+    _, files = _dump_and_files(archive, scope)
     kinds = (
         changes.with_year(report)
         .select(*YEAR_KEYS, F.col("status").alias("kind"))
@@ -82,10 +82,10 @@ def year_report(archive: Archive, scope: Scope, report: DataFrame) -> DataFrame:
     return years.select(*YEAR_KEYS, *STATUSES, (F.col("failed") == 0).alias("ids_saved"), "id_rows")
 
 
-def _compare(archive: Archive, scope: Scope) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The files read, their listed names, the changed days, and the edits that the stored ones of these need."""
-    files = _files_to_read(archive, scope)
-    names = stage(_listed_names(archive, files))
+def _compare(archive: Archive, scope: Scope) -> tuple[DataFrame, ...]:
+    """The dump, the files read, their listed names, the changed days, and the edits that the stored ones need."""
+    dump, files = _dump_and_files(archive, scope)
+    names = stage(_listed_names(archive, dump, files))
     changed = _changed_days(archive, files, names, scope.has_whole_years).select(*DAY_KEYS)
     damaged = files.where("no_id_column").select(*DAY_KEYS)
     days = pin(_with_files_and_artifacts(archive, changed.join(damaged, _DAY, "left_anti").union(damaged), files))
@@ -93,17 +93,19 @@ def _compare(archive: Archive, scope: Scope) -> tuple[DataFrame, DataFrame, Data
 
     checked = days.where(_CHECKED)
     plan = changes.row_plan(archive.days.read(checked), names.join(checked, _DAY, "left_semi"))
-    return files, names, days, stage(plan.where("action != 'kept'"))
+    return dump, files, names, days, stage(plan.where("action != 'kept'"))
 
 
-def _files_to_read(archive: Archive, scope: Scope) -> DataFrame:
+def _dump_and_files(archive: Archive, scope: Scope) -> tuple[DataFrame, DataFrame]:
+    """The dump, which is listed once so that all steps see the same, and its current files within the scope."""
     platforms = archive.tables.platforms
-    files = catalogue.current_files(archive.tables.read("catalogue_rows"), platforms).where(scope.covers(platforms))
-    return pin(changes.with_year(files))
+    covered = scope.covers(platforms)
+    dump = archive.tables.dump(covered)
+    return dump, pin(changes.with_year(catalogue.current_files(dump, platforms).where(covered)))
 
 
-def _listed_names(archive: Archive, files: DataFrame) -> DataFrame:
-    listed = catalogue.listed_rows(archive.tables.read("catalogue_rows"), files, archive.tables.platforms)
+def _listed_names(archive: Archive, dump: DataFrame, files: DataFrame) -> DataFrame:
+    listed = catalogue.listed_rows(dump, files, archive.tables.platforms)
     return listed.select(*_LINE, *DAY_KEYS, "generation", "name", "modification_date")
 
 
@@ -133,12 +135,14 @@ def _matching(rows: DataFrame, edits: DataFrame, how: str) -> DataFrame:
     return rows.join(edits.select(*keys, "needs_lookup").toDF(*edit_keys, "needs_lookup"), same, how).drop(*edit_keys)
 
 
-def _build(archive: Archive, days: DataFrame, wanted: DataFrame, records: RecordStore | None) -> DataFrame:
+def _build(
+    archive: Archive, dump: DataFrame, days: DataFrame, wanted: DataFrame, records: RecordStore | None
+) -> DataFrame:
     """Few of all lines and records are wanted, so the others are dropped as they are read instead of being shuffled."""
     tables = archive.tables
     wanted = stage(wanted.select(*_LINE, "needs_lookup"))
     files = days.withColumnRenamed("source_key", "file_key")
-    rows = catalogue.listed_rows(tables.read("catalogue_rows").join(wanted, _LINE), files, tables.platforms)
+    rows = catalogue.listed_rows(dump.join(wanted, _LINE), files, tables.platforms)
     if records:
         found = records.lookup(wanted.where("needs_lookup"))
     else:

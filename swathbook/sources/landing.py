@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swathbook.functions.names import CATALOGUE_LABEL, catalogue_key_parts, path_of_uri
 from swathbook.functions.text import captured
 from swathbook.operators.ordering import first_rows
 from swathbook.operators.staging import pin
@@ -28,17 +29,21 @@ def _file_key(path: Column | str) -> Column:
 
 
 def read_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Each CSV below a folder as one piece. Its listed MD5, if any, is in a file of the same name plus ``.md5``."""
+    """Each CSV below a folder as one piece. Its listed MD5, if any, is in a file of the same name plus ``.md5``.
+
+    ``file_key`` comes from the scan's metadata, so the files that a filter on it rules out are never opened.
+    """
     checksums = list_files(spark, folder, "*.md5").select(
         F.regexp_replace("path", r"\.md5\z", "").alias("path"),
         F.lower(captured(F.col("content").cast("string"), r"(\S+)")).alias("listed_md5"),
     )
     return (
         list_files(spark, folder, "*.[cC][sS][vV]")
+        .withColumn("file_key", _file_key(path_of_uri("_metadata.file_path")))
         .join(pin(checksums), "path", "left")
         .select(
             F.xxhash64("path").alias("piece_id"),
-            _file_key("path").alias("file_key"),
+            "file_key",
             "listed_md5",
             F.col("length").alias("listed_bytes"),
             F.col("modificationTime").alias("landed_at"),
@@ -61,20 +66,22 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_dump(spark: SparkSession, folder: str) -> DataFrame:
+def read_dump(spark: SparkSession, folder: str, days: Column | None = None, label: str = CATALOGUE_LABEL) -> DataFrame:
     """The lines of an extracted catalogue dump, each read by its own file's header.
 
     Files are split between tasks, so they may be of any size, but a quoted field cannot hold a line break.
     A file whose header lacks the Id, such as a saved error page, gives at least one line, marked ``no_id_column``.
+    With ``days``, a condition on the ``platform`` and ``sensing_day`` in a file's name, no other file is opened.
     """
     files = spark.read.text(literal_path(folder), recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    files = files.withColumn("file_key", _file_key("_metadata.file_path"))
+    if days is not None:
+        files = files.withColumns(catalogue_key_parts("file_key", label)).where(days)
     # A scan numbers the lines of a block in file order, and does so alike on every attempt.
     line_id = F.struct(
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")
     )
-    lines = files.select(
-        line_id.alias("line_id"), _file_key("_metadata.file_path").alias("file_key"), F.col("value").alias("line")
-    )
+    lines = files.select(line_id.alias("line_id"), "file_key", F.col("value").alias("line"))
     headers = first_rows(lines.where("line_id.block = 0"), ["file_key"], ["line_id"]).select(
         "file_key", F.col("line").alias("header"), column_positions(split_fields(F.col("line"))).alias("positions")
     )

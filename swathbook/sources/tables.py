@@ -3,12 +3,12 @@
 from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swathbook import schemas
 from swathbook.operators.columns import empty_table
-from swathbook.operators.staging import spread
+from swathbook.operators.staging import spread, stage
 from swathbook.sources import landing
 from swathbook.sources.filesystem import FileSystem, literal_path
 from swathbook.sources.rules import BucketRules, Platforms, Source
@@ -43,12 +43,25 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """One table with its declared schema."""
         path = f"{self.folder}/{name}"
-        if name in _RAW_READERS and not self._files.exists(f"{path}.parquet"):
+        if self._is_plain_files(name):
             return _RAW_READERS[name](self.spark, path)
         if name in self._ignored or (name in _OPTIONAL and not self._files.exists(f"{path}.parquet")):
             return self.empty(name)
         return self.spark.read.schema(schemas.TABLES[name]).parquet(literal_path(f"{path}.parquet"))
 
+    def _is_plain_files(self, name: str) -> bool:
+        return name in _RAW_READERS and not self._files.exists(f"{self.folder}/{name}.parquet")
+
+    def dump(self, days: Column) -> DataFrame:
+        """At least those lines of the dump whose ``platform`` and ``sensing_day`` satisfy ``days``, in Parquet.
+
+        A job can thus pass over them several times for a few columns each. Of a dump in plain files, only these days
+        are opened, and they are parsed once.
+        """
+        if not self._is_plain_files("catalogue_rows"):
+            return self.read("catalogue_rows")
+        return stage(landing.read_dump(self.spark, f"{self.folder}/catalogue_rows", days, self.source.label))
+
     def empty(self, name: str) -> DataFrame:
         """A table's columns without any rows."""
         return empty_table(self.spark, schemas.TABLES[name])

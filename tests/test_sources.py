@@ -7,13 +7,16 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from swathbook.operators import catalogue, products
+from swathbook.operators.staging import pin, restrict
 from swathbook.queries import ingest
 from swathbook.sources import catalogue_csv, landing, record_pages
 from swathbook.sources.arrow_files import read_footer
 from swathbook.sources.parquet_files import read_drifting
 from swathbook.sources.rules import Platform, Platforms
+from swathbook.sources.tables import Tables
 from tests import builders as b
 from tests.comparing import dicts_of, physical_plan, rows_of
 from tests.plain_records import chosen_records, compact
@@ -139,6 +142,34 @@ def test_a_dump_file_keeps_its_line_order_when_it_is_split(spark, tmp_path):
     assert rows_of(listed, "name") == sorted([("other order",), *((str(number),) for number in range(300))])
 
 
+def test_only_the_wanted_landed_files_are_opened(spark, tmp_path):
+    unwanted, wanted = b.file_key(day="20240501"), "S1A/2024/May + 10%/any name.csv"
+    for key in (unwanted, wanted):
+        write(tmp_path / key, key)
+    pieces = landing.read_pieces(spark, str(tmp_path))
+    # The file is listed by now, so opening it would fail.
+    (tmp_path / unwanted).unlink()
+    chosen = restrict(pieces, b.table(spark, "file_key string", [(wanted,)]), ["file_key"])
+    assert rows_of(chosen, "file_key", "csv_text") == [(wanted, wanted)]
+
+
+def test_only_the_wanted_days_of_a_dump_are_opened_and_none_again(spark, tmp_path, monkeypatch):
+    unwanted, wanted = (tmp_path / "catalogue_rows" / b.file_key(day=day) for day in ("20240501", "20240502"))
+    for number, path in enumerate([unwanted, wanted]):
+        write(path, b.csv_text([b.line(number)]))
+    # One file goes between the listing and the first scan, the other after parsing, so opening either would fail.
+    monkeypatch.setattr(landing, "pin", lambda headers: unwanted.unlink() or pin(headers))
+    lines = Tables(spark, str(tmp_path)).dump(F.col("sensing_day") > "20240501")
+    wanted.unlink()
+    assert rows_of(catalogue.current_listing(lines, PLATFORMS), "sensing_day", "name") == [("20240502", "product-1")]
+
+
+def test_a_dump_without_wanted_days_is_empty(spark, tmp_path):
+    write(tmp_path / "catalogue_rows" / b.file_key(), b.csv_text([b.line(1)]))
+    lines = Tables(spark, str(tmp_path)).dump(F.col("platform") == "S2A")
+    assert catalogue.current_listing(lines, PLATFORMS).isEmpty()
+
+
 def test_drifting_files_are_matched_by_name(spark, tmp_path, caplog):
     pq.write_table(pa.table({"id": ["a"], "orbit": [7], "flag": [True]}), tmp_path / "old [1].parquet")
     pq.write_table(pa.table({"tile": ["t"], "orbit": ["n/a"], "id": ["b"]}), tmp_path / "new.parquet")
