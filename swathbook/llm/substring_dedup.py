@@ -31,8 +31,10 @@ from swathbook.llm.arrays import (
 from swathbook.llm.frames import SLICE_BYTES, join_salted, let, packed, salts_in_use, settle, unpacked, with_salt
 
 _MOST_TASKS = 2**18
+# A block's number has its place in the text in these low bits, and the text's part of its id above them.
+_PLACE_BITS = 32
 _ENTRY = ["window", "owner", "owner_block"]
-_LEAD = ["doc_id", "source_id", "block"]
+_LEAD = ["doc_id", "part", "source_id", "block"]
 _PACKET = "shard int, " + ", ".join(f"{name} array<long>" for name in _ENTRY + _LEAD)
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _PARSED = pa.struct([("text", pa.string()), ("words", pa.int64()), ("spans", pa.list_(_SPAN))])
@@ -43,12 +45,14 @@ class IndexSizes:
     """How the work is cut up; none of it changes a result.
 
     A reference block has the windows that start in ``block_words`` words. A shard of the index has the entries of
-    ``shard_bytes`` of text, about a million. One shuffle deals entries out at most ``fan_out`` ways.
+    ``shard_bytes`` of text, about a million. One shuffle deals entries out at most ``fan_out`` ways. The rows that
+    share an id are handled in parts of about ``part_rows``.
     """
 
     block_words: int = 64
     shard_bytes: int = 6 * 1024**2
     fan_out: int = 2**15
+    part_rows: int = 8
 
 
 def words_of(text: str | Column) -> Column:
@@ -70,19 +74,20 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, sizes: IndexS
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
     docs = packed(docs, doc_id=F.col("doc_id").cast("long"), text=F.make_valid_utf8("text"))
-    texts = docs.select("doc_id", "text").dropna()
-    leads = with_salt(settle(_leads(texts, min_words, sizes)), "doc_id")
+    docs = _with_parts(docs, sizes.part_rows)
+    texts = docs.select("doc_id", "part", "text").dropna()
+    leads = with_salt(settle(_leads(texts, min_words, sizes)), "doc_id", "part")
     blocks = settle(_wanted_blocks(texts, leads, min_words, sizes.block_words))
-    fetched = join_salted(leads, blocks, ["source_id", "block"])
-    references = settle(fetched.groupBy("doc_id").agg(F.array_join(F.collect_set("words"), "\n").alias("reference")))
+    fetched = join_salted(leads, blocks, ["source_id", "block"]).groupBy("doc_id", "part")
+    references = settle(fetched.agg(F.array_join(F.collect_set("words"), "\n").alias("reference")))
 
     @F.arrow_udf("text string, words long, spans array<struct<start: int, end: int>>")
     def parse(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for own, reference in batches:
-            for part in slices(byte_lengths(own) + byte_lengths(reference), SLICE_BYTES):
-                yield pa.array(map(partial(_parse, size=min_words), utf8(own[part]), utf8(reference[part])), _PARSED)
+            for rows in slices(byte_lengths(own) + byte_lengths(reference), SLICE_BYTES):
+                yield pa.array(map(partial(_parse, size=min_words), utf8(own[rows]), utf8(reference[rows])), _PARSED)
 
-    with_references, spans = docs.drop("text").join(references, "doc_id", "left"), F.col("parsed.spans")
+    with_references, spans = docs.drop("text").join(references, ["doc_id", "part"], "left"), F.col("parsed.spans")
     return unpacked(
         with_references.withColumn("parsed", parse(F.make_valid_utf8("row.text"), "reference")),
         text=F.coalesce("parsed.text", "row.text"),
@@ -92,8 +97,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, sizes: IndexS
     )
 
 
+def _with_parts(docs: DataFrame, part_rows: int) -> DataFrame:
+    """Add the ``part`` to which a text is dealt if its id has many rows. It is 0 otherwise, and compresses away."""
+    by_id = docs.select("doc_id").dropna().groupBy("doc_id").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("text"), "parts"), F.lit(0))
+    return docs.join(settle(by_id.where("parts > 1")), "doc_id", "left").withColumn("part", part).drop("parts")
+
+
 def _leads(texts: DataFrame, size: int, sizes: IndexSizes) -> DataFrame:
-    """The blocks ``(source_id, block)`` in which each ``doc_id`` can find all windows that earlier documents have.
+    """The blocks ``(source_id, block)`` in which each ``(doc_id, part)`` finds all windows of earlier documents.
 
     The index is sharded by window hash. Its entries travel in packets of arrays, which are far smaller than rows as
     long as they are well filled; so where there are more shards than the fan-out, they get there in several hops.
@@ -108,8 +120,8 @@ def _leads(texts: DataFrame, size: int, sizes: IndexSizes) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(byte_lengths(batch["text"]), sizes.shard_bytes):
-                yield _packets(*_earliest(_entries(batch[part], size, sizes.block_words)), shards, strides[0])
+            for rows in slices(byte_lengths(batch["text"]), sizes.shard_bytes):
+                yield _packets(*_earliest(_entries(batch[rows], size, sizes.block_words)), shards, strides[0])
 
     def forward(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
         return (_packets(_unpack(batch, _ENTRY), _unpack(batch, _LEAD), shards, stride) for batch in batches)
@@ -142,21 +154,29 @@ def _entries(docs: pa.RecordBatch, size: int, block_words: int) -> np.ndarray:
     word_counts = np.array([len(own) for own in hashes])
     counts = (word_counts - size + 1).clip(min=0)
     windows = window_hashes(np.concatenate(hashes), size)[ranges(offsets_of(word_counts)[:-1], counts)]
-    blocks = ranges(np.zeros_like(counts), counts) // block_words
+    places = ranges(np.zeros_like(counts), counts) // block_words
+    blocks = np.repeat(docs["part"].to_numpy() << _PLACE_BITS, counts) + places
     return np.stack([windows.view(np.int64), np.repeat(docs["doc_id"].to_numpy(), counts), blocks])
 
 
 def _earliest(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One entry of the earliest document for each window, and the leads from all later documents to these."""
+    """One entry of the earliest document for each window, and the leads from all later documents to these.
+
+    Each further part of that id keeps an entry too, since it needs a lead of its own if an earlier id turns up.
+    """
     windows, owners, blocks = entries
+    parts = blocks >> _PLACE_BITS
     by_owner = np.argsort(owners, kind="stable")
     # Dictionary codes are handed out in order of appearance, so a new highest code marks a first occurrence.
     codes = pc.dictionary_encode(windows[by_owner]).indices.to_numpy()
     firsts = by_owner[run_starts(np.maximum.accumulate(codes))]
     sources = firsts[codes]
     later = owners[by_owner] != owners[sources]
-    leads = np.stack([owners[by_owner[later]], owners[sources[later]], blocks[sources[later]]])
-    return entries[:, firsts], np.compress(run_starts(*leads), leads, axis=1)
+    further = by_owner[~later & (parts[by_owner] != parts[sources])]
+    further = further[np.unique([windows[further], parts[further]], axis=1, return_index=True)[1]]
+    copies, sources = by_owner[later], sources[later]
+    leads = np.stack([owners[copies], parts[copies], owners[sources], blocks[sources]])
+    return entries[:, np.concatenate([firsts, further])], np.compress(run_starts(*leads), leads, axis=1)
 
 
 def _packets(entries: np.ndarray, leads: np.ndarray, shards: int, stride: int) -> pa.RecordBatch:
@@ -177,16 +197,19 @@ def _unpack(packets: pa.RecordBatch, names: list[str]) -> np.ndarray:
 def _wanted_blocks(texts: DataFrame, leads: DataFrame, size: int, block_words: int) -> DataFrame:
     """The ``words`` of each block that a lead names, running on to the end of its last window."""
     blocks = leads.groupBy("source_id", "block").agg(salts_in_use())
-    wanted = blocks.groupBy("source_id").agg(F.collect_list(F.struct("block", "salts")).alias("wanted"))
+    part = F.shiftright("block", _PLACE_BITS).alias("part")
+    wanted = blocks.groupBy("source_id", part).agg(F.collect_list(F.struct("block", "salts")).alias("wanted"))
 
     def cut(words: Column) -> Column:
         def text_of(block: Column) -> Column:
-            return F.array_join(F.slice(words, (block * block_words + 1).cast("int"), block_words + size - 1), " ")
+            first = (block % 2**_PLACE_BITS * block_words + 1).cast("int")
+            return F.array_join(F.slice(words, first, block_words + size - 1), " ")
 
         return F.transform("wanted", lambda one: one.withField("words", text_of(one["block"])))
 
-    sources = texts.withColumnRenamed("doc_id", "source_id").join(wanted, "source_id")
-    return sources.select("source_id", F.inline(let(words_of("text"), cut)))
+    sources = texts.withColumnRenamed("doc_id", "source_id").join(wanted, ["source_id", "part"])
+    cut_out = sources.select("source_id", F.inline(let(words_of("text"), cut)))
+    return cut_out.dropDuplicates(["source_id", "block", "words"])
 
 
 def _parse(text: bytes, reference: bytes, size: int) -> tuple[bytes | None, int, list[tuple[int, int]]]:
