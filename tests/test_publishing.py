@@ -215,6 +215,18 @@ def test_row_groups_end_with_the_levels_of_detail(spark, tmp_path, monkeypatch):
     assert [tuple(level.values()) for level in levels] == [(0, 1, 1), (8, 3, 4), (9, 4, 5)]
 
 
+def test_wide_rows_are_written_in_row_groups_of_bounded_bytes(spark, tmp_path):
+    megabytes = [1] * 40 + [33, 1]
+    rows = [b.item(f"{n:02d}", sat_absolute_orbit=size) for n, size in enumerate(megabytes)]
+    items = b.frame(spark, "published_items", rows).selectExpr("*", "repeat('x', sat_absolute_orbit << 20) AS notes")
+    geoparquet.export_geoparquet(items, str(tmp_path))
+    written = pq.ParquetFile(tmp_path / "sentinel-2-l2a.parquet/2024-05.parquet")
+    assert [written.metadata.row_group(group).num_rows for group in range(written.num_row_groups)] == [31, 9, 1, 1]
+    assert [(row["id"], len(row["notes"])) for row in written.read(["id", "notes"]).to_pylist()] == [
+        (f"{n:02d}", size << 20) for n, size in enumerate(megabytes)
+    ]
+
+
 def test_each_level_of_detail_fills_every_occupied_cell_once(spark, odd_folder, tmp_path):
     layers = map_layout.MapLayers(spark, str(tmp_path))
     ranges = dicts_of(map_layout.write_map_layers(Tables(spark, odd_folder).items(), layers))
