@@ -34,7 +34,7 @@ def within_limits() -> Column:
 def area_matches(items: DataFrame, searches: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per area search and matching item row, with any further ``columns`` of the item."""
     scenes = items.select("dataset", "id", "datetime", "bbox", "eo_cloud_cover", *columns)
-    pairs = SEARCH_GRID.window_join(scenes.where(_within_reach(searches)), search_windows(searches), ["dataset"])
+    pairs = SEARCH_GRID.corner_join(scenes.where(_within_reach(searches)), search_windows(searches), ["dataset"])
     return pairs.where(within_limits())
 
 

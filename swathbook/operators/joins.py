@@ -19,6 +19,8 @@ PERIOD = "_period"
 
 # Time slices are numbered on a ring, so that a window of any length is copied at most this many times.
 _PERIOD_RING = 512
+# Places are counted in steps from a power of two, so that cells of different sizes never get the same number.
+_STEPS_PER_CELL, _FIRST_STEP = 16, 2**32
 
 
 def row_salt(*columns: str) -> Column:
@@ -104,6 +106,39 @@ class Grid:
         scenes, windows = self.with_period(scenes), self.with_periods(windows)
         return self.box_join(scenes, "bbox", windows, "area", [*keys, PERIOD]).where(in_window())
 
+    def corner_join(self, scenes: DataFrame, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The pairs of :meth:`window_join`, for scenes that far outnumber the windows: no box multiplies its scene.
+
+        A scene goes only to the cell of its south-western corner, and along each axis that cell is enlarged fourfold
+        until it is as long as the box. For each size of cell in use under its ``keys``, a window goes to all cells in
+        which the corner of an overlapping scene can lie. The scenes' boxes are read once more to find those sizes.
+        """
+        scenes = self.with_period(scenes).where(boxes.is_box(F.col("bbox")))
+        corners, levels, reaches = {}, [], []
+        for name, axis in zip(CELL, "xy"):
+            first, last = self._steps("bbox", axis)
+            level = 2 * F.ceil(F.log2(F.greatest(last - first, F.lit(_STEPS_PER_CELL))) / 2).cast("int")
+            corners[name] = F.call_function("shiftright", first, level)
+            levels.append(level.alias(f"_level_{axis}"))
+            reaches.append(F.max(last - first).alias(f"_reach_{axis}"))
+        sizes = pin(scenes.groupBy(*keys, *levels).agg(*reaches))
+
+        windows = windows.where(boxes.is_box(F.col("area"))).join(sizes, list(keys) or None)
+        for name, axis in zip(CELL, "xy"):
+            first, last = self._steps("area", axis)
+            ends = F.greatest(first - F.col(f"_reach_{axis}"), F.lit(_FIRST_STEP)), last
+            cells = F.sequence(*(F.call_function("shiftright", end, F.col(f"_level_{axis}")) for end in ends))
+            windows = windows.withColumn(name, F.explode(cells)).drop(f"_level_{axis}", f"_reach_{axis}")
+        sides = scenes.withColumns(corners), self.with_periods(windows)
+        return balanced_join(*sides, [*keys, PERIOD, *CELL], self.broadcast_rows).where(in_window())
+
+    def _steps(self, box: str, axis: str) -> tuple[Column, Column]:
+        """The first and the last step that the box in a column reaches along an axis."""
+        limit, step = {"x": 180, "y": 90}[axis], self.cell_degrees / _STEPS_PER_CELL
+        edges = (boxes.clamp(F.col(f"{box}.{axis}{end}"), -limit, limit) for end in ("min", "max"))
+        ends = [F.floor((edge + limit) / step) + _FIRST_STEP for edge in edges]
+        return F.least(*ends), F.greatest(*ends)
+
     def with_cells(self, rows: DataFrame, box: str) -> DataFrame:
         """One copy of each row for every cell that the box in a column reaches. Rows without a box are dropped."""
         ranges = {}

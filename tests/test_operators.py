@@ -94,6 +94,25 @@ def test_the_grid_does_not_change_a_join(spark, odd_folder, grid):
     )
 
 
+@pytest.mark.parametrize("grid", [joins.Grid(), joins.Grid(7.5, timedelta(days=3), broadcast_rows=0)])
+def test_a_join_by_corners_finds_each_pair_of_boxes_of_any_size_once(spark, grid):
+    pick, noon = random.Random(1), b.at(b.NOON)
+
+    def any_box():
+        x, y = pick.randrange(-76, 76) * 2.5, pick.randrange(-38, 38) * 2.5
+        width, height = pick.choices([-3, 0, 0.1, 4, 7.5, 16, 31, 150, 360, float("inf"), float("nan")], k=2)
+        whole = b.box(x, y, x + width, y + height)
+        return pick.choices([whole, whole | {"ymax": None}, None], [30, 1, 1])[0]
+
+    items = b.frame(spark, "published_items", [b.item(str(n), pick.choice("ab"), bbox=any_box()) for n in range(400)])
+    scenes = items.union(items).select("dataset", "id", "datetime", "bbox")
+    windows = items.select("dataset", F.col("id").alias("window"), F.col("bbox").alias("area"))
+    windows = windows.withColumns({"time_from": F.lit(noon - timedelta(days=4)), "time_to": F.lit(noon)})
+    expected = rows_of(scenes.join(windows, "dataset").where(joins.in_window()), "window", "id")
+    assert len(expected) > 1_000
+    assert rows_of(grid.corner_join(scenes, windows, ["dataset"]), "window", "id") == expected
+
+
 @pytest.mark.parametrize("remainder_links", [0, 10_000])
 def test_components_of_long_chains_and_stars(spark, remainder_links):
     groups = [[f"chain-{n:03d}" for n in range(60)], [f"star-{n}" for n in range(40)], ["one", "two"]]

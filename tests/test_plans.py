@@ -1,10 +1,12 @@
 """Properties of the plans that decide whether a query still works on very large tables."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from swathbook.analytics import tiles
+from swathbook.analytics.search import footprint_area_search
 from swathbook.archive import Archive
 from swathbook.operators import joins, staging
 from swathbook.plans import publish
@@ -14,6 +16,7 @@ from swathbook.sources.filesystem import FileSystem
 from swathbook.sources.tables import Tables
 from tests import builders as b
 from tests.comparing import physical_plan, rows_of
+from tests.plain_geometry import point_wkb
 
 JOINING = [
     "area_time_search",
@@ -60,6 +63,17 @@ def test_no_geometry_passes_through_the_cell_join(spark, odd_folder, monkeypatch
     assert sides and all("binary" not in side.schema.simpleString() for side in sides)
 
 
+def test_an_item_enters_an_area_search_once_however_large_its_box(spark, monkeypatch):
+    join, sides = joins.balanced_join, []
+    monkeypatch.setattr(joins, "balanced_join", lambda *arguments: sides.append(arguments[0]) or join(*arguments))
+    bounds = [b.box(-1, -1, 1, 1), b.box(-20, -75, 29, 75), b.box(-180, 0, 180, 2)]
+    items = [b.item(str(n), bbox=box, geometry=point_wkb(0, 0)) for n, box in enumerate(bounds)]
+    times = {"time_from": b.at(b.NOON), "time_to": b.at(b.NOON) + timedelta(days=1)}
+    searches = [dict(search_id=1, dataset="sentinel-2-l2a", **times, **b.box(0, 0, 1, 1))]
+    footprint_area_search(b.frame(spark, "published_items", items), b.frame(spark, "searches", searches))
+    assert [side.count() for side in sides] == [len(items)]
+
+
 def test_the_revisit_summary_scans_the_items_once(verbose_spark, odd_folder, monkeypatch):
     plans = []
     monkeypatch.setattr(tiles, "stage", lambda rows: plans.append(physical_plan(rows)) or staging.stage(rows))
