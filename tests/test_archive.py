@@ -106,6 +106,19 @@ def test_a_large_slice_is_split_into_files_in_order(spark, tmp_path, monkeypatch
     assert [value for path in files for value in pq.read_table(path)["value"].to_pylist()] == list(range(1000))
 
 
+def test_the_rows_of_a_large_slice_are_computed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(slices, "WHOLE_SLICE_ROWS", 100)
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 250)
+    computed = spark.sparkContext.accumulator(0)
+    costly = F.udf(lambda value: computed.add(1) or str(value), "string")
+    rows = spark.range(1000).select(F.lit("hot").alias("key"), F.col("id").alias("value"), costly("id").alias("text"))
+    numbers = Numbers(spark, str(tmp_path))
+    numbers.replace(rows, table(spark, "key string, row_count bigint", [("hot", 1000)]))
+    assert computed.value == 1000
+    assert sorted(rows_of(numbers.read(), "value", "text")) == [(n, str(n)) for n in range(1000)]
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("data/*/key=hot/*.parquet")) < 400
+
+
 def test_a_failed_snapshot_leaves_the_earlier_one_in_force(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path))
     snapshots.replace(spark.range(1))
